@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkweave.jobs.components import run_link_components
 from linkweave.operators.quality import violation_counts, violations
 from linkweave.operators.skew import skew_join
-from linkweave.sources.json_arrays import dump_of, parse_dump_files
+from linkweave.sources.json_arrays import dump_of, parse_dump_files, read_json_dump
 from linkweave.sources.schemas import DUMP_KINDS
 from linkweave.sources.scratch import stored
 from linkweave.sources.tables import Dump
@@ -48,13 +48,12 @@ def ingest_json_dump(files: DataFrame, workspace: Workspace) -> DataFrame:
     )
 
 
-def run_json_components(files: DataFrame, workspace_root: str | None = None) -> DataFrame:
-    """Run the main job on the good JSON ``files``, storing everything as JSON Lines.
+def run_json_components(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
+    """Run the main job on the JSON dump under ``root``, storing everything as JSON Lines.
 
     Returns the stored pairs with their stored label: ``(page_a, page_b, component)``.
     """
-    workspace = Workspace(files.sparkSession, workspace_root, "json")
-    report = run_link_components(dump_of(stored(parse_dump_files(files))), workspace)
+    report = run_link_components(read_json_dump(spark, root), Workspace(spark, workspace, "json"))
     labelled = skew_join(report.pairs, report.labels.toDF("page_a", "component"), "page_a")
     return labelled.select("page_a", "page_b", "component")
 

@@ -7,6 +7,7 @@ All parsing stays in the JVM, and files are spread over tasks like any other row
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql.types import ArrayType, StructType, VariantType
 from linkweave.errors import MissingDatasetError
 from linkweave.sources.filesystem import Location
 from linkweave.sources.schemas import BOOLEAN, DUMP_KINDS, STRING, schema_of
+from linkweave.sources.scratch import store
 from linkweave.sources.tables import Dump
 
 _STRICT_JSON = {
@@ -25,6 +27,8 @@ _STRICT_JSON = {
 }
 _FILE_SUFFIXES = ("", ".json", ".jsonl")
 
+log = logging.getLogger(__name__)
+
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """One row ``(file_name, body)`` per non-empty file at or under ``path``."""
@@ -106,3 +110,12 @@ def parse_dump_files(files: DataFrame) -> DataFrame:
 def dump_of(parsed_files: DataFrame) -> Dump:
     """The four tables held in the result of :func:`parse_dump_files`."""
     return Dump(*(parsed_files.select(F.inline(kind)) for kind in DUMP_KINDS))
+
+
+def read_json_dump(spark: SparkSession, root: str) -> Dump:
+    """The records of the good files of the JSON dump under ``root``, parsed once."""
+    parsed = parse_dump_files(read_dump_files(spark, root))
+    table = store(parsed.drop("body"), n_bad=F.expr("count_if(NOT is_loaded)"))
+    if table.metrics["n_bad"]:
+        log.warning("skipped %d bad files of %d", table.metrics["n_bad"], table.n_rows)
+    return dump_of(table.rows)
