@@ -1,11 +1,12 @@
 """The main job: from a dump to stored mutual links, stored components and a report.
 
-It leaves in the workspace ``mutual_links``, the snapshots ``checkpoint/iteration_<n>`` and
-``components``. Progress and the report go to the log.
+It leaves in the workspace ``mutual_links``, the snapshots ``checkpoint/iteration_<n>``,
+``components`` and ``report.json``. Progress and the report also go to the log.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 from dataclasses import dataclass
 from functools import reduce
@@ -24,6 +25,7 @@ from linkweave.sources.workspace import Workspace
 
 MUTUAL_LINKS = "mutual_links"
 COMPONENTS = "components"
+REPORT = "report.json"
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +44,12 @@ class ComponentReport:
     largest: list[Row]
     sample: list[Row]
 
+    def to_json(self) -> str:
+        """The report's figures, for other programs to read."""
+        tables = {name: [row.asDict() for row in vars(self)[name]] for name in ("largest", "sample")}
+        figures = {name: value for name, value in vars(self).items() if name not in ("pairs", "labels")}
+        return json.dumps(figures | tables, indent=2)
+
     def __str__(self) -> str:
         return "\n".join(
             [
@@ -111,6 +119,7 @@ def finish_link_components(
         largest=top_components(labels).collect(),
         sample=preview(labels).collect(),
     )
+    workspace.location(REPORT).write_note(report.to_json())
     log.info("%s", report)
     return report
 

@@ -12,40 +12,73 @@ from linkweave.operators.component_stats import with_sizes
 from linkweave.operators.components import connected_components
 from linkweave.operators.edges import both_directions
 from linkweave.operators.graph import STEPS_PER_JOB, Graph, own
-from linkweave.sources.scratch import store, stored
+from linkweave.sources.scratch import stored
 
 DAMPING = 0.85
 PAGE_RANK_ROUNDS = 20
 SOURCES_PER_COMPONENT = 24
 
 
+def _walk(graph: Graph, n_steps: int) -> tuple[list[tuple[DataFrame, dict[int, str]]], list[float]]:
+    """Let an even spread of weight flow along the edges for ``n_steps``.
+
+    Returns stored tables, each with the names of its columns by step, and the weight that stands at
+    a dead end before each step. A vertex remembers its last few values, so that one job covers
+    several steps and all steps run the same code.
+    """
+    recent = [f"back_{n}" for n in range(STEPS_PER_JOB + 1)]
+    update = [
+        own("degree").alias("degree"),
+        F.expr("sum(if(is_own, 0, back_0 / degree)) AS back_0"),
+        *(own(newer).alias(older) for newer, older in zip(recent, recent[1:])),
+    ]
+    at_dead_ends = {name: F.expr(f"sum(if(degree = 0, {name}, 0))") for name in recent}
+    degrees = graph.store(graph.out_degrees)
+    state = degrees.rows.withColumns(dict.fromkeys(recent, F.lit(1 / max(degrees.n_rows, 1))))
+    blocks, stranded = [], []
+    for first in range(0, n_steps, STEPS_PER_JOB):
+        last = min(first + STEPS_PER_JOB, n_steps)
+        for _ in range(first, last):
+            state = graph.messages(state).groupBy("vertex").agg(*update)
+        table = graph.store(state, **at_dead_ends)
+        spreads = {k: recent[last - k] for k in range(first, last)}
+        stranded += [table.metrics[name] or 0.0 for name in spreads.values()]
+        blocks.append((table.rows, spreads if last < n_steps else spreads | {last: recent[0]}))
+        state = table.rows
+    return blocks, stranded
+
+
+def _walk_weights(stranded: list[float], damping: float) -> list[float]:
+    """The share of the final score that has taken 0, 1, 2, ... steps since it was last spread evenly.
+
+    ``stranded[k]`` is the part of an even spread that stands at a dead end after ``k`` steps.
+    """
+    weights = [1.0]
+    for _ in stranded:
+        at_dead_ends = sum(weight * part for weight, part in zip(weights, stranded))
+        weights = [1 - damping + damping * at_dead_ends, *(damping * weight for weight in weights)]
+    return weights
+
+
 def page_rank(
     edges: DataFrame, rounds: int = PAGE_RANK_ROUNDS, damping: float = DAMPING
 ) -> DataFrame:
     """``(vertex, score)`` after exactly ``rounds`` rounds over distinct ``edges``; the sum is 1.
 
-    Vertices without outgoing edges share their score with everyone. That total is gathered while a
-    round is written, and enters the next as a constant.
+    Vertices without outgoing edges share their score with everyone. Waiting for that total would
+    end a job after every round. But a round is linear, so the scores are a weighted sum of where an
+    even spread stands after 0, 1, 2, ... steps, and the totals are needed only for the weights.
     """
-    stranded = F.expr("coalesce(sum(if(degree = 0, score, 0)), 0)")
-    inflow = F.expr("sum(if(is_own, 0, score / degree))")
+    if rounds < 1:
+        raise ValueError("rounds must be at least 1")
     with Graph(edges) as graph:
-        ends = graph.edges.selectExpr("stack(2, src, 1, dst, 0) AS (vertex, degree)")
-        degrees = ends.groupBy("vertex").agg(F.sum("degree").alias("degree"))
-        table = store(degrees, n_stranded=F.expr("count_if(degree = 0)"))
-        n = max(table.n_rows, 1)
-        scores = table.rows.withColumn("score", F.lit(1 / n))
-        shared = table.metrics["n_stranded"] / n
-        for _ in range(rounds):
-            score = (1 - damping + damping * shared) / n + damping * inflow
-            heard = graph.messages(scores).groupBy("vertex")
-            previous = table
-            table = graph.store(
-                heard.agg(own("degree").alias("degree"), score.alias("score")), stranded=stranded
-            )
-            previous.release()
-            scores, shared = table.rows, table.metrics["stranded"]
-    return scores.select("vertex", "score")
+        blocks, stranded = _walk(graph, rounds)
+    weights = _walk_weights(stranded, damping)
+    parts = (
+        rows.select("vertex", sum(F.col(name) * weights[k] for k, name in spreads.items()).alias("part"))
+        for rows, spreads in blocks
+    )
+    return reduce(DataFrame.union, parts).groupBy("vertex").agg(F.sum("part").alias("score"))
 
 
 def _draw_sources(pairs: DataFrame, per_component: int) -> DataFrame:
@@ -66,14 +99,16 @@ def _count_paths(graph: Graph, sources: DataFrame) -> list[tuple[range, DataFram
     update = [
         F.coalesce(own("depth"), F.min("depth") + 1).alias("depth"),
         F.coalesce(own("n_paths"), F.sum("n_paths")).alias("n_paths"),
+        own("depth").isNull().alias("is_new"),
     ]
     state = sources.selectExpr("source AS vertex", "source", "0 AS depth", "1D AS n_paths")
     bands, reached = [], 0
     while True:
-        for depth in range(reached, reached + STEPS_PER_JOB):
-            heard = graph.messages(state, f"depth = {depth}")
-            state = heard.groupBy("vertex", "source").agg(*update)
-        table = graph.store(state.where(F.col("depth") > reached), deepest=F.max("depth"))
+        state = state.withColumn("is_new", F.col("depth") == reached)
+        for _ in range(STEPS_PER_JOB):
+            state = graph.messages(state, "is_new").groupBy("vertex", "source").agg(*update)
+        found = state.where(F.col("depth") > reached).drop("is_new")
+        table = graph.store(found, deepest=F.max("depth"))
         deepest = table.metrics["deepest"] or reached
         bands.append((range(reached + 1, deepest + 1), table.rows))
         if deepest < reached + STEPS_PER_JOB:
@@ -83,29 +118,28 @@ def _count_paths(graph: Graph, sources: DataFrame) -> list[tuple[range, DataFram
 
 
 def _credit_paths(graph: Graph, bands: list[tuple[range, DataFrame]]) -> DataFrame:
-    """Walk the bands back inwards, giving each vertex its ``credit`` for the paths that go on."""
+    """Walk the bands back inwards, giving each vertex its ``credit`` for the paths that go on.
+
+    ``wait`` counts the steps until a level sends; it is credited in the step before.
+    """
     onward = F.expr("sum(if(is_own, 0, (1 + credit) / (n_paths * depth)))")
+    earned = own("n_paths") * own("depth") * onward
     update = [
         own("depth").alias("depth"),
         own("n_paths").alias("n_paths"),
-        onward.alias("onward"),
-        own("credit").alias("credit"),
+        F.when(own("wait") == 1, earned).otherwise(own("credit")).alias("credit"),
+        (own("wait") - 1).alias("wait"),
     ]
     credited: list[DataFrame] = []
     for depths, rows in reversed(bands):
         state = rows.withColumn("credit", F.lit(0.0))
         if credited:
             state = state.unionByName(credited[-1].where(F.col("depth") == depths.stop))
-        for depth in reversed(depths):
-            heard = graph.messages(state, f"depth = {depth + 1}")
-            state = (
-                heard.groupBy("vertex", "source")
-                .agg(*update)
-                .where(F.col("depth") < depths.stop)
-                .withColumn("credit", F.expr(f"if(depth = {depth}, n_paths * depth * onward, credit)"))
-                .drop("onward")
-            )
-        credited.append(graph.store(state).rows)
+        state = state.withColumn("wait", depths.stop - F.col("depth"))
+        for _ in depths:
+            heard = graph.messages(state, "wait = 0").groupBy("vertex", "source")
+            state = heard.agg(*update).where("depth IS NOT NULL")
+        credited.append(graph.store(state.where(F.col("depth") < depths.stop).drop("wait")).rows)
     return reduce(DataFrame.unionByName, credited)
 
 

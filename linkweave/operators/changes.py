@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from linkweave.functions.changes import ADD, is_valid_change
 from linkweave.operators.components import add_edges
-from linkweave.operators.edges import reciprocal_pairs, smaller_end_first, vertices_of
+from linkweave.operators.edges import as_edges, reciprocal_pairs, smaller_end_first, vertices_of
 from linkweave.operators.links import LINK, PAIR, LinkResolver, pair_edges
 from linkweave.operators.skew import skew_join
 from linkweave.sources.scratch import stored
@@ -44,13 +44,13 @@ def pair_changes(dump: Dump, pairs: DataFrame, changes: DataFrame) -> DataFrame:
     ``changes`` is the whole feed since the dump; ``pairs`` may already reflect any part of it. Only
     pairs that a changed link could make or break are checked, from the links into their pages.
     """
-    latest = stored(latest_versions(link_versions(changes)))
     resolver = LinkResolver.from_tables(dump.page, dump.linktarget, dump.redirect).stored()
-    touched = stored(smaller_end_first(resolver.resolve(latest)))
-    nearby = skew_join(resolver.destinations, vertices_of(touched).toDF("dst"), "dst", "semi")
-    links = dump.pagelinks.join(latest, LINK, "anti").select(LINK)
-    links = links.unionByName(latest.where("is_present").select(LINK))
-    edges = replace(resolver, destinations=nearby).resolve(links, like=dump.pagelinks)
+    latest = latest_versions(link_versions(changes)).select(*LINK, "is_present")
+    changed = stored(resolver.move_ends(latest, like=changes))
+    touched = smaller_end_first(changed)
+    nearby = skew_join(resolver.destinations, vertices_of(changed).toDF("dst"), "dst", "semi")
+    dumped = replace(resolver, destinations=nearby).move_ends(dump.pagelinks.select(LINK))
+    edges = as_edges(dumped.join(changed, LINK, "anti")).union(as_edges(changed.where("is_present")))
     now = reciprocal_pairs(edges).toDF(*PAIR).withColumn("is_pair", F.lit(True))
     before = pairs.withColumn("was_pair", F.lit(True))
     return (

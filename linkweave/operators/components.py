@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkweave.errors import NotConvergedError
-from linkweave.operators.edges import as_edges, smaller_end_first, vertices_of
+from linkweave.operators.edges import as_edges, vertices_of
 from linkweave.operators.propagation import DEFAULT_MAX_ROUNDS
 from linkweave.operators.skew import skew_join
 from linkweave.session import settings, task_count
@@ -31,6 +31,9 @@ from linkweave.sources.schemas import schema_of
 from linkweave.sources.scratch import ScratchTable, store, stored
 from linkweave.sources.snapshots import Snapshots
 
+# How many times faster a task gets through its rows here than in a join or an aggregate.
+_MERGE_SPEED = 4
+
 log = logging.getLogger(__name__)
 
 
@@ -68,7 +71,7 @@ def _contract(edges: DataFrame, round_no: int, n_tasks: int | None) -> ScratchTa
     """
     seed = F.lit(round_no)
     owner = F.least(F.xxhash64(seed, "src"), F.xxhash64(seed, "dst"))
-    placed = smaller_end_first(edges).withColumn("owner", owner).hint("rebalance", "owner")
+    placed = edges.withColumn("owner", owner).hint("rebalance", "owner")
     by_piece = Window.partitionBy("vertex").orderBy("piece")
     pieces = _local_pieces(placed.drop("owner")).withColumns(
         {
@@ -111,7 +114,7 @@ def connected_components(
     if max_rounds < 1:
         raise ValueError("max_rounds must be at least 1")
     levels: list[DataFrame] = []
-    n_tasks = None
+    edges, n_tasks = as_edges(edges), None
     for round_no in range(1, max_rounds + 1):
         pieces = _contract(edges, round_no, n_tasks)
         n_open = pieces.metrics["n_open"]
@@ -121,8 +124,8 @@ def connected_components(
             levels = [snapshots.save(round_no, _compose(levels))]
         if not n_open:
             return levels[0] if len(levels) == 1 else stored(_compose(levels))
-        edges = as_edges(pieces.rows, "component", "piece").where("src <> dst")
-        n_tasks = task_count(edges.sparkSession, n_open)
+        edges = as_edges(pieces.rows, "component", "piece").where("src <> dst").distinct()
+        n_tasks = task_count(edges.sparkSession, n_open, _MERGE_SPEED)
     raise NotConvergedError(f"components were still merging after {max_rounds} rounds")
 
 

@@ -50,13 +50,17 @@ class Graph:
         self.n_edges = self._table.n_rows
         n_tasks = max(2, task_count(self._spark, self.n_edges))
         self._settings = {**_STEP_SETTINGS, "spark.sql.shuffle.partitions": n_tasks}
-        self._hubs = HotKeys(self.edges, "src")
+        self._hubs = HotKeys(self.edges.selectExpr("src AS sender"), "sender")
         loops = vertices_of(self.edges).selectExpr("vertex AS src", "vertex AS dst")
-        routes = self.edges.where("src <> dst").unionByName(loops, allowMissingColumns=True)
+        routes = (
+            self.edges.where("src <> dst")
+            .unionByName(loops, allowMissingColumns=True)
+            .withColumn("is_own", F.expr("src = dst"))
+            .withColumnsRenamed({"src": "sender", "dst": "vertex"})
+        )
         routes = self._hubs.scatter(routes).repartition(n_tasks, *self._hubs.join_keys)
         with settings(self._spark, self._settings):
             self._routes = routes.persist()
-        self.vertices = self._routes.where("src = dst").selectExpr("src AS vertex")
 
     def __enter__(self) -> Graph:
         return self
@@ -65,23 +69,27 @@ class Graph:
         self._routes.unpersist()
         self._table.release()
 
-    def messages(self, state: DataFrame, sent_if: str = "true") -> DataFrame:
+    @property
+    def vertices(self) -> DataFrame:
+        """``(vertex)`` for each id at either end of an edge."""
+        return self._routes.where("is_own").selectExpr("sender AS vertex")
+
+    @property
+    def out_degrees(self) -> DataFrame:
+        """``(vertex, degree)`` for every vertex, not counting self-loops."""
+        counts = self._routes.groupBy("sender").count()
+        return counts.selectExpr("sender AS vertex", "count - 1 AS degree")
+
+    def messages(self, state: DataFrame, sent_if: str | None = None) -> DataFrame:
         """What each vertex hears, given the ``state`` rows ``(vertex, ...)``.
 
         The result has ``vertex`` (the receiver), ``sender``, ``is_own``, the sender's state and the
-        edge's other columns. A state row always reaches its own vertex, and travels along the
-        edges for which the SQL condition ``sent_if`` holds.
+        edge's other columns. A state row always reaches its own vertex, and travels along its
+        edges unless the SQL condition ``sent_if`` fails.
         """
-        senders = self._hubs.replicate(state.withColumnRenamed("vertex", "src"))
+        senders = self._hubs.replicate(state.withColumnRenamed("vertex", "sender"))
         heard = self._routes.join(senders.hint("shuffle_hash"), self._hubs.join_keys)
-        payload = [
-            name
-            for name in (*state.columns, *self.edges.columns)
-            if name not in ("vertex", "src", "dst")
-        ]
-        return heard.selectExpr(
-            "dst AS vertex", "src AS sender", "src = dst AS is_own", *payload
-        ).where(f"is_own OR ({sent_if})")
+        return heard.where(f"is_own OR ({sent_if})") if sent_if else heard
 
     def store(self, state: DataFrame, **metrics: Column) -> ScratchTable:
         """Run the steps that lead to ``state``, partitioned like the cached edges, and store it."""

@@ -35,25 +35,23 @@ FATES = (
 )
 
 
-def missing_targets(page: DataFrame, linktarget: DataFrame) -> DataFrame:
-    """``(namespace, title, lt_id)`` of the link targets whose complete name no page has."""
-    return target_names(linktarget).dropna(subset=NAME).join(page_names(page), NAME, "anti")
+def checked_targets(page: DataFrame, linktarget: DataFrame) -> DataFrame:
+    """``(namespace, title, pl_target_id, has_page)`` for every link target."""
+    targets = target_names(linktarget).withColumnRenamed("lt_id", "pl_target_id")
+    taken = page_names(page).select(NAME).distinct().withColumn("has_page", F.lit(True))
+    return HotKeys(targets, *NAME).join(targets, taken, "left").fillna({"has_page": False})
 
 
-def _checked_targets(page: DataFrame, linktarget: DataFrame) -> DataFrame:
-    """``(pl_target_id, to_namespace, has_page)`` for every link target."""
-    existing = target_names(linktarget).join(page_names(page), NAME, "semi")
-    checked = linktarget.join(existing.selectExpr("lt_id", "true AS found"), "lt_id", "left")
-    return checked.selectExpr(
-        "lt_id AS pl_target_id", "lt_namespace AS to_namespace", "found IS NOT NULL AS has_page"
-    )
+def missing_targets(page: DataFrame, linktarget: DataFrame) -> DataFrame:
+    """``(namespace, title, pl_target_id)`` of the targets whose complete name no page has."""
+    return checked_targets(page, linktarget).where("NOT has_page").drop("has_page").dropna()
 
 
 def wanted_pages(page: DataFrame, linktarget: DataFrame, pagelinks: DataFrame) -> DataFrame:
     """``(lt_namespace, lt_title, n_sources, place)`` for each missing page that is linked to."""
-    missing = missing_targets(page, linktarget).withColumnRenamed("lt_id", "pl_target_id")
+    missing = missing_targets(page, linktarget).hint("shuffle_hash")
     demand = (
-        skew_join(pagelinks.select(LINK).dropna(), missing.hint("shuffle_hash"), "pl_target_id")
+        skew_join(pagelinks.select(LINK).dropna(), missing, "pl_target_id")
         .groupBy(F.col("namespace").alias("lt_namespace"), F.col("title").alias("lt_title"))
         .agg(F.count_distinct("pl_from").alias("n_sources"))
     )
@@ -68,7 +66,7 @@ def missing_title_matches(page: DataFrame, linktarget: DataFrame) -> DataFrame:
 
     missing = folded(missing_targets(page, linktarget), "lt_title")
     matches = missing.join(folded(page_names(page), "page_title"), ["namespace", "folded"])
-    return matches.select("lt_id", "page_id", "lt_title", "page_title")
+    return matches.selectExpr("pl_target_id AS lt_id", "page_id", "lt_title", "page_title")
 
 
 def namespace_link_matrix(
@@ -79,13 +77,13 @@ def namespace_link_matrix(
     Links are summed per source before the source's page is looked up, which makes that join small
     and free of hot keys.
     """
-    targets = _checked_targets(page, linktarget).dropna().hint("shuffle_hash")
+    targets = checked_targets(page, linktarget).drop("title").dropna().hint("shuffle_hash")
     sources = page.selectExpr("page_id AS pl_from", "page_namespace AS from_namespace").dropna()
     links = pagelinks.select(LINK).dropna().distinct()
     per_source = (
         HotKeys(pagelinks, "pl_target_id")
         .join(links, targets)
-        .groupBy("pl_from", "to_namespace")
+        .groupBy("pl_from", F.col("namespace").alias("to_namespace"))
         .agg(F.count("*").alias("n_links"), F.expr("count_if(NOT has_page) AS n_missing"))
     )
     return (
@@ -102,12 +100,12 @@ def namespace_link_matrix(
 def link_fates(dump: Dump) -> DataFrame:
     """``(fate, n_links)`` for each of :data:`FATES`. The counts add up to the raw link rows."""
     links = dump.pagelinks.groupBy(*LINK).agg(F.count("*").alias("n_links"))
-    targets = _checked_targets(dump.page, dump.linktarget)
+    targets = checked_targets(dump.page, dump.linktarget)
     dropped_because = (
         F.when(F.expr("pl_from IS NULL OR pl_target_id IS NULL"), "null_end")
         .when(F.col("has_page").isNull(), "unknown_target")
         .when(~F.col("has_page"), "missing_page")
-        .when(F.col("to_namespace") != ARTICLE_NAMESPACE, "other_namespace")
+        .when(F.col("namespace") != ARTICLE_NAMESPACE, "other_namespace")
     )
     screened = stored(
         HotKeys(dump.pagelinks, "pl_target_id")
@@ -134,8 +132,8 @@ def link_fates(dump: Dump) -> DataFrame:
 def redirect_effect(dump: Dump) -> DataFrame:
     """``(page_a, page_b, found)``: whether a pair exists with redirects followed, without, or both.
 
-    Each link yields its direct and its resolved edge, and one aggregate pairs up both kinds. An
-    edge that no redirect moves, as most are, is a single row of the shuffle.
+    Each link yields its direct and its resolved edge, and one aggregate pairs up both kinds. Where
+    no redirect moves the edge, the two are combined before the shuffle.
     """
     targets = link_target_map(dump.page, dump.linktarget, ARTICLE_NAMESPACE)
     resolver = LinkResolver.from_maps(targets, redirect_map(dump.page, dump.redirect))

@@ -22,18 +22,21 @@ MAX_HOT_KEYS = 100_000
 MAX_SALTS = 100_000
 
 _SAMPLES_PER_HOT_KEY = 100
-_WIDE_ROW_BYTES = 64
+# Per row that a key may have. In a smaller input no task takes as long as the sampling would.
+_BYTES_WORTH_SAMPLING = 128
 _SALT, _N_SALTS = "_salt", "_n_salts"
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` are computed from; huge where Spark cannot tell."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
 
 
 def _find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> ScratchTable | None:
     """The keys with more rows than one task should get, and into how many parts to cut each."""
     limit = row_limit(rows.sparkSession, MAX_ROWS_PER_KEY)
-    if _estimated_bytes(rows) <= limit * _WIDE_ROW_BYTES:
+    if _input_bytes(rows) <= limit * _BYTES_WORTH_SAMPLING:
         return None
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / limit)
     parts = F.ceil(F.count("*") / (fraction * limit))
@@ -66,10 +69,14 @@ class HotKeys:
         return [*self._keys, _SALT] if self._hot else self._keys
 
     def scatter(self, rows: DataFrame) -> DataFrame:
-        """Salt the rows of hot keys by their content, so that a retried task salts them alike."""
+        """Salt the rows of hot keys.
+
+        The salt comes from a row's content and its partition. Even exact copies are thus spread,
+        and a retried task salts its rows as the first attempt did.
+        """
         if not self._hot:
             return rows
-        salt = F.pmod(F.xxhash64(*rows.columns), F.col(_N_SALTS)).cast("int")
+        salt = F.pmod(F.hash(F.xxhash64(*rows.columns), F.spark_partition_id()), F.col(_N_SALTS))
         return self._with_salt_count(rows).withColumn(_SALT, salt).drop(_N_SALTS)
 
     def replicate(self, lookup: DataFrame) -> DataFrame:

@@ -36,10 +36,10 @@ def row_limit(spark: SparkSession, setting: str) -> int:
     return int(spark.conf.get(setting, str(_DEFAULTS[setting])))
 
 
-def task_count(spark: SparkSession, n_rows: int) -> int:
+def task_count(spark: SparkSession, n_rows: int, speed: int = 1) -> int:
     """Tasks for ``n_rows`` rows: enough to fit in memory, and every core if that pays."""
     needed = math.ceil(n_rows / row_limit(spark, MAX_ROWS_PER_TASK))
-    worthwhile = math.ceil(n_rows / row_limit(spark, MIN_ROWS_PER_TASK))
+    worthwhile = math.ceil(n_rows / speed / row_limit(spark, MIN_ROWS_PER_TASK))
     return max(1, needed, min(worthwhile, spark.sparkContext.defaultParallelism))
 
 

@@ -59,6 +59,8 @@ def test_the_whole_job(spark, workspace, caplog):
     assert [row.component for row in report.largest] == [1, 15, 5, 27]
     for line in ("wiki_pagelinks has 27 rows", "round 2 changed 5", "converged after 5 rounds"):
         assert line in caplog.text
+    stored_report = json.loads(workspace.location("report.json").read_note())
+    assert stored_report["largest"][0] == {"place": 1, "component": 1, "size": 6}
 
 
 def test_an_earlier_run_leaves_no_trace(spark, workspace):
