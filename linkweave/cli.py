@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import logging
-from argparse import Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +27,8 @@ from linkweave.plans import (
     redirects,
     structure,
 )
-from linkweave.session import build_session
+from linkweave.session import build_session, size_shuffles
+from linkweave.sources.filesystem import Location
 from linkweave.sources.json_arrays import read_dump_files, read_json_dump
 from linkweave.sources.snapshots import DEFAULT_FOLDER, DEFAULT_INTERVAL
 from linkweave.sources.tables import read_dump, read_table, read_tables
@@ -73,9 +73,16 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).partition("\n")[0].replace("``", "")
 
 
+def _session(args: Namespace) -> SparkSession:
+    spark = build_session(args.master)
+    data = Location(spark, getattr(args, "input", None) or args.workspace)
+    size_shuffles(spark, data.n_bytes())
+    return spark
+
+
 def _link_components(args: Namespace) -> None:
     """Store a dump's mutual links and their components, and report on them."""
-    spark = build_session(args.master)
+    spark = _session(args)
     read = read_json_dump if args.input_format == "json" else read_dump
     workspace = Workspace(spark, args.workspace, args.format)
     component_jobs.run_link_components(
@@ -85,13 +92,13 @@ def _link_components(args: Namespace) -> None:
 
 def _resume(args: Namespace) -> None:
     """Finish a stopped link-components run from its newest snapshot."""
-    workspace = Workspace(build_session(args.master), args.workspace, args.format)
+    workspace = Workspace(_session(args), args.workspace, args.format)
     component_jobs.finish_link_components(workspace, args.snapshot_interval, args.max_rounds)
 
 
 def _edge_components(args: Namespace) -> None:
     """Store the components of the table edge_list."""
-    spark = build_session(args.master)
+    spark = _session(args)
     labels = component_jobs.store_edge_components(
         read_table(spark, args.input, "edge_list"),
         Workspace(spark, args.workspace, args.format),
@@ -104,7 +111,7 @@ def _edge_components(args: Namespace) -> None:
 
 def _refresh(args: Namespace) -> None:
     """Apply the table link_changes to the stored mutual links and components."""
-    spark = build_session(args.master)
+    spark = _session(args)
     compared = refresh_components(
         read_dump(spark, args.input),
         read_table(spark, args.input, "link_changes"),
@@ -116,7 +123,7 @@ def _refresh(args: Namespace) -> None:
 
 def _ingest_json(args: Namespace) -> None:
     """Convert a folder of JSON array files to the four Parquet tables of a dump."""
-    spark = build_session(args.master)
+    spark = _session(args)
     files = ingest_json_dump(read_dump_files(spark, args.input), Workspace(spark, args.workspace))
     files.groupBy("dump_table", "status").count().orderBy("dump_table", "status").show()
 
@@ -126,7 +133,7 @@ def _stream(args: Namespace) -> None:
     job_type, read_lookup = _STREAMS[args.name]
     if read_lookup and not args.input:
         raise MissingDatasetError(f"stream {args.name} needs the dump tables; pass --input")
-    spark = build_session(args.master)
+    spark = _session(args)
     lookups = [read_lookup(spark, args.input)] if read_lookup else []
     job = job_type(args.inbox, Workspace(spark, args.workspace), *lookups)
     job.start(args.every, args.max_files).awaitTermination()
@@ -134,7 +141,7 @@ def _stream(args: Namespace) -> None:
 
 def _query(args: Namespace) -> None:
     """Run a ready-made query and store its result as results/<name>."""
-    spark = build_session(args.master)
+    spark = _session(args)
     query = QUERIES[args.name]
     keeps_datasets = "workspace" in inspect.signature(query).parameters
     result = query(spark, args.input, **({"workspace": args.workspace} if keeps_datasets else {}))
@@ -143,19 +150,18 @@ def _query(args: Namespace) -> None:
 
 def _queries(args: Namespace) -> None:
     """List the ready-made queries."""
-    for name, query in QUERIES.items():
-        print(f"{name:<29}{_summary(query)}")
+    print("\n".join(f"{name:<29}{_summary(query)}" for name, query in QUERIES.items()))
 
 
 def _positive(text: str) -> int:
     if int(text) < 1:
-        raise argparse.ArgumentTypeError("must be at least 1")
+        raise ArgumentTypeError("must be at least 1")
     return int(text)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser() -> ArgumentParser:
     """The parser of all commands. The chosen one is left in ``run``."""
-    source, target, stored_as, labelling = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    source, target, stored_as, labelling = (ArgumentParser(add_help=False) for _ in range(4))
     source.add_argument("--input", required=True, help="folder of the input tables")
     target.add_argument("--workspace", required=True, help="folder of the stored datasets")
     target.add_argument("--master", help="Spark master, if not given by spark-submit")
@@ -163,11 +169,12 @@ def build_parser() -> argparse.ArgumentParser:
     labelling.add_argument("--snapshot-interval", type=_positive, default=DEFAULT_INTERVAL)
     labelling.add_argument("--max-rounds", type=_positive, default=DEFAULT_MAX_ROUNDS)
 
-    parser = argparse.ArgumentParser("linkweave", description="Link-graph analytics on Spark.")
+    parser = ArgumentParser("linkweave", description="Link-graph analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=_summary(run), description=_summary(run), parents=shared)
+    def command(name: str, run: Callable, *shared: ArgumentParser) -> ArgumentParser:
+        purpose = _summary(run)
+        added = commands.add_parser(name, help=purpose, description=purpose, parents=shared)
         added.set_defaults(run=run)
         return added
 

@@ -46,9 +46,16 @@ class ComponentReport:
 
     def to_json(self) -> str:
         """The report's figures, for other programs to read."""
-        tables = {name: [row.asDict() for row in vars(self)[name]] for name in ("largest", "sample")}
-        figures = {name: value for name, value in vars(self).items() if name not in ("pairs", "labels")}
-        return json.dumps(figures | tables, indent=2)
+        figures = {
+            "outcome": self.outcome,
+            "resumed_after": self.resumed_after,
+            "changes": self.changes,
+            "n_components": self.n_components,
+            "n_vertices": self.n_vertices,
+            "largest": [row.asDict() for row in self.largest],
+            "sample": [row.asDict() for row in self.sample],
+        }
+        return json.dumps(figures, indent=2)
 
     def __str__(self) -> str:
         return "\n".join(
@@ -100,10 +107,10 @@ def finish_link_components(
     snapshot_interval: int = DEFAULT_INTERVAL,
     max_rounds: int = DEFAULT_MAX_ROUNDS,
 ) -> ComponentReport:
-    """Label the stored pairs, overwrite ``components`` and report. This also restarts a stopped run.
+    """Label the stored pairs, overwrite ``components`` and report.
 
-    The stored components are always final: if label passing stops at the cap, contraction
-    completes them.
+    This is also how a stopped run is restarted. The stored components are always final: if label
+    passing stops at the cap, contraction completes them.
     """
     run = label_stored_pairs(workspace, snapshot_interval, max_rounds)
     pairs = workspace.read(MUTUAL_LINKS, schemas.MUTUAL_LINKS)

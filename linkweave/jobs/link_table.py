@@ -38,14 +38,11 @@ class LinkTable:
         self._pending = AlternatingTable(workspace, f"{name}/pending", _VERSIONS)
 
     def load(self, pagelinks: DataFrame) -> None:
-        """Start again from the links of a dump, each with the smallest namespace recorded for it."""
-        links = pagelinks.dropna(subset=LINK).groupBy(LINK)
+        """Start again from a dump's links, each with the smallest namespace recorded for it."""
+        namespace = F.min("pl_from_namespace").alias("pl_from_namespace")
+        links = pagelinks.dropna(subset=LINK).groupBy(LINK).agg(namespace)
         self._pending.replace(self._nothing)
-        self._settled.replace(
-            links.agg(
-                F.min("pl_from_namespace").alias("pl_from_namespace"), F.lit(True).alias("is_present")
-            )
-        )
+        self._settled.replace(links.withColumn("is_present", F.lit(True)))
 
     def merge(self, changes: DataFrame) -> None:
         """Take in a batch of changes. Neither the order of batches nor a replay matters."""

@@ -17,7 +17,7 @@ from linkweave.sources.workspace import Workspace
 
 
 def refresh_mutual_links(dump: Dump, changes: DataFrame, workspace: Workspace) -> DataFrame:
-    """Update ``mutual_links``, and return ``(page_a, page_b, status)`` of the pairs gained and lost.
+    """Update ``mutual_links`` and return the difference, ``(page_a, page_b, status)``.
 
     Use :func:`refresh_components` instead if the workspace's ``components`` must stay in step.
     """
@@ -29,7 +29,7 @@ def refresh_mutual_links(dump: Dump, changes: DataFrame, workspace: Workspace) -
 
 
 def refresh_components(dump: Dump, changes: DataFrame, workspace: Workspace) -> DataFrame:
-    """Update ``components`` and ``mutual_links``; return ``(vertex, old_component, new_component)``.
+    """Update ``components`` and ``mutual_links``, and return the old and new label of each vertex.
 
     The pairs are replaced last. A run that stops before that finds the same pair changes again, and
     applying them to labels that already reflect them does no harm.
@@ -42,6 +42,7 @@ def refresh_components(dump: Dump, changes: DataFrame, workspace: Workspace) ->
     new_pairs = stored(incremental.apply_pair_changes(pairs, delta.rows))
     new_labels = incremental.refresh_components(labels, new_pairs, delta.rows)
     compared = stored(compare_labels(labels, new_labels))
-    workspace.write(compared.selectExpr("vertex", "new_component AS component").dropna(), COMPONENTS)
+    current = compared.selectExpr("vertex", "new_component AS component").dropna()
+    workspace.write(current, COMPONENTS)
     replace_pairs(new_pairs, workspace)
     return compared

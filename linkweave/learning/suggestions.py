@@ -54,18 +54,18 @@ def _through_hubs(partners: DataFrame, served: DataFrame, k: int) -> DataFrame:
 
 
 def _best(candidates: DataFrame, partners: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best new partners of each vertex. Each task keeps only its best before the shuffle."""
+    """The ``k`` best new partners per vertex. Each task keeps only its best before the shuffle."""
     taken = partners.selectExpr(
         "src AS vertex", "dst AS suggested_id", "dst_degree AS degree", "NULL AS score"
     )
-    ranking = Window.partitionBy("vertex").orderBy(F.desc("score"), F.desc("degree"), "suggested_id")
+    best_first = [F.desc("score"), F.desc("degree"), "suggested_id"]
     return (
         candidates.where("vertex <> suggested_id")
         .unionByName(taken)
         .groupBy("vertex", "suggested_id", "degree")
         .agg(F.expr("sum(score) AS score"), F.expr("bool_and(score IS NOT NULL) AS is_new"))
         .where("is_new")
-        .withColumn("place", F.row_number().over(ranking))
+        .withColumn("place", F.row_number().over(Window.partitionBy("vertex").orderBy(*best_first)))
         .where(F.col("place") <= k)
         .drop("is_new")
     )
@@ -85,9 +85,8 @@ def suggest_partners(
     served = scored.where(F.col("place") == k).select("vertex")
     short = scored.join(served, "vertex", "anti").drop("place")
     filled = _best(short.unionByName(_through_hubs(partners.where(is_hub), served, k)), partners, k)
-    return scored.join(served, "vertex", "semi").unionByName(filled).select(
-        "vertex", "suggested_id", "place"
-    )
+    complete = scored.join(served, "vertex", "semi")
+    return complete.unionByName(filled).select("vertex", "suggested_id", "place")
 
 
 def suggest_hidden_pairs(pairs: DataFrame) -> Evaluated:

@@ -32,10 +32,8 @@ def spread_topics(edges: DataFrame, seeds: DataFrame, rounds: int = SPREADING_RO
         "low AS src", "high AS dst", f"if(upward AND downward, {MUTUAL_WEIGHT}D, 1D) AS weight"
     )
     fixed = ["scale", "seed_topic", "seed_confidence"]
-    ballot = [
-        F.col("vertex"),
-        F.expr("if(is_own, seed_topic, topic) AS topic"),
-    ]
+    ballot = ["vertex", F.expr("if(is_own, seed_topic, topic) AS topic")]
+    # A vote carries its sender's scale, and the receiver's is applied to the winning total.
     vote = f"if(is_own, seed_confidence / scale, {RETENTION}D * weight * scale * confidence)"
     count = [F.expr(f"sum({vote}) AS votes"), *(own(name).alias(name) for name in fixed)]
     decide = [
@@ -65,23 +63,22 @@ def classify_topics(articles: DataFrame, edges: DataFrame, page_topics: DataFram
     gets the most common training topic.
     """
     label_use = (
-        F.when(F.col("topic").isNull(), "none").when(is_held_out("page_id"), "test").otherwise("train")
+        F.when(F.col("topic").isNull(), "none")
+        .when(is_held_out("page_id"), "test")
+        .otherwise("train")
     )
     labelled = articles.select("page_id").join(page_topics, "page_id", "left")
     labelled = stored(labelled.withColumn("label_use", label_use))
     training = labelled.where("label_use = 'train'").select("page_id", "topic")
     # Topics travel as numbers, which aggregate faster than text: the id of their first page.
-    topics = stored(
-        training.groupBy("topic").agg(F.count("*").alias("n_labels"), F.min("page_id").alias("code"))
-    )
+    code = F.min("page_id").alias("code")
+    topics = stored(training.groupBy("topic").agg(F.count("*").alias("n_labels"), code))
     commonest = topics.selectExpr("min_by(code, struct(-n_labels, topic))").first()[0]
     seeds = skew_join(training, topics, "topic").selectExpr(
         "page_id AS vertex", "code AS topic", "1 / sqrt(n_labels) AS confidence"
     )
-    coded = stored(
-        labelled.join(spread_topics(edges, seeds).toDF("page_id", "code"), "page_id", "left")
-        .withColumn("code", F.coalesce("code", F.lit(commonest)))
-    )
+    coded = labelled.join(spread_topics(edges, seeds).toDF("page_id", "code"), "page_id", "left")
+    coded = stored(coded.withColumn("code", F.coalesce("code", F.lit(commonest))))
     predictions = store(
         skew_join(coded, topics.selectExpr("code", "topic AS predicted_topic"), "code", "left"),
         accuracy=F.expr("avg(if(label_use = 'test', int(predicted_topic <=> topic), NULL))"),

@@ -1 +1,6 @@
-"""Link and graph operators, as functions from DataFrames to DataFrames."""
+"""Link and graph operators, as functions from DataFrames to DataFrames.
+
+An argument described as *stored* is read more than once, so pass a table on disk or the result of
+:func:`linkweave.sources.scratch.stored` rather than a costly plan. Iterative operators run when
+they are called; the others only sample large inputs for hot keys and return a lazy plan.
+"""

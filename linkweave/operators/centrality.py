@@ -49,7 +49,7 @@ def _walk(graph: Graph, n_steps: int) -> tuple[list[tuple[DataFrame, dict[int, s
 
 
 def _walk_weights(stranded: list[float], damping: float) -> list[float]:
-    """The share of the final score that has taken 0, 1, 2, ... steps since it was last spread evenly.
+    """The shares of the final score that were spread evenly 0, 1, 2, ... steps ago.
 
     ``stranded[k]`` is the part of an even spread that stands at a dead end after ``k`` steps.
     """
@@ -74,10 +74,10 @@ def page_rank(
     with Graph(edges) as graph:
         blocks, stranded = _walk(graph, rounds)
     weights = _walk_weights(stranded, damping)
-    parts = (
-        rows.select("vertex", sum(F.col(name) * weights[k] for k, name in spreads.items()).alias("part"))
-        for rows, spreads in blocks
-    )
+    parts = []
+    for rows, spreads in blocks:
+        part = sum(F.col(name) * weights[k] for k, name in spreads.items())
+        parts.append(rows.select("vertex", part.alias("part")))
     return reduce(DataFrame.union, parts).groupBy("vertex").agg(F.sum("part").alias("score"))
 
 
@@ -91,10 +91,11 @@ def _draw_sources(pairs: DataFrame, per_component: int) -> DataFrame:
 
 
 def _count_paths(graph: Graph, sources: DataFrame) -> list[tuple[range, DataFrame]]:
-    """Search outwards from all sources, counting shortest paths ``(vertex, source, depth, n_paths)``.
+    """Search outwards from all sources at once, counting the shortest paths to each vertex.
 
-    The result is a list of bands, each a range of depths and a table of those levels. In an
-    undirected graph a level touches only its neighbours, so only the last two are carried on.
+    Returns bands, each a range of depths and a table ``(vertex, source, depth, n_paths)`` of those
+    levels. In an undirected graph a level touches only the levels beside it, so only the last two
+    are carried into the next band.
     """
     update = [
         F.coalesce(own("depth"), F.min("depth") + 1).alias("depth"),
@@ -152,7 +153,7 @@ def betweenness(pairs: DataFrame, sources_per_component: int = SOURCES_PER_COMPO
     vertex lies from its source, which keeps the neighbours of a source from being overrated
     (Geisberger, Sanders and Schultes, "Better approximation of betweenness centrality", 2008).
     """
-    with Graph(both_directions(pairs)) as graph:
+    with Graph(both_directions(pairs), load=sources_per_component) as graph:
         sources = stored(_draw_sources(graph.edges.where("src < dst"), sources_per_component))
         credits = _credit_paths(graph, _count_paths(graph, sources))
     weighted = credits.join(sources, "source")

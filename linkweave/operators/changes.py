@@ -50,7 +50,8 @@ def pair_changes(dump: Dump, pairs: DataFrame, changes: DataFrame) -> DataFrame:
     touched = smaller_end_first(changed)
     nearby = skew_join(resolver.destinations, vertices_of(changed).toDF("dst"), "dst", "semi")
     dumped = replace(resolver, destinations=nearby).move_ends(dump.pagelinks.select(LINK))
-    edges = as_edges(dumped.join(changed, LINK, "anti")).union(as_edges(changed.where("is_present")))
+    unchanged = dumped.join(changed, LINK, "anti")
+    edges = as_edges(unchanged).union(as_edges(changed.where("is_present")))
     now = reciprocal_pairs(edges).toDF(*PAIR).withColumn("is_pair", F.lit(True))
     before = pairs.withColumn("was_pair", F.lit(True))
     return (

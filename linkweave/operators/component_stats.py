@@ -36,7 +36,7 @@ def top_components(labels: DataFrame, k: int = TOP_COMPONENTS) -> DataFrame:
 
 
 def component_summary(labels: DataFrame) -> DataFrame:
-    """One row ``(n_components, n_vertices)``. A component is counted at the vertex that names it."""
+    """One row ``(n_components, n_vertices)``, counting a component at the vertex that names it."""
     return labels.selectExpr(
         "count_if(vertex = component) AS n_components", "count(*) AS n_vertices"
     )
@@ -72,7 +72,8 @@ def component_members(labels: DataFrame) -> DataFrame:
 def size_distribution(labels: DataFrame) -> DataFrame:
     """``(size, n_components, vertex_share, cumulative_share)`` for each size that occurs.
 
-    The windows run over the histogram: ``n`` vertices allow fewer than ``sqrt(2n)`` different sizes.
+    The windows run over the histogram, and ``n`` vertices allow fewer than ``sqrt(2n)`` different
+    sizes.
     """
     histogram = sizes_of(labels).groupBy("size").agg(F.count("*").alias("n_components"))
     n_vertices = F.col("size") * F.col("n_components")

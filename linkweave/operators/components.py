@@ -26,7 +26,7 @@ from linkweave.errors import NotConvergedError
 from linkweave.operators.edges import as_edges, vertices_of
 from linkweave.operators.propagation import DEFAULT_MAX_ROUNDS
 from linkweave.operators.skew import skew_join
-from linkweave.session import settings, task_count
+from linkweave.session import SHUFFLE_PARTITIONS, settings, task_count
 from linkweave.sources.schemas import schema_of
 from linkweave.sources.scratch import ScratchTable, store, stored
 from linkweave.sources.snapshots import Snapshots
@@ -84,7 +84,7 @@ def _contract(edges: DataFrame, round_no: int, n_tasks: int | None) -> ScratchTa
         "spark.sql.adaptive.coalescePartitions.enabled": False,
     }
     if n_tasks:
-        layout["spark.sql.shuffle.partitions"] = n_tasks
+        layout[SHUFFLE_PARTITIONS] = n_tasks
     with settings(edges.sparkSession, layout):
         return store(pieces, n_open=F.expr("count_if(piece <> component)"))
 

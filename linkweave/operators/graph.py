@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linkweave.operators.edges import vertices_of
 from linkweave.operators.skew import HotKeys
-from linkweave.session import settings, task_count
+from linkweave.session import SHUFFLE_PARTITIONS, settings, task_count
 from linkweave.sources.scratch import ScratchTable, store
 
 # Steps that run as one Spark job before their result is written and the lineage is cut.
@@ -40,16 +40,16 @@ class Graph:
     a loop that carries its own state, so a step reads the previous state once and the plan of
     several steps is a chain instead of a tree.
 
-    Use it in a ``with`` block, and store what should outlive the block.
+    ``load`` says how many times larger than a few numbers a vertex's state is; the partitions are
+    made that much smaller. Use the graph in a ``with`` block, and store what should outlive it.
     """
 
-    def __init__(self, edges: DataFrame) -> None:
+    def __init__(self, edges: DataFrame, load: int = 1) -> None:
         self._spark = edges.sparkSession
         self._table = store(edges)
         self.edges = self._table.rows
-        self.n_edges = self._table.n_rows
-        n_tasks = max(2, task_count(self._spark, self.n_edges))
-        self._settings = {**_STEP_SETTINGS, "spark.sql.shuffle.partitions": n_tasks}
+        n_tasks = max(2, task_count(self._spark, self._table.n_rows * load))
+        self._settings = {**_STEP_SETTINGS, SHUFFLE_PARTITIONS: n_tasks}
         self._hubs = HotKeys(self.edges.selectExpr("src AS sender"), "sender")
         loops = vertices_of(self.edges).selectExpr("vertex AS src", "vertex AS dst")
         routes = (

@@ -59,7 +59,7 @@ def wanted_pages(page: DataFrame, linktarget: DataFrame, pagelinks: DataFrame) -
 
 
 def missing_title_matches(page: DataFrame, linktarget: DataFrame) -> DataFrame:
-    """``(lt_id, page_id, lt_title, page_title)`` where a target misses a page by case or spacing."""
+    """``(lt_id, page_id, lt_title, page_title)`` where only case or spacing keeps them apart."""
 
     def folded(names: DataFrame, title: str) -> DataFrame:
         return names.withColumn("folded", folded_title("title")).withColumnRenamed("title", title)

@@ -2,6 +2,9 @@
 
 A name is a namespace and a title. Names match exactly, and a null matches nothing. No key is
 assumed to be unique: a name that two pages share leads to both.
+
+The joins on names are plain shuffles of the smaller tables, where adaptive execution splits a hot
+name. The joins of the link table are salted explicitly, because they also run in streams.
 """
 
 from __future__ import annotations
@@ -42,7 +45,7 @@ def redirect_map(page: DataFrame, redirect: DataFrame) -> DataFrame:
 def link_target_map(
     page: DataFrame, linktarget: DataFrame, namespace: int | None = None
 ) -> DataFrame:
-    """``(lt_id, page_id, page_namespace)``: the pages that link targets name, in one namespace or all."""
+    """``(lt_id, page_id, page_namespace)``: what each target names, in one or all namespaces."""
     targets = target_names(linktarget).join(page_names(page), NAME)
     if namespace is not None:
         targets = targets.where(F.col("namespace") == namespace)
@@ -69,7 +72,8 @@ class LinkResolver:
 
     ``destinations`` is ``(pl_target_id, page_id, dst)``: the page that a target names, and where
     that page leads. Following the target's redirect on the small tables means that the links are
-    joined twice rather than three times. ``redirects`` is ``(from_id, to_id)`` and moves the source.
+    joined twice rather than three times. ``redirects`` is ``(from_id, to_id)`` and moves the
+    source.
     """
 
     destinations: DataFrame
@@ -120,7 +124,7 @@ class LinkResolver:
         return moved.withColumn("src", F.coalesce("src", "pl_from"))
 
     def resolve(self, links: DataFrame, *keep: str, like: DataFrame | None = None) -> DataFrame:
-        """``(src, dst, *keep)`` for every edge that a link gives: with repeats, without self-loops."""
+        """``(src, dst, *keep)`` for each edge that a link gives, with repeats but no self-loops."""
         moved = self.move_ends(links.select(*LINK, *keep), like)
         return moved.select("src", "dst", *keep).where("src <> dst")
 

@@ -16,10 +16,10 @@ _FINGERPRINT = {"cut_high": 1, "cut_low": 2}
 
 
 def _shortest_path_trees(graph: Graph, roots: DataFrame) -> DataFrame:
-    """``(vertex, root, depth, parent)``: the way to each vertex from the smallest root that reaches it.
+    """Find the way to each vertex from the smallest root that reaches it.
 
-    All roots search at once, one level per step. Of equally short ways, that through the smallest
-    parent wins.
+    Returns ``(vertex, root, depth, parent)``. All roots search at once, one level per step. Of
+    equally short ways, that through the smallest parent wins.
     """
     best = F.expr(
         """min(struct(
@@ -34,7 +34,11 @@ def _shortest_path_trees(graph: Graph, roots: DataFrame) -> DataFrame:
         return offers.groupBy("vertex").agg(best).select("vertex", "best.*")
 
     seeds = roots.selectExpr(
-        "vertex", "vertex AS root", "0 AS depth", "nullif(vertex, vertex) AS parent", "true AS changed"
+        "vertex",
+        "vertex AS root",
+        "0 AS depth",
+        "nullif(vertex, vertex) AS parent",
+        "true AS changed",
     )
     return graph.settle(seeds, step)
 
@@ -96,9 +100,9 @@ def _fold_subtrees(trees: DataFrame) -> DataFrame:
 def bridges(pairs: DataFrame) -> DataFrame:
     """``(src, dst, component, n_cut_off)`` for each edge whose loss would split its component.
 
-    ``pairs`` holds each undirected edge once. Every edge gets a 128-bit fingerprint. In the XOR over
-    all edge ends within a subtree, inner edges cancel and only those that leave it remain. A tree
-    edge is thus a bridge when that XOR is its own fingerprint, short of a 128-bit collision
+    ``pairs`` holds each undirected edge once. Every edge gets a 128-bit fingerprint. In the XOR
+    over all edge ends within a subtree, inner edges cancel and only those that leave it remain. A
+    tree edge is thus a bridge when that XOR is its own fingerprint, short of a 128-bit collision
     (Pritchard and Thurimella, "Fast computation of small cuts via cycle space sampling", 2011).
     """
     with Graph(both_directions(pairs)) as graph:

@@ -60,9 +60,9 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _annotated_pages(dump: Dump) -> DataFrame:
     name = ["page_namespace", "page_title"]
-    shared = dump.page.groupBy(*name).agg(F.count("*").alias("n_namesakes")).where("n_namesakes > 1")
+    namesakes = dump.page.groupBy(*name).agg(F.count("*").alias("n_namesakes"))
     redirecting = dump.redirect.selectExpr("rd_from AS page_id", "true AS redirects").distinct()
-    pages = HotKeys(dump.page, *name).join(dump.page, shared, "left")
+    pages = HotKeys(dump.page, *name).join(dump.page, namesakes.where("n_namesakes > 1"), "left")
     return pages.join(redirecting, "page_id", "left")
 
 

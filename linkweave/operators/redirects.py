@@ -69,7 +69,7 @@ def chain_ends(hops: DataFrame, nearest_only: bool = False) -> DataFrame:
 
 
 def final_targets(page: DataFrame, redirect: DataFrame) -> DataFrame:
-    """``(rd_from, status, final_id, hops)``: each redirect is resolved, broken or caught in a loop."""
+    """``(rd_from, status, final_id, hops)``: each redirect is resolved, broken or in a loop."""
     hops = stored(redirect_map(page, redirect))
     sources = redirect.selectExpr("rd_from", "false AS has_hop").unionByName(
         hops.selectExpr("from_id AS rd_from", "true AS has_hop")

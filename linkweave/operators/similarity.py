@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkweave.operators.skew import HotKeys, join_ends
+from linkweave.operators.skew import HotKeys, join_ends, skew_join
 from linkweave.sources.scratch import stored
 
 MIN_SHARED = 3
@@ -15,6 +15,33 @@ MIN_JACCARD = 0.5
 _SLACK = 1e-6
 
 
+def _target_lists(edges: DataFrame, min_size: int) -> DataFrame:
+    """The targets that each source could share, rarest first: ``(src, dst, size, bits, n_left)``.
+
+    ``n_left`` counts a target and those after it, which is the most that a first match there can
+    grow to. ``bits`` has one of 64 bits set for every target of the source.
+    """
+    ends = edges.selectExpr(
+        "stack(2, src, true, dst, false) AS (vertex, is_source)",
+        "shiftleft(1L, pmod(hash(dst), 64)) AS bit",
+    )
+    profiles = ends.groupBy("vertex").agg(
+        F.expr("count_if(is_source) AS size"),
+        F.expr("bit_or(if(is_source, bit, 0)) AS bits"),
+        F.expr("count_if(NOT is_source) AS popularity"),
+    )
+    entries = join_ends(edges, stored(profiles)).selectExpr(
+        "src", "dst", "src_size AS size", "src_bits AS bits", "dst_popularity AS popularity"
+    )
+    entries = entries.where(F.col("size") >= min_size)
+    return (
+        HotKeys(edges, "src")
+        .number(entries, ["popularity", "dst"])
+        .where("popularity > 1")
+        .selectExpr("src", "dst", "size", "bits", "size - position + 1 AS n_left")
+    )
+
+
 def similar_sources(
     edges: DataFrame, min_shared: int = MIN_SHARED, min_jaccard: float = MIN_JACCARD
 ) -> DataFrame:
@@ -22,9 +49,9 @@ def similar_sources(
 
     ``edges`` are distinct and stored. Each source lists its targets rarest first. Two similar
     sources must then have one of their first few targets in common, so popular targets count
-    towards the overlap without pairing up everything that points at them. Sizes and positions rule
-    out more candidates, and the rest are counted in full; no filter can lose a pair (Xiao et al.,
-    "Efficient similarity joins for near duplicate detection", 2008).
+    towards the overlap without pairing up everything that points at them (Xiao et al., "Efficient
+    similarity joins for near duplicate detection", 2008). Upper bounds on the overlap rule out
+    more candidates, and the rest are counted in full. No filter can lose a pair.
     """
     if min_shared < 1 or not 0 < min_jaccard <= 1:
         raise ValueError("min_shared must be at least 1 and min_jaccard in (0, 1]")
@@ -33,38 +60,25 @@ def similar_sources(
         overlap = total_size * (min_jaccard / (1 + min_jaccard))
         return F.greatest(F.ceil(overlap - _SLACK), F.lit(min_shared))
 
-    ends = edges.selectExpr("stack(2, src, 1, 0, dst, 0, 1) AS (vertex, size, popularity)")
-    counts = stored(
-        ends.groupBy("vertex").agg(F.expr("sum(size) AS size"), F.expr("sum(popularity) AS popularity"))
-    )
-    hubs = HotKeys(edges, "src")
-    entries = join_ends(edges, counts).selectExpr(
-        "src", "dst", "src_size AS size", "dst_popularity AS popularity"
-    )
-    listed = hubs.number(entries.where(F.col("size") >= min_shared), ["popularity", "dst"])
-    # n_left counts a target and those after it: the most that a first match there can grow to.
-    lists = stored(
-        listed.where("popularity > 1").selectExpr(
-            "src", "dst", "size", "size - position + 1 AS n_left"
-        )
-    )
-
+    lists = stored(_target_lists(edges, min_shared))
     size = F.col("size")
     as_smaller = lists.where(F.col("n_left") >= overlap_needed(size * 2))
     as_larger = lists.where(F.col("n_left") >= overlap_needed(size * (1 + min_jaccard)))
+    as_larger = as_larger.toDF("other", "dst", "other_size", "other_bits", "other_left")
     total_size = size + F.col("other_size")
+    # A bit that only one of two sources has stands for at least one target that they do not share.
+    by_bits = (total_size - F.expr("bit_count(bits ^ other_bits)")) / 2
     candidates = stored(
-        HotKeys(as_larger, "dst")
-        .join(as_larger.toDF("other", "dst", "other_size", "other_left"), as_smaller)
+        skew_join(as_larger, as_smaller, "dst")
         .where("size < other_size OR (size = other_size AND src < other)")
-        .where(F.least("n_left", "other_left") >= overlap_needed(total_size))
+        .where(F.least("n_left", "other_left", by_bits) >= overlap_needed(total_size))
         .select("src", "other", total_size.alias("total_size"))
         .distinct()
     )
 
     targets = lists.select("src", "dst")
     return (
-        hubs.join(targets, candidates)
+        skew_join(targets, candidates, "src")
         .join(targets.toDF("other", "dst"), ["other", "dst"], "semi")
         .groupBy("src", "other", "total_size")
         .agg(F.count("*").alias("n_shared"))

@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches, for questions whose exact answer needs a far larger shuffle."""
+"""Estimates from mergeable sketches, where the exact answer needs a far larger shuffle."""
 
 from __future__ import annotations
 
@@ -17,6 +17,8 @@ REACH_HOPS = 4
 # HyperLogLog sizes as powers of two. Their standard errors are about 0.8% and 3.3%.
 _TOTALS_PRECISION = 14
 _REACH_PRECISION = 10
+# A full reach sketch takes as much room as this many narrow rows.
+_REACH_LOAD = 16
 # A percentile's rank is off by at most the reciprocal of this.
 _PERCENTILE_ACCURACY = 10_000
 # The sketches of all tasks are merged in this many groups before they are merged into one.
@@ -36,7 +38,7 @@ def link_totals(pagelinks: DataFrame) -> DataFrame:
         .groupBy(namespace, (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .agg(
             F.count("*").alias("n_rows"),
-            *(F.hll_sketch_agg(key, _TOTALS_PRECISION).alias(name) for name, key in counted.items()),
+            *(F.hll_sketch_agg(counted[name], _TOTALS_PRECISION).alias(name) for name in counted),
         )
     )
     totals = [
@@ -73,7 +75,7 @@ def hot_targets(pagelinks: DataFrame, share: float = HOT_TARGET_SHARE) -> DataFr
 
 
 def degree_percentiles(edges: DataFrame, percentiles: tuple[int, ...] = PERCENTILES) -> DataFrame:
-    """``(kind, percentile, degree)`` among the vertices with an in, out or mutual degree above 0."""
+    """``(kind, percentile, degree)`` over the in, out and mutual degrees that are above 0."""
     kinds = degrees(edges).toDF("vertex", "in", "out", "mutual")
     fractions = [percentile / 100 for percentile in percentiles]
     estimates = F.percentile_approx("degree", fractions, _PERCENTILE_ACCURACY)
@@ -93,7 +95,7 @@ def reach(pairs: DataFrame, max_hops: int = REACH_HOPS) -> DataFrame:
     kilobyte at most, and merges in its neighbours' sketches once per hop (Boldi, Rosa and Vigna,
     "HyperANF", 2011).
     """
-    with Graph(both_directions(pairs)) as graph:
+    with Graph(both_directions(pairs), load=_REACH_LOAD) as graph:
         first = F.hll_sketch_agg("sender", _REACH_PRECISION).alias("sketch")
         state = graph.messages(graph.vertices).groupBy("vertex").agg(first)
         counts: list[str] = []

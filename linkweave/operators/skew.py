@@ -138,7 +138,7 @@ def skew_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner")
 def join_ends(
     edges: DataFrame, vertices: DataFrame, how: str = "inner", like: DataFrame | None = None
 ) -> DataFrame:
-    """Give ``edges`` the columns of ``vertices`` for each end, as ``src_<name>`` and ``dst_<name>``.
+    """Look up both ends of ``edges`` in ``vertices``, adding ``src_<name>`` and ``dst_<name>``.
 
     Edges that are costly to compute again pass the stored edges they are ``like``.
     """

@@ -17,7 +17,7 @@ from linkweave.sources.scratch import store, stored
 
 
 def _two_way_routes(edges: DataFrame) -> DataFrame:
-    """``(src, dst, along, against)``: whether the route follows an edge, runs against one, or both."""
+    """``(src, dst, along, against)``: whether the way follows an edge, opposes one, or both."""
     return dyads(edges).selectExpr(
         "stack(2, low, high, upward, downward, high, low, downward, upward)"
         " AS (src, dst, along, against)"
@@ -25,9 +25,10 @@ def _two_way_routes(edges: DataFrame) -> DataFrame:
 
 
 def _colours(edges: DataFrame, seed: int) -> DataFrame:
-    """``(vertex, upstream, downstream)``: the lowest rank that reaches a vertex, and that it reaches.
+    """Colour each vertex with the lowest rank that reaches it and the lowest that it reaches.
 
-    Ranks shuffle the vertices anew for each seed. The hash of a 64-bit id never collides.
+    Returns ``(vertex, upstream, downstream)``. Ranks are hashes, which shuffle the vertices anew
+    for each seed and never collide for 64-bit ids.
     """
     upstream = F.expr("min(if(is_own OR along, upstream, NULL))")
     downstream = F.expr("min(if(is_own OR against, downstream, NULL))")
@@ -87,7 +88,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
 
 def _regions_around(graph: Graph, pivot: DataFrame) -> DataFrame:
-    """``(vertex, bow_tie_region)`` for all that is connected to the strong component of ``pivot``."""
+    """``(vertex, bow_tie_region)`` for all that is connected to ``pivot``, taken as the core."""
     flags = {
         "from_core": F.expr("bool_or(from_core AND (is_own OR along))"),
         "to_core": F.expr("bool_or(to_core AND (is_own OR against))"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def tally(rows: DataFrame, category: str, categories: Iterable[str], weight: str) -> DataFrame:
-    """``(<category>, <weight>)`` summed for each of ``categories``, with 0 for those without rows."""
+    """Sum ``weight`` for each of ``categories``, with a row of 0 for those that do not occur."""
     totals = [
         F.coalesce(F.sum(F.when(F.col(category) == name, F.col(weight))), F.lit(0)).alias(name)
         for name in categories

@@ -1,4 +1,8 @@
-"""Results built from the dump and then brought up to date with the table ``link_changes``."""
+"""Results built from the dump and then brought up to date with the table ``link_changes``.
+
+A change is valid if its type is exactly ``add`` or ``remove`` and it has both ends. A link's last
+valid change, by ``event_time`` and then ``change_id``, decides whether the link exists.
+"""
 
 from __future__ import annotations
 
@@ -15,13 +19,21 @@ from linkweave.sources.workspace import Workspace
 
 
 def pagelinks_merge(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
-    """``(pl_from, pl_target_id, pl_from_namespace, changed_at)``: the links after all changes."""
+    """Store the dump's links, then merge the feed into them in batches.
+
+    Returns ``(pl_from, pl_target_id, pl_from_namespace, changed_at)`` for the links that exist
+    afterwards.
+    """
     pagelinks, changes = read_tables(spark, root, "wiki_pagelinks", "link_changes")
     return merge_feed(pagelinks, changes, Workspace(spark, workspace))
 
 
 def mutual_links_refresh(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
-    """Store the dump's pairs and update them; ``(page_a, page_b, status)`` of those gained or lost."""
+    """Store the dump's mutual links, then update them with the feed.
+
+    Returns ``(page_a, page_b, status)`` for the pairs ``gained`` and ``lost``. A pair survives the
+    removal of a link if another link gives the same edge.
+    """
     dump, changes = read_dump(spark, root), read_table(spark, root, "link_changes")
     target = Workspace(spark, workspace)
     store_mutual_links(dump, target)
@@ -29,7 +41,11 @@ def mutual_links_refresh(spark: SparkSession, root: str, workspace: str | None =
 
 
 def components_refresh(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
-    """Store the dump's components and update them; ``(vertex, old_component, new_component)``."""
+    """Store the dump's components, then update them with the feed, through merges and splits.
+
+    Returns ``(vertex, old_component, new_component)``. A label is null where the page is in no pair
+    at that time.
+    """
     dump, changes = read_dump(spark, root), read_table(spark, root, "link_changes")
     target = Workspace(spark, workspace)
     target.write(connected_components(pair_edges(store_mutual_links(dump, target))), COMPONENTS)
@@ -37,7 +53,7 @@ def components_refresh(spark: SparkSession, root: str, workspace: str | None = N
 
 
 def component_lineage(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
-    """Which components the changes split or merge, by the members that old and new ones share.
+    """Show which components the feed splits or merges, by the members that they share.
 
     Returns ``(old_component, new_component, n_shared, is_split, is_merge, same_members)``.
     """

@@ -26,7 +26,10 @@ from linkweave.sources.workspace import Workspace
 
 
 def link_components_job(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
-    """Run the whole job, and return ``(vertex, component, size)`` from the stored components."""
+    """Run the whole job, from the dump to stored pairs, stored components and a report.
+
+    Returns ``(vertex, component, size)`` from the stored components. Pages in no pair are absent.
+    """
     report = job.run_link_components(read_dump(spark, root), Workspace(spark, workspace))
     return stats.with_sizes(report.labels)
 
@@ -34,10 +37,11 @@ def link_components_job(spark: SparkSession, root: str, workspace: str | None =
 def components_restart(
     spark: SparkSession, root: str, workspace: str | None = None, stop_after: int = 4
 ) -> DataFrame:
-    """Run the job in two sittings: ``(vertex, resumed_label, component)``.
+    """Run the whole job in two sittings, to show how much work a restart keeps.
 
     The first is stopped after ``stop_after`` rounds. The second knows only the workspace and goes
-    on from its newest snapshot, whose labels show how much work the restart kept.
+    on from its newest snapshot. Returns ``(vertex, resumed_label, component)``: the label in that
+    snapshot and the final one.
     """
     first = Workspace(spark, workspace)
     job.store_mutual_links(read_dump(spark, root), first)
@@ -45,12 +49,18 @@ def components_restart(
 
     second = Workspace(spark, first.root.uri)
     report = job.finish_link_components(second)
-    resumed = Snapshots(second).read(report.resumed_after) if report.resumed_after else stopped.labels
+    # A first sitting that converges before any snapshot is due leaves just its last labels.
+    resumed = stopped.labels
+    if report.resumed_after:
+        resumed = Snapshots(second).read(report.resumed_after)
     return resumed.selectExpr("vertex", "component AS resumed_label").join(report.labels, "vertex")
 
 
 def component_snapshots(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
-    """``(round_no, vertex, component)``: the labels stored after every third round of a new run."""
+    """Store the labels after every third round, and read this run's snapshots back.
+
+    Returns ``(round_no, vertex, component)``: the smallest id within ``round_no`` pairs.
+    """
     target = Workspace(spark, workspace)
     job.store_mutual_links(read_dump(spark, root), target)
     job.label_stored_pairs(target)
@@ -58,61 +68,95 @@ def component_snapshots(spark: SparkSession, root: str, workspace: str | None =
 
 
 def convergence_log(spark: SparkSession, root: str) -> DataFrame:
-    """``(round_no, n_changed)`` for each round of labelling, up to the first that changes nothing."""
+    """Count the labels that change in each round, which shows how deep the components are.
+
+    Returns ``(round_no, n_changed)``, up to and including the first round that changes nothing.
+    """
     counts = F.lit(list(propagate_labels(read_pairs(spark, root)).changes.values()))
     rounds = spark.range(1).select(F.posexplode(counts))
     return rounds.selectExpr("pos + 1 AS round_no", "bigint(col) AS n_changed")
 
 
 def component_labels(spark: SparkSession, root: str) -> DataFrame:
-    """``(vertex, component)`` for every paired page, without storing anything in a workspace."""
+    """Label every paired page with its component, without keeping a workspace.
+
+    Returns ``(vertex, component)``.
+    """
     return read_components(spark, root)
 
 
 def labels_preview(spark: SparkSession, root: str) -> DataFrame:
-    """``(vertex, component)`` of the 20 smallest paired ids, for a quick look at a labelling."""
+    """Show the labels of the 20 smallest paired ids, for a quick look at a labelling.
+
+    Returns ``(vertex, component)``.
+    """
     return stats.preview(read_components(spark, root))
 
 
 def component_sizes(spark: SparkSession, root: str) -> DataFrame:
-    """``(component, size)`` for every component, largest first."""
+    """List every component with its number of pages, largest first.
+
+    Returns ``(component, size)``.
+    """
     return stats.component_sizes(read_components(spark, root))
 
 
 def top_components(spark: SparkSession, root: str) -> DataFrame:
-    """``(place, component, size)`` of the 20 largest components."""
+    """Show the 20 largest components.
+
+    Returns ``(place, component, size)``. Ties go to the smaller label.
+    """
     return stats.top_components(read_components(spark, root))
 
 
 def component_summary(spark: SparkSession, root: str) -> DataFrame:
-    """One row ``(n_components, n_vertices)``."""
+    """Count the components and the pages in them.
+
+    Returns one row ``(n_components, n_vertices)``.
+    """
     return stats.component_summary(read_components(spark, root))
 
 
 def component_members(spark: SparkSession, root: str) -> DataFrame:
-    """``(component, size, members)``: each component's ids as one ascending array."""
+    """List the pages of each component in one array.
+
+    Returns ``(component, size, members)``, with the members in ascending order.
+    """
     return stats.component_members(read_components(spark, root))
 
 
 def component_member_chunks(spark: SparkSession, root: str) -> DataFrame:
-    """``(component, chunk_no, members)``: the same lists in rows of 10,000, for any size of graph."""
+    """List the pages of each component in rows of 10,000, which works for a giant of any size.
+
+    Returns ``(component, chunk_no, members)``, in ascending order across the chunks.
+    """
     return stats.member_chunks(read_components(spark, root))
 
 
 def component_size_distribution(spark: SparkSession, root: str) -> DataFrame:
-    """``(size, n_components, vertex_share, cumulative_share)``, from the small ones to the giant."""
+    """Show how component sizes are distributed, from the many small ones to the giant.
+
+    Returns ``(size, n_components, vertex_share, cumulative_share)``; shares are of all paired
+    pages.
+    """
     return stats.size_distribution(read_components(spark, root))
 
 
 def components_with_singletons(spark: SparkSession, root: str) -> DataFrame:
-    """``(vertex, component, size)``, with every unpaired article as a component of its own."""
+    """Give every article a component, with each unpaired one as a component of its own.
+
+    Returns ``(vertex, component, size)``, also for paired pages that are no articles.
+    """
     dump = read_dump(spark, root)
     articles = links.articles(dump.page, dump.redirect).selectExpr("page_id AS vertex")
     return stats.with_singletons(connected_components(pairs_of(dump)), articles)
 
 
 def component_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """``(component, size, n_pairs, density, hub_id, hub_title)``: what each component is like."""
+    """Describe each component by its size, its density and its best connected page.
+
+    Returns ``(component, size, n_pairs, density, hub_id, hub_title)``.
+    """
     dump = read_dump(spark, root)
     pairs = stored(pairs_of(dump))
     profiles = stats.component_profiles(pairs, connected_components(pairs))
@@ -121,7 +165,10 @@ def component_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def component_links(spark: SparkSession, root: str) -> DataFrame:
-    """``(from_component, to_component, n_edges, n_sources)``: one-way links between components."""
+    """Condense the link graph to the one-way links that run between components.
+
+    Returns ``(from_component, to_component, n_edges, n_sources)``.
+    """
     edges = stored(flag_mutual(read_links(spark, root)))
     labels = connected_components(edges.where("is_mutual AND src < dst"))
     return stats.component_links(edges.where("NOT is_mutual").drop("is_mutual"), labels)
@@ -130,7 +177,11 @@ def component_links(spark: SparkSession, root: str) -> DataFrame:
 def largest_component_export(
     spark: SparkSession, root: str, workspace: str | None = None
 ) -> DataFrame:
-    """Overwrite ``largest_component`` with its pairs ``(page_a, page_b, title_a, title_b, component)``."""
+    """Store the mutual links of the largest component with readable titles.
+
+    Overwrites the dataset ``largest_component`` and returns its rows ``(page_a, page_b, title_a,
+    title_b, component)``.
+    """
     dump = read_dump(spark, root)
     pairs = stored(pairs_of(dump))
     members = stats.largest_component(connected_components(pairs))
@@ -140,15 +191,25 @@ def largest_component_export(
 
 
 def weak_components(spark: SparkSession, root: str) -> DataFrame:
-    """``(vertex, component, size)`` when a one-way link connects pages too."""
+    """Label the components of the full link graph, where a one-way link connects too.
+
+    Returns ``(vertex, component, size)``.
+    """
     return stats.with_sizes(connected_components(read_links(spark, root)))
 
 
 def component_paths(spark: SparkSession, root: str) -> DataFrame:
-    """``(vertex, component, depth, parent)``: a shortest chain of pairs from each page to its label."""
+    """Explain why each page is in its component, by a shortest chain of pairs to the label.
+
+    Returns ``(vertex, component, depth, parent)``. The parent is the smallest partner that is one
+    step nearer.
+    """
     return paths.component_paths(read_pairs(spark, root))
 
 
 def bridge_links(spark: SparkSession, root: str) -> DataFrame:
-    """``(page_a, page_b, component, n_cut_off)``: the pairs whose loss would split a component."""
+    """Find the mutual links whose loss would split a component.
+
+    Returns ``(page_a, page_b, component, n_cut_off)``, with the size of the smaller side.
+    """
     return paths.bridges(read_pairs(spark, root)).toDF(*links.PAIR, "component", "n_cut_off")

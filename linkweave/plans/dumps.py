@@ -21,14 +21,19 @@ def dump_load_profile(spark: SparkSession, root: str, cache: bool = False) -> Da
 
 
 def dump_validation(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
-    """``(rule, n_rows)``: null names, repeated keys and dangling ids, stored in ``violations``."""
+    """Check a dump for the null names, repeated keys and dangling ids that the link job ignores.
+
+    Overwrites the dataset ``violations`` with the offending rows and returns ``(rule, n_rows)`` for
+    each of ten rules. Column types must be exactly the declared ones.
+    """
     return validate_dump(read_dump(spark, root, widen=False), Workspace(spark, workspace))
 
 
 def json_dump_ingest(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
-    """Convert the JSON files in table ``json_dump`` to four Parquet tables, setting bad files aside.
+    """Turn the JSON files in ``json_dump`` into four typed tables, setting bad files aside.
 
-    Returns ``(file_name, dump_table, status, n_records, n_nulls)``.
+    Returns ``(file_name, dump_table, status, n_records, n_nulls)``. A file is ``loaded`` whole, or
+    ``rejected`` if it is not one complete array of objects with the declared types.
     """
     return ingest_json_dump(read_table(spark, root, "json_dump"), Workspace(spark, workspace))
 

@@ -38,7 +38,7 @@ FROM wiki_pagelinks ANTI JOIN wiki_linktarget ON lt_id = pl_target_id
 UNION ALL SELECT 'link_repeated', count(*) - count(DISTINCT (pl_from, pl_target_id))
 FROM wiki_pagelinks WHERE pl_from IS NOT NULL AND pl_target_id IS NOT NULL"""
 
-_DECLARED = ", ".join(f"('{kind}', '{name}', '{data_type}')" for kind, name, _, data_type in _COLUMNS)
+_DECLARED = ", ".join(str((kind, name, data_type)) for kind, name, _, data_type in _COLUMNS)
 
 # good_file: the files that match their schema. record and field: what those files hold.
 JSON_RECORDS = f"""
@@ -66,7 +66,8 @@ JSON_FILE_OUTCOMES = statement(
     """SELECT file_name, dump_table,
               if(file_name IN (SELECT * FROM good_file), 'loaded', 'rejected') AS status,
               (SELECT count(*) FROM record WHERE file_name = f.file_name) AS n_records,
-              (SELECT count(*) FROM field WHERE file_name = f.file_name AND found = 'NULL') AS n_nulls
+              (SELECT count(*) FROM field WHERE file_name = f.file_name AND found = 'NULL')
+                AS n_nulls
     FROM json_dump f""",
 )
 

@@ -1,4 +1,4 @@
-"""Queries over a caller's own graph, the table ``edge_list``."""
+"""Queries over a caller's own graph, the table ``edge_list``. Rows with a null end are ignored."""
 
 from __future__ import annotations
 
@@ -16,27 +16,42 @@ def _edge_list(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reciprocal_edges(spark: SparkSession, root: str) -> DataFrame:
-    """``(src, dst)``: the distinct edges whose reverse exists too, without self-loops."""
+    """Keep the edges whose reverse exists too.
+
+    Returns distinct rows ``(src, dst)`` in both directions, without self-loops.
+    """
     return edges.reciprocal_edges(_edge_list(spark, root))
 
 
 def undirected_edges(spark: SparkSession, root: str) -> DataFrame:
-    """``(src, dst)``: the edge list made symmetric and free of repeats."""
+    """Make the edge list symmetric and free of repeats.
+
+    Returns ``(src, dst)``. A self-loop is kept once.
+    """
     return edges.undirected_edges(_edge_list(spark, root))
 
 
 def seed_labels(spark: SparkSession, root: str) -> DataFrame:
-    """``(vertex, component)``: every vertex with its own id, the start of component labelling."""
+    """Give every vertex its own id as label, which is where component labelling starts.
+
+    Returns ``(vertex, component)``.
+    """
     return propagation.seed_labels(_edge_list(spark, root))
 
 
 def label_propagation_step(spark: SparkSession, root: str) -> DataFrame:
-    """``(vertex, component, changed)``: the smallest id among each vertex and its neighbours."""
+    """Run one round of smallest-label passing from the seed labels.
+
+    Returns ``(vertex, component, changed)``: the smallest id among a vertex and its neighbours.
+    """
     return propagation.first_round(_edge_list(spark, root))
 
 
 def label_changes(spark: SparkSession, root: str) -> DataFrame:
-    """``(vertex, old_component, new_component)``: the labels that the first round changes."""
+    """List the labels that the first round of label passing changes.
+
+    Returns ``(vertex, old_component, new_component)``.
+    """
     edge_list = _edge_list(spark, root)
     return propagation.label_changes(
         propagation.seed_labels(edge_list), propagation.first_round(edge_list)
@@ -44,9 +59,10 @@ def label_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def components_round_cap(spark: SparkSession, root: str, max_rounds: int = 5) -> DataFrame:
-    """``(vertex, component, changed_last_round)``: the smallest id within ``max_rounds`` edges.
+    """Stop component labelling at a cap, and mark the labels that were still moving.
 
-    The log says whether the labels converged or the cap cut the run short.
+    Returns ``(vertex, component, changed_last_round)``: the smallest id within ``max_rounds``
+    edges. The log says whether the labels converged or the cap cut the run short.
     """
     run = propagation.propagate_labels(_edge_list(spark, root), max_rounds)
     return run.labels.withColumnRenamed("changed", "changed_last_round")
@@ -60,7 +76,10 @@ def edge_list_components_job(
     snapshot_interval: int = DEFAULT_INTERVAL,
     max_rounds: int = propagation.DEFAULT_MAX_ROUNDS,
 ) -> DataFrame:
-    """Overwrite the dataset ``components`` and return its final labels ``(vertex, component)``."""
+    """Label and store the components of the edge list, whatever its hubs and path lengths.
+
+    Overwrites the dataset ``components`` and returns its final labels ``(vertex, component)``.
+    """
     return store_edge_components(
         _edge_list(spark, root),
         Workspace(spark, workspace),

@@ -9,7 +9,9 @@ SELECT src, dst FROM edge_list WHERE src <> dst INTERSECT SELECT dst, src FROM e
 
 UNDIRECTED_EDGES = statement(_NEIGHBOUR, "SELECT * FROM neighbour")
 
-SEED_LABELS = statement(_NEIGHBOUR, "SELECT DISTINCT src AS vertex, src AS component FROM neighbour")
+SEED_LABELS = statement(
+    _NEIGHBOUR, "SELECT DISTINCT src AS vertex, src AS component FROM neighbour"
+)
 
 LABELS_AFTER_ONE_STEP = statement(
     _NEIGHBOUR,

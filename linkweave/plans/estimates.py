@@ -12,12 +12,19 @@ from linkweave.sources.tables import read_table, read_tables
 
 
 def approx_link_totals(spark: SparkSession, root: str) -> DataFrame:
-    """``(namespace, n_rows, n_sources, n_targets, n_links)``: distinct counts for sizing a run."""
+    """Estimate the distinct sources, targets and links per namespace, to size a run.
+
+    Returns ``(namespace, n_rows, n_sources, n_targets, n_links)``, with a row ``all`` for the whole
+    table and ``unknown`` for a null namespace. Estimates are typically within 1%.
+    """
     return sketches.link_totals(read_table(spark, root, "wiki_pagelinks"))
 
 
 def approx_hot_targets(spark: SparkSession, root: str) -> DataFrame:
-    """``(pl_target_id, lt_title, lt_namespace, n_links)`` of targets with over 0.1% of raw links."""
+    """Find the few link targets that take more than a thousandth of all raw links.
+
+    Returns ``(pl_target_id, lt_title, lt_namespace, n_links)``, with an estimated count.
+    """
     pagelinks, linktarget = read_tables(spark, root, "wiki_pagelinks", "wiki_linktarget")
     hot = stored(sketches.hot_targets(pagelinks))
     targets = linktarget.withColumnRenamed("lt_id", "pl_target_id")
@@ -27,10 +34,16 @@ def approx_hot_targets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_degree_percentiles(spark: SparkSession, root: str) -> DataFrame:
-    """``(kind, percentile, degree)``: the spread of incoming, outgoing and mutual links per page."""
+    """Estimate the distribution of incoming, outgoing and mutual links per page.
+
+    Returns ``(kind, percentile, degree)`` over the pages with at least one link of that kind.
+    """
     return sketches.degree_percentiles(read_links(spark, root))
 
 
 def approx_reach(spark: SparkSession, root: str) -> DataFrame:
-    """``(vertex, hops, n_reached)``: about how many pages lie within one to four mutual links."""
+    """Estimate how many pages lie within one to four mutual links of each page.
+
+    Returns ``(vertex, hops, n_reached)``, counting the page itself.
+    """
     return sketches.reach(read_pairs(spark, root))

@@ -16,54 +16,88 @@ _LINK_TABLES = (*_NAME_TABLES, "wiki_pagelinks")
 
 
 def link_target_map(spark: SparkSession, root: str) -> DataFrame:
-    """``(lt_id, page_id, page_namespace)``: every page with exactly a link target's name."""
+    """Turn each link target's name into the pages that it means.
+
+    Returns ``(lt_id, page_id, page_namespace)``, in all namespaces. A target that names no page has
+    no row, and redirects are not followed.
+    """
     return links.link_target_map(*read_tables(spark, root, *_NAME_TABLES))
 
 
 def article_links(spark: SparkSession, root: str) -> DataFrame:
-    """``(src, dst)`` for each raw link to an existing article, before any cleaning."""
+    """Turn raw links into links from page to article, before any cleaning.
+
+    Returns ``(src, dst)``. Repeats, self-links and null or unknown sources are all kept.
+    """
     page, linktarget, pagelinks = read_tables(spark, root, *_LINK_TABLES)
     targets = links.link_target_map(page, linktarget, links.ARTICLE_NAMESPACE)
     return links.page_links(pagelinks, targets)
 
 
 def resolved_edges(spark: SparkSession, root: str) -> DataFrame:
-    """``(src, dst)``: the clean directed link graph that the other queries build on."""
+    """Build the clean directed link graph that the other queries rest on.
+
+    Returns ``(src, dst)``. A link from or to a redirect is credited to the redirect's destination.
+    The source need not be a known page.
+    """
     return links.resolved_edges(read_dump(spark, root))
 
 
 def mutual_links(spark: SparkSession, root: str) -> DataFrame:
-    """``(page_a, page_b)`` for every two pages that link to each other, without storing them."""
+    """Find every two pages that link to each other, without storing them.
+
+    Returns ``(page_a, page_b)``, the smaller id first.
+    """
     return links.mutual_links(read_dump(spark, root))
 
 
 def mutual_links_job(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
-    """Overwrite the dataset ``mutual_links`` and return its rows ``(page_a, page_b)``."""
+    """Find and store every two pages that link to each other.
+
+    Overwrites the dataset ``mutual_links`` and returns its rows ``(page_a, page_b)``.
+    """
     return store_mutual_links(read_dump(spark, root), Workspace(spark, workspace))
 
 
 def mutual_links_all_namespaces(spark: SparkSession, root: str) -> DataFrame:
-    """``(page_a, page_b, namespace_a, namespace_b)``: pairs of any pages, such as article and talk."""
+    """Find mutual links among all pages, such as between an article and its talk page.
+
+    Returns ``(page_a, page_b, namespace_a, namespace_b)``.
+    """
     dump = read_dump(spark, root)
     pairs = stored(links.pair_edges(links.mutual_links(dump, namespace=None)))
     return describe_pairs(pairs, dump.page, "namespace")
 
 
 def link_fates(spark: SparkSession, root: str) -> DataFrame:
-    """``(fate, n_links)``: why raw links are dropped, and how many end up one-way or mutual."""
+    """Account for every raw link: why it is dropped, or whether it ends up one-way or mutual.
+
+    Returns ``(fate, n_links)`` for seven fates, which add up to the rows of the link table.
+    """
     return link_reports.link_fates(read_dump(spark, root))
 
 
 def wanted_pages(spark: SparkSession, root: str) -> DataFrame:
-    """``(lt_namespace, lt_title, n_sources, place)``: missing pages, ranked by demand per namespace."""
+    """List the pages that are linked to but do not exist, so that editors can write them.
+
+    Returns ``(lt_namespace, lt_title, n_sources, place)``. The place ranks a name within its
+    namespace by its distinct linking pages, and ties share a place.
+    """
     return link_reports.wanted_pages(*read_tables(spark, root, *_LINK_TABLES))
 
 
 def missing_title_matches(spark: SparkSession, root: str) -> DataFrame:
-    """``(lt_id, page_id, lt_title, page_title)``: the pages that misspelt link targets may mean."""
+    """Suggest existing pages for link targets that miss them only by case or spacing.
+
+    Returns ``(lt_id, page_id, lt_title, page_title)`` for every match within a namespace.
+    """
     return link_reports.missing_title_matches(*read_tables(spark, root, *_NAME_TABLES))
 
 
 def namespace_link_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """``(from_namespace, to_namespace, n_links, n_sources, n_missing)``: links between namespaces."""
+    """Count the distinct links from each namespace to each other, and those to missing pages.
+
+    Returns ``(from_namespace, to_namespace, n_links, n_sources, n_missing)``. The source's
+    namespace comes from its page, since the one recorded with a link may be stale.
+    """
     return link_reports.namespace_link_matrix(*read_tables(spark, root, *_LINK_TABLES))

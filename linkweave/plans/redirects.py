@@ -13,17 +13,27 @@ _REDIRECT_TABLES = ("wiki_page", "wiki_redirect")
 
 
 def redirect_map(spark: SparkSession, root: str) -> DataFrame:
-    """``(from_id, to_id)``: one hop from each redirect to every existing page that it names."""
+    """Turn each redirect's destination name into page ids.
+
+    Returns the distinct hops ``(from_id, to_id)``. A redirect to a missing page has none.
+    """
     return links.redirect_map(*read_tables(spark, root, *_REDIRECT_TABLES))
 
 
 def redirect_final_targets(spark: SparkSession, root: str) -> DataFrame:
-    """``(rd_from, status, final_id, hops)``: the nearest end of each chain, or why it has none."""
+    """Follow redirect chains of any length to their last page, and detect loops.
+
+    Returns ``(rd_from, status, final_id, hops)``. A redirect is ``resolved`` to its nearest end,
+    ``broken`` if it names no page, or a ``loop`` if it leads only into cycles.
+    """
     return redirects.final_targets(*read_tables(spark, root, *_REDIRECT_TABLES))
 
 
 def mutual_links_full_redirects(spark: SparkSession, root: str) -> DataFrame:
-    """``(page_a, page_b)`` with chains followed to all their ends; a page that loops stays put."""
+    """Find mutual links with redirect chains followed to their ends, not just one hop.
+
+    Returns ``(page_a, page_b)``. A page whose redirects lead only into cycles stays as it is.
+    """
     dump = read_dump(spark, root)
     ends = redirects.chain_ends(stored(links.redirect_map(dump.page, dump.redirect)))
     targets = links.link_target_map(dump.page, dump.linktarget, links.ARTICLE_NAMESPACE)
@@ -32,10 +42,19 @@ def mutual_links_full_redirects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def redirect_audit(spark: SparkSession, root: str) -> DataFrame:
-    """``(rd_from, status, to_id, n_linking)``: a repair list, with the pages each fault affects."""
+    """List the redirects with their faults and their linking pages, as a repair list.
+
+    Returns ``(rd_from, status, to_id, n_linking)``. The status is the first that applies of
+    ``unknown_source``, ``broken``, ``ambiguous``, ``self``, ``double``, ``cross_namespace`` and
+    ``ok``.
+    """
     return redirects.audit(read_dump(spark, root))
 
 
 def redirect_effect_on_pairs(spark: SparkSession, root: str) -> DataFrame:
-    """``(page_a, page_b, found)``: the pairs that following redirects makes, removes or leaves."""
+    """Show which mutual links exist only because of redirects, and which redirects remove.
+
+    Returns ``(page_a, page_b, found)``, where ``found`` is ``both``, ``resolved_only`` or
+    ``direct_only``.
+    """
     return link_reports.redirect_effect(read_dump(spark, root))

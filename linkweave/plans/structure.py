@@ -20,13 +20,20 @@ def _degrees(dump: Dump) -> DataFrame:
 
 
 def page_degrees(spark: SparkSession, root: str) -> DataFrame:
-    """``(page_id, in_degree, out_degree, mutual_degree)`` for every page, linked or not."""
+    """Count the incoming, outgoing and mutual links of every page, linked or not.
+
+    Returns ``(page_id, in_degree, out_degree, mutual_degree)``.
+    """
     dump = read_dump(spark, root)
     return dump.page.select("page_id").join(_degrees(dump), "page_id", "left").fillna(0)
 
 
 def unlinked_articles(spark: SparkSession, root: str) -> DataFrame:
-    """``(page_id, page_title, kind)`` of the isolated, orphaned and dead-end articles."""
+    """List the articles that readers cannot get to, or cannot leave, by links.
+
+    Returns ``(page_id, page_title, kind)``. An article is ``isolated`` without edges, an ``orphan``
+    with only outgoing ones and a ``dead_end`` with only incoming ones.
+    """
     dump = read_dump(spark, root)
     kind = (
         F.when(F.col("in_degree").isNull(), "isolated")
@@ -38,7 +45,11 @@ def unlinked_articles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def most_linked_pages(spark: SparkSession, root: str, k: int = TOP_PAGES) -> DataFrame:
-    """``(place, page_id, page_title, in_degree)`` of the ``k`` pages that most others link to."""
+    """Rank the pages that most others link to, directly or through a redirect.
+
+    Returns ``(place, page_id, page_title, in_degree)`` for the top ``k``. Ties go to the smaller
+    id.
+    """
     dump = read_dump(spark, root)
     leaders = top_rows(_degrees(dump).where("in_degree > 0"), k, by="in_degree", ties="page_id")
     titled = dump.page.join(F.broadcast(leaders), "page_id")
@@ -46,12 +57,18 @@ def most_linked_pages(spark: SparkSession, root: str, k: int = TOP_PAGES) -> Dat
 
 
 def link_reciprocity(spark: SparkSession, root: str) -> DataFrame:
-    """One row ``(n_vertices, n_edges, n_pairs, n_one_way, reciprocity)``."""
+    """Sum up the size of the link graph and the share of its edges that are returned.
+
+    Returns one row ``(n_vertices, n_edges, n_pairs, n_one_way, reciprocity)``.
+    """
     return edges.reciprocity(read_links(spark, root))
 
 
 def one_way_links(spark: SparkSession, root: str) -> DataFrame:
-    """``(src, dst, n_common)``: unreturned links, with the shared partners that favour a link back."""
+    """List the links that are not returned, with the evidence for adding a link back.
+
+    Returns ``(src, dst, n_common)``, which counts the partners that both ends have.
+    """
     flagged = stored(edges.flag_mutual(read_links(spark, root)))
     one_way = flagged.where("NOT is_mutual").drop("is_mutual")
     pairs = flagged.where("is_mutual AND src < dst").drop("is_mutual")
@@ -59,51 +76,82 @@ def one_way_links(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mutual_triangles(spark: SparkSession, root: str) -> DataFrame:
-    """``(vertex, degree, n_triangles, clustering)``: how many of a page's partners are paired too."""
+    """Measure how tightly knit each page's partners are.
+
+    Returns ``(vertex, degree, n_triangles, clustering)``: the pairs among its partners, as a number
+    and as a share of those possible.
+    """
     return cohesion.triangles(stored(read_pairs(spark, root)))
 
 
 def similar_pages(spark: SparkSession, root: str) -> DataFrame:
-    """``(page_a, page_b, n_shared, jaccard)`` for all pages that share three targets and half of all."""
+    """Find related pages by the overlap of the pages that they link to.
+
+    Returns ``(page_a, page_b, n_shared, jaccard)`` for every two pages that share at least three
+    targets and at least half of their joint targets.
+    """
     found = similarity.similar_sources(stored(read_links(spark, root).distinct()))
     return found.toDF(*links.PAIR, "n_shared", "jaccard")
 
 
 def page_rank(spark: SparkSession, root: str) -> DataFrame:
-    """``(vertex, score)``: PageRank after 20 rounds with damping 0.85."""
+    """Score the importance of every page in the link graph.
+
+    Returns ``(vertex, score)``: PageRank after 20 rounds with damping 0.85.
+    """
     return centrality.page_rank(read_links(spark, root).distinct())
 
 
 def strong_components(spark: SparkSession, root: str) -> DataFrame:
-    """``(vertex, component, size)``: groups of pages that can all reach each other by links."""
+    """Group the pages that can all reach each other by following links.
+
+    Returns ``(vertex, component, size)``. A page on no cycle is its own component.
+    """
     return with_sizes(strong.strong_components(read_links(spark, root)))
 
 
 def bow_tie_regions(spark: SparkSession, root: str) -> DataFrame:
-    """``(vertex, bow_tie_region)``: whether a reader can get from a page to the core, and back."""
+    """Classify pages by whether readers can get from them to the graph's core, and back.
+
+    Returns ``(vertex, bow_tie_region)``. The ``core`` is the largest strong component; ``in``
+    reaches it and ``out`` is reached from it. The rest is ``attached`` if connected to it
+    regardless of direction, and else ``disconnected``.
+    """
     return strong.bow_tie(read_links(spark, root))
 
 
 def click_distances(spark: SparkSession, root: str, start: int | None = None) -> DataFrame:
-    """``(vertex, distance, previous_id)`` from ``start``, by default the page with the most links."""
+    """Find how many clicks each page lies from a start page, and by which route.
+
+    Returns ``(vertex, distance, previous_id)`` for the pages that can be reached. The default start
+    is the page with the most outgoing edges.
+    """
     return paths.distances_from(read_links(spark, root).distinct(), start)
 
 
 def core_numbers(spark: SparkSession, root: str) -> DataFrame:
-    """``(vertex, core_number)``: the most partners that all pages of a group around it have within."""
+    """Find the tightly knit cores inside components.
+
+    Returns ``(vertex, core_number)``: the largest ``k`` for which the page is in a group whose
+    members all have ``k`` partners within it.
+    """
     return cohesion.core_numbers(read_pairs(spark, root))
 
 
 def link_communities(spark: SparkSession, root: str) -> DataFrame:
-    """``(vertex, community, size)``: components split into groups by ten majority votes of partners."""
+    """Split components, above all the giant one, into smaller groups of related pages.
+
+    Returns ``(vertex, community, size)`` after ten rounds in which each page takes the most
+    frequent label among itself and its partners.
+    """
     return with_sizes(cohesion.communities(read_pairs(spark, root)), "community")
 
 
 def broker_pages(spark: SparkSession, root: str) -> DataFrame:
-    """``(vertex, page_title, betweenness)`` for every paired page, the most central first.
+    """Estimate which pages lie on the most shortest chains of mutual links between others.
 
-    ``betweenness`` estimates how many pairs of other pages have their shortest chain of mutual
-    links run through the page.
+    Returns ``(vertex, page_title, betweenness)`` for every paired page, the most central first. The
+    betweenness is the number of pairs of other pages whose shortest chain runs through it.
     """
     dump = read_dump(spark, root)
     titles = dump.page.selectExpr("page_id AS vertex", "page_title")

@@ -14,30 +14,48 @@ MAX_ROWS_PER_TASK = "spark.linkweave.maxRowsPerTask"
 MAX_ROWS_PER_KEY = "spark.linkweave.maxRowsPerKey"
 _DEFAULTS = {
     MIN_ROWS_PER_TASK: 25_000,
-    MAX_ROWS_PER_TASK: 4_000_000,
+    MAX_ROWS_PER_TASK: 2_000_000,
     MAX_ROWS_PER_KEY: 100_000,
 }
 
+_SESSION_OPTIONS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Iterative jobs repeat their stages, so generated code is kept and shared between equal ones.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Recording the Python call site of every column slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# About what a row of the link table takes in Parquet.
+_STORED_BYTES_PER_LINK = 6
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = (
-        SparkSession.builder.appName("linkweave")
-        .config("spark.sql.session.timeZone", "UTC")
-        # Recording the Python call site of every column slows the building of iterative plans.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(conf or {}))
-    )
+    options = {**_SESSION_OPTIONS, **(conf or {})}
+    builder = SparkSession.builder.appName("linkweave").config(map=options)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Fit the number of shuffle partitions to the input, unless the user has chosen one."""
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        n_tasks = task_count(spark, input_bytes // _STORED_BYTES_PER_LINK)
+        spark.conf.set(SHUFFLE_PARTITIONS, max(n_tasks, spark.sparkContext.defaultParallelism))
+
+
 def row_limit(spark: SparkSession, setting: str) -> int:
     """The session's value of one of this library's settings."""
     return int(spark.conf.get(setting, str(_DEFAULTS[setting])))
 
 
 def task_count(spark: SparkSession, n_rows: int, speed: int = 1) -> int:
-    """Tasks for ``n_rows`` rows: enough to fit in memory, and every core if that pays."""
+    """Tasks for ``n_rows`` rows: enough to fit in memory, and every core if that pays.
+
+    Work that gets through its rows at ``speed`` times the usual rate pays for fewer tasks.
+    """
     needed = math.ceil(n_rows / row_limit(spark, MAX_ROWS_PER_TASK))
     worthwhile = math.ceil(n_rows / speed / row_limit(spark, MIN_ROWS_PER_TASK))
     return max(1, needed, min(worthwhile, spark.sparkContext.defaultParallelism))

@@ -7,9 +7,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
-from linkweave.sources.schemas import BIGINT, schema_of
+from linkweave.sources.schemas import BIGINT, DATE, schema_of
 from linkweave.sources.workspace import Workspace, no_rows
 
 _VERSION_MARKER = "_VERSION"
@@ -49,7 +49,7 @@ class AlternatingTable:
 class DailyTable:
     """A Parquet table in folders by ``event_date``, read and replaced a few days at a time."""
 
-    _FOLDERS = schema_of(event_date=DateType())
+    _FOLDERS = schema_of(event_date=DATE)
 
     def __init__(self, workspace: Workspace, name: str, schema: StructType) -> None:
         self._spark = workspace.spark
@@ -81,7 +81,7 @@ class DailyLog(DailyTable):
     a day, which a replay of the batch overwrites.
     """
 
-    _FOLDERS = schema_of(event_date=DateType(), batch_id=BIGINT)
+    _FOLDERS = schema_of(event_date=DATE, batch_id=BIGINT)
 
     def append_new(self, rows: DataFrame, days: Collection[date], batch_id: int) -> None:
         """Add the distinct ``rows``, all dated within ``days``, whose ``change_id`` is new."""

@@ -28,6 +28,10 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)]
 
+    def n_bytes(self) -> int:
+        """The size of the file or of all files in the folder; 0 if it does not exist."""
+        return self._fs.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def read_note(self) -> str:
         """The text of a small marker file; empty if it does not exist."""
         if not self.exists():

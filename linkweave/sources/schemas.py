@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql.types import (
     BooleanType,
     DataType,
+    DateType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -12,7 +14,12 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-BIGINT, STRING, BOOLEAN, TIMESTAMP = LongType(), StringType(), BooleanType(), TimestampType()
+BIGINT = LongType()
+BOOLEAN = BooleanType()
+DATE = DateType()
+INT = IntegerType()
+STRING = StringType()
+TIMESTAMP = TimestampType()
 
 
 def schema_of(**columns: DataType) -> StructType:

@@ -74,7 +74,7 @@ _scoped_tables: ContextVar[list[ScratchTable] | None] = ContextVar("scoped_table
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Release every table stored within the ``with`` block at its end, as a stream must per batch."""
+    """Release all tables stored in the ``with`` block at its end, as a stream must per batch."""
     tables: list[ScratchTable] = []
     token = _scoped_tables.set(tables)
     try:

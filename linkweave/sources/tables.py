@@ -7,11 +7,19 @@ from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import StructType
 
 from linkweave.errors import MissingDatasetError, SchemaError
 from linkweave.sources.filesystem import Location
-from linkweave.sources.schemas import BIGINT, DUMP_KINDS, DUMP_PREFIX, INPUT_TABLES
+from linkweave.sources.schemas import DUMP_KINDS, DUMP_PREFIX, INPUT_TABLES
+
+# Stored types that may stand for a declared one. A timestamp without a zone is taken as UTC.
+_WIDENS_TO = {
+    "tinyint": "bigint",
+    "smallint": "bigint",
+    "int": "bigint",
+    "timestamp_ntz": "timestamp",
+}
 
 
 @dataclass(frozen=True)
@@ -41,20 +49,13 @@ class Dump:
             (table.persist() if cache else table).createOrReplaceTempView(name)
 
 
-def conform(table: DataFrame, name: str, schema: StructType, widen: bool = True) -> DataFrame:
-    """The declared columns of ``table``. With ``widen``, any integer type may stand for BIGINT."""
-    found = {field.name: field.dataType for field in table.schema}
-    for field in schema:
-        actual = found.get(field.name)
-        if actual is None:
+def _check_columns(name: str, found: StructType, widen: bool) -> None:
+    for field in INPUT_TABLES[name]:
+        if field.name not in found.names:
             raise SchemaError(f"{name} has no column {field.name}")
-        widens = widen and field.dataType == BIGINT and isinstance(actual, IntegralType)
-        if actual != field.dataType and not widens:
-            raise SchemaError(
-                f"{name}.{field.name} is {actual.simpleString()}, "
-                f"not {field.dataType.simpleString()}"
-            )
-    return table.to(schema)
+        actual, declared = found[field.name].dataType.simpleString(), field.dataType.simpleString()
+        if actual != declared and not (widen and _WIDENS_TO.get(actual) == declared):
+            raise SchemaError(f"{name}.{field.name} is {actual}, not {declared}")
 
 
 def table_path(spark: SparkSession, root: str, name: str) -> str:
@@ -69,9 +70,17 @@ def table_path(spark: SparkSession, root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str, widen: bool = True) -> DataFrame:
-    """One input table. Fails at once on a missing table, a missing column or a wrong type."""
-    table = spark.read.parquet(table_path(spark, root, name))
-    return conform(table, name, INPUT_TABLES[name], widen)
+    """Read one input table with its declared schema.
+
+    Fails at once on a missing table, a missing column or a wrong type. With ``widen``, a type that
+    converts without loss is accepted.
+    """
+    path, schema = table_path(spark, root, name), INPUT_TABLES[name]
+    table = spark.read.parquet(path)
+    _check_columns(name, table.schema, widen)
+    if table.schema == schema:
+        return table
+    return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
 def read_tables(spark: SparkSession, root: str, *names: str, widen: bool = True) -> list[DataFrame]:

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from linkweave.functions.changes import ADD, is_valid_change, utc_date
 from linkweave.sources.evolving import AlternatingTable, DailyLog
-from linkweave.sources.schemas import BIGINT, LINK_CHANGES, STRING, TIMESTAMP, schema_of
+from linkweave.sources.schemas import BIGINT, INT, LINK_CHANGES, STRING, TIMESTAMP, schema_of
 from linkweave.sources.workspace import Workspace
 from linkweave.streaming.base import FileStreamJob, days_of, widened
 
@@ -18,12 +17,12 @@ TOP_TARGETS = 10
 
 _GAINS = schema_of(change_id=BIGINT, event_time=TIMESTAMP, pl_target_id=BIGINT, gain=BIGINT)
 _RANKINGS = schema_of(
-    window_start=TIMESTAMP, pl_target_id=BIGINT, lt_title=STRING, net_gain=BIGINT, place=IntegerType()
+    window_start=TIMESTAMP, pl_target_id=BIGINT, lt_title=STRING, net_gain=BIGINT, place=INT
 )
 
 
 def leading_targets(gains: DataFrame, k: int = TOP_TARGETS) -> DataFrame:
-    """``(window_start, pl_target_id, net_gain, place)``: each window's ``k`` largest positive gains.
+    """``(window_start, pl_target_id, net_gain, place)``: the top ``k`` gains of each window.
 
     Each task keeps its own best ``k`` per window before the rows of a window are brought together.
     """

@@ -20,6 +20,7 @@ def spark() -> SparkSession:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     started = session.build_session("local[*]", conf)
     started.sparkContext.setLogLevel("ERROR")
@@ -28,7 +29,7 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def at_scale(spark: SparkSession) -> Iterator[None]:
-    """Treat small inputs like huge ones: no automatic broadcasts, many tasks, and hot keys salted."""
+    """Treat small inputs like huge ones: no automatic broadcasts, many tasks, salted keys."""
     limits = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
         session.MIN_ROWS_PER_TASK: 50,

@@ -60,7 +60,8 @@ def odd_tables(seed: int, n_pages: int = 120) -> dict[str, list[tuple]]:
     redirect = [(10**6, 0, titles[20], None), (ids[30], 0, "No_such_page", "")]
     for index in redirecting + redirecting[:6]:
         title, namespace = names[rng.choice([nearby(index), rng.choice(redirecting), 50])]
-        redirect += [(ids[index], or_null(namespace), or_null(title), or_null("Top"))] * rng.choice([1, 2])
+        row = (ids[index], or_null(namespace), or_null(title), or_null("Top"))
+        redirect += [row] * rng.choice([1, 2])
 
     hub = rng.randrange(n_pages)
     ends = [(hub, index) for index in range(0, n_pages, 5)]
@@ -70,14 +71,17 @@ def odd_tables(seed: int, n_pages: int = 120) -> dict[str, list[tuple]]:
         ends += [(index, other), (other, index)][: rng.choice([1, 2])]
     ends += [(rng.randrange(n_pages), rng.randrange(len(linked))) for _ in range(n_pages // 2)]
     ends += [(a, b) for a in range(60, 68) for b in range(60, 68) if rng.random() < 0.9]
-    pagelinks = [(or_null(ids[a]), or_null(rng.choice([0, 0, 1])), or_null(target_ids[b])) for a, b in ends]
+    pagelinks = [
+        (or_null(ids[a]), or_null(rng.choice([0, 0, 1])), or_null(target_ids[b])) for a, b in ends
+    ]
     pagelinks += [(10**6, 0, target_ids[21]), (10**7, 0, target_ids[21]), (ids[1], 0, 10**6)]
 
     link_changes = []
     for change_id in rng.sample(range(10_000), 3 * n_pages):
         a, b = rng.choice([rng.choice(ends), rng.choice(ends[-6:])])
         a, b = rng.choice([(a, b), (b % n_pages, a)])
-        happened = START + timedelta(hours=3 * rng.randrange(40), seconds=rng.choice([0, 0, 0, 1, -1]))
+        happened = START + timedelta(hours=3 * rng.randrange(40))
+        happened += timedelta(seconds=rng.choice([0, 0, 0, 1, -1]))
         logged = happened + timedelta(hours=rng.choice([0, 0, 0, 70]))
         kind = rng.choice(["add"] * 8 + ["remove"] * 6 + ["ADD", "", None])
         link = (or_null(ids[a]), or_null(0), or_null(target_ids[b]))
@@ -85,7 +89,8 @@ def odd_tables(seed: int, n_pages: int = 120) -> dict[str, list[tuple]]:
     link_changes += rng.sample(link_changes, 30)
 
     edge_list = [(or_null(ids[a]), or_null(ids[b % n_pages])) for a, b in ends[::3]]
-    edge_list += [(10**6, 10**6), (10**7, None), (None, None), *(edge[::-1] for edge in edge_list[:9])]
+    edge_list += [(10**6, 10**6), (10**7, None), (None, None)]
+    edge_list += [edge[::-1] for edge in edge_list[:9]]
 
     dump = dict(zip(DUMP_KINDS, (page, linktarget, redirect, pagelinks)))
     return {

@@ -94,7 +94,7 @@ def assert_matches_sql(result: DataFrame, sql: str, root: str) -> None:
     expected = _run_sql(sql, root)
     assert result.columns == expected.column_names
     assert rows(result) == [
-        tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row)
+        tuple(pytest.approx(cell, rel=1e-9) if isinstance(cell, float) else cell for cell in row)
         for row in _sorted_rows(expected)
     ]
 

@@ -6,7 +6,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from linkweave import NotConvergedError, Snapshots, Workspace, connected_components, propagate_labels
+from linkweave import (
+    NotConvergedError,
+    Snapshots,
+    Workspace,
+    connected_components,
+    propagate_labels,
+)
 from linkweave.operators import component_stats
 from linkweave.operators.components import add_edges
 from linkweave.operators.edges import undirected_edges

@@ -46,7 +46,7 @@ def test_broker_pages_find_the_true_brokers(spark, root):
     assert estimate.keys() == exact.keys()
     assert sum(estimate.values()) == pytest.approx(sum(exact.values()), rel=0.1)
     assert all(estimate[vertex] == 0 for vertex in exact if exact[vertex] == 0)
-    true_top, found_top = ({v for v, _ in Counter(scores).most_common(20)} for scores in (exact, estimate))
+    true_top, found_top = (dict(Counter(each).most_common(20)).keys() for each in (exact, estimate))
     assert len(true_top & found_top) >= 0.7 * len(true_top)
 
 

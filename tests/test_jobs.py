@@ -57,7 +57,7 @@ def test_the_whole_job(spark, workspace, caplog):
     assert report.changes == {1: 9, 2: 5, 3: 2, 4: 1, 5: 0}
     assert (report.n_components, report.n_vertices, len(report.sample)) == (4, 14, 14)
     assert [row.component for row in report.largest] == [1, 15, 5, 27]
-    for line in ("wiki_pagelinks has 27 rows", "round 2 changed 5", "converged after 5 rounds"):
+    for line in ("wiki_pagelinks has 27 rows", "changed 9 labels", "converged after 5 rounds"):
         assert line in caplog.text
     stored_report = json.loads(workspace.location("report.json").read_note())
     assert stored_report["largest"][0] == {"place": 1, "component": 1, "size": 6}

@@ -112,11 +112,14 @@ def test_suggestions_through_hubs_are_exact(spark, at_scale, k, hub_degree):
 
 def test_page_embeddings(spark, root):
     known, hidden = split_pairs(root)
-    vectors = {v: np.array(vector) for v, vector in keyed(models.page_embeddings(spark, root)).items()}
+    found = keyed(models.page_embeddings(spark, root))
+    vectors = {vertex: np.array(vector) for vertex, vector in found.items()}
     assert vectors.keys() == known.keys()
     assert all(len(v) == 32 and v @ v == pytest.approx(1) for v in vectors.values())
     if len(hidden) >= ENOUGH:
         rng, ids = random.Random(0), sorted(known)
         strangers = [rng.sample(ids, 2) for _ in range(2000)]
-        near, far = ([float(vectors[a] @ vectors[b]) for a, b in some] for some in (hidden, strangers))
+        near, far = (
+            [float(vectors[a] @ vectors[b]) for a, b in pairs] for pairs in (hidden, strangers)
+        )
         assert brute_force.chance_of_outscoring(near, far) >= 0.85

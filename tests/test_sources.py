@@ -7,6 +7,7 @@ import pytest
 
 from linkweave import MissingDatasetError, SchemaError, Workspace, read_dump, read_table
 from linkweave.plans import dumps
+from linkweave.session import settings
 from linkweave.sources import json_arrays, schemas, scratch
 from linkweave.sources.evolving import AlternatingTable
 from tests.support import edge_frame, frame, keyed, rows
@@ -33,6 +34,16 @@ def test_tables_may_be_plain_folders_with_narrow_ids_and_extra_columns(spark, tm
         read_table(spark, str(tmp_path), "wiki_linktarget", widen=False)
 
 
+def test_timestamps_without_a_zone_are_taken_as_utc(spark, tmp_path):
+    noon = datetime(2025, 3, 1, 12)
+    columns = schemas.LINK_CHANGES.toDDL().replace("TIMESTAMP", "TIMESTAMP_NTZ")
+    changes = frame(spark, [(1, noon, noon, "add", 1, 0, 2)], columns)
+    changes.write.parquet(str(tmp_path / "link_changes"))
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
+        times = read_table(spark, str(tmp_path), "link_changes").select("event_time")
+        assert rows(times) == [(noon.replace(tzinfo=timezone.utc),)]
+
+
 def test_loaded_tables_are_available_by_name(spark, small_root):
     profile = dumps.dump_load_profile(spark, small_root, cache=True)
     for name, n_rows in keyed(profile.select("table_name", "n_rows").distinct()).items():
@@ -45,7 +56,8 @@ def test_loaded_tables_are_available_by_name(spark, small_root):
 def test_datasets_come_back_unchanged_and_are_replaced_whole(spark, tmp_path, file_format):
     moment = datetime(2025, 3, 1, 1, 2, 3, 456789, timezone.utc)
     values = [(2**63 - 1, ' "\\\n 𐌰\0 ', None, moment), (-(2**63), "", None, None)]
-    table = frame(spark, [*values * 2, (None,) * 4], "id long, text string, gap string, at timestamp")
+    columns = "id long, text string, gap string, at timestamp"
+    table = frame(spark, [*values * 2, (None,) * 4], columns)
     workspace = Workspace(spark, str(tmp_path), file_format)
     assert rows(workspace.write(table, "data")) == rows(table)
     emptied = workspace.write(table.limit(0), "data")
@@ -152,7 +164,9 @@ def test_a_json_file_loads_whole_or_not_at_all(spark):
     outcomes = keyed(json_arrays.parse_dump_files(files).select("file_name", "is_loaded"))
     assert outcomes == {repr(body): body in GOOD_BODIES for body in bodies}
     records = json_arrays.json_array_rows(files, schemas.PAGE)
-    expected = [(repr(body), *row) for body in sorted(GOOD_BODIES, key=repr) for row in GOOD_BODIES[body]]
+    expected = [
+        (repr(body), *row) for body in sorted(GOOD_BODIES, key=repr) for row in GOOD_BODIES[body]
+    ]
     assert rows(records.select("file_name", "page_id", "page_title")) == expected
 
 

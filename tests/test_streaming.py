@@ -86,10 +86,11 @@ def random_changes(targets):
     rng = random.Random(1)
     kinds = ["add"] * 6 + ["remove"] * 2 + ["ADD", None]
     ends = [*targets, None]
-    return [
-        change(number, 6 * rng.randrange(24) + rng.choice([0, 0, 1]), rng.choice(kinds), *rng.sample(ends, 2))
-        for number in rng.sample(range(1000), 400)
-    ]
+    changes = []
+    for change_id in rng.sample(range(1000), 400):
+        hours = 6 * rng.randrange(24) + rng.choice([0, 0, 1])
+        changes.append(change(change_id, hours, rng.choice(kinds), *rng.sample(ends, 2)))
+    return changes
 
 
 def is_valid(row):
