@@ -49,7 +49,7 @@ class Graph:
         self._table = store(edges)
         self.edges = self._table.rows
         n_tasks = max(2, task_count(self._spark, self._table.n_rows * load))
-        self._settings = {**_STEP_SETTINGS, SHUFFLE_PARTITIONS: n_tasks}
+        self.settings = {**_STEP_SETTINGS, SHUFFLE_PARTITIONS: n_tasks}
         self._hubs = HotKeys(self.edges.selectExpr("src AS sender"), "sender")
         loops = vertices_of(self.edges).selectExpr("vertex AS src", "vertex AS dst")
         routes = (
@@ -59,7 +59,7 @@ class Graph:
             .withColumnsRenamed({"src": "sender", "dst": "vertex"})
         )
         routes = self._hubs.scatter(routes).repartition(n_tasks, *self._hubs.join_keys)
-        with settings(self._spark, self._settings):
+        with settings(self._spark, self.settings):
             self._routes = routes.persist()
 
     def __enter__(self) -> Graph:
@@ -93,7 +93,7 @@ class Graph:
 
     def store(self, state: DataFrame, **metrics: Column) -> ScratchTable:
         """Run the steps that lead to ``state``, partitioned like the cached edges, and store it."""
-        with settings(self._spark, self._settings):
+        with settings(self._spark, self.settings):
             return store(state, **metrics)
 
     def repeat(self, state: DataFrame, step: Step, times: int) -> DataFrame:

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from linkweave.operators import sketches
 from linkweave.plans import estimates, links_sql
 from tests import brute_force
 from tests.support import keyed, rows, sql_rows
@@ -39,6 +40,12 @@ def test_hot_targets(spark, root):
         assert (title, namespace) == names.get(target, (None, None))
 
 
+def test_hot_targets_among_more_targets_than_the_sketch_holds(spark):
+    target = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 900 = 1 THEN -2 WHEN id % 2100 = 2 THEN -3"
+    links = spark.range(1_260_000).selectExpr(f"{target} ELSE id END AS pl_target_id")
+    assert keyed(sketches.hot_targets(links)) == pytest.approx({-1: 420_000, -2: 1400}, abs=630)
+
+
 def test_degree_percentiles(spark, root):
     edges = set(sql_rows(links_sql.RESOLVED_EDGES, root))
     degrees = {
