@@ -1,7 +1,7 @@
 """The main job: from a dump to stored mutual links, stored components and a report.
 
 It leaves in the workspace ``mutual_links``, the snapshots ``checkpoint/iteration_<n>``,
-``components`` and ``report.json``. Progress and the report also go to the log.
+``components``, ``inputs.json`` and ``report.json``. Progress and the report also go to the log.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from linkweave.sources.workspace import Workspace
 
 MUTUAL_LINKS = "mutual_links"
 COMPONENTS = "components"
+INPUTS = "inputs.json"
 REPORT = "report.json"
 
 log = logging.getLogger(__name__)
@@ -69,14 +70,15 @@ class ComponentReport:
         )
 
 
-def report_inputs(dump: Dump) -> dict[str, int]:
-    """Log the row count and schema of each table, and return the counts."""
+def report_inputs(dump: Dump, workspace: Workspace) -> None:
+    """Log the row count and schema of each table, and record them in ``inputs.json``."""
     tables = dump.tables()
     counts = (table.agg(F.lit(name), F.count("*")) for name, table in tables.items())
-    n_rows = dict(reduce(DataFrame.union, counts).collect())
-    for name, table in tables.items():
-        log.info("%s has %d rows of %s", name, n_rows[name], table.schema.simpleString())
-    return n_rows
+    inputs = {}
+    for name, n_rows in reduce(DataFrame.union, counts).collect():
+        inputs[name] = {"n_rows": n_rows, "schema": dict(tables[name].dtypes)}
+        log.info("%s has %d rows of %s", name, n_rows, tables[name].schema.simpleString())
+    workspace.location(INPUTS).write_note(json.dumps(inputs, indent=2))
 
 
 def replace_pairs(pairs: DataFrame, workspace: Workspace) -> DataFrame:
@@ -140,7 +142,7 @@ def run_link_components(
     """Run the whole job. Nothing that an earlier run left in the workspace affects it."""
     if snapshot_interval < 1 or max_rounds < 1:
         raise ValueError("snapshot_interval and max_rounds must be at least 1")
-    report_inputs(dump)
+    report_inputs(dump, workspace)
     store_mutual_links(dump, workspace)
     return finish_link_components(workspace, snapshot_interval, max_rounds)
 

@@ -12,7 +12,7 @@ from linkweave.operators.component_stats import with_sizes
 from linkweave.operators.components import connected_components
 from linkweave.operators.edges import both_directions
 from linkweave.operators.graph import STEPS_PER_JOB, Graph, own
-from linkweave.sources.scratch import stored
+from linkweave.sources.scratch import stored, stores_result
 
 DAMPING = 0.85
 PAGE_RANK_ROUNDS = 20
@@ -60,6 +60,7 @@ def _walk_weights(stranded: list[float], damping: float) -> list[float]:
     return weights
 
 
+@stores_result
 def page_rank(
     edges: DataFrame, rounds: int = PAGE_RANK_ROUNDS, damping: float = DAMPING
 ) -> DataFrame:
@@ -144,6 +145,7 @@ def _credit_paths(graph: Graph, bands: list[tuple[range, DataFrame]]) -> DataFra
     return reduce(DataFrame.unionByName, credited)
 
 
+@stores_result
 def betweenness(pairs: DataFrame, sources_per_component: int = SOURCES_PER_COMPONENT) -> DataFrame:
     """``(vertex, betweenness)``: between how many pairs of others a vertex lies on a shortest path.
 

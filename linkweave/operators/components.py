@@ -26,13 +26,14 @@ from linkweave.errors import NotConvergedError
 from linkweave.operators.edges import as_edges, vertices_of
 from linkweave.operators.propagation import DEFAULT_MAX_ROUNDS
 from linkweave.operators.skew import skew_join
-from linkweave.session import SHUFFLE_PARTITIONS, settings, task_count
+from linkweave.session import MIN_ROWS_PER_TASK, SHUFFLE_PARTITIONS, row_limit, settings, task_count
 from linkweave.sources.schemas import schema_of
-from linkweave.sources.scratch import ScratchTable, store, stored
+from linkweave.sources.scratch import ScratchTable, store, stores_result
 from linkweave.sources.snapshots import Snapshots
 
 # How many times faster a task gets through its rows here than in a join or an aggregate.
 _MERGE_SPEED = 4
+_MIN_PARTITION_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 log = logging.getLogger(__name__)
 
@@ -69,7 +70,7 @@ def _contract(edges: DataFrame, round_no: int, n_tasks: int | None) -> ScratchTa
 
     ``component`` is the smallest of the vertex's pieces. A vertex has at most one row per task.
     """
-    seed = F.lit(round_no)
+    spark, seed = edges.sparkSession, F.lit(round_no)
     owner = F.least(F.xxhash64(seed, "src"), F.xxhash64(seed, "dst"))
     placed = edges.withColumn("owner", owner).hint("rebalance", "owner")
     by_piece = Window.partitionBy("vertex").orderBy("piece")
@@ -81,11 +82,12 @@ def _contract(edges: DataFrame, round_no: int, n_tasks: int | None) -> ScratchTa
     )
     layout = {
         "spark.sql.adaptive.enabled": True,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        # Edges compress so well that the default would put a whole mid-sized graph in one task.
+        _MIN_PARTITION_BYTES: row_limit(spark, MIN_ROWS_PER_TASK),
     }
     if n_tasks:
         layout[SHUFFLE_PARTITIONS] = n_tasks
-    with settings(edges.sparkSession, layout):
+    with settings(spark, layout):
         return store(pieces, n_open=F.expr("count_if(piece <> component)"))
 
 
@@ -101,6 +103,7 @@ def _compose(levels: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda renaming, labels: relabel(labels, renaming), reversed(levels))
 
 
+@stores_result
 def connected_components(
     edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS, snapshots: Snapshots | None = None
 ) -> DataFrame:
@@ -123,7 +126,7 @@ def connected_components(
         if snapshots and snapshots.is_due(round_no):
             levels = [snapshots.save(round_no, _compose(levels))]
         if not n_open:
-            return levels[0] if len(levels) == 1 else stored(_compose(levels))
+            return _compose(levels)
         edges = as_edges(pieces.rows, "component", "piece").where("src <> dst").distinct()
         n_tasks = task_count(edges.sparkSession, n_open, _MERGE_SPEED)
     raise NotConvergedError(f"components were still merging after {max_rounds} rounds")

@@ -115,22 +115,25 @@ class LinkResolver:
         salted; a stream cannot be sampled for them, so it passes static links ``like`` its own.
         """
         sample = links if like is None else like
+        hot_sources, hot_targets = HotKeys(sample, "pl_from"), HotKeys(sample, "pl_target_id")
+        links = links.where("pl_from IS NOT NULL")
+        # Dropping repeats first costs a shuffle, which pays only if one link has masses of them.
+        if hot_sources and hot_targets and not links.isStreaming and HotKeys(sample, *LINK):
+            links = links.distinct()
         # A hash join spares the links a sort, and makes sure the lookup is the side that is built.
         destinations = self.destinations.hint("shuffle_hash")
         hops = self.redirects.selectExpr("from_id AS pl_from", "to_id AS src")
-        moved = links.where("pl_from IS NOT NULL")
-        moved = HotKeys(sample, "pl_target_id").join(moved, destinations)
-        moved = HotKeys(sample, "pl_from").join(moved, hops, "left")
+        moved = hot_sources.join(hot_targets.join(links, destinations), hops, "left")
         return moved.withColumn("src", F.coalesce("src", "pl_from"))
 
     def resolve(self, links: DataFrame, *keep: str, like: DataFrame | None = None) -> DataFrame:
-        """``(src, dst, *keep)`` for each edge that a link gives, with repeats but no self-loops."""
+        """``(src, dst, *keep)`` for each edge that a link gives, maybe repeated; no self-loops."""
         moved = self.move_ends(links.select(*LINK, *keep), like)
         return moved.select("src", "dst", *keep).where("src <> dst")
 
 
 def resolved_links(dump: Dump, namespace: int | None = ARTICLE_NAMESPACE) -> DataFrame:
-    """The dump's links ``(src, dst)`` with both ends moved one redirect hop, repeats included."""
+    """The dump's links ``(src, dst)`` with both ends moved one redirect hop, maybe repeated."""
     resolver = LinkResolver.from_tables(dump.page, dump.linktarget, dump.redirect, namespace)
     return resolver.resolve(dump.pagelinks)
 

@@ -9,7 +9,7 @@ from linkweave.operators.edges import both_directions, out_degrees
 from linkweave.operators.graph import Graph
 from linkweave.operators.ranking import top_rows
 from linkweave.operators.skew import skew_join
-from linkweave.sources.scratch import store, stored
+from linkweave.sources.scratch import store, stored, stores_result
 
 # The two 64-bit halves of an edge's fingerprint, with their hash seeds.
 _FINGERPRINT = {"cut_high": 1, "cut_low": 2}
@@ -97,6 +97,7 @@ def _fold_subtrees(trees: DataFrame) -> DataFrame:
     return state.drop("ancestor")
 
 
+@stores_result
 def bridges(pairs: DataFrame) -> DataFrame:
     """``(src, dst, component, n_cut_off)`` for each edge whose loss would split its component.
 

@@ -63,6 +63,9 @@ class HotKeys:
         self._keys = list(keys)
         self._hot = _find_hot_keys(rows, keys)
 
+    def __bool__(self) -> bool:
+        return self._hot is not None
+
     @property
     def join_keys(self) -> list[str]:
         """The columns on which scattered rows meet replicated ones."""

@@ -13,7 +13,7 @@ from linkweave.operators.edges import dyads, vertices_of
 from linkweave.operators.graph import Graph, own
 from linkweave.operators.ranking import top_rows
 from linkweave.operators.skew import join_ends
-from linkweave.sources.scratch import store, stored
+from linkweave.sources.scratch import store, stored, stores_result
 
 
 def _two_way_routes(edges: DataFrame) -> DataFrame:
@@ -67,6 +67,7 @@ def _cycle_labels(edges: DataFrame) -> DataFrame:
     return relabel(settled, smallest)
 
 
+@stores_result
 def strong_components(edges: DataFrame) -> DataFrame:
     """``(vertex, component)``: the smallest id that each vertex both reaches and is reached from.
 
@@ -84,7 +85,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
         .selectExpr("vertex", "coalesce(component, vertex) AS component")
     )
     between = join_ends(one_way, groups).selectExpr("src_component AS src", "dst_component AS dst")
-    return stored(relabel(groups, _cycle_labels(stored(between.where("src <> dst").distinct()))))
+    return relabel(groups, _cycle_labels(stored(between.where("src <> dst").distinct())))
 
 
 def _regions_around(graph: Graph, pivot: DataFrame) -> DataFrame:

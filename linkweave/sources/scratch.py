@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
-from typing import Any
+from functools import wraps
+from typing import Any, ParamSpec
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from linkweave.sources.filesystem import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+P = ParamSpec("P")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may do without one."""
@@ -55,7 +58,7 @@ class _ScratchFolder(Location):
         self._fs.delete(self._path, True)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class ScratchTable:
     """A stored intermediate result, with the figures gathered while it was written."""
 
@@ -72,17 +75,10 @@ class ScratchTable:
 _scoped_tables: ContextVar[list[ScratchTable] | None] = ContextVar("scoped_tables", default=None)
 
 
-@contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Release all tables stored in the ``with`` block at its end, as a stream must per batch."""
-    tables: list[ScratchTable] = []
-    token = _scoped_tables.set(tables)
-    try:
-        yield
-    finally:
-        _scoped_tables.reset(token)
-        for table in tables:
-            table.release()
+def _add_to_scope(table: ScratchTable) -> ScratchTable:
+    if (scope := _scoped_tables.get()) is not None:
+        scope.append(table)
+    return table
 
 
 def store(frame: DataFrame, **metrics: Column) -> ScratchTable:
@@ -95,12 +91,35 @@ def store(frame: DataFrame, **metrics: Column) -> ScratchTable:
     folder.remove_at_exit()
     observed = dict(observation.get)
     rows = spark.read.schema(frame.schema).parquet(folder.uri)
-    table = ScratchTable(rows, observed.pop("n_rows"), observed, folder)
-    if (scope := _scoped_tables.get()) is not None:
-        scope.append(table)
-    return table
+    return _add_to_scope(ScratchTable(rows, observed.pop("n_rows"), observed, folder))
 
 
 def stored(frame: DataFrame) -> DataFrame:
     """``frame`` computed once, for a plan that reads it several times."""
     return store(frame).rows
+
+
+@contextmanager
+def scratch_scope() -> Iterator[list[ScratchTable]]:
+    """Release all tables stored in the ``with`` block at its end, as a stream must per batch."""
+    tables: list[ScratchTable] = []
+    token = _scoped_tables.set(tables)
+    try:
+        yield tables
+    finally:
+        _scoped_tables.reset(token)
+        for table in tables:
+            table.release()
+
+
+def stores_result(operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make ``operator`` store its result and release the scratch tables it needed on the way."""
+
+    @wraps(operator)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        with scratch_scope() as tables:
+            result = store(operator(*args, **kwargs))
+            tables.remove(result)
+        return _add_to_scope(result).rows
+
+    return run

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linkweave.operators.edges import reciprocal_pairs
 from linkweave.operators.links import PAIR, LinkResolver
 from linkweave.session import settings
-from linkweave.sources import schemas
+from linkweave.sources.schemas import BIGINT, PAGELINKS, schema_of
 from linkweave.sources.workspace import Workspace, no_rows
 from linkweave.streaming.base import FileStreamJob
 
+_APPENDED = schema_of(page_a=BIGINT, page_b=BIGINT, batch_id=BIGINT)
+
 # The state holds every edge ever seen, so it lives on disk and a batch uploads only its changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,12 +28,12 @@ _STATE_SETTINGS = {
 class MutualLinkStream(FileStreamJob):
     """Appends each pair ``(page_a, page_b)`` once, in the batch that brings its second direction.
 
-    The two directions may arrive any time apart, so the state has no watermark. A batch looks up
-    only its own edges in it, and never reads the earlier links again.
+    The state records the directions seen between every two pages. They may arrive any time apart,
+    so it has no watermark. A batch looks up only its own edges and never reads earlier links.
     """
 
     name = "streamed_mutual_links"
-    schema = schemas.PAGELINKS
+    schema = PAGELINKS
 
     def __init__(self, inbox: str, workspace: Workspace, resolver: LinkResolver) -> None:
         super().__init__(inbox, workspace)
@@ -43,21 +46,19 @@ class MutualLinkStream(FileStreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         arrived = self.workspace.spark.read.schema(self.schema).parquet(self.inbox)
-        # Only new edges reach the count, so it is updated to 2 exactly once per pair.
-        return (
-            self._resolver.resolve(stream, like=arrived)
-            .dropDuplicates()
-            .groupBy(F.expr("least(src, dst) AS page_a"), F.expr("greatest(src, dst) AS page_b"))
-            .agg(F.count("*").alias("n_directions"))
-            .where("n_directions = 2")
-            .select(PAIR)
-        )
+        return reciprocal_pairs(self._resolver.resolve(stream, like=arrived)).toDF(*PAIR)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet((self._output / f"batch_id={batch_id}").uri, "overwrite")
+        # A batch holds every complete pair that it touched, also those it merely repeated.
+        earlier = self._appended().where(F.col("batch_id") < batch_id)
+        fresh = batch.join(earlier, PAIR, "anti")
+        fresh.write.parquet((self._output / f"batch_id={batch_id}").uri, "overwrite")
 
     def result(self) -> DataFrame:
+        return self._appended().select(PAIR)
+
+    def _appended(self) -> DataFrame:
         spark = self.workspace.spark
         if not self._output.exists():
-            return no_rows(spark, schemas.MUTUAL_LINKS)
-        return spark.read.schema(schemas.MUTUAL_LINKS).parquet(self._output.uri).select(PAIR)
+            return no_rows(spark, _APPENDED)
+        return spark.read.schema(_APPENDED).parquet(self._output.uri)

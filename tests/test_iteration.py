@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from linkweave import connected_components, propagate_labels, session
 from linkweave.operators.graph import Graph
+from linkweave.sources import scratch
 from tests import brute_force
 from tests.support import edge_frame, keyed, physical_plan
 
@@ -49,6 +50,19 @@ def test_a_step_adds_one_shuffle_and_no_sort(spark):
     assert "Sort" not in plan
 
 
+def test_salted_edges_are_cached_too(spark, at_scale):
+    with Graph(edge_frame(spark, [edge[::-1] for edge in EDGES])) as graph:
+        plan = physical_plan(graph.messages(spark.range(3).toDF("vertex")))
+    assert "InMemoryTableScan" in plan and "_salt" in plan
+
+
+def test_contraction_leaves_only_its_result_behind(spark, at_scale, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    labels = connected_components(edge_frame(spark, EDGES))
+    assert len(list(tmp_path.iterdir())) == 1
+    assert keyed(labels) == brute_force.components(EDGES)
+
+
 def test_settings_and_the_cache_are_left_as_they_were(spark):
     def snapshot():
         return spark.conf.getAll, set(spark.sparkContext._jsc.getPersistentRDDs())

@@ -4,6 +4,7 @@ import pytest
 
 from linkweave import Dump, mutual_links, read_dump, resolved_edges
 from linkweave.operators import link_reports, redirects
+from linkweave.operators.links import resolved_links
 from linkweave.sources.scratch import stored
 from tests import brute_force
 from tests.support import arrows, frame, path, physical_plan, rows, tiny_dump
@@ -42,6 +43,11 @@ def test_another_namespace_can_be_chosen(spark):
     assert rows(mutual_links(dump, namespace=4)) == [(3, 4)]
 
 
+def test_masses_of_copies_are_dropped_before_the_joins(spark, at_scale):
+    dump = tiny_dump(spark, [(1, 2)] * 500 + [(2, 1)])
+    assert rows(resolved_links(dump)) == [(1, 2), (2, 1)]
+
+
 def test_a_dump_needs_all_four_tables(spark):
     dump = tiny_dump(spark, [])
     with pytest.raises(ValueError, match="wiki_redirect"):
