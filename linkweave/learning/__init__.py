@@ -1 +1 @@
-"""Models learned from the link graph, each judged on a fifth of the data that it never sees."""
+"""Models learned from the link graph, each scored on a fifth of the data that it never sees."""

@@ -1,22 +1,33 @@
-"""The Spark session and the input folders that the tests share."""
+"""The Spark session, the input folders and the query results that the tests share."""
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from linkweave import session
 from linkweave.sources.workspace import Workspace
 from tests import made_up_wiki
 
+# Small inputs are then treated like huge ones: no automatic broadcasts, many tasks, salted keys.
+AT_SCALE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    session.MIN_ROWS_PER_TASK: 50,
+    session.MAX_ROWS_PER_KEY: 8,
+}
+CONCURRENT_QUERIES = 5
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     conf = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "1m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
@@ -29,13 +40,7 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def at_scale(spark: SparkSession) -> Iterator[None]:
-    """Treat small inputs like huge ones: no automatic broadcasts, many tasks, salted keys."""
-    limits = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        session.MIN_ROWS_PER_TASK: 50,
-        session.MAX_ROWS_PER_KEY: 8,
-    }
-    with session.settings(spark, limits):
+    with session.settings(spark, AT_SCALE):
         yield
 
 
@@ -45,20 +50,43 @@ def workspace(spark: SparkSession, tmp_path) -> Workspace:
 
 
 @pytest.fixture(scope="session")
-def small_root() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def roots(tmp_path_factory) -> dict[str, str]:
+    """The folders of input tables, by the names that a test's parameter ``tables`` takes."""
+    data = os.environ["TEST_DATA_DIR"]
+    return {
+        "small": os.path.join(data, "sf0.001"),
+        "medium": os.path.join(data, "sf0.01"),
+        "odd": made_up_wiki.write(tmp_path_factory.mktemp("odd"), made_up_wiki.odd_tables(seed=1)),
+        "empty": made_up_wiki.write(tmp_path_factory.mktemp("empty"), {}),
+    }
 
 
-@pytest.fixture(scope="session")
-def medium_root() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+@pytest.fixture
+def root(roots: dict[str, str], tables: str) -> str:
+    return roots[tables]
 
 
-@pytest.fixture(scope="session")
-def odd_root(tmp_path_factory) -> str:
-    return made_up_wiki.write(tmp_path_factory.mktemp("odd"), made_up_wiki.odd_tables(seed=1))
+@pytest.fixture(scope="module")
+def running_queries(request, spark, roots) -> Iterator[dict[tuple, Future]]:
+    """Start the queries of a module's selected tests side by side, since each leaves cores idle."""
 
+    def run(query: Callable, tables: str) -> DataFrame:
+        own = spark.newSession()
+        with session.settings(own, AT_SCALE if tables == "odd" else {}):
+            result = query(own, roots[tables])
+            return own.createDataFrame(result.toArrow(), result.schema)
 
-@pytest.fixture(scope="session")
-def empty_root(tmp_path_factory) -> str:
-    return made_up_wiki.write(tmp_path_factory.mktemp("empty"), {})
+    cases = [
+        (test.callspec.params["query"], test.callspec.params["tables"])
+        for test in request.session.items
+        if test.module is request.module and "result" in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(CONCURRENT_QUERIES)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(running_queries: dict[tuple, Future], query: Callable, tables: str) -> DataFrame:
+    """What ``query`` returns for ``tables``. The odd tables get the plans of huge inputs."""
+    return running_queries[query, tables].result()

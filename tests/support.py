@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +17,16 @@ from linkweave.sources.tables import Dump
 TARGET_OFFSET = 1000
 
 
+def runs(*queries: Callable, typical: str = "small") -> pytest.MarkDecorator:
+    """Give a test the ``result`` of each query on typical, odd and empty tables."""
+    cases = [
+        pytest.param(query, tables, id=f"{query.__name__}-{tables}")
+        for query in queries
+        for tables in (typical, "odd", "empty")
+    ]
+    return pytest.mark.parametrize(("query", "tables"), cases)
+
+
 def frame(spark: SparkSession, values: Iterable[tuple], schema: StructType | str) -> DataFrame:
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row)) for row in values]

@@ -32,24 +32,27 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert "link_components_job" in QUERIES and "read_dump" not in QUERIES
 
 
-def test_a_query_stores_its_result(run, workspace, odd_root):
-    assert run("query", "redirect_map", "--input", odd_root) == 0
-    assert_matches_sql(workspace.read("results/redirect_map"), redirects_sql.REDIRECT_MAP, odd_root)
+def test_a_query_stores_its_result(run, workspace, roots):
+    root = roots["odd"]
+    assert run("query", "redirect_map", "--input", root) == 0
+    assert_matches_sql(workspace.read("results/redirect_map"), redirects_sql.REDIRECT_MAP, root)
 
 
-def test_run_resume_and_refresh(run, workspace, odd_root):
-    assert run("link-components", "--input", odd_root) == 0
+def test_run_resume_and_refresh(run, workspace, roots):
+    root = roots["odd"]
+    assert run("link-components", "--input", root) == 0
     assert run("resume") == 0
-    assert run("refresh", "--input", odd_root) == 0
-    compared = sql_rows(changes_sql.OLD_AND_NEW_LABELS, odd_root)
+    assert run("refresh", "--input", root) == 0
+    compared = sql_rows(changes_sql.OLD_AND_NEW_LABELS, root)
     expected = {vertex: new for vertex, _, new in compared if new is not None}
     assert keyed(workspace.read("components")) == expected
 
 
-def test_edge_components(run, workspace, odd_root):
-    assert run("edge-components", "--input", odd_root, "--snapshot-interval", "1") == 0
+def test_edge_components(run, workspace, roots):
+    root = roots["odd"]
+    assert run("edge-components", "--input", root, "--snapshot-interval", "1") == 0
     assert workspace.has("checkpoint/iteration_1")
-    assert_matches_sql(workspace.read("components"), edge_lists_sql.EDGE_LIST_COMPONENTS, odd_root)
+    assert_matches_sql(workspace.read("components"), edge_lists_sql.EDGE_LIST_COMPONENTS, root)
 
 
 def test_json_in_and_out(spark, run, workspace, json_root):

@@ -7,21 +7,17 @@ import pytest
 from linkweave.operators import sketches
 from linkweave.plans import estimates, links_sql
 from tests import brute_force
-from tests.support import keyed, rows, sql_rows
+from tests.support import keyed, rows, runs, sql_rows
 
 
-@pytest.fixture(params=["medium_root", "odd_root", "empty_root"])
-def root(request):
-    return request.getfixturevalue(request.param)
-
-
-def test_link_totals(spark, root):
+@runs(estimates.approx_link_totals, typical="medium")
+def test_link_totals(result, root):
     groups = defaultdict(list, all=[])
     for source, namespace, target in sql_rows("FROM wiki_pagelinks", root):
         if source is not None and target is not None:
             for group in ("all", "unknown" if namespace is None else str(namespace)):
                 groups[group].append((source, target))
-    found = keyed(estimates.approx_link_totals(spark, root))
+    found = keyed(result)
     assert found.keys() == groups.keys()
     for group, links in groups.items():
         distinct = ({source for source, _ in links}, {target for _, target in links}, set(links))
@@ -29,11 +25,12 @@ def test_link_totals(spark, root):
         assert found[group][1:] == pytest.approx(tuple(map(len, distinct)), rel=0.05, abs=2)
 
 
-def test_hot_targets(spark, root):
+@runs(estimates.approx_hot_targets, typical="medium")
+def test_hot_targets(result, root):
     targets = sql_rows("SELECT pl_target_id FROM wiki_pagelinks WHERE pl_target_id NOTNULL", root)
     counts, total = Counter(target for (target,) in targets), len(targets)
     names = {row[0]: row[1:] for row in sql_rows("FROM wiki_linktarget", root)}
-    found = keyed(estimates.approx_hot_targets(spark, root))
+    found = keyed(result)
     assert {target for target in counts if counts[target] > total / 1000} <= found.keys()
     for target, (title, namespace, n_links) in found.items():
         assert counts[target] >= total / 2000 >= abs(n_links - counts[target])
@@ -46,14 +43,15 @@ def test_hot_targets_among_more_targets_than_the_sketch_holds(spark):
     assert keyed(sketches.hot_targets(links)) == pytest.approx({-1: 420_000, -2: 1400}, abs=630)
 
 
-def test_degree_percentiles(spark, root):
+@runs(estimates.approx_degree_percentiles, typical="medium")
+def test_degree_percentiles(result, root):
     edges = set(sql_rows(links_sql.RESOLVED_EDGES, root))
     degrees = {
         "in": Counter(dst for _, dst in edges).values(),
         "out": Counter(src for src, _ in edges).values(),
         "mutual": Counter(src for src, dst in edges if (dst, src) in edges).values(),
     }
-    found = rows(estimates.approx_degree_percentiles(spark, root))
+    found = rows(result)
     expected = [(kind, p) for kind in degrees if degrees[kind] for p in (25, 50, 75, 90, 99)]
     assert [row[:2] for row in found] == sorted(expected)
     for kind, percentile, degree in found:
@@ -63,9 +61,10 @@ def test_degree_percentiles(spark, root):
         assert 100 * sum(value < degree for value in values) / len(values) <= percentile + 0.1
 
 
-def test_reach(spark, root):
+@runs(estimates.approx_reach, typical="medium")
+def test_reach(result, root):
     graph = brute_force.neighbours(sql_rows(links_sql.MUTUAL_LINKS, root))
-    found = {row[:2]: row[2] for row in rows(estimates.approx_reach(spark, root))}
+    found = {row[:2]: row[2] for row in rows(result)}
     assert len(found) == 4 * len(graph)
     balls = {vertex: {vertex} for vertex in graph}
     for hops in range(1, 5):

@@ -8,41 +8,39 @@ from linkweave.operators import centrality, cohesion, paths, similarity, strong
 from linkweave.plans import components, links_sql, structure
 from linkweave.sources.scratch import stored
 from tests import brute_force
-from tests.support import arrows, edge_frame, keyed, path, rows, sql_rows
+from tests.support import arrows, edge_frame, keyed, path, rows, runs, sql_rows
 
-ROOTS = ["small_root", "odd_root", "empty_root"]
 
-
-@pytest.fixture(params=ROOTS)
-def root(request):
-    return request.getfixturevalue(request.param)
-
-
-def test_bridge_links(spark, root):
+@runs(components.bridge_links)
+def test_bridge_links(result, root):
     expected = brute_force.bridges(sql_rows(links_sql.MUTUAL_LINKS, root))
-    assert rows(components.bridge_links(spark, root)) == expected
+    assert rows(result) == expected
 
 
-def test_strong_components(spark, root):
+@runs(structure.strong_components)
+def test_strong_components(result, root):
     labels = brute_force.strong_components(sql_rows(links_sql.RESOLVED_EDGES, root))
     sizes = Counter(labels.values())
     expected = {vertex: (label, sizes[label]) for vertex, label in labels.items()}
-    assert keyed(structure.strong_components(spark, root)) == expected
+    assert keyed(result) == expected
 
 
-def test_bow_tie_regions(spark, root):
+@runs(structure.bow_tie_regions)
+def test_bow_tie_regions(result, root):
     expected = brute_force.bow_tie(sql_rows(links_sql.RESOLVED_EDGES, root))
-    assert keyed(structure.bow_tie_regions(spark, root)) == expected
+    assert keyed(result) == expected
 
 
-def test_core_numbers(spark, root):
+@runs(structure.core_numbers)
+def test_core_numbers(result, root):
     expected = brute_force.core_numbers(sql_rows(links_sql.MUTUAL_LINKS, root))
-    assert keyed(structure.core_numbers(spark, root)) == expected
+    assert keyed(result) == expected
 
 
-def test_broker_pages_find_the_true_brokers(spark, root):
+@runs(structure.broker_pages)
+def test_broker_pages_find_the_true_brokers(result, root):
     exact = brute_force.betweenness(sql_rows(links_sql.MUTUAL_LINKS, root))
-    estimate = keyed(structure.broker_pages(spark, root).drop("page_title"))
+    estimate = keyed(result.drop("page_title"))
     assert estimate.keys() == exact.keys()
     assert sum(estimate.values()) == pytest.approx(sum(exact.values()), rel=0.1)
     assert all(estimate[vertex] == 0 for vertex in exact if exact[vertex] == 0)
@@ -81,8 +79,11 @@ def test_strong_components_and_bow_tie(spark, shape):
     assert keyed(strong.bow_tie(graph)) == brute_force.bow_tie(edges)
 
 
-def test_strong_components_with_a_hub(spark, at_scale):
+def test_strong_components_with_a_hub_and_parts_too_large_for_a_task(spark, at_scale):
     edges = brute_force.random_edges(seed=8, n_edges=120)
+    for first in range(2000, 2060, 10):
+        ring = [(first + n, first + (n + step) % 7) for n in range(7) for step in (1, 2, 3)]
+        edges += [*ring, (first, first + 10)]
     labels = strong.strong_components(edge_frame(spark, edges))
     assert keyed(labels) == brute_force.strong_components(edges)
 

@@ -161,8 +161,9 @@ def test_a_late_or_replayed_change_never_overrides_a_newer_one(spark, workspace)
     assert rows(LinkTable(workspace).links()) == expected
 
 
-def test_ingest_leaves_a_readable_dump_and_quarantines_bad_files(spark, workspace, odd_root):
-    files = read_table(spark, odd_root, "json_dump")
+def test_ingest_leaves_a_readable_dump_and_quarantines_bad_files(spark, workspace, roots):
+    root = roots["odd"]
+    files = read_table(spark, root, "json_dump")
     outcomes = dumps.ingest_json_dump(files, workspace)
     n_records = keyed(outcomes.groupBy("dump_table").sum("n_records"))
     for name, table in read_dump(spark, workspace.root.uri).tables().items():

@@ -54,8 +54,9 @@ def test_a_dump_needs_all_four_tables(spark):
         Dump(dump.page, dump.linktarget, None, dump.pagelinks)
 
 
-def test_pairs_come_from_one_narrow_scan_of_the_links(spark, small_root):
-    plan = physical_plan(mutual_links(read_dump(spark, small_root)))
+def test_pairs_come_from_one_narrow_scan_of_the_links(spark, roots):
+    root = roots["small"]
+    plan = physical_plan(mutual_links(read_dump(spark, root)))
     assert plan.count("ReadSchema: struct<pl_from:bigint,pl_target_id:bigint>") == 1
     for unused in ("pl_from_namespace", "page_content_model", "rd_fragment", "Python"):
         assert unused not in plan

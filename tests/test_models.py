@@ -11,22 +11,17 @@ from linkweave.plans import common_sql, links_sql, models
 from linkweave.sources import schemas
 from linkweave.sources.scratch import stored
 from tests import brute_force
-from tests.support import arrows, edge_frame, frame, keyed, rows, sql_rows
+from tests.support import arrows, edge_frame, frame, keyed, rows, runs, sql_rows
 
 ARTICLE_TOPICS = common_sql.statement(
     common_sql.HOP,
     common_sql.ARTICLE,
     "SELECT page_id, topic FROM article LEFT JOIN page_topics USING (page_id)",
 )
-# Quality is judged only where this many held-out cases make it meaningful.
+# Quality is measured only where this many held-out cases make it meaningful.
 ENOUGH = 100
 
 
-@pytest.fixture(params=["medium_root", "odd_root", "empty_root"])
-def root(request):
-    return request.getfixturevalue(request.param)
-
-
 def split_pairs(root):
     """The partners in the visible pairs, and the hidden pairs of two visible ids."""
     pairs = sql_rows(links_sql.MUTUAL_LINKS, root)
@@ -34,9 +29,10 @@ def split_pairs(root):
     return known, [pair for pair in pairs if sum(pair) % 5 == 0 and known.keys() >= set(pair)]
 
 
-def test_topic_classifier(spark, root):
+@runs(models.topic_classifier, typical="medium")
+def test_topic_classifier(result, root):
     labels = dict(sql_rows(ARTICLE_TOPICS, root))
-    found = keyed(models.topic_classifier(spark, root))
+    found = keyed(result)
     uses = {
         page: "none" if topic is None else "train" if page % 5 else "test"
         for page, topic in labels.items()
@@ -60,9 +56,10 @@ def test_held_out_topics_do_not_affect_predictions(spark):
     assert rows(classify([(5, "science")]).rows.select("predicted_topic").distinct()) == [(None,)]
 
 
-def test_link_back_model(spark, root):
+@runs(models.link_back_model, typical="medium")
+def test_link_back_model(result, root):
     edges = set(sql_rows(links_sql.RESOLVED_EDGES, root))
-    found = rows(models.link_back_model(spark, root))
+    found = rows(result)
     held_out = sorted((*edge, edge[::-1] in edges) for edge in edges if sum(edge) % 5 == 0)
     assert [row[:3] for row in found] == held_out
     assert all(0 <= row[3] <= 1 for row in found)
@@ -90,9 +87,10 @@ def test_area_under_roc_counts_ties_half(spark):
     assert area == pytest.approx(brute_force.chance_of_outscoring(better, worse))
 
 
-def test_related_page_suggestions(spark, root):
+@runs(models.related_page_suggestions, typical="medium")
+def test_related_page_suggestions(result, root):
     known, hidden = split_pairs(root)
-    found = rows(models.related_page_suggestions(spark, root))
+    found = rows(result)
     places = {}
     for vertex, other, place in found:
         assert other in known and other != vertex and other not in known[vertex]
@@ -110,9 +108,10 @@ def test_suggestions_through_hubs_are_exact(spark, at_scale, k, hub_degree):
     assert rows(found) == brute_force.suggestions(pairs, k, hub_degree)
 
 
-def test_page_embeddings(spark, root):
+@runs(models.page_embeddings, typical="medium")
+def test_page_embeddings(result, root):
     known, hidden = split_pairs(root)
-    found = keyed(models.page_embeddings(spark, root))
+    found = keyed(result)
     vectors = {vertex: np.array(vector) for vertex, vector in found.items()}
     assert vectors.keys() == known.keys()
     assert all(len(v) == 32 and v @ v == pytest.approx(1) for v in vectors.values())

@@ -18,7 +18,7 @@ from linkweave.plans import (
     structure,
     structure_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, runs
 
 STATEMENTS = {
     components.link_components_job: components_sql.LABELS_WITH_SIZES,
@@ -82,19 +82,7 @@ STATEMENTS = {
     changes.component_lineage: changes_sql.COMPONENT_LINEAGE,
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
-
-@each_query
-def test_typical_tables(spark, small_root, query):
-    assert_matches_sql(query(spark, small_root), STATEMENTS[query], small_root)
-
-
-@each_query
-def test_odd_tables_with_the_plans_for_large_inputs(spark, odd_root, at_scale, query):
-    assert_matches_sql(query(spark, odd_root), STATEMENTS[query], odd_root)
-
-
-@each_query
-def test_empty_tables(spark, empty_root, query):
-    assert_matches_sql(query(spark, empty_root), STATEMENTS[query], empty_root)
+@runs(*STATEMENTS)
+def test_a_query_equals_its_sql(result, query, root):
+    assert_matches_sql(result, STATEMENTS[query], root)

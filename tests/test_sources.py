@@ -44,8 +44,9 @@ def test_timestamps_without_a_zone_are_taken_as_utc(spark, tmp_path):
         assert rows(times) == [(noon.replace(tzinfo=timezone.utc),)]
 
 
-def test_loaded_tables_are_available_by_name(spark, small_root):
-    profile = dumps.dump_load_profile(spark, small_root, cache=True)
+def test_loaded_tables_are_available_by_name(spark, roots):
+    root = roots["small"]
+    profile = dumps.dump_load_profile(spark, root, cache=True)
     for name, n_rows in keyed(profile.select("table_name", "n_rows").distinct()).items():
         assert spark.catalog.isCached(name)
         assert spark.table(name).count() == n_rows
