@@ -18,6 +18,9 @@ MUTUAL_WEIGHT = 4.0
 # The share of its confidence that a topic keeps when it crosses a link.
 RETENTION = 0.9
 
+# Votes are whole numbers of this many parts, so that ties do not depend on the order of a sum.
+_VOTE_PARTS = 2**40
+
 
 def spread_topics(edges: DataFrame, seeds: DataFrame, rounds: int = SPREADING_ROUNDS) -> DataFrame:
     """``(vertex, topic)``, null where no seed ``(vertex, topic, confidence)`` is near enough.
@@ -35,7 +38,8 @@ def spread_topics(edges: DataFrame, seeds: DataFrame, rounds: int = SPREADING_RO
     ballot = ["vertex", F.expr("if(is_own, seed_topic, topic) AS topic")]
     # A vote carries its sender's scale, and the receiver's is applied to the winning total.
     vote = f"if(is_own, seed_confidence / scale, {RETENTION}D * weight * scale * confidence)"
-    count = [F.expr(f"sum({vote}) AS votes"), *(own(name).alias(name) for name in fixed)]
+    total = F.sum(F.rint(F.expr(vote) * _VOTE_PARTS)) / _VOTE_PARTS
+    count = [total.alias("votes"), *(own(name).alias(name) for name in fixed)]
     decide = [
         F.expr("max_by(topic, struct(votes, topic)) AS topic"),
         F.expr("max(votes) * max(scale) AS confidence"),

@@ -6,20 +6,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkweave.operators.links import link_target_map, page_links, redirect_map
-from linkweave.operators.skew import skew_join
-from linkweave.sources.scratch import store, stored
+from linkweave.operators.skew import HotKeys, skew_join
+from linkweave.sources.scratch import ScratchTable, store, stored
 from linkweave.sources.tables import Dump
 
 # Hop counts double with every pass along a cycle, so they are held at the largest INT.
 _MAX_HOPS = 2**31 - 1
 
 
-def _extend_chains(chains: DataFrame, nearest_only: bool) -> DataFrame:
-    """One pass over rows ``(from_id, from_forks, to_id, to_exits, hops)``.
+def _first_hops(hops: DataFrame) -> DataFrame:
+    """Each hop as a chain ``(from_id, from_forks, to_id, to_exits, hops, is_new)``.
 
-    ``to_exits`` counts the hops that leave ``to_id``, so a row with none has reached an end. A row
-    at a page with one hop jumps to wherever that page has got to. A row at a fork stays there and
-    copies only the ends found behind it, so forks cannot multiply the unfinished rows.
+    ``to_exits`` counts the hops that leave ``to_id``, so a chain with none has reached an end.
+    """
+    exits = hops.groupBy("from_id").agg(F.count("*").alias("n"))
+    forks = exits.where("n > 1").select("from_id", F.lit(True).alias("from_forks"))
+    chains = skew_join(hops, exits.toDF("to_id", "to_exits"), "to_id", "left")
+    return (
+        HotKeys(hops, "from_id")
+        .join(chains, forks, "left")
+        .fillna({"to_exits": 0, "from_forks": False})
+        .withColumns({"hops": F.lit(1).cast("long"), "is_new": F.lit(True)})
+    )
+
+
+def _extend_chains(chains: DataFrame) -> DataFrame:
+    """Move every unfinished chain on.
+
+    A chain at a page with one hop jumps to wherever that page has got to. A chain at a fork stays
+    there and copies only the ends found behind it, so forks cannot multiply the unfinished rows.
     """
     unfinished = chains.where("to_exits > 0").selectExpr(
         "from_id", "from_forks", "to_id AS via", "hops AS hops_so_far"
@@ -31,12 +46,18 @@ def _extend_chains(chains: DataFrame, nearest_only: bool) -> DataFrame:
         {"hops": F.expr(f"least(hops_so_far + hops, {_MAX_HOPS})"), "is_new": F.lit(True)}
     )
     kept = chains.where("to_exits <> 1").withColumn("is_new", F.lit(False))
+    return kept.unionByName(moved.select(kept.columns))
+
+
+def _store_shortest(chains: DataFrame, nearest_only: bool) -> ScratchTable:
+    """Keep the shortest chain between two pages, or of all that lead from one page to any end."""
     rivals = F.expr("if(to_exits = 0, NULL, to_id)") if nearest_only else F.col("to_id")
-    return (
-        kept.unionByName(moved.select(kept.columns))
-        .groupBy("from_id", "from_forks", rivals.alias("rivals"))
+    return store(
+        chains.groupBy("from_id", "from_forks", rivals.alias("rivals"))
         .agg(F.min(F.struct("hops", "to_id", "is_new", "to_exits")).alias("best"))
-        .select("from_id", "from_forks", "best.*")
+        .select("from_id", "from_forks", "best.*"),
+        n_unfinished=F.expr("count_if(to_exits > 0)"),
+        n_found=F.expr("count_if(to_exits = 0 AND is_new)"),
     )
 
 
@@ -47,23 +68,10 @@ def chain_ends(hops: DataFrame, nearest_only: bool = False) -> DataFrame:
     ``nearest_only`` each redirect keeps its closest end, the smallest id on ties. Every pass
     doubles the distance covered, and once a pass finds no better end no later one can.
     """
-    exits = hops.groupBy("from_id").agg(F.count("*").alias("n"))
-    first_hops = skew_join(hops, exits.toDF("to_id", "to_exits"), "to_id", "left")
-    forks = exits.where("n > 1").select("from_id", F.lit(True).alias("from_forks"))
-    start = first_hops.join(forks, "from_id", "left").fillna({"to_exits": 0, "from_forks": False})
-    n_unfinished = F.expr("count_if(to_exits > 0)")
-    table = store(
-        start.withColumn("hops", F.lit(1).cast("long")),
-        n_unfinished=n_unfinished,
-        n_found=F.expr("count_if(to_exits = 0)"),
-    )
+    table = _store_shortest(_first_hops(hops), nearest_only)
     while table.metrics["n_unfinished"] and table.metrics["n_found"]:
         previous = table
-        table = store(
-            _extend_chains(previous.rows, nearest_only),
-            n_unfinished=n_unfinished,
-            n_found=F.expr("count_if(to_exits = 0 AND is_new)"),
-        )
+        table = _store_shortest(_extend_chains(previous.rows), nearest_only)
         previous.release()
     return table.rows.where("to_exits = 0").selectExpr("from_id", "to_id", "int(hops) AS hops")
 

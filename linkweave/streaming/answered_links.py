@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkweave.functions.changes import ADD, SECONDS_PER_DAY, utc_date
@@ -14,41 +14,66 @@ from linkweave.sources.scratch import scratch_scope
 from linkweave.sources.workspace import Workspace
 from linkweave.streaming.base import FileStreamJob, days_of, widened
 
+_INSTANT = ["src", "dst", "event_date", "event_time"]
 _ADDED_EDGES = schema_of(src=BIGINT, dst=BIGINT, change_id=BIGINT, event_time=TIMESTAMP)
 _ANSWERS = schema_of(
     change_id=BIGINT, src=BIGINT, dst=BIGINT, answer_id=BIGINT, answered_at=TIMESTAMP
 )
 
 
-def earliest_answers(added: DataFrame) -> DataFrame:
-    """Give each stored edge addition the first addition of its reverse, 0 to 24 hours later.
+def _timeline(added: DataFrame) -> DataFrame:
+    """What each instant at which an edge is added can be answered with.
 
-    Additions and possible answers are laid on one timeline per edge and day, and a running minimum
-    from the future finds the next answer. They are never paired up, and the timeline has one row
-    per instant, so an edge that changes all the time costs no more than a sort of its day.
+    ``first_id`` and ``second_id`` are the two smallest changes that add the reverse edge at that
+    instant, and ``later`` is the next one after it. Each day of an edge has its own timeline with
+    one row per instant, so an edge that changes all the time costs no more than a sort of its day.
     """
-    moment = ["src", "dst", "event_date", "event_time"]
-    asking = added.select(moment)
-    answering = added.selectExpr(
-        "dst AS src",
-        "src AS dst",
-        "explode(array(event_date, date_sub(event_date, 1))) AS event_date",
-        "event_time",
-        "change_id AS answer_id",
+    simultaneous = Window.partitionBy("src", "dst", "event_time").orderBy("change_id")
+    answering = (
+        added.withColumn("position", F.row_number().over(simultaneous))
+        .where("position <= 2")
+        .selectExpr(
+            "dst AS src",
+            "src AS dst",
+            "explode(array(event_date, date_sub(event_date, 1))) AS event_date",
+            "event_time",
+            "change_id",
+        )
+    )
+    future = (
+        Window.partitionBy("src", "dst", "event_date")
+        .orderBy(F.desc("event_time"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        answering.unionByName(added.select(_INSTANT), allowMissingColumns=True)
+        .groupBy(_INSTANT)
+        .agg(F.min("change_id").alias("first_id"), F.max("change_id").alias("second_id"))
+        .withColumn("later", F.min(_answer(F.col("first_id"))).over(future))
+        .where("first_id IS NOT NULL OR later IS NOT NULL")
     )
-    latest_first = Window.partitionBy("src", "dst", "event_date").orderBy(F.desc("event_time"))
-    answer = F.expr("if(answer_id IS NULL, NULL, struct(event_time AS answered_at, answer_id))")
+
+
+def _answer(change_id: Column) -> Column:
+    answer = F.struct(F.col("event_time").alias("answered_at"), change_id.alias("answer_id"))
+    return F.when(change_id.isNotNull(), answer)
+
+
+def earliest_answers(added: DataFrame) -> DataFrame:
+    """Give each stored edge addition the first other change that adds its reverse within a day.
+
+    Additions and answers are never paired up: each addition looks up one row of a timeline.
+    Through forked redirects one change can add both directions, and it does not answer itself.
+    """
+    at_once = F.expr("coalesce(nullif(first_id, change_id), nullif(second_id, change_id))")
     delay = F.unix_micros("answered_at") - F.unix_micros("event_time")
-    answers = (
-        asking.unionByName(answering, allowMissingColumns=True)
-        .groupBy(moment)
-        .agg(F.min("answer_id").alias("answer_id"), F.expr("bool_or(answer_id IS NULL) AS asks"))
-        .withColumn("next", F.min(answer).over(latest_first))
-        .where("asks")
-        .select(*moment, "next.*")
+    return (
+        HotKeys(added, *_INSTANT)
+        .join(added, _timeline(added))
+        .withColumn("answer", F.coalesce(_answer(at_once), "later"))
+        .select(*added.columns, "answer.*")
         .where(delay <= SECONDS_PER_DAY * 1_000_000)
     )
-    return HotKeys(added, *moment).join(added, answers)
 
 
 class AnsweredLinkStream(FileStreamJob):

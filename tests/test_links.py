@@ -72,6 +72,7 @@ def test_title_folding_ignores_case_and_spacing_but_not_accents(spark):
 
 HOP_GRAPHS = {
     "long chain beside a cycle": [*path(range(300)), *path([500, 501, 502, 503, 501]), (700, 700)],
+    "only a fork": arrows("1>3 1>2"),
     "forks within cycles": arrows("1>2 2>3 3>1 3>4 4>5 2>6 6>7 7>8 7>9 10>10 10>1 11>11"),
     "random": brute_force.random_edges(seed=3, n_edges=50),
 }

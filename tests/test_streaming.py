@@ -181,3 +181,14 @@ def test_a_late_earlier_answer_replaces_the_stored_one(inbox, workspace, resolve
     deliver(job, [change(3, 30, "add", 9, 1)])
     job.catch_up()
     assert rows(job.result()) == [(1, 1, 2, 3, START + timedelta(hours=30))]
+
+
+def test_a_change_that_gives_both_directions_does_not_answer_itself(spark, inbox, workspace):
+    dump = tiny_dump(spark, [], redirects=arrows("9>1 9>2"))
+    forked = LinkResolver.from_tables(dump.page, dump.linktarget, dump.redirect)
+    job = AnsweredLinkStream(inbox, workspace, forked)
+    hours = {1: 0, 2: 0, 3: 0, 4: 30, 5: 40}
+    deliver(job, [change(change_id, hours[change_id], "add", 9, 9) for change_id in hours])
+    job.catch_up()
+    answers = job.result().where("src = 1").select("change_id", "answer_id")
+    assert keyed(answers) == {1: 2, 2: 1, 3: 1, 4: 5}
