@@ -91,58 +91,43 @@ def _draw_sources(pairs: DataFrame, per_component: int) -> DataFrame:
     )
 
 
-def _count_paths(graph: Graph, sources: DataFrame) -> list[tuple[range, DataFrame]]:
+def _count_paths(graph: Graph, sources: DataFrame) -> list[DataFrame]:
     """Search outwards from all sources at once, counting the shortest paths to each vertex.
 
-    Returns bands, each a range of depths and a table ``(vertex, source, depth, n_paths)`` of those
-    levels. In an undirected graph a level touches only the levels beside it, so only the last two
-    are carried into the next band.
+    Returns a table ``(vertex, source, n_paths)`` per distance. In an undirected graph a level
+    touches only the levels beside it, so the last two suffice to tell what was seen before.
     """
-    update = [
-        F.coalesce(own("depth"), F.min("depth") + 1).alias("depth"),
-        F.coalesce(own("n_paths"), F.sum("n_paths")).alias("n_paths"),
-        own("depth").isNull().alias("is_new"),
-    ]
-    state = sources.selectExpr("source AS vertex", "source", "0 AS depth", "1D AS n_paths")
-    bands, reached = [], 0
+    totals = [F.sum("n_paths").alias("n_paths"), F.bool_or("is_seen").alias("is_seen")]
+    levels = [sources.selectExpr("source AS vertex", "source", "1D AS n_paths")]
     while True:
-        state = state.withColumn("is_new", F.col("depth") == reached)
-        for _ in range(STEPS_PER_JOB):
-            state = graph.messages(state, "is_new").groupBy("vertex", "source").agg(*update)
-        found = state.where(F.col("depth") > reached).drop("is_new")
-        table = graph.store(found, deepest=F.max("depth"))
-        deepest = table.metrics["deepest"] or reached
-        bands.append((range(reached + 1, deepest + 1), table.rows))
-        if deepest < reached + STEPS_PER_JOB:
-            return bands
-        reached = deepest
-        state = table.rows.where(F.col("depth") >= reached - 1)
-
-
-def _credit_paths(graph: Graph, bands: list[tuple[range, DataFrame]]) -> DataFrame:
-    """Walk the bands back inwards, giving each vertex its ``credit`` for the paths that go on.
-
-    ``wait`` counts the steps until a level sends; it is credited in the step before.
-    """
-    onward = F.expr("sum(if(is_own, 0, (1 + credit) / (n_paths * depth)))")
-    earned = own("n_paths") * own("depth") * onward
-    update = [
-        own("depth").alias("depth"),
-        own("n_paths").alias("n_paths"),
-        F.when(own("wait") == 1, earned).otherwise(own("credit")).alias("credit"),
-        (own("wait") - 1).alias("wait"),
-    ]
-    credited: list[DataFrame] = []
-    for depths, rows in reversed(bands):
-        state = rows.withColumn("credit", F.lit(0.0))
-        if credited:
-            state = state.unionByName(credited[-1].where(F.col("depth") == depths.stop))
-        state = state.withColumn("wait", depths.stop - F.col("depth"))
-        for _ in depths:
-            heard = graph.messages(state, "wait = 0").groupBy("vertex", "source")
-            state = heard.agg(*update).where("depth IS NOT NULL")
-        credited.append(graph.store(state.where(F.col("depth") < depths.stop).drop("wait")).rows)
-    return reduce(DataFrame.unionByName, credited)
+        heard = graph.messages(levels[-1]).selectExpr(*levels[-1].columns, "is_own AS is_seen")
+        if len(levels) > 1:
+            heard = heard.union(levels[-2].selectExpr("*", "true"))
+        reached = heard.groupBy("vertex", "source").agg(*totals)
+        level = graph.store(reached.where("NOT is_seen").drop("is_seen"))
+        if not level.n_rows:
+            return levels
+        levels.append(level.rows)
+
+
+def _credit_paths(graph: Graph, levels: list[DataFrame]) -> DataFrame:
+    """Walk the levels back inwards, giving each vertex its ``credit`` for the paths that go on."""
+    totals = [F.max("n_paths").alias("n_paths"), F.sum("share").alias("share")]
+    credited = [levels[-1].selectExpr("*", "0D AS credit")]
+    for distance in reversed(range(1, len(levels) - 1)):
+        shares = credited[-1].selectExpr("vertex", "source", "(1 + credit) / n_paths AS share")
+        level = graph.store(
+            graph.messages(shares)
+            .where("NOT is_own")
+            .selectExpr("vertex", "source", "0D AS n_paths", "share")
+            .union(levels[distance].selectExpr("*", "0D"))
+            .groupBy("vertex", "source")
+            .agg(*totals)
+            .where("n_paths > 0")
+        )
+        credit = f"n_paths * share * {distance} / {distance + 1} AS credit"
+        credited.append(level.rows.selectExpr("vertex", "source", "n_paths", credit))
+    return reduce(DataFrame.union, credited)
 
 
 @stores_result
@@ -155,7 +140,8 @@ def betweenness(pairs: DataFrame, sources_per_component: int = SOURCES_PER_COMPO
     vertex lies from its source, which keeps the neighbours of a source from being overrated
     (Geisberger, Sanders and Schultes, "Better approximation of betweenness centrality", 2008).
     """
-    with Graph(both_directions(pairs), load=sources_per_component) as graph:
+    # A vertex is in a level once for each source at that distance, which is seldom half of them.
+    with Graph(both_directions(pairs), load=1 + sources_per_component // 2) as graph:
         sources = stored(_draw_sources(graph.edges.where("src < dst"), sources_per_component))
         credits = _credit_paths(graph, _count_paths(graph, sources))
     weighted = credits.join(sources, "source")
