@@ -1,6 +1,8 @@
 """Jobs that bring the stored results of the main job up to date with a feed of link changes.
 
-Both take the dump and the whole feed since the dump, and may be run again as the feed grows.
+Both take the dump and the whole feed since the dump, and may be run again as the feed grows. New
+rows are computed in full before a dataset is overwritten. Should the application die during the
+overwrite itself, the dataset reads as missing, never as partial, and the main job restores it.
 """
 
 from __future__ import annotations

@@ -22,8 +22,9 @@ MAX_HOT_KEYS = 100_000
 MAX_SALTS = 100_000
 
 _SAMPLES_PER_HOT_KEY = 100
-# Per row that a key may have. In a smaller input no task takes as long as the sampling would.
-_BYTES_WORTH_SAMPLING = 128
+# An input is sampled only if it has this many bytes for each row that a key may have. In a smaller
+# one, even a third of the rows take a task no longer than the sampling would.
+_BYTES_WORTH_SAMPLING = 64
 _SALT, _N_SALTS = "_salt", "_n_salts"
 
 

@@ -8,7 +8,7 @@ from linkweave.operators import centrality, cohesion, paths, similarity, strong
 from linkweave.plans import components, links_sql, structure
 from linkweave.sources.scratch import stored
 from tests import brute_force
-from tests.support import arrows, edge_frame, keyed, path, rows, runs, sql_rows
+from tests.support import arrows, edge_frame, keyed, rows, runs, sql_rows
 
 
 @runs(components.bridge_links)

@@ -1,7 +1,5 @@
 """Every query that SQL can state, against that SQL."""
 
-import pytest
-
 from linkweave.plans import (
     changes,
     changes_sql,
