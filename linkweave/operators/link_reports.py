@@ -16,9 +16,10 @@ from linkweave.operators.links import (
     page_names,
     redirect_map,
     target_names,
+    without_hot_copies,
 )
 from linkweave.operators.ranking import rank_counts
-from linkweave.operators.skew import HotKeys, skew_join
+from linkweave.operators.skew import HotKeys
 from linkweave.operators.tallies import tally
 from linkweave.sources.scratch import stored
 from linkweave.sources.tables import Dump
@@ -50,8 +51,10 @@ def missing_targets(page: DataFrame, linktarget: DataFrame) -> DataFrame:
 def wanted_pages(page: DataFrame, linktarget: DataFrame, pagelinks: DataFrame) -> DataFrame:
     """``(lt_namespace, lt_title, n_sources, place)`` for each missing page that is linked to."""
     missing = missing_targets(page, linktarget).hint("shuffle_hash")
+    links = without_hot_copies(pagelinks.select(LINK).dropna())
     demand = (
-        skew_join(pagelinks.select(LINK).dropna(), missing, "pl_target_id")
+        HotKeys(pagelinks, "pl_target_id")
+        .join(links, missing)
         .groupBy(F.col("namespace").alias("lt_namespace"), F.col("title").alias("lt_title"))
         .agg(F.count_distinct("pl_from").alias("n_sources"))
     )

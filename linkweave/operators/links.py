@@ -59,6 +59,11 @@ def articles(page: DataFrame, redirect: DataFrame) -> DataFrame:
     return in_namespace.join(redirecting, "page_id", "anti")
 
 
+def without_hot_copies(links: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Drop repeated rows if one link has masses of them. Otherwise that is not worth a shuffle."""
+    return links.distinct() if HotKeys(links if like is None else like, *LINK) else links
+
+
 def page_links(pagelinks: DataFrame, targets: DataFrame) -> DataFrame:
     """Raw links as ``(src, dst)`` page ids, by a target map. Repeats and null sources are kept."""
     pages = targets.selectExpr("lt_id AS pl_target_id", "page_id AS dst").hint("shuffle_hash")
@@ -117,9 +122,8 @@ class LinkResolver:
         sample = links if like is None else like
         hot_sources, hot_targets = HotKeys(sample, "pl_from"), HotKeys(sample, "pl_target_id")
         links = links.where("pl_from IS NOT NULL")
-        # Dropping repeats first costs a shuffle, which pays only if one link has masses of them.
-        if hot_sources and hot_targets and not links.isStreaming and HotKeys(sample, *LINK):
-            links = links.distinct()
+        if hot_sources and hot_targets and not links.isStreaming:
+            links = without_hot_copies(links, sample)
         # A hash join spares the links a sort, and makes sure the lookup is the side that is built.
         destinations = self.destinations.hint("shuffle_hash")
         hops = self.redirects.selectExpr("from_id AS pl_from", "to_id AS src")

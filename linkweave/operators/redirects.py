@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkweave.operators.links import link_target_map, page_links, redirect_map
+from linkweave.operators.links import (
+    LINK,
+    link_target_map,
+    page_links,
+    redirect_map,
+    without_hot_copies,
+)
 from linkweave.operators.skew import HotKeys, skew_join
 from linkweave.sources.scratch import ScratchTable, store, stored
 from linkweave.sources.tables import Dump
@@ -110,7 +116,7 @@ def audit(dump: Dump) -> DataFrame:
         sources.toDF("page_id"), "page_id", "semi"
     )
     demand = (
-        page_links(dump.pagelinks, targets)
+        page_links(without_hot_copies(dump.pagelinks.select(LINK)), targets)
         .groupBy(F.col("dst").alias("rd_from"))
         .agg(F.count_distinct("src").alias("n_linking"))
     )
