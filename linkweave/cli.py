@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkweave.errors import MissingDatasetError, NotConvergedError, SchemaError
 from linkweave.jobs import components as component_jobs
 from linkweave.jobs.dumps import ingest_json_dump
+from linkweave.jobs.link_table import LinkTable
 from linkweave.jobs.refresh import refresh_components
 from linkweave.operators.component_stats import component_summary
 from linkweave.operators.links import LinkResolver
@@ -121,6 +122,18 @@ def _refresh(args: Namespace) -> None:
     log.info("%d labels changed", n_changed)
 
 
+def _merge_links(args: Namespace) -> None:
+    """Merge the table link_changes into the stored link table, starting it if need be."""
+    spark = _session(args)
+    batch = read_table(spark, args.input, "link_changes")
+    table = LinkTable(Workspace(spark, args.workspace))
+    if not table.is_loaded():
+        table.load(read_table(spark, args.input, "wiki_pagelinks"))
+    table.merge(batch)
+    if args.compact:
+        table.compact()
+
+
 def _ingest_json(args: Namespace) -> None:
     """Convert a folder of JSON array files to the four Parquet tables of a dump."""
     spark = _session(args)
@@ -184,6 +197,8 @@ def build_parser() -> ArgumentParser:
     edge_job = command("edge-components", _edge_components, source, target, stored_as, labelling)
     edge_job.add_argument("--snapshot-folder", default=DEFAULT_FOLDER)
     command("refresh", _refresh, source, target, stored_as)
+    merge = command("merge-links", _merge_links, source, target)
+    merge.add_argument("--compact", action="store_true", help="also rewrite the settled links")
     command("ingest-json", _ingest_json, source, target)
     stream = command("stream", _stream, target)
     stream.add_argument("name", choices=_STREAMS)

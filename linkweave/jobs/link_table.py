@@ -37,6 +37,10 @@ class LinkTable:
         self._settled = AlternatingTable(workspace, f"{name}/settled", _VERSIONS)
         self._pending = AlternatingTable(workspace, f"{name}/pending", _VERSIONS)
 
+    def is_loaded(self) -> bool:
+        """Whether the table has been started from a dump."""
+        return self._settled.exists()
+
     def load(self, pagelinks: DataFrame) -> None:
         """Start again from a dump's links, each with the smallest namespace recorded for it."""
         namespace = F.min("pl_from_namespace").alias("pl_from_namespace")

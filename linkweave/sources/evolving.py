@@ -27,6 +27,10 @@ class AlternatingTable:
         self._sides = (f"{name}/even", f"{name}/odd")
         self._schema = schema
 
+    def exists(self) -> bool:
+        """Whether any version was completed."""
+        return self._version() > 0
+
     def read(self) -> DataFrame:
         """The newest complete version; no rows if there is none yet."""
         version = self._version()

@@ -6,6 +6,7 @@ import pytest
 
 from linkweave import Workspace
 from linkweave.cli import QUERIES, main
+from linkweave.jobs.link_table import LinkTable
 from linkweave.plans import changes_sql, edge_lists_sql, redirects_sql
 from linkweave.sources import schemas
 from tests import made_up_wiki
@@ -48,6 +49,13 @@ def test_run_resume_and_refresh(run, workspace, roots):
     assert keyed(workspace.read("components")) == expected
 
 
+def test_merging_the_same_changes_twice(run, workspace, roots):
+    root = roots["odd"]
+    for options in ([], ["--compact"]):
+        assert run("merge-links", "--input", root, *options) == 0
+        assert_matches_sql(LinkTable(workspace).links(), changes_sql.MERGED_LINKS, root)
+
+
 def test_edge_components(run, workspace, roots):
     root = roots["odd"]
     assert run("edge-components", "--input", root, "--snapshot-interval", "1") == 0
