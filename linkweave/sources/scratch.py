@@ -58,6 +58,16 @@ class _ScratchFolder(Location):
         self._fs.delete(self._path, True)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """The full address of a new shared folder, which is removed after the ``with`` block."""
+    folder = _ScratchFolder(spark)
+    try:
+        yield folder.qualified_uri()
+    finally:
+        folder.remove()
+
+
 @dataclass(frozen=True, eq=False)
 class ScratchTable:
     """A stored intermediate result, with the figures gathered while it was written."""
