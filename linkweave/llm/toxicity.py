@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linkweave.llm.arrays import by_text_size
 from linkweave.llm.tables import broadcast_object, doc_id, row_key, save, whole_text
-from linkweave.llm.toxicity_model import ToxicityModel, Training, train
+from linkweave.llm.toxicity_model import ToxicityModel, Training, log_odds, train
 from linkweave.sources.scratch import scratch_scope
 
 THRESHOLD = 0.5
@@ -26,21 +26,23 @@ def _valid_text() -> Column:
     return F.make_valid_utf8(whole_text()).alias("text")
 
 
-def _training_sample(
-    docs: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int
-) -> pa.Table:
-    """``(text, toxic)`` of whole texts, drawn by hash within each class and within both bounds."""
+def _labelled_sizes(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(ticket, size, toxic)`` for each distinct labelled row. The ticket is a hash of the row."""
     verdicts = labels.where("toxic IS NOT NULL").groupBy(doc_id())
-    sizes = save(
+    return (
         docs.select(doc_id(), row_key(), F.octet_length(whole_text()).alias("size"))
         .join(verdicts.agg(F.expr("max(boolean(toxic)) AS toxic")), "doc_id")
         .select(F.xxhash64("key").alias("ticket"), "size", "toxic")
         .distinct()
     )
+
+
+def _training_sample(docs: DataFrame, sizes: DataFrame, max_texts: int, max_bytes: int) -> pa.Table:
+    """``(text, toxic)`` of whole texts, drawn by ticket in each class and within both bounds."""
     drawn = []
     for is_toxic, share in ((True, _TOXIC_SHARE), (False, 1 - _TOXIC_SHARE)):
         room = share * max_bytes
-        fitting = sizes.rows.where((F.col("toxic") == is_toxic) & (F.col("size") <= room))
+        fitting = sizes.where((F.col("toxic") == is_toxic) & (F.col("size") <= room))
         first = fitting.orderBy("ticket").limit(int(share * max_texts)).toArrow()
         drawn.append(first.filter(np.cumsum(first["size"].to_numpy()) <= room))
     chosen = docs.sparkSession.createDataFrame(pa.concat_tables(drawn).combine_chunks())
@@ -63,9 +65,14 @@ def fit_toxicity(
     gives every text one score, which is high only if all examples were toxic.
     """
     with scratch_scope():
-        sample = _training_sample(docs, labels, max_texts, max_bytes)
+        labelled = save(_labelled_sizes(docs, labels), n_toxic=F.count_if("toxic"))
+        sample = _training_sample(docs, labelled.rows, max_texts, max_bytes)
     is_toxic = sample["toxic"].to_numpy().astype(float)
-    return train(sample["text"].combine_chunks(), is_toxic, training)
+    model = train(sample["text"].combine_chunks(), is_toxic, training)
+    # Scores are to reflect how common toxic texts are among all labels, not in the sample.
+    true_odds = log_odds(labelled.metrics["n_toxic"], labelled.n_rows)
+    model.weights["output_bias"] += true_odds - log_odds(is_toxic.sum(), len(is_toxic))
+    return model
 
 
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:

@@ -29,6 +29,7 @@ from linkweave.llm.gru import Adam, Weights, gradients, initial_weights, logits,
 _TRIGRAM_BITS = 15
 _WINDOWS_AT_ONCE = 1024
 _WINDOWS_PER_UPDATE = 64
+_STUTTER_SHARE = 0.25
 # Letters, digits and all that is not ASCII make up words; any other byte reads as a space.
 _WORD_BYTES = np.array(
     [byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)], np.uint8
@@ -43,10 +44,10 @@ class Training:
     stride: int = 24
     n_features: int = 8
     n_units: int = 8
-    n_selections: int = 3
-    updates_per_selection: int = 120
+    n_selections: int = 4
+    updates_per_selection: int = 100
     rate: float = 0.02
-    embedding_rate: float = 0.3
+    embedding_rate: float = 1.0
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -133,6 +134,11 @@ class ToxicityModel:
         return np.concatenate(found)
 
 
+def log_odds(n_toxic: float, n_texts: int) -> float:
+    """The smoothed log odds of a toxic text, which lean towards clean when there are no texts."""
+    return np.log((n_toxic + 0.5) / (n_texts - n_toxic + 1))
+
+
 def _marker_chances(tokens: Tokens, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """In how many texts each word is, and the chance that it marks toxic ones, from counts alone.
 
@@ -152,6 +158,20 @@ def _worst(scores: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.lexsort((-scores, list_numbers(np.diff(bounds))))[bounds[:-1]]
 
 
+def _with_stutters(
+    windows: np.ndarray, labels: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
+    """Make some clean windows repeat a few of their words, as spam does, or stop early.
+
+    This teaches the network that faint evidence does not add up by mere repetition.
+    """
+    for column in np.flatnonzero((labels == 0) & (random.random(len(labels)) < _STUTTER_SHARE)):
+        words = random.choice(windows[:, column], random.integers(1, 4))
+        windows[:, column] = np.resize(words, len(windows))
+        windows[random.integers(2 * len(windows)) :, column] = -1
+    return windows
+
+
 def _update_embeddings(model: ToxicityModel, tokens: Tokens, change: np.ndarray) -> None:
     """Add ``change``, which has a row for each distinct word, to the embeddings that made it."""
     by_word, by_trigrams = np.hsplit(change, 2)
@@ -179,7 +199,7 @@ def train(texts: pa.Array, labels: np.ndarray, training: Training) -> ToxicityMo
         initial_weights(2 * n_features, training.n_units, random),
     )
     n_toxic = np.count_nonzero(labels)
-    model.weights["output_bias"][:] = np.log((n_toxic + 0.5) / (len(labels) - n_toxic + 1))
+    model.weights["output_bias"][:] = log_odds(n_toxic, len(labels))
     if n_toxic in (0, len(labels)):
         model.weights["output"][:] = 0
         return model
@@ -192,9 +212,9 @@ def train(texts: pa.Array, labels: np.ndarray, training: Training) -> ToxicityMo
         chosen, pace = windows[:, _worst(scores, bounds)], 1 - selection / training.n_selections
         for _ in range(training.updates_per_selection):
             batch = random.integers(len(labels), size=_WINDOWS_PER_UPDATE)
-            mask = chosen[:, batch] >= 0
-            rows = np.full(mask.shape, -1)
-            words, rows[mask] = np.unique(chosen[:, batch][mask], return_inverse=True)
+            rows = _with_stutters(chosen[:, batch], labels[batch], random)
+            mask = rows >= 0
+            words, rows[mask] = np.unique(rows[mask], return_inverse=True)
             used = tokens.only(words)
             inputs = model.embed(used)
             by_weights, by_inputs = gradients(model.weights, inputs[rows], mask, labels[batch])

@@ -9,7 +9,7 @@ import pytest
 from linkweave.llm import gru
 from linkweave.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from linkweave.llm.toxicity_model import Training
-from tests.llm.made_up_corpus import INSULTS, documents, insulting, prose
+from tests.llm.made_up_corpus import INSULTS, WORDS, documents, insulting, prose
 from tests.support import frame, rows
 
 LABELS = "doc_id long, toxic int"
@@ -65,6 +65,10 @@ def test_an_insult_is_found_wherever_it_stands(model):
     assert min(toxic) >= 0.5 > clean
 
 
+def test_repeating_a_clean_word_does_not_make_it_toxic(model):
+    assert model.scores(pa.array([f"{word} " * 100 for word in WORDS])).max() < 0.5
+
+
 def test_odd_rows_are_scored_and_only_toxic_ones_go(spark, model):
     texts = [(1, None), (2, ""), (3, "?! \n"), (4, "x" * 200_000), (5, "ka lo"), (5, "ka lo")]
     docs = documents(spark, [*texts, (None, "mi sa"), (6, f"ka {INSULTS[2]} lo")])
