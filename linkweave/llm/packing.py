@@ -143,6 +143,6 @@ def pack_pieces(
         return pa.table({"row": shard["row"], "sequence_id": sequence_id, "offset": offset[place]})
 
     schema = table.rows.selectExpr("row", "serial AS sequence_id", "serial AS offset").schema
-    shards = table.rows.withColumn("shard", F.pmod(F.xxhash64("serial"), F.lit(n_shards)))
-    placed = shards.repartition(n_shards, "shard").groupBy("shard").applyInArrow(pack, schema)
+    shards = table.rows.withColumn("shard", F.pmod(F.hash("serial"), F.lit(n_shards)))
+    placed = shards.repartitionById(n_shards, "shard").groupBy("shard").applyInArrow(pack, schema)
     return placed.select("row.*", "sequence_id", "offset")
