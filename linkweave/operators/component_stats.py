@@ -49,7 +49,7 @@ def preview(labels: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
 
 def member_chunks(labels: DataFrame, chunk_size: int = MEMBERS_PER_CHUNK) -> DataFrame:
     """``(component, chunk_no, members)``: sorted member lists, in rows of bounded length."""
-    numbered = HotKeys(labels, "component").number(labels, ["vertex"])
+    numbered = HotKeys.of(labels, "component").number(labels, ["vertex"])
     chunk_no = F.expr(f"(position - 1) DIV {chunk_size} + 1 AS chunk_no")
     members = F.sort_array(F.collect_list("vertex")).alias("members")
     return numbered.groupBy("component", chunk_no).agg(members)
@@ -141,7 +141,7 @@ def component_lineage(compared: DataFrame) -> DataFrame:
         totals = overlaps.groupBy(side).agg(
             F.sum("n_shared").alias(f"{side}_size"), F.count(other).alias(f"{side}_rows")
         )
-        lineage = HotKeys(overlaps, side).join(lineage, totals)
+        lineage = HotKeys.of(overlaps, side).join(lineage, totals)
     return lineage.selectExpr(
         *sides,
         "n_shared",

@@ -10,18 +10,19 @@ from linkweave.operators.edges import reciprocal_edges
 from linkweave.operators.links import (
     ARTICLE_NAMESPACE,
     LINK,
+    LOOKUP_JOIN,
     NAME,
+    HotLinks,
     LinkResolver,
     link_target_map,
     page_names,
     redirect_map,
     target_names,
-    without_hot_copies,
 )
 from linkweave.operators.ranking import rank_counts
 from linkweave.operators.skew import HotKeys
 from linkweave.operators.tallies import tally
-from linkweave.sources.scratch import stored
+from linkweave.sources.scratch import stored, stores_result
 from linkweave.sources.tables import Dump
 
 # What can become of a raw link. The first that applies counts.
@@ -40,7 +41,7 @@ def checked_targets(page: DataFrame, linktarget: DataFrame) -> DataFrame:
     """``(namespace, title, pl_target_id, has_page)`` for every link target."""
     targets = target_names(linktarget).withColumnRenamed("lt_id", "pl_target_id")
     taken = page_names(page).select(NAME).distinct().withColumn("has_page", F.lit(True))
-    return HotKeys(targets, *NAME).join(targets, taken, "left").fillna({"has_page": False})
+    return HotKeys.of(targets, *NAME).join(targets, taken, "left").fillna({"has_page": False})
 
 
 def missing_targets(page: DataFrame, linktarget: DataFrame) -> DataFrame:
@@ -48,13 +49,13 @@ def missing_targets(page: DataFrame, linktarget: DataFrame) -> DataFrame:
     return checked_targets(page, linktarget).where("NOT has_page").drop("has_page").dropna()
 
 
+@stores_result
 def wanted_pages(page: DataFrame, linktarget: DataFrame, pagelinks: DataFrame) -> DataFrame:
     """``(lt_namespace, lt_title, n_sources, place)`` for each missing page that is linked to."""
-    missing = missing_targets(page, linktarget).hint("shuffle_hash")
-    links = without_hot_copies(pagelinks.select(LINK).dropna())
+    missing = missing_targets(page, linktarget).hint(LOOKUP_JOIN)
+    hot = HotLinks.of(pagelinks)
     demand = (
-        HotKeys(pagelinks, "pl_target_id")
-        .join(links, missing)
+        hot.targets.join(hot.without_copies(pagelinks.select(LINK).dropna()), missing)
         .groupBy(F.col("namespace").alias("lt_namespace"), F.col("title").alias("lt_title"))
         .agg(F.count_distinct("pl_from").alias("n_sources"))
     )
@@ -80,11 +81,11 @@ def namespace_link_matrix(
     Links are summed per source before the source's page is looked up, which makes that join small
     and free of hot keys.
     """
-    targets = checked_targets(page, linktarget).drop("title").dropna().hint("shuffle_hash")
+    targets = checked_targets(page, linktarget).drop("title").dropna().hint(LOOKUP_JOIN)
     sources = page.selectExpr("page_id AS pl_from", "page_namespace AS from_namespace").dropna()
     links = pagelinks.select(LINK).dropna().distinct()
     per_source = (
-        HotKeys(pagelinks, "pl_target_id")
+        HotKeys.of(pagelinks, "pl_target_id")
         .join(links, targets)
         .groupBy("pl_from", F.col("namespace").alias("to_namespace"))
         .agg(F.count("*").alias("n_links"), F.expr("count_if(NOT has_page) AS n_missing"))
@@ -100,6 +101,7 @@ def namespace_link_matrix(
     )
 
 
+@stores_result
 def link_fates(dump: Dump) -> DataFrame:
     """``(fate, n_links)`` for each of :data:`FATES`. The counts add up to the raw link rows."""
     links = dump.pagelinks.groupBy(*LINK).agg(F.count("*").alias("n_links"))
@@ -111,7 +113,7 @@ def link_fates(dump: Dump) -> DataFrame:
         .when(F.col("namespace") != ARTICLE_NAMESPACE, "other_namespace")
     )
     screened = stored(
-        HotKeys(dump.pagelinks, "pl_target_id")
+        HotKeys.of(dump.pagelinks, "pl_target_id")
         .join(links, targets, "left")
         .select(*LINK, "n_links", dropped_because.alias("fate"))
     )
@@ -124,7 +126,7 @@ def link_fates(dump: Dump) -> DataFrame:
         .otherwise("self_loop")
     )
     resolved = (
-        HotKeys(edges, "src", "dst")
+        HotKeys.of(edges, "src", "dst")
         .join(edges, returned, "left")
         .groupBy(*LINK, "n_links")
         .agg(outcome.alias("fate"))

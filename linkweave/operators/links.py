@@ -4,7 +4,8 @@ A name is a namespace and a title. Names match exactly, and a null matches nothi
 assumed to be unique: a name that two pages share leads to both.
 
 The joins on names are plain shuffles of the smaller tables, where adaptive execution splits a hot
-name. The joins of the link table are salted explicitly, because they also run in streams.
+name. The joins of the link table are salted explicitly, by rows: links compress too well for
+adaptive execution, which goes by bytes, to notice a hot target early.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkweave.operators.edges import as_edges, reciprocal_pairs
-from linkweave.operators.skew import HotKeys, skew_join
+from linkweave.operators.skew import HotKeys
 from linkweave.sources.scratch import stored
 from linkweave.sources.tables import Dump
 
@@ -23,6 +24,9 @@ ARTICLE_NAMESPACE = 0
 NAME = ["namespace", "title"]
 LINK = ["pl_from", "pl_target_id"]
 PAIR = ["page_a", "page_b"]
+# Links meet a lookup by sort and merge. That spills where a partition is too large, and never
+# broadcasts links that are small only because they compress well.
+LOOKUP_JOIN = "merge"
 
 
 def page_names(page: DataFrame) -> DataFrame:
@@ -59,16 +63,31 @@ def articles(page: DataFrame, redirect: DataFrame) -> DataFrame:
     return in_namespace.join(redirecting, "page_id", "anti")
 
 
-def without_hot_copies(links: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Drop repeated rows if one link has masses of them. Otherwise that is not worth a shuffle."""
-    return links.distinct() if HotKeys(links if like is None else like, *LINK) else links
+@dataclass(frozen=True)
+class HotLinks:
+    """The sources, targets and whole links that hold many rows of a link table."""
+
+    sources: HotKeys
+    targets: HotKeys
+    copies: HotKeys
+
+    @classmethod
+    def of(cls, links: DataFrame) -> HotLinks:
+        """Find all three in one scan of two columns."""
+        return cls(*HotKeys.of_each(links, ["pl_from"], ["pl_target_id"], LINK))
+
+    def without_copies(self, links: DataFrame) -> DataFrame:
+        """Drop repeated rows if one link has masses of them; else that is not worth a shuffle."""
+        return links.distinct() if self.copies else links
 
 
-def page_links(pagelinks: DataFrame, targets: DataFrame) -> DataFrame:
-    """Raw links as ``(src, dst)`` page ids, by a target map. Repeats and null sources are kept."""
-    pages = targets.selectExpr("lt_id AS pl_target_id", "page_id AS dst").hint("shuffle_hash")
-    links = pagelinks.selectExpr("pl_from AS src", "pl_target_id")
-    return skew_join(links, pages, "pl_target_id").select("src", "dst")
+def page_links(pagelinks: DataFrame, targets: DataFrame, keep_repeats: bool = True) -> DataFrame:
+    """Raw links as ``(src, dst)`` page ids, by a target map. Null sources are kept."""
+    pages = targets.selectExpr("lt_id AS pl_target_id", "page_id AS dst").hint(LOOKUP_JOIN)
+    links = pagelinks.select(LINK)
+    hot = HotLinks.of(links)
+    joined = hot.targets.join(links if keep_repeats else hot.without_copies(links), pages)
+    return joined.selectExpr("pl_from AS src", "dst")
 
 
 @dataclass(frozen=True)
@@ -113,26 +132,42 @@ class LinkResolver:
         """The same resolver with its lookups computed once, for use on many batches."""
         return LinkResolver(stored(self.destinations), stored(self.redirects))
 
-    def move_ends(self, links: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    def narrowed_to(self, links: DataFrame) -> LinkResolver:
+        """The part of a stored resolver that ``links`` need, so that few links shuffle little."""
+        targets = stored(links.select("pl_target_id").distinct())
+        sources = stored(links.selectExpr("pl_from AS from_id").distinct())
+        return LinkResolver(
+            self.destinations.join(targets, "pl_target_id", "semi"),
+            self.redirects.join(sources, "from_id", "semi"),
+        )
+
+    def links_among(self, links: DataFrame, pages: DataFrame) -> DataFrame:
+        """The raw ``links`` that may give an edge between two of the stored ``pages`` (one column).
+
+        The ids that lead to those pages are stored first. Spark then knows their size, and while
+        they are few it filters the links as it scans them.
+        """
+        ways_in = self.destinations.join(pages.toDF("dst"), "dst", "semi").select("pl_target_id")
+        aliases = self.redirects.join(pages.toDF("to_id"), "to_id", "semi").select("from_id")
+        incoming = links.join(stored(ways_in), "pl_target_id", "semi")
+        return incoming.join(stored(pages.toDF("pl_from").union(aliases)), "pl_from", "semi")
+
+    def move_ends(self, links: DataFrame) -> DataFrame:
         """Add the resolved ends ``src`` and ``dst``, and the named ``page_id``, to raw links.
 
-        Links to missing pages and links with a null end vanish. Hot sources and targets are
-        salted; a stream cannot be sampled for them, so it passes static links ``like`` its own.
+        Links to missing pages and links with a null end vanish. The links are sampled once, right
+        away, so that hot sources and targets can be salted. Nothing is stored.
         """
-        sample = links if like is None else like
-        hot_sources, hot_targets = HotKeys(sample, "pl_from"), HotKeys(sample, "pl_target_id")
-        links = links.where("pl_from IS NOT NULL")
-        if hot_sources and hot_targets and not links.isStreaming:
-            links = without_hot_copies(links, sample)
-        # A hash join spares the links a sort, and makes sure the lookup is the side that is built.
-        destinations = self.destinations.hint("shuffle_hash")
+        hot = HotLinks.of(links)
+        links = hot.without_copies(links.where("pl_from IS NOT NULL"))
+        arrived = hot.targets.join(links, self.destinations.hint(LOOKUP_JOIN))
         hops = self.redirects.selectExpr("from_id AS pl_from", "to_id AS src")
-        moved = hot_sources.join(hot_targets.join(links, destinations), hops, "left")
+        moved = hot.sources.join(arrived, hops, "left")
         return moved.withColumn("src", F.coalesce("src", "pl_from"))
 
-    def resolve(self, links: DataFrame, *keep: str, like: DataFrame | None = None) -> DataFrame:
+    def resolve(self, links: DataFrame, *keep: str) -> DataFrame:
         """``(src, dst, *keep)`` for each edge that a link gives, maybe repeated; no self-loops."""
-        moved = self.move_ends(links.select(*LINK, *keep), like)
+        moved = self.move_ends(links.select(*LINK, *keep))
         return moved.select("src", "dst", *keep).where("src <> dst")
 
 

@@ -62,7 +62,7 @@ def _annotated_pages(dump: Dump) -> DataFrame:
     name = ["page_namespace", "page_title"]
     namesakes = dump.page.groupBy(*name).agg(F.count("*").alias("n_namesakes"))
     redirecting = dump.redirect.selectExpr("rd_from AS page_id", "true AS redirects").distinct()
-    pages = HotKeys(dump.page, *name).join(dump.page, namesakes.where("n_namesakes > 1"), "left")
+    pages = HotKeys.of(dump.page, *name).join(dump.page, namesakes.where("n_namesakes > 1"), "left")
     return pages.join(redirecting, "page_id", "left")
 
 
@@ -73,7 +73,7 @@ def _annotated_redirects(dump: Dump) -> DataFrame:
         .agg(F.count("*").alias("n_of_source"))
         .join(dump.page.selectExpr("page_id AS rd_from", "true AS is_page"), "rd_from", "left")
     )
-    return HotKeys(dump.redirect, "rd_from").join(rows, sources)
+    return HotKeys.of(dump.redirect, "rd_from").join(rows, sources)
 
 
 def _annotated_links(dump: Dump) -> DataFrame:
@@ -84,8 +84,8 @@ def _annotated_links(dump: Dump) -> DataFrame:
     rows = rows.withColumn("is_first", F.expr(is_first))
     pages = dump.page.selectExpr("page_id AS pl_from", "true AS is_page")
     targets = dump.linktarget.selectExpr("lt_id AS pl_target_id", "true AS is_target")
-    rows = HotKeys(links, "pl_from").join(rows, pages, "left")
-    return HotKeys(links, "pl_target_id").join(rows, targets, "left")
+    hot_sources, hot_targets = HotKeys.of_each(links, ["pl_from"], ["pl_target_id"])
+    return hot_targets.join(hot_sources.join(rows, pages, "left"), targets, "left")
 
 
 def _breaches(kind: str, annotated: DataFrame) -> DataFrame:

@@ -28,4 +28,4 @@ def rank_counts(rows: DataFrame, group: str, count: str) -> DataFrame:
     histogram = rows.groupBy(group, count).agg(F.count("*").alias("n_tied"))
     place = F.sum("n_tied").over(higher) - F.col("n_tied") + 1
     places = histogram.select(group, count, place.alias("place"))
-    return HotKeys(rows, group, count).join(rows, places).select(*rows.columns, "place")
+    return HotKeys.of(rows, group, count).join(rows, places).select(*rows.columns, "place")

@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkweave.operators.links import (
-    LINK,
-    link_target_map,
-    page_links,
-    redirect_map,
-    without_hot_copies,
-)
+from linkweave.operators.links import link_target_map, page_links, redirect_map
 from linkweave.operators.skew import HotKeys, skew_join
 from linkweave.sources.scratch import ScratchTable, store, stored
 from linkweave.sources.tables import Dump
@@ -29,7 +23,7 @@ def _first_hops(hops: DataFrame) -> DataFrame:
     forks = exits.where("n > 1").select("from_id", F.lit(True).alias("from_forks"))
     chains = skew_join(hops, exits.toDF("to_id", "to_exits"), "to_id", "left")
     return (
-        HotKeys(hops, "from_id")
+        HotKeys.of(hops, "from_id")
         .join(chains, forks, "left")
         .fillna({"to_exits": 0, "from_forks": False})
         .withColumns({"hops": F.lit(1).cast("long"), "is_new": F.lit(True)})
@@ -116,7 +110,7 @@ def audit(dump: Dump) -> DataFrame:
         sources.toDF("page_id"), "page_id", "semi"
     )
     demand = (
-        page_links(without_hot_copies(dump.pagelinks.select(LINK)), targets)
+        page_links(dump.pagelinks, targets, keep_repeats=False)
         .groupBy(F.col("dst").alias("rd_from"))
         .agg(F.count_distinct("src").alias("n_linking"))
     )

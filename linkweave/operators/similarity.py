@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkweave.operators.skew import HotKeys, join_ends, skew_join
-from linkweave.sources.scratch import stored
+from linkweave.sources.scratch import stored, stores_result
 
 MIN_SHARED = 3
 MIN_JACCARD = 0.5
@@ -35,13 +35,14 @@ def _target_lists(edges: DataFrame, min_size: int) -> DataFrame:
     )
     entries = entries.where(F.col("size") >= min_size)
     return (
-        HotKeys(edges, "src")
+        HotKeys.of(edges, "src")
         .number(entries, ["popularity", "dst"])
         .where("popularity > 1")
         .selectExpr("src", "dst", "size", "bits", "size - position + 1 AS n_left")
     )
 
 
+@stores_result
 def similar_sources(
     edges: DataFrame, min_shared: int = MIN_SHARED, min_jaccard: float = MIN_JACCARD
 ) -> DataFrame:

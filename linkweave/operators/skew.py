@@ -9,60 +9,68 @@ steers where rows go; results do not depend on it.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkweave.session import MAX_ROWS_PER_KEY, row_limit, task_count
-from linkweave.sources.scratch import ScratchTable, store, stored
+from linkweave.sources.scratch import most_rows, stored
 
-# The table of hot keys is broadcast, so its length is bounded. A key beyond the bound holds less
-# than a 100,000th of the rows and is joined like any other.
+# The list of hot keys is collected and broadcast, so its length is bounded. A key beyond the bound
+# holds less than a 100,000th of the rows and is joined like any other.
 MAX_HOT_KEYS = 100_000
 MAX_SALTS = 100_000
 
 _SAMPLES_PER_HOT_KEY = 100
-# An input is sampled only if it has this many bytes for each row that a key may have. In a smaller
-# one, even a third of the rows take a task no longer than the sampling would.
-_BYTES_WORTH_SAMPLING = 64
 _SALT, _N_SALTS = "_salt", "_n_salts"
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of the files that ``rows`` are computed from; huge where Spark cannot tell."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
-
-
-def _find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> ScratchTable | None:
-    """The keys with more rows than one task should get, and into how many parts to cut each."""
-    limit = row_limit(rows.sparkSession, MAX_ROWS_PER_KEY)
-    if _input_bytes(rows) <= limit * _BYTES_WORTH_SAMPLING:
-        return None
-    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / limit)
-    parts = F.ceil(F.count("*") / (fraction * limit))
-    hot = store(
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(*keys)
-        .agg(F.least(parts, F.lit(MAX_SALTS)).cast("int").alias(_N_SALTS))
-        .where(F.col(_N_SALTS) > 1)
-        .orderBy(F.desc(_N_SALTS))
-        .limit(MAX_HOT_KEYS),
-        n_hot_rows=F.sum(_N_SALTS) * limit,
-    )
-    if hot.n_rows:
-        return hot
-    hot.release()
-    return None
-
-
+@dataclass(frozen=True)
 class HotKeys:
-    """The hot values of ``keys`` in ``rows``, which should be cheap to scan once more."""
+    """The values of some key columns that have more rows than one task should get."""
+
+    _keys: list[str]
+    _hot: DataFrame | None = None
+    _n_hot_rows: int = 0
+
+    @classmethod
+    def of(cls, rows: DataFrame, *keys: str) -> HotKeys:
+        """The hot values of ``keys`` in ``rows``, which should be cheap to scan once more."""
+        return cls.of_each(rows, keys)[0]
+
+    @classmethod
+    def of_each(cls, rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
+        """The hot values of several sets of key columns, all from one sample of ``rows``."""
+        spark = rows.sparkSession
+        limit = row_limit(spark, MAX_ROWS_PER_KEY)
+        if most_rows(rows) <= limit:
+            # No key can have more rows than all keys together.
+            return [cls(list(keys)) for keys in key_sets]
+        fraction = min(1.0, _SAMPLES_PER_HOT_KEY / limit)
+        columns = list(dict.fromkeys(key for keys in key_sets for key in keys))
+        parts = F.least(F.ceil(F.count("*") / (fraction * limit)), F.lit(MAX_SALTS))
+        found = (
+            rows.select(columns)
+            .sample(fraction, seed=0)
+            .groupingSets(key_sets, *columns)
+            .agg(parts.cast("int").alias(_N_SALTS), F.grouping_id().alias("_left_out"))
+            .where(F.col(_N_SALTS) > 1)
+            .orderBy(F.desc(_N_SALTS))
+            .limit(MAX_HOT_KEYS * len(key_sets))
+            .toArrow()
+        )
+
+        def among(keys: list[str]) -> HotKeys:
+            left_out = sum(1 << bit for bit, key in enumerate(reversed(columns)) if key not in keys)
+            hot = found.filter(pc.equal(found["_left_out"], left_out)).select([*keys, _N_SALTS])
+            if not len(hot):
+                return cls(keys)
+            n_rows = limit * pc.sum(hot[_N_SALTS]).as_py()
+            return cls(keys, F.broadcast(spark.createDataFrame(hot.combine_chunks())), n_rows)
 
-    def __init__(self, rows: DataFrame, *keys: str) -> None:
-        self._keys = list(keys)
-        self._hot = _find_hot_keys(rows, keys)
+        return [among(list(keys)) for keys in key_sets]
 
     def __bool__(self) -> bool:
         return self._hot is not None
@@ -70,7 +78,7 @@ class HotKeys:
     @property
     def join_keys(self) -> list[str]:
         """The columns on which scattered rows meet replicated ones."""
-        return [*self._keys, _SALT] if self._hot else self._keys
+        return [*self._keys, _SALT] if self else self._keys
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Salt the rows of hot keys.
@@ -78,14 +86,14 @@ class HotKeys:
         The salt comes from a row's content and its partition. Even exact copies are thus spread,
         and a retried task salts its rows as the first attempt did.
         """
-        if not self._hot:
+        if not self:
             return rows
         salt = F.pmod(F.hash(F.xxhash64(*rows.columns), F.spark_partition_id()), F.col(_N_SALTS))
         return self._with_salt_count(rows).withColumn(_SALT, salt).drop(_N_SALTS)
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Repeat the rows of hot keys once per salt."""
-        if not self._hot:
+        if not self:
             return lookup
         salts = F.explode(F.sequence(F.lit(0), F.col(_N_SALTS) - 1))
         return self._with_salt_count(lookup).withColumn(_SALT, salts).drop(_N_SALTS)
@@ -107,13 +115,12 @@ class HotKeys:
         def position(*group: str) -> Column:
             return F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("long")
 
-        if not self._hot:
+        if not self:
             return rows.withColumn("position", position(*keys))
-        hot = F.broadcast(self._hot.rows)
-        ordinary = rows.join(hot, keys, "anti").withColumn("position", position(*keys))
-        n_slices = task_count(rows.sparkSession, self._hot.metrics["n_hot_rows"])
+        ordinary = rows.join(self._hot, keys, "anti").withColumn("position", position(*keys))
+        n_slices = task_count(rows.sparkSession, self._n_hot_rows)
         sliced = stored(
-            rows.join(hot, keys, "semi")
+            rows.join(self._hot, keys, "semi")
             .repartitionByRange(n_slices, *keys, *order)
             .withColumn("_slice", F.spark_partition_id())
         )
@@ -129,14 +136,14 @@ class HotKeys:
     def _with_salt_count(self, rows: DataFrame) -> DataFrame:
         # Null can be a hot key too: an outer join keeps its rows and sends them all to one task.
         names = {key: f"_hot_{key}" for key in self._keys}
-        hot = F.broadcast(self._hot.rows.withColumnsRenamed(names))
+        hot = self._hot.withColumnsRenamed(names)
         is_same = [F.col(key).eqNullSafe(F.col(name)) for key, name in names.items()]
         return rows.join(hot, is_same, "left").drop(*names.values()).fillna({_N_SALTS: 1})
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join stored ``rows``, in which ``key`` may be hot, to a ``lookup`` with few rows per key."""
-    return HotKeys(rows, key).join(rows, lookup, how)
+    return HotKeys.of(rows, key).join(rows, lookup, how)
 
 
 def join_ends(
@@ -146,8 +153,8 @@ def join_ends(
 
     Edges that are costly to compute again pass the stored edges they are ``like``.
     """
-    sample = edges if like is None else like
-    for end in ("src", "dst"):
+    hubs = HotKeys.of_each(edges if like is None else like, ["src"], ["dst"])
+    for end, hot in zip(("src", "dst"), hubs):
         names = [end if name == "vertex" else f"{end}_{name}" for name in vertices.columns]
-        edges = HotKeys(sample, end).join(edges, vertices.toDF(*names), how)
+        edges = hot.join(edges, vertices.toDF(*names), how)
     return edges

@@ -36,6 +36,10 @@ class Location:
         """The size of the file or of all files in the folder; 0 if it does not exist."""
         return self._fs.getContentSummary(self._path).getLength() if self.exists() else 0
 
+    def make_folder(self) -> None:
+        """Create the folder and its parents, unless they exist."""
+        self._fs.mkdirs(self._path)
+
     def read_note(self) -> str:
         """The text of a small marker file; empty if it does not exist."""
         if not self.exists():

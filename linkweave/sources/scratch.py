@@ -8,6 +8,7 @@ at the latest, when the application ends.
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 from linkweave.sources.filesystem import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+# The reader option in which a scratch table remembers its length.
+_N_ROWS = "linkweave.rows"
 
 P = ParamSpec("P")
 
@@ -100,7 +103,7 @@ def store(frame: DataFrame, **metrics: Column) -> ScratchTable:
     frame.observe(observation, *figures).write.parquet(folder.uri)
     folder.remove_at_exit()
     observed = dict(observation.get)
-    rows = spark.read.schema(frame.schema).parquet(folder.uri)
+    rows = spark.read.schema(frame.schema).option(_N_ROWS, observed["n_rows"]).parquet(folder.uri)
     return _add_to_scope(ScratchTable(rows, observed.pop("n_rows"), observed, folder))
 
 
@@ -109,6 +112,17 @@ def stored(frame: DataFrame) -> DataFrame:
     return store(frame).rows
 
 
+def most_rows(frame: DataFrame) -> float:
+    """A sure bound on the rows of ``frame``: infinite, unless it selects from one scratch table."""
+    plan = frame._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    if plan.nodeName() != "LogicalRelation" or plan.relation().toString() != "parquet":
+        return math.inf
+    n_rows = plan.relation().options().get(_N_ROWS)
+    return int(n_rows.get()) if n_rows.isDefined() else math.inf
+
+
 @contextmanager
 def scratch_scope() -> Iterator[list[ScratchTable]]:
     """Release all tables stored in the ``with`` block at its end, as a stream must per batch."""

@@ -68,7 +68,7 @@ def earliest_answers(added: DataFrame) -> DataFrame:
     at_once = F.expr("coalesce(nullif(first_id, change_id), nullif(second_id, change_id))")
     delay = F.unix_micros("answered_at") - F.unix_micros("event_time")
     return (
-        HotKeys(added, *_INSTANT)
+        HotKeys.of(added, *_INSTANT)
         .join(added, _timeline(added))
         .withColumn("answer", F.coalesce(_answer(at_once), "later"))
         .select(*added.columns, "answer.*")

@@ -52,7 +52,9 @@ def workspace(spark: SparkSession, tmp_path) -> Workspace:
 @pytest.fixture(scope="session")
 def roots(tmp_path_factory) -> dict[str, str]:
     """The folders of input tables, by the names that a test's parameter ``tables`` takes."""
-    data = os.environ["TEST_DATA_DIR"]
+    data = os.environ.get("TEST_DATA_DIR")
+    if not data:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return {
         "small": os.path.join(data, "sf0.001"),
         "medium": os.path.join(data, "sf0.01"),

@@ -5,8 +5,10 @@ import pytest
 from linkweave import Dump, mutual_links, read_dump, resolved_edges
 from linkweave.operators import link_reports, redirects
 from linkweave.operators.links import resolved_links
+from linkweave.session import MAX_ROWS_PER_KEY, settings
 from linkweave.sources.scratch import stored
 from tests import brute_force
+from tests.event_log import watching
 from tests.support import arrows, frame, path, physical_plan, rows, tiny_dump
 
 # links, redirects, edges, pairs, and what is unusual about the pages
@@ -54,9 +56,13 @@ def test_a_dump_needs_all_four_tables(spark):
         Dump(dump.page, dump.linktarget, None, dump.pagelinks)
 
 
-def test_pairs_come_from_one_narrow_scan_of_the_links(spark, roots):
-    root = roots["small"]
-    plan = physical_plan(mutual_links(read_dump(spark, root)))
+@pytest.mark.parametrize("rows_per_key", [100, 100_000])
+def test_pairs_take_one_sample_and_one_narrow_scan_of_the_links(spark, roots, rows_per_key):
+    dump = read_dump(spark, roots["small"])
+    with settings(spark, {MAX_ROWS_PER_KEY: rows_per_key}), watching(spark) as planning:
+        plan = physical_plan(mutual_links(dump))
+    assert (planning.n_read, planning.n_written) == (dump.pagelinks.count(), 0)
+    assert ("_salt" in plan) == (rows_per_key == 100)
     assert plan.count("ReadSchema: struct<pl_from:bigint,pl_target_id:bigint>") == 1
     for unused in ("pl_from_namespace", "page_content_model", "rd_fragment", "Python"):
         assert unused not in plan

@@ -1,12 +1,15 @@
 """Hot keys are spread out, and results do not notice."""
 
+import math
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from linkweave.operators.skew import HotKeys, skew_join
 from linkweave.session import MAX_ROWS_PER_KEY, settings
-from linkweave.sources.scratch import stored
+from linkweave.sources.filesystem import Location
+from linkweave.sources.scratch import most_rows, stored
 from tests.support import frame, rows
 
 
@@ -25,21 +28,41 @@ def test_a_salted_join_equals_a_plain_one(spark, at_scale, skewed, how):
 
 def test_no_partition_is_left_with_a_hot_key(spark, skewed):
     with settings(spark, {MAX_ROWS_PER_KEY: 50}):
-        hot = HotKeys(skewed, "key")
+        hot = HotKeys.of(skewed, "key")
     placed = hot.scatter(skewed).repartition(12, *hot.join_keys)
     sizes = [size for _, size in rows(placed.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 6000
     assert max(sizes) < 2 * 6000 / 12
 
 
-def test_small_inputs_are_not_salted(skewed):
-    assert HotKeys(skewed, "key").join_keys == ["key"]
+def test_only_a_selection_from_a_counted_table_has_a_row_bound(spark, skewed):
+    assert most_rows(skewed.where("key > 0").select("value")) == 6000
+    for rows_of_unknown_number in (skewed.union(skewed), spark.read.parquet(*skewed.inputFiles())):
+        assert most_rows(rows_of_unknown_number) == math.inf
+
+
+def test_keys_within_the_limit_are_not_salted(skewed):
+    assert not HotKeys.of(skewed.union(skewed), "key")
+    assert HotKeys.of(skewed, "key").join_keys == ["key"]
+
+
+def test_a_hot_key_in_a_highly_compressed_file_is_split(spark):
+    links = stored(spark.range(0, 3_000_000, 1, 1).selectExpr("7 AS key", "id DIV 500 AS source"))
+    assert Location(spark, *links.inputFiles()).n_bytes() < 100_000
+    hot = HotKeys.of(links, "key")
+    sizes = [size for *_, size in rows(hot.scatter(links).groupBy(hot.join_keys).count())]
+    assert sum(sizes) == 3_000_000 and max(sizes) < 150_000
+
+
+def test_one_sample_serves_several_sets_of_keys(at_scale, skewed):
+    found = HotKeys.of_each(skewed, ["value"], ["key"], ["key", "value"])
+    assert [bool(hot) for hot in found] == [False, True, False]
 
 
 def test_positions_in_a_hot_group_equal_a_plain_window(at_scale, skewed):
     order = [F.desc("value")]
     expected = F.row_number().over(Window.partitionBy("key").orderBy(*order))
-    numbered = HotKeys(skewed, "key").number(skewed, order)
+    numbered = HotKeys.of(skewed, "key").number(skewed, order)
     assert rows(numbered) == rows(skewed.withColumn("position", expected))
 
 
