@@ -1,9 +1,9 @@
 """Suggestions of new partners, from the partners that two vertices already share.
 
-Candidates are ranked by resource allocation: a shared partner with ``d`` partners adds ``1/d``.
-Sharing a hub says next to nothing about two vertices and adds nothing, so such candidates come
-last. Ties go to the better connected candidate, then to the smaller id. Under that ranking the
-suggestions are exact, although the partners of a hub are never paired with one another.
+The fewer partners a shared partner has, the more it says about the two. Candidates are therefore
+ranked by the degree of their most exclusive shared partner. Ties go to the better connected
+candidate, then to the smaller id. Under that one rule the suggestions are exact at every degree,
+although the partners of a hub are never paired with one another.
 """
 
 from __future__ import annotations
@@ -12,92 +12,65 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkweave.functions.ids import is_held_out
-from linkweave.learning.evaluation import Evaluated, evaluated
+from linkweave.learning.evaluation import Evaluated
 from linkweave.operators.edges import both_directions, out_degrees, vertices_of
-from linkweave.operators.skew import HotKeys, join_ends, skew_join
-from linkweave.sources.scratch import stored
+from linkweave.operators.skew import HotKeys, join_ends
+from linkweave.sources.scratch import stored, stores_result
 
 SUGGESTIONS_PER_VERTEX = 10
-HUB_DEGREE = 64
 
-# Scores are whole numbers of this many parts, so that ties do not depend on the order of a sum.
-_SCORE_PARTS = 10**9
 
+def _candidates(partners: DataFrame, k: int) -> DataFrame:
+    """``(vertex, suggested_id, degree, shared_degree)``: what could place through each partner.
 
-def _through_small_partners(partners: DataFrame) -> DataFrame:
-    """A scored row for each two-step path through the ``src`` of ``partners``, which is no hub."""
-    circles = partners.groupBy("src").agg(F.expr("collect_list(struct(dst, dst_degree)) AS circle"))
-    return circles.selectExpr("circle", "explode(circle.dst) AS vertex").selectExpr(
-        "vertex",
-        "inline(circle) AS (suggested_id, degree)",
-        f"{_SCORE_PARTS} DIV size(circle) AS score",
+    Through one partner all candidates tie, so they rank in the same order for everyone. A vertex of
+    degree ``d`` has to skip at most ``d`` of them, and nothing past position ``d + k`` can reach
+    its top ``k`` that way.
+    """
+    ranked = HotKeys.of(partners, "src").number(partners, [F.desc("dst_degree"), "dst"])
+    offers = ranked.selectExpr(
+        "src", "position", "dst AS suggested_id", "dst_degree AS degree", "src_degree"
     )
+    positions = f"explode(sequence(1, least(dst_degree + {k}, src_degree))) AS position"
+    requests = partners.selectExpr("dst AS vertex", "src", positions)
+    found = HotKeys.of(requests, "src", "position").join(requests, offers)
+    return found.selectExpr("vertex", "suggested_id", "degree", "src_degree AS shared_degree")
 
 
-def _through_hubs(partners: DataFrame, served: DataFrame, k: int) -> DataFrame:
-    """For each partner of a hub that is not yet ``served``, the hub's partners that could place.
+@stores_result
+def suggest_partners(pairs: DataFrame, k: int = SUGGESTIONS_PER_VERTEX) -> DataFrame:
+    """``(vertex, suggested_id, place)``: up to ``k`` partners of partners for each vertex.
 
-    They all tie on score, so they rank in the same order for everyone. A vertex of degree ``d``
-    has to skip at most ``d`` of them, and nothing past position ``d + k`` can reach its top ``k``.
+    ``pairs`` is stored and holds each undirected edge once.
     """
-    ranked = HotKeys(partners, "src").number(partners, [F.desc("dst_degree"), "dst"])
-    offers = ranked.selectExpr("src", "position", "dst AS suggested_id", "dst_degree AS degree")
-    requests = stored(
-        skew_join(partners, served.toDF("dst"), "dst", "anti").selectExpr(
-            "dst AS vertex",
-            "src",
-            f"explode(sequence(1, least(dst_degree + {k}, src_degree))) AS position",
-        )
-    )
-    found = HotKeys(requests, "src", "position").join(requests, offers)
-    return found.selectExpr("vertex", "suggested_id", "degree", "0L AS score")
-
-
-def _best(candidates: DataFrame, partners: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best new partners per vertex. Each task keeps only its best before the shuffle."""
+    edges = both_directions(pairs)
+    partners = stored(join_ends(edges, out_degrees(edges)))
     taken = partners.selectExpr(
-        "src AS vertex", "dst AS suggested_id", "dst_degree AS degree", "NULL AS score"
+        "src AS vertex", "dst AS suggested_id", "dst_degree AS degree", "0L AS shared_degree"
     )
-    best_first = [F.desc("score"), F.desc("degree"), "suggested_id"]
+    order = ["shared_degree", F.desc("degree"), "suggested_id"]
     return (
-        candidates.where("vertex <> suggested_id")
+        _candidates(partners, k)
+        .where("vertex <> suggested_id")
         .unionByName(taken)
         .groupBy("vertex", "suggested_id", "degree")
-        .agg(F.expr("sum(score) AS score"), F.expr("bool_and(score IS NOT NULL) AS is_new"))
-        .where("is_new")
-        .withColumn("place", F.row_number().over(Window.partitionBy("vertex").orderBy(*best_first)))
+        .agg(F.min("shared_degree").alias("shared_degree"))
+        .where("shared_degree > 0")
+        .withColumn("place", F.row_number().over(Window.partitionBy("vertex").orderBy(*order)))
         .where(F.col("place") <= k)
-        .drop("is_new")
+        .select("vertex", "suggested_id", "place")
     )
 
 
-def suggest_partners(
-    pairs: DataFrame, k: int = SUGGESTIONS_PER_VERTEX, hub_degree: int = HUB_DEGREE
-) -> DataFrame:
-    """``(vertex, suggested_id, place)``: up to ``k`` partners of partners for each vertex.
-
-    ``pairs`` is stored and holds each undirected edge once.
-    """
-    edges = both_directions(pairs)
-    partners = stored(join_ends(edges, out_degrees(edges)))
-    is_hub = F.col("src_degree") > hub_degree
-    scored = stored(_best(_through_small_partners(partners.where(~is_hub)), partners, k))
-    served = scored.where(F.col("place") == k).select("vertex")
-    short = scored.join(served, "vertex", "anti").drop("place")
-    filled = _best(short.unionByName(_through_hubs(partners.where(is_hub), served, k)), partners, k)
-    complete = scored.join(served, "vertex", "semi")
-    return complete.unionByName(filled).select("vertex", "suggested_id", "place")
-
-
 def suggest_hidden_pairs(pairs: DataFrame) -> Evaluated:
     """Suggestions made without the held-out stored ``pairs``, and the share of those they find.
 
     Only hidden pairs whose two vertices both occur in a visible pair count, once per direction.
     """
     is_hidden = is_held_out("src", "dst")
-    suggestions = stored(suggest_partners(pairs.where(~is_hidden)))
+    suggestions = suggest_partners(pairs.where(~is_hidden))
     findable = join_ends(pairs.where(is_hidden), vertices_of(pairs.where(~is_hidden)))
     wanted = both_directions(findable).toDF("vertex", "suggested_id")
     outcome = wanted.join(suggestions, ["vertex", "suggested_id"], "left")
     share = outcome.selectExpr("try_divide(count(place), count(*))").first()[0]
-    return evaluated(suggestions, "share of hidden pairs suggested", share)
+    return Evaluated(suggestions, "share of hidden pairs suggested", share)

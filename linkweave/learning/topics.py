@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkweave.functions.ids import is_held_out
-from linkweave.learning.evaluation import Evaluated, evaluated
+from linkweave.learning.evaluation import Evaluated
 from linkweave.operators.edges import both_directions, dyads
 from linkweave.operators.graph import Graph, own
 from linkweave.operators.skew import skew_join
@@ -88,4 +88,4 @@ def classify_topics(articles: DataFrame, edges: DataFrame, page_topics: DataFram
         accuracy=F.expr("avg(if(label_use = 'test', int(predicted_topic <=> topic), NULL))"),
     )
     rows = predictions.rows.select("page_id", "label_use", "predicted_topic")
-    return evaluated(rows, "accuracy on held-out topics", predictions.metrics["accuracy"])
+    return Evaluated(rows, "accuracy on held-out topics", predictions.metrics["accuracy"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linkweave.jobs.components import store_edge_components
@@ -58,13 +60,18 @@ def label_changes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def components_round_cap(spark: SparkSession, root: str, max_rounds: int = 5) -> DataFrame:
+def components_round_cap(
+    spark: SparkSession, root: str, max_rounds: int = 5, workspace: str | None = None
+) -> DataFrame:
     """Stop component labelling at a cap, and mark the labels that were still moving.
 
     Returns ``(vertex, component, changed_last_round)``: the smallest id within ``max_rounds``
-    edges. The log says whether the labels converged or the cap cut the run short.
+    edges. The log and ``labelling.json`` in the workspace say whether the labels converged or the
+    cap cut the run short.
     """
     run = propagation.propagate_labels(_edge_list(spark, root), max_rounds)
+    figures = {"converged": run.converged, "outcome": run.outcome, "changes": run.changes}
+    Workspace(spark, workspace).location("labelling.json").write_note(json.dumps(figures, indent=2))
     return run.labels.withColumnRenamed("changed", "changed_last_round")
 
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import itertools
 import random
-from collections import Counter, defaultdict
-from fractions import Fraction
+from collections import Counter
+
+import numpy as np
 
 
 def random_edges(seed: int, n_vertices: int = 70, n_edges: int = 70) -> list[tuple[int, int]]:
@@ -117,6 +118,23 @@ def betweenness(pairs) -> dict:
     }
 
 
+def betweenness_from_every_source(pairs) -> dict:
+    """The same as :func:`betweenness` by Brandes's method, for some thousands of vertices."""
+    ids, ends = np.unique(np.array(pairs, np.int64), return_inverse=True)
+    src, dst = np.concatenate([ends.reshape(-1, 2), ends.reshape(-1, 2)[:, ::-1]]).T
+    total = np.zeros(len(ids))
+    for source in range(len(ids)):
+        ways, credit, steps = np.zeros(len(ids)), np.zeros(len(ids)), []
+        ways[source] = 1
+        while len(step := np.flatnonzero((ways > 0)[src] & (ways == 0)[dst])):
+            ways += np.bincount(dst[step], ways[src[step]], len(ids))
+            steps.append((src[step], dst[step]))
+        for near, far in reversed(steps[1:]):
+            credit += np.bincount(near, (1 + credit[far]) * ways[near] / ways[far], len(ids))
+        total += credit / 2
+    return dict(zip(ids.tolist(), total))
+
+
 def similar_sources(edges, min_shared: int, min_jaccard: float) -> list[tuple]:
     targets = successors(edges)
     overlaps = (
@@ -130,16 +148,19 @@ def similar_sources(edges, min_shared: int, min_jaccard: float) -> list[tuple]:
     ]
 
 
-def suggestions(pairs, k: int, hub_degree: int) -> list[tuple]:
+def suggestions(pairs, k: int) -> list[tuple]:
     graph, found = neighbours(pairs), []
+    ids = np.array(sorted(graph, key=lambda vertex: (-len(graph[vertex]), vertex)))
+    number = {vertex: n for n, vertex in enumerate(ids.tolist())}
+    around = {vertex: np.array([number[other] for other in graph[vertex]]) for vertex in graph}
     for vertex, partners in graph.items():
-        scores = defaultdict(Fraction)
+        shared_degree = np.full(len(ids), np.inf)
         for partner in partners:
-            degree = len(graph[partner])
-            for other in graph[partner] - partners - {vertex}:
-                scores[other] += Fraction(degree <= hub_degree, degree)
-        ranked = sorted(scores, key=lambda other: (-scores[other], -len(graph[other]), other))
-        found += [(vertex, other, place) for place, other in enumerate(ranked[:k], start=1)]
+            np.minimum.at(shared_degree, around[partner], float(len(graph[partner])))
+        shared_degree[[number[vertex], *around[vertex]]] = np.inf
+        best = np.argsort(shared_degree, kind="stable")[:k]
+        ranked = ids[best[np.isfinite(shared_degree[best])]].tolist()
+        found += [(vertex, other, place) for place, other in enumerate(ranked, start=1)]
     return sorted(found)
 
 

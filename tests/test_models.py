@@ -1,5 +1,6 @@
 """The models are accurate on held-out data, and cannot see it."""
 
+import json
 import random
 
 import numpy as np
@@ -101,11 +102,41 @@ def test_related_page_suggestions(result, root):
     assert len(hidden) < ENOUGH or np.mean(hits) >= 0.45
 
 
-@pytest.mark.parametrize(("k", "hub_degree"), [(3, 2), (10, 6)])
-def test_suggestions_through_hubs_are_exact(spark, at_scale, k, hub_degree):
+def test_suggestions_through_salted_hubs_are_exact(spark, at_scale):
     pairs = brute_force.random_pairs(seed=11)
-    found = suggestions.suggest_partners(stored(edge_frame(spark, pairs)), k, hub_degree)
-    assert rows(found) == brute_force.suggestions(pairs, k, hub_degree)
+    found = suggestions.suggest_partners(stored(edge_frame(spark, pairs)), k=3)
+    assert rows(found) == brute_force.suggestions(pairs, k=3)
+
+
+def test_shared_partners_of_any_degree_count(spark):
+    chance = random.Random(12)
+    pairs = [(-degree, n) for degree in (10, 65) for n in chance.sample(range(100), degree)]
+    pairs += [(-5000, n) for n in range(5000)] + [(n, n + 7) for n in range(0, 300, 3)]
+    found = suggestions.suggest_partners(stored(edge_frame(spark, pairs)))
+    assert rows(found) == brute_force.suggestions(pairs, k=10)
+
+
+def test_the_stored_scores_equal_a_recount(spark, roots, workspace):
+    root = roots["small"]
+
+    def run(query):
+        found = rows(query(spark, root, workspace.root.uri))
+        note = workspace.location(f"scores/{query.__name__}.json").read_note()
+        return found, json.loads(note)["score"]
+
+    found, score = run(models.topic_classifier)
+    labels = dict(sql_rows(ARTICLE_TOPICS, root))
+    hits = [topic == labels[page] for page, use, topic in found if use == "test"]
+    assert score == pytest.approx(np.mean(hits))
+
+    found, score = run(models.link_back_model)
+    mutual, other = ([row[3] for row in found if row[2] == kind] for kind in (True, False))
+    assert score == pytest.approx(brute_force.chance_of_outscoring(mutual, other), abs=1e-3)
+
+    found, score = run(models.related_page_suggestions)
+    suggested = {row[:2] for row in found}
+    hits = [edge in suggested for pair in split_pairs(root)[1] for edge in (pair, pair[::-1])]
+    assert score == pytest.approx(np.mean(hits))
 
 
 @runs(models.page_embeddings, typical="medium")
