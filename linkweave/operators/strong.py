@@ -3,11 +3,8 @@
 from __future__ import annotations
 
 import itertools
-from collections import defaultdict
-from collections.abc import Iterator
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +13,11 @@ from linkweave.operators.components import connected_components, relabel
 from linkweave.operators.edges import dyads, vertices_of
 from linkweave.operators.graph import Graph, own
 from linkweave.operators.ranking import top_rows
-from linkweave.operators.skew import join_ends, skew_join
-from linkweave.session import MAX_ROWS_PER_KEY, row_limit, task_count
-from linkweave.sources.scratch import store, stored, stores_result
+from linkweave.operators.skew import join_ends
+from linkweave.sources.scratch import ScratchTable, store, stored, stores_result
 
-# An edge held in Python objects takes as much room as this many narrow rows.
-_SEARCH_LOAD = 8
+# Trimming goes on while a pass leaves at most this share of the edges.
+_WORTH_TRIMMING = 0.9
 
 
 def _two_way_routes(edges: DataFrame) -> DataFrame:
@@ -51,68 +47,46 @@ def _colours(edges: DataFrame, seed: int) -> DataFrame:
         )
 
 
-def _search_parts(edges: DataFrame, n_tasks: int) -> DataFrame:
-    """``(vertex, component)`` by depth-first search, given small ``part``s that no edge leaves."""
-
-    # A nested function is shipped by value, so executors need not have this package installed.
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        onward, backward, id_type = defaultdict(list), defaultdict(list), None
-        for batch in batches:
-            id_type = batch["src"].type
-            for src, dst in zip(batch["src"].to_pylist(), batch["dst"].to_pylist()):
-                onward[src].append(dst)
-                backward[dst].append(src)
-        finished, pending = [], set()
-        stack = [(vertex, False) for vertex in onward]
-        while stack:
-            vertex, is_finished = stack.pop()
-            if is_finished:
-                finished.append(vertex)
-            elif vertex not in pending:
-                pending.add(vertex)
-                stack += [(vertex, True), *((other, False) for other in onward[vertex])]
-        # Against the edges, the vertex that finished last reaches just its own component.
-        labels = {}
-        for start in reversed(finished):
-            members, frontier = set(), {start} & pending
-            while frontier:
-                members |= frontier
-                pending -= frontier
-                frontier = {other for vertex in frontier for other in backward[vertex]} & pending
-            labels |= dict.fromkeys(members, min(members, default=None))
-        if labels:
-            columns = [pa.array(labels.keys(), id_type), pa.array(labels.values(), id_type)]
-            yield pa.record_batch(columns, names=["vertex", "component"])
-
-    schema = edges.selectExpr("src AS vertex", "src AS component").schema
-    return edges.repartition(n_tasks, "part").select("src", "dst").mapInArrow(search, schema)
+def _trimmed(edges: ScratchTable) -> ScratchTable:
+    """Drop the edges of vertices without a way in or without a way out, while that takes many.
+
+    A long chain loses only its ends in a pass, and is left to the colouring, which halves it.
+    """
+    while edges.n_rows:
+        ends = edges.rows.selectExpr("stack(2, src, true, dst, false) AS (vertex, is_source)")
+        passable = (
+            ends.groupBy("vertex")
+            .agg(F.expr("bool_or(is_source) AND NOT bool_and(is_source) AS is_passable"))
+            .where("is_passable")
+        )
+        before, edges = edges, store(join_ends(edges.rows, passable.select("vertex"), "semi"))
+        before.release()
+        if edges.n_rows > _WORTH_TRIMMING * before.n_rows:
+            break
+    return edges
 
 
 def _cycle_labels(edges: DataFrame) -> DataFrame:
     """``(vertex, component)`` for at least those vertices that lie on a cycle.
 
     A vertex whose two colours agree is in the strong component of the vertex with that rank. No
-    cycle joins different colours, so the other vertices fall into independent parts. Small parts
-    are searched side by side, each within a task, and large ones are coloured again.
+    cycle joins different colours, so the other vertices fall into independent parts, which are
+    trimmed and coloured again, all at once.
     """
-    limit = row_limit(edges.sparkSession, MAX_ROWS_PER_KEY)
-    labels = []
+    labels = [edges.toDF("vertex", "component").limit(0)]
     for seed in itertools.count():
-        colours = _colours(edges, seed)
+        left = _trimmed(store(edges))
+        if not left.n_rows:
+            return reduce(DataFrame.unionByName, labels)
+        colours = _colours(left.rows, seed)
         found = colours.where("upstream = downstream").selectExpr("vertex", "upstream AS component")
         smallest = found.groupBy("component").agg(F.min("vertex")).toDF("vertex", "component")
-        inside = store(
-            join_ends(edges, colours.where("upstream <> downstream"))
+        labels.append(relabel(found, smallest))
+        edges = (
+            join_ends(left.rows, colours.where("upstream <> downstream"))
             .where("src_upstream = dst_upstream AND src_downstream = dst_downstream")
-            .selectExpr("src", "dst", "xxhash64(src_upstream, src_downstream) AS part")
+            .select("src", "dst")
         )
-        large = store(inside.rows.groupBy("part").count().where(F.col("count") > limit))
-        small = skew_join(inside.rows, large.rows, "part", "anti")
-        n_tasks = task_count(edges.sparkSession, inside.n_rows * _SEARCH_LOAD)
-        labels += [relabel(found, smallest), _search_parts(small, n_tasks)]
-        if not large.n_rows:
-            return reduce(DataFrame.unionByName, labels)
-        edges = stored(skew_join(inside.rows, large.rows, "part", "semi").drop("part"))
 
 
 @stores_result
@@ -158,6 +132,7 @@ def _regions_around(graph: Graph, pivot: DataFrame) -> DataFrame:
     return reached.select("vertex", region.alias("bow_tie_region"))
 
 
+@stores_result
 def bow_tie(edges: DataFrame) -> DataFrame:
     """``(vertex, bow_tie_region)``: core, in, out, attached or disconnected.
 
