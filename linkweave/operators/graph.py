@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkweave.operators.edges import vertices_of
@@ -27,6 +28,11 @@ _STEP_SETTINGS = {
 Step = Callable[[DataFrame], DataFrame]
 
 
+def step_settings(spark: SparkSession, n_rows: int) -> dict[str, int | bool]:
+    """The SQL settings for equal steps that each shuffle ``n_rows`` evenly spread rows."""
+    return {**_STEP_SETTINGS, SHUFFLE_PARTITIONS: max(2, task_count(spark, n_rows))}
+
+
 def own(column: str) -> Column:
     """In an aggregate over a vertex's messages: its own value of ``column`` before the step."""
     return F.expr(f"max(if(is_own, {column}, NULL))")
@@ -48,9 +54,9 @@ class Graph:
         self._spark = edges.sparkSession
         self._table = store(edges)
         self.edges = self._table.rows
-        n_tasks = max(2, task_count(self._spark, self._table.n_rows * load))
-        self.settings = {**_STEP_SETTINGS, SHUFFLE_PARTITIONS: n_tasks}
-        self._hubs = HotKeys(self.edges.selectExpr("src AS sender"), "sender")
+        self.settings = step_settings(self._spark, self._table.n_rows * load)
+        n_tasks = self.settings[SHUFFLE_PARTITIONS]
+        self._hubs = HotKeys.of(self.edges.selectExpr("src AS sender"), "sender")
         loops = vertices_of(self.edges).selectExpr("vertex AS src", "vertex AS dst")
         routes = (
             self.edges.where("src <> dst")
@@ -91,6 +97,16 @@ class Graph:
         heard = self._routes.join(senders.hint("shuffle_hash"), self._hubs.join_keys)
         return heard.where(f"is_own OR ({sent_if})") if sent_if else heard
 
+    @contextmanager
+    def beside_messages(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Stored ``rows``, cached so that they join messages grouped by ``vertex`` in place."""
+        with settings(self._spark, self.settings):
+            cached = rows.repartition(self.settings[SHUFFLE_PARTITIONS], "vertex").persist()
+        try:
+            yield cached
+        finally:
+            cached.unpersist()
+
     def store(self, state: DataFrame, **metrics: Column) -> ScratchTable:
         """Run the steps that lead to ``state``, partitioned like the cached edges, and store it."""
         with settings(self._spark, self.settings):
@@ -98,24 +114,27 @@ class Graph:
 
     def repeat(self, state: DataFrame, step: Step, times: int) -> DataFrame:
         """The stored state after exactly ``times`` steps."""
-        table = self._advance(state, step, min(times, STEPS_PER_JOB))
+        table = self.advance(state, step, min(times, STEPS_PER_JOB))
         for done in range(STEPS_PER_JOB, times, STEPS_PER_JOB):
             previous = table
-            table = self._advance(previous.rows, step, min(times - done, STEPS_PER_JOB))
+            table = self.advance(previous.rows, step, min(times - done, STEPS_PER_JOB))
             previous.release()
         return table.rows
 
     def settle(self, state: DataFrame, step: Step) -> DataFrame:
         """The stored state once a step leaves its ``changed`` column false in every row."""
         n_changed = F.count_if("changed")
-        table = self._advance(state, step, STEPS_PER_JOB, n_changed=n_changed)
+        table = self.advance(state, step, n_changed=n_changed)
         while table.metrics["n_changed"]:
             previous = table
-            table = self._advance(previous.rows, step, STEPS_PER_JOB, n_changed=n_changed)
+            table = self.advance(previous.rows, step, n_changed=n_changed)
             previous.release()
         return table.rows.drop("changed")
 
-    def _advance(self, state: DataFrame, step: Step, times: int, **metrics: Column) -> ScratchTable:
+    def advance(
+        self, state: DataFrame, step: Step, times: int = STEPS_PER_JOB, **metrics: Column
+    ) -> ScratchTable:
+        """Run a few steps as one job and store the state after them."""
         for _ in range(times):
             state = step(state)
         return self.store(state, **metrics)

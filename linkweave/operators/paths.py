@@ -1,18 +1,14 @@
-"""Shortest paths, and the bridges that a tree of shortest paths reveals."""
+"""Shortest paths, by a search that goes one level further in each step."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkweave.operators.edges import both_directions, out_degrees
 from linkweave.operators.graph import Graph
 from linkweave.operators.ranking import top_rows
-from linkweave.operators.skew import skew_join
-from linkweave.sources.scratch import store, stored, stores_result
-
-# The two 64-bit halves of an edge's fingerprint, with their hash seeds.
-_FINGERPRINT = {"cut_high": 1, "cut_low": 2}
+from linkweave.sources.scratch import stored
 
 
 def _shortest_path_trees(graph: Graph, roots: DataFrame) -> DataFrame:
@@ -64,64 +60,3 @@ def component_paths(pairs: DataFrame) -> DataFrame:
     """
     with Graph(both_directions(pairs)) as graph:
         return _shortest_path_trees(graph, graph.vertices).withColumnRenamed("root", "component")
-
-
-def _fingerprint(one_end: str, other_end: str, seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), F.least(one_end, other_end), F.greatest(one_end, other_end))
-
-
-def _fold_subtrees(trees: DataFrame) -> DataFrame:
-    """For each vertex, the ``size`` of its subtree and the XOR of the fingerprints within it.
-
-    After ``k`` passes a vertex has folded in its descendants less than ``2**k`` levels down, and
-    ``ancestor`` lies ``2**k`` levels up.
-    """
-    totals = [F.sum("size").alias("size"), *(F.bit_xor(half).alias(half) for half in _FINGERPRINT)]
-    state = trees.selectExpr("vertex", "parent AS ancestor", "1L AS size", *_FINGERPRINT)
-    previous = None
-    while previous is None or previous.metrics["n_climbing"]:
-        climbing = state.where("ancestor IS NOT NULL")
-        further = state.selectExpr("vertex AS ancestor", "ancestor AS further")
-        jumped = skew_join(climbing, further, "ancestor").drop("ancestor")
-        handed_up = climbing.drop("vertex").withColumnRenamed("ancestor", "vertex")
-        done = state.where("ancestor IS NULL").drop("ancestor")
-        table = store(
-            jumped.unionByName(handed_up.unionByName(done), allowMissingColumns=True)
-            .groupBy("vertex")
-            .agg(F.max("further").alias("ancestor"), *totals),
-            n_climbing=F.count("ancestor"),
-        )
-        if previous:
-            previous.release()
-        state, previous = table.rows, table
-    return state.drop("ancestor")
-
-
-@stores_result
-def bridges(pairs: DataFrame) -> DataFrame:
-    """``(src, dst, component, n_cut_off)`` for each edge whose loss would split its component.
-
-    ``pairs`` holds each undirected edge once. Every edge gets a 128-bit fingerprint. In the XOR
-    over all edge ends within a subtree, inner edges cancel and only those that leave it remain. A
-    tree edge is thus a bridge when that XOR is its own fingerprint, short of a 128-bit collision
-    (Pritchard and Thurimella, "Fast computation of small cuts via cycle space sampling", 2011).
-    """
-    with Graph(both_directions(pairs)) as graph:
-        incident = graph.edges.groupBy(F.col("src").alias("vertex")).agg(
-            *(
-                F.bit_xor(_fingerprint("src", "dst", seed)).alias(half)
-                for half, seed in _FINGERPRINT.items()
-            )
-        )
-        trees = stored(_shortest_path_trees(graph, graph.vertices).join(incident, "vertex"))
-    subtrees = _fold_subtrees(trees)
-    cut = trees.select("vertex", "root", "parent").dropna().join(subtrees, "vertex")
-    for half, seed in _FINGERPRINT.items():
-        cut = cut.where(F.col(half) == _fingerprint("vertex", "parent", seed))
-    whole = subtrees.selectExpr("vertex AS root", "size AS component_size")
-    return skew_join(stored(cut), whole, "root").selectExpr(
-        "least(vertex, parent) AS src",
-        "greatest(vertex, parent) AS dst",
-        "root AS component",
-        "least(size, component_size - size) AS n_cut_off",
-    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linkweave.jobs import components as job
 from linkweave.operators import component_stats as stats
 from linkweave.operators import links, paths
+from linkweave.operators.bridges import bridges
 from linkweave.operators.components import connected_components
 from linkweave.operators.edges import flag_mutual
 from linkweave.operators.propagation import propagate_labels
@@ -20,17 +21,23 @@ from linkweave.plans._inputs import (
     read_pairs,
 )
 from linkweave.sources.scratch import stored
-from linkweave.sources.snapshots import Snapshots
+from linkweave.sources.snapshots import DEFAULT_FOLDER, Snapshots
 from linkweave.sources.tables import read_dump
 from linkweave.sources.workspace import Workspace
 
 
-def link_components_job(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
+def link_components_job(
+    spark: SparkSession,
+    root: str,
+    workspace: str | None = None,
+    snapshot_folder: str = DEFAULT_FOLDER,
+) -> DataFrame:
     """Run the whole job, from the dump to stored pairs, stored components and a report.
 
     Returns ``(vertex, component, size)`` from the stored components. Pages in no pair are absent.
     """
-    report = job.run_link_components(read_dump(spark, root), Workspace(spark, workspace))
+    dump, target = read_dump(spark, root), Workspace(spark, workspace)
+    report = job.run_link_components(dump, target, snapshot_folder=snapshot_folder)
     return stats.with_sizes(report.labels)
 
 
@@ -212,4 +219,4 @@ def bridge_links(spark: SparkSession, root: str) -> DataFrame:
 
     Returns ``(page_a, page_b, component, n_cut_off)``, with the size of the smaller side.
     """
-    return paths.bridges(read_pairs(spark, root)).toDF(*links.PAIR, "component", "n_cut_off")
+    return bridges(read_pairs(spark, root)).toDF(*links.PAIR, "component", "n_cut_off")
