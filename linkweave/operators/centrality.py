@@ -1,4 +1,4 @@
-"""How central a vertex is: PageRank along directed edges, betweenness along undirected ones."""
+"""How central a vertex is, by PageRank along directed edges."""
 
 from __future__ import annotations
 
@@ -7,16 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkweave.functions.ids import draw
-from linkweave.operators.component_stats import with_sizes
-from linkweave.operators.components import connected_components
-from linkweave.operators.edges import both_directions
 from linkweave.operators.graph import STEPS_PER_JOB, Graph, own
-from linkweave.sources.scratch import stored, stores_result
+from linkweave.sources.scratch import stores_result
 
 DAMPING = 0.85
 PAGE_RANK_ROUNDS = 20
-SOURCES_PER_COMPONENT = 24
 
 
 def _walk(graph: Graph, n_steps: int) -> tuple[list[tuple[DataFrame, dict[int, str]]], list[float]]:
@@ -80,69 +75,3 @@ def page_rank(
         part = sum(F.col(name) * weights[k] for k, name in spreads.items())
         parts.append(rows.select("vertex", part.alias("part")))
     return reduce(DataFrame.union, parts).groupBy("vertex").agg(F.sum("part").alias("score"))
-
-
-def _draw_sources(pairs: DataFrame, per_component: int) -> DataFrame:
-    """``(source, weight)``: about ``per_component`` vertices of each component, or all it has."""
-    members = with_sizes(connected_components(pairs))
-    drawn = members.where(draw("vertex", seed=0) * F.col("size") < per_component)
-    return drawn.selectExpr(
-        "vertex AS source", "size / count(*) OVER (PARTITION BY component) AS weight"
-    )
-
-
-def _count_paths(graph: Graph, sources: DataFrame) -> list[DataFrame]:
-    """Search outwards from all sources at once, counting the shortest paths to each vertex.
-
-    Returns a table ``(vertex, source, n_paths)`` per distance. In an undirected graph a level
-    touches only the levels beside it, so the last two suffice to tell what was seen before.
-    """
-    totals = [F.sum("n_paths").alias("n_paths"), F.bool_or("is_seen").alias("is_seen")]
-    levels = [sources.selectExpr("source AS vertex", "source", "1D AS n_paths")]
-    while True:
-        heard = graph.messages(levels[-1]).selectExpr(*levels[-1].columns, "is_own AS is_seen")
-        if len(levels) > 1:
-            heard = heard.union(levels[-2].selectExpr("*", "true"))
-        reached = heard.groupBy("vertex", "source").agg(*totals)
-        level = graph.store(reached.where("NOT is_seen").drop("is_seen"))
-        if not level.n_rows:
-            return levels
-        levels.append(level.rows)
-
-
-def _credit_paths(graph: Graph, levels: list[DataFrame]) -> DataFrame:
-    """Walk the levels back inwards, giving each vertex its ``credit`` for the paths that go on."""
-    totals = [F.max("n_paths").alias("n_paths"), F.sum("share").alias("share")]
-    credited = [levels[-1].selectExpr("*", "0D AS credit")]
-    for distance in reversed(range(1, len(levels) - 1)):
-        shares = credited[-1].selectExpr("vertex", "source", "(1 + credit) / n_paths AS share")
-        level = graph.store(
-            graph.messages(shares)
-            .where("NOT is_own")
-            .selectExpr("vertex", "source", "0D AS n_paths", "share")
-            .union(levels[distance].selectExpr("*", "0D"))
-            .groupBy("vertex", "source")
-            .agg(*totals)
-            .where("n_paths > 0")
-        )
-        credit = f"n_paths * share * {distance} / {distance + 1} AS credit"
-        credited.append(level.rows.selectExpr("vertex", "source", "n_paths", credit))
-    return reduce(DataFrame.union, credited)
-
-
-@stores_result
-def betweenness(pairs: DataFrame, sources_per_component: int = SOURCES_PER_COMPONENT) -> DataFrame:
-    """``(vertex, betweenness)``: between how many pairs of others a vertex lies on a shortest path.
-
-    ``pairs`` holds each undirected edge once, and equally short paths share their pair. Paths are
-    counted from a random set of sources in each component. That is exact for components no larger
-    than ``sources_per_component`` and unbiased for the others. A path counts for more the further a
-    vertex lies from its source, which keeps the neighbours of a source from being overrated
-    (Geisberger, Sanders and Schultes, "Better approximation of betweenness centrality", 2008).
-    """
-    # A vertex is in a level once for each source at that distance, which is seldom half of them.
-    with Graph(both_directions(pairs), load=1 + sources_per_component // 2) as graph:
-        sources = stored(_draw_sources(graph.edges.where("src < dst"), sources_per_component))
-        credits = _credit_paths(graph, _count_paths(graph, sources))
-    weighted = credits.join(sources, "source")
-    return weighted.groupBy("vertex").agg(F.expr("sum(credit * weight) AS betweenness"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkweave.operators import centrality, cohesion, edges, links, paths, similarity, strong
+from linkweave.operators.betweenness import ERROR, betweenness
 from linkweave.operators.component_stats import with_sizes
 from linkweave.operators.ranking import top_rows
 from linkweave.plans._inputs import pairs_of, read_links, read_pairs
@@ -147,13 +148,15 @@ def link_communities(spark: SparkSession, root: str) -> DataFrame:
     return with_sizes(cohesion.communities(read_pairs(spark, root)), "community")
 
 
-def broker_pages(spark: SparkSession, root: str) -> DataFrame:
+def broker_pages(spark: SparkSession, root: str, error: float = ERROR) -> DataFrame:
     """Estimate which pages lie on the most shortest chains of mutual links between others.
 
     Returns ``(vertex, page_title, betweenness)`` for every paired page, the most central first. The
-    betweenness is the number of pairs of other pages whose shortest chain runs through it.
+    betweenness is the number of pairs of other pages whose shortest chain runs through it. As a
+    share ``q`` of its component's pairs, it has a standard error of at most ``error * sqrt(q)``.
+    Halving ``error`` takes four times the work.
     """
     dump = read_dump(spark, root)
     titles = dump.page.selectExpr("page_id AS vertex", "page_title")
-    scores = titles.join(centrality.betweenness(pairs_of(dump)), "vertex", "right")
+    scores = titles.join(betweenness(pairs_of(dump), error), "vertex", "right")
     return scores.orderBy(F.desc("betweenness"), "vertex")

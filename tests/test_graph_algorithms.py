@@ -1,14 +1,19 @@
 """Graph operators against brute force."""
 
+import math
+import random
 from collections import Counter
 
 import pytest
 
-from linkweave.operators import centrality, cohesion, paths, similarity, strong
+from linkweave.operators import cohesion, paths, similarity, strong
+from linkweave.operators.betweenness import ERROR, betweenness
+from linkweave.operators.bridges import bridges
 from linkweave.plans import components, links_sql, structure
 from linkweave.sources.scratch import stored
 from tests import brute_force
-from tests.support import arrows, edge_frame, keyed, rows, runs, sql_rows
+from tests.event_log import watching
+from tests.support import arrows, edge_frame, keyed, path, rows, runs, sql_rows
 
 
 @runs(components.bridge_links)
@@ -37,20 +42,50 @@ def test_core_numbers(result, root):
     assert keyed(result) == expected
 
 
-@runs(structure.broker_pages)
+@runs(structure.broker_pages, typical="medium")
 def test_broker_pages_find_the_true_brokers(result, root):
-    exact = brute_force.betweenness(sql_rows(links_sql.MUTUAL_LINKS, root))
+    pairs = sql_rows(links_sql.MUTUAL_LINKS, root)
+    exact = brute_force.betweenness_from_every_source(pairs)
     estimate = keyed(result.drop("page_title"))
     assert estimate.keys() == exact.keys()
     assert sum(estimate.values()) == pytest.approx(sum(exact.values()), rel=0.1)
     assert all(estimate[vertex] == 0 for vertex in exact if exact[vertex] == 0)
     true_top, found_top = (dict(Counter(each).most_common(20)).keys() for each in (exact, estimate))
-    assert len(true_top & found_top) >= 0.7 * len(true_top)
+    assert len(true_top & found_top) >= 0.85 * len(true_top)
+
+    labels = brute_force.components(pairs)
+    sizes = Counter(labels.values())
+    for vertex, value in exact.items():
+        n_pairs = sizes[labels[vertex]] ** 2 / 2
+        assert abs(estimate[vertex] - value) <= 3 * ERROR * math.sqrt(value * n_pairs)
 
 
 def test_bridges_with_a_hub(spark, at_scale):
     pairs = brute_force.random_pairs(seed=4)
-    assert rows(paths.bridges(edge_frame(spark, pairs))) == brute_force.bridges(pairs)
+    assert rows(bridges(edge_frame(spark, pairs))) == brute_force.bridges(pairs)
+
+
+def test_bridges_of_a_long_path_take_a_logarithmic_number_of_jobs(spark):
+    ids = random.Random(0).sample(range(5000), 5000)
+    with watching(spark) as activity:
+        found = rows(bridges(edge_frame(spark, path(ids))))
+    assert found == sorted(
+        (*sorted(edge), 0, min(n, 5000 - n)) for n, edge in enumerate(path(ids), start=1)
+    )
+    assert len(activity.shuffled_by_job) < 15 * math.log2(5000)
+
+
+def test_late_core_steps_shuffle_only_what_lies_beside_a_change(spark):
+    ring = [(n, (n + step) % 5000) for n in range(5000) for step in (1, 2)]
+    pairs = ring + path(range(4999, 5020))
+    with watching(spark) as activity:
+        assert keyed(cohesion.core_numbers(edge_frame(spark, pairs))) == (
+            dict.fromkeys(range(5000), 4) | dict.fromkeys(range(5000, 5020), 1)
+        )
+    # The ring settles in the first and busiest job of steps, and the tail takes three more.
+    jobs = activity.shuffled_by_job
+    later = jobs[jobs.index(max(jobs)) + 1 :]
+    assert sum(later) < len(pairs) and sum(n_rows > 0 for n_rows in later) >= 3
 
 
 def test_core_numbers_with_a_hub(spark, at_scale):
@@ -60,8 +95,10 @@ def test_core_numbers_with_a_hub(spark, at_scale):
 
 def test_betweenness_is_exact_when_every_vertex_is_a_source(spark, at_scale):
     pairs = brute_force.random_pairs(seed=6)
-    found = keyed(centrality.betweenness(edge_frame(spark, pairs), sources_per_component=100))
-    assert found == pytest.approx(brute_force.betweenness(pairs))
+    pairs += [(pairs[0][0], 2000), *path(range(2000, 2012)), (2001, 2009)]
+    expected = pytest.approx(brute_force.betweenness(pairs))
+    assert keyed(betweenness(edge_frame(spark, pairs))) == expected
+    assert brute_force.betweenness_from_every_source(pairs) == expected
 
 
 DIRECTED_GRAPHS = {
@@ -79,7 +116,7 @@ def test_strong_components_and_bow_tie(spark, shape):
     assert keyed(strong.bow_tie(graph)) == brute_force.bow_tie(edges)
 
 
-def test_strong_components_with_a_hub_and_parts_too_large_for_a_task(spark, at_scale):
+def test_strong_components_with_a_hub_and_dense_rings(spark, at_scale):
     edges = brute_force.random_edges(seed=8, n_edges=120)
     for first in range(2000, 2060, 10):
         ring = [(first + n, first + (n + step) % 7) for n in range(7) for step in (1, 2, 3)]
@@ -88,6 +125,12 @@ def test_strong_components_with_a_hub_and_parts_too_large_for_a_task(spark, at_s
     assert keyed(labels) == brute_force.strong_components(edges)
 
 
+def test_strong_components_of_a_long_chain_of_cycles(spark):
+    edges = path(range(90)) + [(first + 2, first) for first in range(0, 90, 3)]
+    labels = strong.strong_components(edge_frame(spark, edges))
+    assert keyed(labels) == {vertex: vertex - vertex % 3 for vertex in range(90)}
+
+
 def test_distances_from_a_chosen_start(spark):
     edges = edge_frame(spark, arrows("5>3 5>2 3>9 2>9 9>5 7>5 7>8 7>6"))
     expected = {5: (0, None), 2: (1, 5), 3: (1, 5), 9: (2, 2)}
