@@ -81,20 +81,23 @@ def _session(args: Namespace) -> SparkSession:
     return spark
 
 
+def _labelling(args: Namespace) -> dict[str, str | int]:
+    options = ("snapshot_folder", "snapshot_interval", "max_rounds")
+    return {name: getattr(args, name) for name in options}
+
+
 def _link_components(args: Namespace) -> None:
     """Store a dump's mutual links and their components, and report on them."""
     spark = _session(args)
     read = read_json_dump if args.input_format == "json" else read_dump
     workspace = Workspace(spark, args.workspace, args.format)
-    component_jobs.run_link_components(
-        read(spark, args.input), workspace, args.snapshot_interval, args.max_rounds
-    )
+    component_jobs.run_link_components(read(spark, args.input), workspace, **_labelling(args))
 
 
 def _resume(args: Namespace) -> None:
     """Finish a stopped link-components run from its newest snapshot."""
     workspace = Workspace(_session(args), args.workspace, args.format)
-    component_jobs.finish_link_components(workspace, args.snapshot_interval, args.max_rounds)
+    component_jobs.finish_link_components(workspace, **_labelling(args))
 
 
 def _edge_components(args: Namespace) -> None:
@@ -103,9 +106,7 @@ def _edge_components(args: Namespace) -> None:
     labels = component_jobs.store_edge_components(
         read_table(spark, args.input, "edge_list"),
         Workspace(spark, args.workspace, args.format),
-        args.snapshot_folder,
-        args.snapshot_interval,
-        args.max_rounds,
+        **_labelling(args),
     )
     component_summary(labels).show()
 
@@ -179,6 +180,7 @@ def build_parser() -> ArgumentParser:
     target.add_argument("--workspace", required=True, help="folder of the stored datasets")
     target.add_argument("--master", help="Spark master, if not given by spark-submit")
     stored_as.add_argument("--format", choices=FORMATS, default="parquet", help="of the datasets")
+    labelling.add_argument("--snapshot-folder", default=DEFAULT_FOLDER, help="within the workspace")
     labelling.add_argument("--snapshot-interval", type=_positive, default=DEFAULT_INTERVAL)
     labelling.add_argument("--max-rounds", type=_positive, default=DEFAULT_MAX_ROUNDS)
 
@@ -194,8 +196,7 @@ def build_parser() -> ArgumentParser:
     whole_job = command("link-components", _link_components, source, target, stored_as, labelling)
     whole_job.add_argument("--input-format", choices=FORMATS, default="parquet")
     command("resume", _resume, target, stored_as, labelling)
-    edge_job = command("edge-components", _edge_components, source, target, stored_as, labelling)
-    edge_job.add_argument("--snapshot-folder", default=DEFAULT_FOLDER)
+    command("edge-components", _edge_components, source, target, stored_as, labelling)
     command("refresh", _refresh, source, target, stored_as)
     merge = command("merge-links", _merge_links, source, target)
     merge.add_argument("--compact", action="store_true", help="also rewrite the settled links")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from linkweave.operators.component_stats import component_summary, preview, top_components
-from linkweave.operators.components import connected_components
+from linkweave.operators.components import complete_labels, connected_components
 from linkweave.operators.links import mutual_links, pair_edges
 from linkweave.operators.propagation import DEFAULT_MAX_ROUNDS, Propagation, propagate_labels
 from linkweave.sources import schemas
@@ -81,24 +81,21 @@ def report_inputs(dump: Dump, workspace: Workspace) -> None:
     workspace.location(INPUTS).write_note(json.dumps(inputs, indent=2))
 
 
-def replace_pairs(pairs: DataFrame, workspace: Workspace) -> DataFrame:
-    """Overwrite ``mutual_links``, after disowning the snapshots taken of the earlier pairs."""
+def store_mutual_links(dump: Dump, workspace: Workspace) -> DataFrame:
+    """Overwrite ``mutual_links`` with the pairs of ``dump``, and disown the earlier snapshots."""
+    pairs = mutual_links(dump)
     Snapshots(workspace).begin_run()
     return workspace.write(pairs, MUTUAL_LINKS)
 
 
-def store_mutual_links(dump: Dump, workspace: Workspace) -> DataFrame:
-    """Overwrite ``mutual_links`` with the pairs of ``dump`` and return the stored copy."""
-    return replace_pairs(mutual_links(dump), workspace)
-
-
 def label_stored_pairs(
     workspace: Workspace,
     snapshot_interval: int = DEFAULT_INTERVAL,
     max_rounds: int = DEFAULT_MAX_ROUNDS,
+    snapshot_folder: str = DEFAULT_FOLDER,
 ) -> Propagation:
     """Pass labels along the stored pairs, from their newest complete snapshot if they have one."""
-    snapshots = Snapshots(workspace, interval=snapshot_interval)
+    snapshots = Snapshots(workspace, snapshot_folder, snapshot_interval)
     resume_after = max((number for number in snapshots.saved() if number < max_rounds), default=0)
     edges = pair_edges(workspace.read(MUTUAL_LINKS, schemas.MUTUAL_LINKS))
     return propagate_labels(edges, max_rounds, snapshots, resume_after)
@@ -108,15 +105,16 @@ def finish_link_components(
     workspace: Workspace,
     snapshot_interval: int = DEFAULT_INTERVAL,
     max_rounds: int = DEFAULT_MAX_ROUNDS,
+    snapshot_folder: str = DEFAULT_FOLDER,
 ) -> ComponentReport:
     """Label the stored pairs, overwrite ``components`` and report.
 
     This is also how a stopped run is restarted. The stored components are always final: if label
-    passing stops at the cap, contraction completes them.
+    passing stops at the cap, contraction goes on from the labels reached.
     """
-    run = label_stored_pairs(workspace, snapshot_interval, max_rounds)
+    run = label_stored_pairs(workspace, snapshot_interval, max_rounds, snapshot_folder)
     pairs = workspace.read(MUTUAL_LINKS, schemas.MUTUAL_LINKS)
-    final = run.labels if run.converged else connected_components(pair_edges(pairs))
+    final = run.labels if run.converged else complete_labels(run.labels, pair_edges(pairs))
     labels = workspace.write(final.select("vertex", "component"), COMPONENTS)
     report = ComponentReport(
         pairs=pairs,
@@ -138,13 +136,14 @@ def run_link_components(
     workspace: Workspace,
     snapshot_interval: int = DEFAULT_INTERVAL,
     max_rounds: int = DEFAULT_MAX_ROUNDS,
+    snapshot_folder: str = DEFAULT_FOLDER,
 ) -> ComponentReport:
     """Run the whole job. Nothing that an earlier run left in the workspace affects it."""
     if snapshot_interval < 1 or max_rounds < 1:
         raise ValueError("snapshot_interval and max_rounds must be at least 1")
     report_inputs(dump, workspace)
     store_mutual_links(dump, workspace)
-    return finish_link_components(workspace, snapshot_interval, max_rounds)
+    return finish_link_components(workspace, snapshot_interval, max_rounds, snapshot_folder)
 
 
 def store_edge_components(

@@ -1,50 +1,56 @@
 """Jobs that bring the stored results of the main job up to date with a feed of link changes.
 
-Both take the dump and the whole feed since the dump, and may be run again as the feed grows. New
-rows are computed in full before a dataset is overwritten. Should the application die during the
-overwrite itself, the dataset reads as missing, never as partial, and the main job restores it.
+Both take the dump and the whole feed since the dump, and may be run again as the feed grows. A run
+that stops at any point leaves every dataset readable, and a rerun on the same feed completes it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from linkweave.jobs.components import COMPONENTS, MUTUAL_LINKS, replace_pairs
+from linkweave.jobs.components import COMPONENTS, MUTUAL_LINKS
 from linkweave.operators import changes as incremental
 from linkweave.operators.component_stats import compare_labels
 from linkweave.sources import schemas
-from linkweave.sources.scratch import store, stored
+from linkweave.sources.scratch import stored, stores_result
+from linkweave.sources.snapshots import Snapshots
 from linkweave.sources.tables import Dump
 from linkweave.sources.workspace import Workspace
 
 
+def _update_pairs(pairs: DataFrame, workspace: Workspace) -> None:
+    # The snapshots were taken of the earlier pairs, and must not be resumed from.
+    Snapshots(workspace).begin_run()
+    workspace.update(pairs, MUTUAL_LINKS)
+
+
 def refresh_mutual_links(dump: Dump, changes: DataFrame, workspace: Workspace) -> DataFrame:
     """Update ``mutual_links`` and return the difference, ``(page_a, page_b, status)``.
 
     Use :func:`refresh_components` instead if the workspace's ``components`` must stay in step.
     """
-    pairs = workspace.read(MUTUAL_LINKS, schemas.MUTUAL_LINKS)
-    delta = store(incremental.pair_changes(dump, pairs, changes))
-    if delta.n_rows:
-        replace_pairs(stored(incremental.apply_pair_changes(pairs, delta.rows)), workspace)
-    return delta.rows
+    pairs = workspace.read_for_update(MUTUAL_LINKS, schemas.MUTUAL_LINKS)
+    delta = incremental.pair_changes(dump, pairs, changes)
+    if not delta.isEmpty():
+        _update_pairs(incremental.apply_pair_changes(pairs, delta), workspace)
+    return delta
 
 
+@stores_result
 def refresh_components(dump: Dump, changes: DataFrame, workspace: Workspace) -> DataFrame:
     """Update ``components`` and ``mutual_links``, and return the old and new label of each vertex.
 
     The pairs are replaced last. A run that stops before that finds the same pair changes again, and
     applying them to labels that already reflect them does no harm.
     """
-    pairs = workspace.read(MUTUAL_LINKS, schemas.MUTUAL_LINKS)
-    labels = workspace.read(COMPONENTS, schemas.COMPONENTS)
-    delta = store(incremental.pair_changes(dump, pairs, changes))
-    if not delta.n_rows:
-        return stored(compare_labels(labels, labels))
-    new_pairs = stored(incremental.apply_pair_changes(pairs, delta.rows))
-    new_labels = incremental.refresh_components(labels, new_pairs, delta.rows)
+    pairs = workspace.read_for_update(MUTUAL_LINKS, schemas.MUTUAL_LINKS)
+    labels = workspace.read_for_update(COMPONENTS, schemas.COMPONENTS)
+    delta = incremental.pair_changes(dump, pairs, changes)
+    if delta.isEmpty():
+        return compare_labels(labels, labels)
+    new_pairs = incremental.apply_pair_changes(pairs, delta)
+    new_labels = incremental.refresh_components(labels, new_pairs, delta)
     compared = stored(compare_labels(labels, new_labels))
-    current = compared.selectExpr("vertex", "new_component AS component").dropna()
-    workspace.write(current, COMPONENTS)
-    replace_pairs(new_pairs, workspace)
+    workspace.update(new_labels, COMPONENTS)
+    _update_pairs(new_pairs, workspace)
     return compared

@@ -5,8 +5,6 @@ Each operator works out again only the part of its result that the changes can t
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +12,8 @@ from linkweave.functions.changes import ADD, is_valid_change
 from linkweave.operators.components import add_edges
 from linkweave.operators.edges import as_edges, reciprocal_pairs, smaller_end_first, vertices_of
 from linkweave.operators.links import LINK, PAIR, LinkResolver, pair_edges
-from linkweave.operators.skew import skew_join
-from linkweave.sources.scratch import stored
+from linkweave.operators.skew import HotKeys
+from linkweave.sources.scratch import stored, stores_result
 from linkweave.sources.tables import Dump
 
 GAINED, LOST = "gained", "lost"
@@ -38,28 +36,30 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return versions.groupBy(*LINK).agg(latest.alias("latest")).select(*LINK, "latest.*")
 
 
+@stores_result
 def pair_changes(dump: Dump, pairs: DataFrame, changes: DataFrame) -> DataFrame:
     """``(page_a, page_b, status)``: the pairs to add to and remove from the stored ``pairs``.
 
     ``changes`` is the whole feed since the dump; ``pairs`` may already reflect any part of it. Only
-    pairs that a changed link could make or break are checked, from the links into their pages.
+    pairs that a changed link could make or break are checked. The links and the pairs are scanned
+    once, and only the rows among the pages of changed links are shuffled.
     """
     resolver = LinkResolver.from_tables(dump.page, dump.linktarget, dump.redirect).stored()
-    latest = latest_versions(link_versions(changes)).select(*LINK, "is_present")
-    changed = stored(resolver.move_ends(latest, like=changes))
-    touched = smaller_end_first(changed)
-    nearby = skew_join(resolver.destinations, vertices_of(changed).toDF("dst"), "dst", "semi")
-    dumped = replace(resolver, destinations=nearby).move_ends(dump.pagelinks.select(LINK))
-    unchanged = dumped.join(changed, LINK, "anti")
-    edges = as_edges(unchanged).union(as_edges(changed.where("is_present")))
-    now = reciprocal_pairs(edges).toDF(*PAIR).withColumn("is_pair", F.lit(True))
-    before = pairs.withColumn("was_pair", F.lit(True))
+    latest = stored(latest_versions(link_versions(changes)).select(*LINK, "is_present"))
+    changed = stored(resolver.narrowed_to(latest).resolve(latest, "is_present"))
+    nearby = resolver.links_among(dump.pagelinks.select(LINK), stored(vertices_of(changed)))
+    unchanged = stored(nearby.distinct().join(latest, LINK, "anti"))
+    edges = resolver.narrowed_to(unchanged).resolve(unchanged)
+    edges = edges.unionByName(as_edges(changed.where("is_present")))
+    touched = stored(smaller_end_first(changed).toDF(*PAIR))
+    now = reciprocal_pairs(edges).toDF(*PAIR).withColumn("status", F.lit(GAINED))
+    before = pairs.withColumn("status", F.lit(LOST))
     return (
-        touched.toDF(*PAIR)
-        .join(now, PAIR, "left")
-        .join(before, PAIR, "left")
-        .where("is_pair IS DISTINCT FROM was_pair")
-        .select(*PAIR, F.when(F.col("is_pair"), GAINED).otherwise(LOST).alias("status"))
+        now.unionByName(before)
+        .join(touched, PAIR, "semi")
+        .groupBy(PAIR)
+        .agg(F.expr("if(count(*) = 1, min(status), NULL) AS status"))
+        .dropna()
     )
 
 
@@ -72,14 +72,18 @@ def apply_pair_changes(pairs: DataFrame, delta: DataFrame) -> DataFrame:
     return pairs.join(delta, PAIR, "anti").unionByName(_with_status(delta, GAINED))
 
 
+@stores_result
 def refresh_components(labels: DataFrame, new_pairs: DataFrame, delta: DataFrame) -> DataFrame:
     """The labels of ``new_pairs``, from the stored ``labels`` that preceded the pair changes.
 
     A component that lost a pair may have split, so its pairs are labelled afresh. Every other
     component can only merge, and takes part as a single vertex.
     """
-    weakened = labels.join(vertices_of(pair_edges(_with_status(delta, LOST))), "vertex", "semi")
-    intact = stored(skew_join(labels, weakened.select("component").distinct(), "component", "anti"))
-    unlabelled = pair_edges(new_pairs).join(intact.selectExpr("vertex AS src"), "src", "anti")
+    losers = _with_status(delta, LOST).selectExpr("page_a AS vertex")
+    weakened = stored(labels.join(losers, "vertex", "semi").select("component").distinct())
+    giants = HotKeys.of(labels, "component")
+    intact = stored(giants.join(labels, weakened, "anti"))
+    loose = stored(giants.join(labels, weakened, "semi").selectExpr("vertex AS src"))
+    unlabelled = pair_edges(new_pairs).join(loose, "src", "semi")
     gained = pair_edges(_with_status(delta, GAINED))
     return add_edges(intact, stored(unlabelled.unionByName(gained)))

@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from linkweave.errors import NotConvergedError
 from linkweave.operators.edges import as_edges, vertices_of
 from linkweave.operators.propagation import DEFAULT_MAX_ROUNDS
-from linkweave.operators.skew import skew_join
+from linkweave.operators.skew import join_ends, skew_join
 from linkweave.session import MIN_ROWS_PER_TASK, SHUFFLE_PARTITIONS, row_limit, settings, task_count
 from linkweave.sources.schemas import schema_of
-from linkweave.sources.scratch import ScratchTable, store, stores_result
+from linkweave.sources.scratch import ScratchTable, store, stored, stores_result
 from linkweave.sources.snapshots import Snapshots
 
 # How many times faster a task gets through its rows here than in a join or an aggregate.
@@ -132,11 +132,22 @@ def connected_components(
     raise NotConvergedError(f"components were still merging after {max_rounds} rounds")
 
 
+def complete_labels(labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """The final labels of stored ``edges``, from stored ``labels`` that are not final yet.
+
+    Vertices that share a label are known to be connected, and take part as one.
+    """
+    labels = labels.select("vertex", "component")
+    between = as_edges(join_ends(edges, labels), "src_component", "dst_component")
+    return relabel(labels, connected_components(between.where("src <> dst").distinct()))
+
+
 def add_edges(labels: DataFrame, edges: DataFrame) -> DataFrame:
     """The final stored ``labels`` of a graph, brought up to date with further stored ``edges``.
 
     The earlier edges are not needed: a known vertex stands in for them with one edge to its label.
     """
-    anchors = as_edges(labels.join(vertices_of(edges), "vertex", "semi"), "vertex", "component")
+    touched = labels.join(stored(vertices_of(edges)), "vertex", "semi")
+    anchors = as_edges(touched, "vertex", "component")
     merged = connected_components(as_edges(edges).unionByName(anchors))
-    return relabel(labels, merged).unionByName(merged.join(labels, "vertex", "anti"))
+    return relabel(labels, merged).unionByName(merged.join(vertices_of(anchors), "vertex", "anti"))

@@ -23,9 +23,9 @@ _RUN_MARKER = "_RUN"
 class Snapshots:
     """The snapshots of one run, at ``<folder>/iteration_<n>`` in a workspace.
 
-    The folder records the id of the run that owns it, and a snapshot is stamped with that id once
-    it is complete. Half-written snapshots and those of earlier runs are thereby passed over
-    without anything being deleted. So are those of a run that labelled another ``subject``.
+    The workspace records the id of its current run on each ``subject``, and a snapshot is stamped
+    with that id once it is complete. Half-written snapshots, those of earlier runs and those of
+    another subject are thereby passed over, in any folder, without anything being deleted.
     """
 
     def __init__(
@@ -40,14 +40,13 @@ class Snapshots:
         self.interval = interval
         self._workspace = workspace
         self._folder = folder
-        self._subject = subject
-        owner = self._marker(folder).read_note()
-        self._run_id = owner if owner.startswith(f"{subject}:") else ""
+        self._current_run = workspace.location(f"{_RUN_MARKER}_{subject}")
+        self._run_id = self._current_run.read_note()
 
     def begin_run(self) -> Snapshots:
-        """Disown whatever the folder holds, because the input is about to change."""
-        self._run_id = f"{self._subject}:{uuid.uuid4().hex}"
-        self._marker(self._folder).write_note(self._run_id)
+        """Disown all snapshots of the subject, because the input is about to change."""
+        self._run_id = uuid.uuid4().hex
+        self._current_run.write_note(self._run_id)
         return self
 
     def is_due(self, round_no: int) -> bool:

@@ -18,6 +18,7 @@ _FORMAT_OPTIONS = {
 }
 FORMATS = tuple(_FORMAT_OPTIONS)
 
+_UPDATES = "updates"
 _SUCCESS_MARKER = "_SUCCESS"
 _WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -52,17 +53,44 @@ class Workspace:
 
     def has(self, name: str) -> bool:
         """Whether dataset ``name`` was written to its end."""
-        return (self.location(name) / _SUCCESS_MARKER).exists()
+        return (self._current(name) / _SUCCESS_MARKER).exists()
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """A stored dataset. JSON needs ``schema`` to keep types and all-null columns."""
         if not self.has(name):
             raise MissingDatasetError(f"no complete dataset {name} under {self.root.uri}")
-        path = self.location(name).uri
+        path = self._current(name).uri
         return self.spark.read.load(path, self.file_format, schema, **self.options)
 
     def write(self, frame: DataFrame, name: str) -> DataFrame:
         """Replace dataset ``name`` whole and return the stored copy."""
-        writer = frame.write.options(**self.options).option(_WRITE_SUCCESS_MARKER, True)
-        writer.save(self.location(name).uri, self.file_format, "overwrite")
+        self._save(frame, self.location(name))
+        if self._switch(name).read_note():
+            self._switch(name).write_note("")
         return self.read(name, frame.schema)
+
+    def update(self, frame: DataFrame, name: str) -> DataFrame:
+        """Replace a dataset by rows that may come from :meth:`read_for_update`, losing nothing.
+
+        The new version is written beside the old one, and a marker then switches readers to it.
+        Only then is the dataset's own folder brought up to date, and the marker cleared. Wherever
+        the application stops, :meth:`read` finds the whole old version or the whole new one.
+        """
+        self._save(frame, self.location(f"{_UPDATES}/{name}"))
+        self._switch(name).write_note("current")
+        return self.read_for_update(name, frame.schema)
+
+    def read_for_update(self, name: str, schema: StructType) -> DataFrame:
+        """A stored dataset from its own folder, after finishing an update that was cut short."""
+        rows = self.read(name, schema)
+        return self.write(rows, name) if self._switch(name).read_note() else rows
+
+    def _switch(self, name: str) -> Location:
+        return self.location(f"{_UPDATES}/{name}/_CURRENT")
+
+    def _current(self, name: str) -> Location:
+        return self.location(f"{_UPDATES}/{name}" if self._switch(name).read_note() else name)
+
+    def _save(self, frame: DataFrame, folder: Location) -> None:
+        writer = frame.write.options(**self.options).option(_WRITE_SUCCESS_MARKER, True)
+        writer.save(folder.uri, self.file_format, "overwrite")

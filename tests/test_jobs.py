@@ -2,14 +2,17 @@
 
 import json
 import logging
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from linkweave import (
     NotConvergedError,
     Snapshots,
+    Workspace,
     finish_link_components,
     read_dump,
     read_table,
@@ -19,7 +22,11 @@ from linkweave.jobs import components as job
 from linkweave.jobs import dumps, refresh
 from linkweave.jobs.link_table import LinkTable
 from linkweave.operators.component_stats import component_members
+from linkweave.plans import components, edge_lists
 from linkweave.sources import schemas
+from linkweave.sources.scratch import stored
+from tests import brute_force
+from tests.event_log import watching
 from tests.made_up_wiki import START
 from tests.support import TARGET_OFFSET, arrows, edge_frame, frame, keyed, path, rows, tiny_dump
 
@@ -37,16 +44,22 @@ def feed(spark, *changes):
     return frame(spark, values, schemas.LINK_CHANGES)
 
 
-def test_the_whole_job(spark, workspace, caplog):
-    # The two-way links, one-way links and redirects of a small wiki with four components.
-    pairs = arrows("1>2 1>13 2>23 5>9 15>17 16>17 17>25 23>32 27>31 32>33")
+WIKI_PAIRS = arrows("1>2 1>13 2>23 5>9 15>17 16>17 17>25 23>32 27>31 32>33")
+
+
+@pytest.fixture
+def wiki(spark):
+    """A small wiki with four components: its two-way links, one-way links and redirects."""
     one_way = arrows("1>1 3>1 5>7 5>10 10>11 27>29 29>31")
     redirects = arrows("6>7 8>9 14>1 19>20 24>25 28>29 30>31")
-    dump = tiny_dump(spark, both_ways(pairs) + one_way, redirects, without_page=[20])
+    return tiny_dump(spark, both_ways(WIKI_PAIRS) + one_way, redirects, without_page=[20])
+
+
+def test_the_whole_job(wiki, workspace, caplog):
     with caplog.at_level(logging.INFO, "linkweave"):
-        report = run_link_components(dump, workspace)
+        report = run_link_components(wiki, workspace)
 
-    assert rows(workspace.read("mutual_links")) == pairs
+    assert rows(workspace.read("mutual_links")) == WIKI_PAIRS
     assert rows(component_members(workspace.read("components"))) == [
         (1, 6, [1, 2, 13, 23, 32, 33]),
         (5, 2, [5, 9]),
@@ -61,6 +74,45 @@ def test_the_whole_job(spark, workspace, caplog):
         assert line in caplog.text
     stored_report = json.loads(workspace.location("report.json").read_note())
     assert stored_report["largest"][0] == {"place": 1, "component": 1, "size": 6}
+    assert json.loads(workspace.location("inputs.json").read_note()) == {
+        name: {"n_rows": len(rows(table)), "schema": dict(table.dtypes)}
+        for name, table in wiki.tables().items()
+    }
+
+
+def test_the_whole_job_from_json_to_json_lines(spark, wiki, tmp_path):
+    for name, table in wiki.tables().items():
+        records = json.dumps(table.toArrow().to_pylist(), indent=2)
+        (tmp_path / f"{name.removeprefix('wiki_')}.jsonl").write_text(records)
+    labelled = dumps.run_json_components(spark, str(tmp_path), str(tmp_path / "out"))
+    labels = brute_force.components(WIKI_PAIRS)
+    assert rows(labelled) == [(*pair, labels[pair[0]]) for pair in WIKI_PAIRS]
+
+    files = (tmp_path / "out/checkpoint/iteration_3").glob("part-*.json")
+    snapshot = [json.loads(line) for file in files for line in file.read_text().splitlines()]
+    assert sorted((row["vertex"], row["component"]) for row in snapshot) == sorted(
+        brute_force.smallest_within(WIKI_PAIRS, 3).items()
+    )
+
+
+def test_component_sizes_arrive_largest_first(spark, roots):
+    delivered = components.component_sizes(spark, roots["small"]).collect()
+    assert len({row.size for row in delivered}) > 2
+    assert delivered == sorted(delivered, key=lambda row: (-row.size, row.component))
+
+
+@pytest.mark.parametrize(("tables", "converged"), [("small", False), ("empty", True)])
+def test_a_capped_labelling_stores_whether_it_converged(spark, root, workspace, converged):
+    edge_lists.components_round_cap(spark, root, workspace=workspace.root.uri)
+    assert json.loads(workspace.location("labelling.json").read_note())["converged"] is converged
+
+
+def test_snapshots_go_to_the_chosen_folder_and_lapse_with_their_pairs(wiki, workspace):
+    run_link_components(wiki, workspace, snapshot_folder="elsewhere")
+    assert Snapshots(workspace, "elsewhere").saved() == [3]
+    assert not workspace.location("checkpoint").exists()
+    job.store_mutual_links(wiki, workspace)
+    assert Snapshots(workspace, "elsewhere").saved() == []
 
 
 def test_an_earlier_run_leaves_no_trace(spark, workspace):
@@ -86,7 +138,7 @@ def test_a_restart_goes_on_from_the_newest_complete_snapshot(
     job.label_stored_pairs(workspace, max_rounds=stop_after)
     # A half-written snapshot, made up for the test.
     half_written = Path(workspace.location("checkpoint/iteration_9").uri)
-    half_written.mkdir()
+    half_written.mkdir(parents=True)
     (half_written / "part-0.parquet").write_bytes(b"PAR1")
 
     report = finish_link_components(workspace)
@@ -148,6 +200,38 @@ def test_refreshing_components_through_splits_merges_and_replays(spark, workspac
     assert rows(workspace.read("mutual_links")) == arrows("1>2 3>4 4>5 5>6 7>8 7>9")
 
 
+def test_a_short_feed_shuffles_only_the_links_among_its_pages(spark, workspace):
+    dump = tiny_dump(spark, path(range(400)))
+    every_link = spark.range(400 * 400).selectExpr(
+        "id DIV 400 AS pl_from", "0L AS pl_from_namespace", f"id % 400 + {TARGET_OFFSET} AS target"
+    )
+    dump = replace(dump, pagelinks=stored(every_link.toDF(*schemas.PAGELINKS.names)))
+    job.store_mutual_links(dump, workspace)
+    changes = feed(spark, *((n, 0, "remove", n, n + 10) for n in range(5)))
+    with watching(spark) as activity:
+        delta = refresh.refresh_mutual_links(dump, changes, workspace)
+    assert rows(delta) == [(n, n + 10, "lost") for n in range(5)]
+    assert sum(activity.shuffled_by_job) < 10 * 400
+
+
+@pytest.mark.parametrize("n_writes_done", [0, 1])
+def test_a_refresh_that_dies_while_writing_loses_nothing(spark, workspace, n_writes_done):
+    dump, changes = tiny_dump(spark, arrows("1>2 2>1 3>4")), feed(spark, (1, 0, "add", 4, 3))
+    versions = [[(1, 2)], [(1, 2), (3, 4)]]
+    job.store_mutual_links(dump, workspace)
+    save, conditions = Workspace._save, ["true"] * n_writes_done + ["isnull(raise_error('stop'))"]
+
+    def save_or_fail(self, data, folder):
+        save(self, data.where(conditions.pop(0)), folder)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(PySparkException, match="stop"):
+        patch.setattr(Workspace, "_save", save_or_fail)
+        refresh.refresh_mutual_links(dump, changes, workspace)
+    assert rows(workspace.read("mutual_links")) == versions[n_writes_done]
+    refresh.refresh_mutual_links(dump, changes, workspace)
+    assert rows(spark.read.parquet(workspace.location("mutual_links").uri)) == versions[1]
+
+
 def test_a_late_or_replayed_change_never_overrides_a_newer_one(spark, workspace):
     table = LinkTable(workspace)
     table.load(tiny_dump(spark, arrows("1>2 1>2 3>4 null>4")).pagelinks)
