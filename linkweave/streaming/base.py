@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from linkweave.sources.workspace import Workspace
 
+_POLL_SECONDS = 1
+
 
 class FileStreamJob(ABC):
     """Keeps a result in ``workspace`` current with the Parquet files that arrive in ``inbox``.
@@ -62,6 +64,32 @@ class FileStreamJob(ABC):
         """The stored result so far."""
 
 
+class QueryChain:
+    """Streaming queries that feed one another, to be waited for and stopped like a single one."""
+
+    def __init__(self, *queries: StreamingQuery) -> None:
+        self.queries = queries
+
+    def processAllAvailable(self) -> None:
+        """Wait until what has arrived so far has passed through all queries."""
+        for query in self.queries:
+            query.processAllAvailable()
+
+    def awaitTermination(self) -> None:
+        """Wait until the last query ends. If any of them fails, stop the others and raise."""
+        try:
+            while not self.queries[-1].awaitTermination(_POLL_SECONDS):
+                for failure in filter(None, (query.exception() for query in self.queries)):
+                    raise failure
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        """Stop all queries."""
+        for query in self.queries:
+            query.stop()
+
+
 def days_of(batch: DataFrame) -> set[date]:
     """The different values of ``event_date`` in a batch, which name the folders it touches."""
     return {row.event_date for row in batch.select("event_date").distinct().collect()}

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from linkweave.operators.components import add_edges
+from linkweave.jobs.label_table import LabelTable
 from linkweave.operators.edges import as_edges
 from linkweave.sources import schemas
-from linkweave.sources.evolving import AlternatingTable
-from linkweave.sources.scratch import scratch_scope
 from linkweave.sources.workspace import Workspace
 from linkweave.streaming.base import FileStreamJob
 
@@ -17,7 +15,7 @@ class ComponentStream(FileStreamJob):
     """Keeps the labels ``(vertex, component)`` of all edges so far.
 
     The labels are the only state: a batch contracts just its own edges and the components they
-    touch, and earlier edges are never needed again.
+    touch, and stores only the difference. Earlier edges are never needed again.
     """
 
     name = "streamed_components"
@@ -25,14 +23,13 @@ class ComponentStream(FileStreamJob):
 
     def __init__(self, inbox: str, workspace: Workspace) -> None:
         super().__init__(inbox, workspace)
-        self._labels = AlternatingTable(workspace, self.name, schemas.COMPONENTS)
+        self._labels = LabelTable(workspace, self.name)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return as_edges(stream)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope():
-            self._labels.replace(add_edges(self._labels.read(), batch))
+        self._labels.add(batch)
 
     def result(self) -> DataFrame:
-        return self._labels.read()
+        return self._labels.labels()

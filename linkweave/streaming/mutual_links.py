@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkweave.operators.edges import reciprocal_pairs
-from linkweave.operators.links import PAIR, LinkResolver
+from linkweave.operators.links import LINK, PAIR, LinkResolver
 from linkweave.session import settings
-from linkweave.sources.schemas import BIGINT, PAGELINKS, schema_of
+from linkweave.sources.schemas import EDGE_LIST, MUTUAL_LINKS, PAGELINKS
+from linkweave.sources.scratch import scratch_scope
 from linkweave.sources.workspace import Workspace, no_rows
-from linkweave.streaming.base import FileStreamJob
-
-_APPENDED = schema_of(page_a=BIGINT, page_b=BIGINT, batch_id=BIGINT)
+from linkweave.streaming.base import FileStreamJob, QueryChain
 
 # The state holds every edge ever seen, so it lives on disk and a batch uploads only its changes.
 _STATE_SETTINGS = {
@@ -25,19 +23,19 @@ _STATE_SETTINGS = {
 }
 
 
-class MutualLinkStream(FileStreamJob):
-    """Appends each pair ``(page_a, page_b)`` once, in the batch that brings its second direction.
+class PairingStream(FileStreamJob):
+    """Appends each pair ``(page_a, page_b)`` once, in the batch that brings its second edge.
 
-    The state records the directions seen between every two pages. They may arrive any time apart,
-    so it has no watermark. A batch looks up only its own edges and never reads earlier links.
+    Only the first sighting of an edge reaches the aggregate, so a pair's state becomes complete
+    exactly once, and earlier output is never read. The two directions may arrive any time apart,
+    so the state has no watermark.
     """
 
     name = "streamed_mutual_links"
-    schema = PAGELINKS
+    schema = EDGE_LIST
 
-    def __init__(self, inbox: str, workspace: Workspace, resolver: LinkResolver) -> None:
+    def __init__(self, inbox: str, workspace: Workspace) -> None:
         super().__init__(inbox, workspace)
-        self._resolver = resolver.stored()
         self._output = workspace.location(self.name)
 
     def start(self, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
@@ -45,20 +43,49 @@ class MutualLinkStream(FileStreamJob):
             return super().start(every, max_files)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        arrived = self.workspace.spark.read.schema(self.schema).parquet(self.inbox)
-        return reciprocal_pairs(self._resolver.resolve(stream, like=arrived)).toDF(*PAIR)
+        return reciprocal_pairs(stream.dropDuplicates()).toDF(*PAIR)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # A batch holds every complete pair that it touched, also those it merely repeated.
-        earlier = self._appended().where(F.col("batch_id") < batch_id)
-        fresh = batch.join(earlier, PAIR, "anti")
-        fresh.write.parquet((self._output / f"batch_id={batch_id}").uri, "overwrite")
+        batch.write.parquet((self._output / f"batch_id={batch_id}").uri, "overwrite")
 
     def result(self) -> DataFrame:
-        return self._appended().select(PAIR)
-
-    def _appended(self) -> DataFrame:
         spark = self.workspace.spark
         if not self._output.exists():
-            return no_rows(spark, _APPENDED)
-        return spark.read.schema(_APPENDED).parquet(self._output.uri)
+            return no_rows(spark, MUTUAL_LINKS)
+        return spark.read.schema(MUTUAL_LINKS).parquet(self._output.uri).select(PAIR)
+
+
+class MutualLinkStream(FileStreamJob):
+    """Turns arriving raw links into edges, and hands them to a :class:`PairingStream`.
+
+    The plan of a stateful query is fixed when it starts. The links are therefore resolved in a
+    query of their own, batch by batch, where each batch is sampled for the targets that are hot in
+    it. A repeated batch hands over its edges twice, which the pairing ignores.
+    """
+
+    name = "streamed_edges"
+    schema = PAGELINKS
+
+    def __init__(self, inbox: str, workspace: Workspace, resolver: LinkResolver) -> None:
+        super().__init__(inbox, workspace)
+        self._resolver = resolver.stored()
+        handover = workspace.location(self.name)
+        handover.make_folder()
+        self.pairing = PairingStream(handover.uri, workspace)
+
+    def start(self, every: str | None = None, max_files: int | None = None) -> QueryChain:
+        resolving = super().start(every, max_files)
+        if not every:
+            resolving.awaitTermination()
+        return QueryChain(resolving, self.pairing.start(every))
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(LINK).dropna()
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            edges = self._resolver.narrowed_to(batch).resolve(batch)
+            edges.distinct().write.parquet(self.pairing.inbox, "append")
+
+    def result(self) -> DataFrame:
+        return self.pairing.result()

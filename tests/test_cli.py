@@ -6,6 +6,7 @@ import pytest
 
 from linkweave import Workspace
 from linkweave.cli import QUERIES, main
+from linkweave.jobs.label_table import LabelTable
 from linkweave.jobs.link_table import LinkTable
 from linkweave.plans import changes_sql, edge_lists_sql, redirects_sql
 from linkweave.sources import schemas
@@ -79,7 +80,7 @@ def test_a_stream_catches_up_and_stops(run, workspace, tmp_path):
     (tmp_path / "inbox").mkdir()
     made_up_wiki.write_rows(tmp_path / "inbox" / "0.parquet", schemas.EDGE_LIST, [(2, 1)])
     assert run("stream", "components", "--inbox", str(tmp_path / "inbox")) == 0
-    assert keyed(workspace.read("streamed_components/odd")) == {1: 1, 2: 1}
+    assert keyed(LabelTable(workspace, "streamed_components").labels()) == {1: 1, 2: 1}
 
 
 def test_a_missing_table_fails_before_anything_is_written(run, workspace, tmp_path, caplog):

@@ -9,17 +9,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from linkweave.operators.links import LinkResolver
-from linkweave.session import settings
+from linkweave.session import MAX_ROWS_PER_KEY, settings
 from linkweave.streaming.answered_links import AnsweredLinkStream
 from linkweave.streaming.change_ingest import ChangeIngestStream
 from linkweave.streaming.components import ComponentStream
-from linkweave.streaming.mutual_links import MutualLinkStream
+from linkweave.streaming.mutual_links import MutualLinkStream, PairingStream
 from linkweave.streaming.trending import TrendingTargetStream
 from tests import brute_force, made_up_wiki
+from tests.event_log import watching
 from tests.made_up_wiki import START
 from tests.support import TARGET_OFFSET, arrows, keyed, rows, tiny_dump
 
 DAY = timedelta(days=1)
+COALESCE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
 @pytest.fixture(autouse=True)
@@ -43,7 +45,8 @@ def resolver(spark):
 
 def deliver(job, values):
     folder = Path(job.inbox)
-    made_up_wiki.write_rows(folder / f"{len(list(folder.iterdir()))}.parquet", job.schema, values)
+    made_up_wiki.write_rows(unfinished := folder / "_unfinished", job.schema, values)
+    unfinished.rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 def crash_after_writing(job):
@@ -105,12 +108,55 @@ def test_each_pair_is_emitted_once_when_it_completes(inbox, workspace, resolver,
     assert rows(job.result()) == [(3, 4)]
     deliver(job, [link(9, 1), link(4, 3), link(4, 5)])
     crash_after_writing(job)
+    crash_after_writing(job.pairing)
     deliver(job, [link(2, 1)])
     restarted = MutualLinkStream(inbox, workspace, resolver)
     restarted.catch_up()
     assert rows(restarted.result()) == [(1, 2), (3, 4)]
 
 
+def test_a_target_that_turns_hot_after_the_start_is_split(spark, inbox, workspace, at_scale):
+    dump = tiny_dump(spark, [(0, 1)])
+    job = MutualLinkStream(
+        inbox, workspace, LinkResolver.from_tables(dump.page, dump.linktarget, dump.redirect)
+    )
+    with settings(spark, {MAX_ROWS_PER_KEY: 100, COALESCE_PARTITIONS: False}):
+        running = job.start(every="100 milliseconds")
+        try:
+            deliver(job, [link(0, 1)])
+            running.processAllAvailable()
+            with watching(spark) as activity:
+                deliver(job, [link(source, 0) for source in range(1, 6001)])
+                running.processAllAvailable()
+        finally:
+            running.stop()
+    assert rows(job.result()) == [(0, 1)]
+    assert sum(activity.fetched_by_task) > 6000 > 2 * max(activity.fetched_by_task)
+
+
+def test_a_small_batch_does_not_read_the_earlier_pairs(spark, inbox, workspace):
+    job = PairingStream(inbox, workspace)
+    deliver(job, [(n, n ^ 1) for n in range(2000)] + [(0, 5)])
+    job.catch_up()
+    deliver(job, [(0, 1), (5, 0)])
+    with watching(spark) as activity:
+        job.catch_up()
+    assert (activity.n_read, activity.n_written, job.result().count()) == (2, 1, 1001)
+
+
+def test_a_small_batch_does_not_rewrite_the_labels(spark, inbox, workspace):
+    job, edges = ComponentStream(inbox, workspace), [(n, n + 3) for n in range(3000)]
+    deliver(job, edges)
+    job.catch_up()
+    for batch in ([(2000, 2002), (5000, 5001)], [(-1, 17)]):
+        deliver(job, batch)
+        with watching(spark) as activity:
+            job.catch_up()
+        edges += batch
+        assert keyed(job.result()) == brute_force.components(edges)
+        assert activity.n_written < 100 and sum(activity.shuffled_by_job) < 100
+
+
 def test_components_merge_across_batches(inbox, workspace):
     edges = [*brute_force.random_edges(seed=9), (5000, 5000), (6000, None)]
     found = run_roughly(ComponentStream(inbox, workspace), edges)
