@@ -26,7 +26,8 @@ def texts():
 
 @pytest.fixture(scope="module")
 def weights(spark):
-    return frame(spark, [*WEIGHTS.items(), ("b", None), ("absent", 5)], "source string, weight long")
+    given = [*WEIGHTS.items(), ("b", None), ("absent", 5)]
+    return frame(spark, given, "source string, weight long")
 
 
 def test_sources_take_the_weights_in_turn(spark, at_scale, texts):
