@@ -5,9 +5,10 @@ pivot's inverted file. A query reads the files of its own nearest pivots, which
 footrule distance between its ordering and every other. The closest are ranked again by their true
 inner product (Amato, Gennaro and Savino, "MI-File", 2014).
 
-The index is cut into shards of bounded size by a hash of the id, so that dense regions and masses
-of copies are spread evenly, and every block of queries visits every shard. How many candidates to
-rank again depends on the data, and is measured against brute force for a sample of the queries.
+Spark partitions the index into cells, one for each cluster of pivots, and a query visits
+only the cells nearest to it. A crowded cell is cut into shards, and its queries into blocks, so
+every task is bounded. How many cells to visit and how many candidates to rank again depends on the
+data. Both are measured against brute force, for a sample of the queries.
 """
 
 from __future__ import annotations
@@ -16,24 +17,29 @@ import logging
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from linkweave.llm.arrays import Batches, bounds_of, flat_values, list_numbers
-from linkweave.llm.tables import save
-from linkweave.sources.scratch import ScratchTable, stores_result
+from linkweave.llm.tables import broadcast_object, save
+from linkweave.sources.scratch import ScratchTable, scratch_scope, stores_result
 
-RECALL = 0.97
+RECALL = 0.96
 PREFIX_LENGTH = 64
 SAMPLE_QUERIES = 200
 
-# The pivots are broadcast, so their number and their total size are bounded.
+# The pivots and the list of cells are broadcast, so their number and total size are bounded.
 _MAX_PIVOTS, _MAX_PIVOT_VALUES = 1 << 14, 1 << 23
 _VALUES_PER_SHARD = 1 << 20
+_CELLS_PER_FULL_SHARD = 2
+_CENTRING_STEPS = 5
 _DISTANCES_AT_ONCE = 1 << 21
+_MEETING = ("cell", "shard", "block")
 
 log = logging.getLogger(__name__)
 
@@ -108,13 +114,79 @@ class _Shard:
 Probe = Callable[[_Shard, int, np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
 
 
+class Effort(NamedTuple):
+    """How many cells a query visits, and the share of their vectors that it ranks again."""
+
+    n_cells: int
+    share: float
+
+
+def _sample(vectors: DataFrame, n_rows: int) -> DataFrame:
+    return vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(n_rows)
+
+
+def _nearest(distances: np.ndarray, n: int) -> pa.Array:
+    """The numbers of the ``n`` least distances in each row, the least first."""
+    nearest = np.argpartition(distances, n - 1, axis=1)[:, :n]
+    order = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1)
+    ordered = np.take_along_axis(nearest, order, axis=1).astype(np.int16).ravel()
+    return pa.ListArray.from_arrays(n * np.arange(len(distances) + 1, dtype=np.int32), ordered)
+
+
+def _centres(sample: np.ndarray, n_centres: int) -> np.ndarray:
+    """Up to ``n_centres`` directions around which the sample gathers, by spherical k-means."""
+    directions = sample / np.linalg.norm(sample, axis=1, keepdims=True)
+    centres = directions[:n_centres].copy()
+    parts = np.array_split(directions, 1 + len(sample) * len(centres) // _DISTANCES_AT_ONCE)
+    for _ in range(_CENTRING_STEPS):
+        nearest = np.concatenate([(part @ centres.T).argmax(axis=1) for part in parts])
+        # At half weight a centre keeps an empty cell in place, and no one direction can cancel it.
+        centres /= 2
+        np.add.at(centres, nearest, directions)
+        centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    return centres
+
+
 @dataclass(frozen=True)
-class PermutationIndex:
-    """Stored rows ``(vec_id, vector, pivots)``, and the pivots that they refer to."""
+class Pivots:
+    """The unit vectors that others are described by, and the directions of the cells."""
 
-    table: ScratchTable
-    pivots: np.ndarray
+    points: np.ndarray
     prefix_length: int
+    centres: np.ndarray
+
+    @property
+    def n_cells(self) -> int:
+        """The number of cells."""
+        return len(self.centres)
+
+    def describe(self, vectors: DataFrame, n_cells: int, radius: float | None = None) -> DataFrame:
+        """Add the ordered nearest ``pivots``, in a row for each ``nth`` nearest ``cell``."""
+        shared = broadcast_object(vectors.sparkSession, self)
+        step = max(1, _DISTANCES_AT_ONCE // len(self.points))
+
+        def encode(batches: Batches) -> Batches:
+            pivots = shared.value
+            slices = (batch.slice(n, step) for batch in batches for n in range(0, len(batch), step))
+            for rows in slices:
+                matrix = _matrix(rows, "vector")
+                distances = -_on_sphere(matrix, radius) @ pivots.points.T
+                rows = rows.append_column("pivots", _nearest(distances, pivots.prefix_length))
+                yield rows.append_column("cells", _nearest(-matrix @ pivots.centres.T, n_cells))
+
+        schema = "vec_id long, vector array<double>, pivots array<short>, cells array<short>"
+        return vectors.mapInArrow(encode, schema).selectExpr(
+            "vec_id", "vector", "pivots", "posexplode(cells) AS (nth, cell)"
+        )
+
+
+@dataclass(frozen=True)
+class PermutationIndex:
+    """Stored vectors as their ``pivots`` describe them, and the number of shards of each cell."""
+
+    vectors: DataFrame
+    cells: DataFrame
+    pivots: Pivots
     shard_size: int
 
     @classmethod
@@ -143,63 +215,90 @@ class PermutationIndex:
         n_pivots = max(1, min(n_pivots, _MAX_PIVOTS, _MAX_PIVOT_VALUES // n_dimensions))
         sample = _sample(unique.rows, n_pivots).toArrow()
         chosen = _matrix(sample, "vector") if n_rows else np.ones((1, n_dimensions))
-        pivots = _on_sphere(np.unique(chosen, axis=0), radius)
-        prefix_length = min(prefix_length, len(pivots))
-        table = save(_with_pivots(unique.rows, pivots, prefix_length, radius))
-        unique.release()
+        chosen = np.random.default_rng(0).permutation(np.unique(chosen, axis=0))
         shard_size = shard_size or math.ceil(_VALUES_PER_SHARD / n_dimensions)
-        return cls(table, pivots, prefix_length, shard_size)
+        centres = _centres(chosen, 1 + _CELLS_PER_FULL_SHARD * n_rows // shard_size)
+        pivots = Pivots(_on_sphere(chosen, radius), min(prefix_length, len(chosen)), centres)
+
+        described = save(pivots.describe(unique.rows, 1, radius)).rows
+        unique.release()
+        cells = described.groupBy("cell").agg(F.ceil(F.count("*") / shard_size).alias("n_shards"))
+        return cls(described, save(cells).rows, pivots, shard_size)
 
     @stores_result
-    def search(self, queries: DataFrame, k: int, share: float) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, effort: Effort) -> DataFrame:
         """``(query_id, rank, vec_id, score)``: the ``k`` nearest found, other than the query's id.
 
-        The ``share`` of each shard that is closest by footrule is ranked by inner product, with
-        ties to the smaller id. Queries are rows like those indexed, under the same rules.
+        In each visited shard, the vectors that are closest by footrule are ranked by inner product,
+        with ties to the smaller id. A query whose cells hold too few vectors visits all of them.
+        Queries are rows like those indexed, under the same rules.
         """
 
         def probe(shard: _Shard, query_id: int, query: np.ndarray, pivots: np.ndarray) -> tuple:
-            n_candidates = min(len(shard.ids), k + 1 + math.ceil(share * len(shard.ids)))
+            n_candidates = min(len(shard.ids), k + 1 + math.ceil(effort.share * len(shard.ids)))
             closest = np.argpartition(shard.queue(pivots), n_candidates - 1)[:n_candidates]
             return shard.rerank(query_id, query, np.sort(closest), k)
 
-        return self._best(self._fitting(queries), k, probe, "score")
-
-    def share_for_recall(
+        queries = self._fitting(queries)
+        found = self._best(queries, k, effort.n_cells, probe, "score")
+        if effort.n_cells < self.pivots.n_cells:
+            found = save(found).rows
+            served = found.where(F.col("rank") == k).select("query_id")
+            short = queries.join(served.toDF("vec_id"), "vec_id", "anti")
+            rest = self._best(short, k, self.pivots.n_cells, probe, "score")
+            found = found.join(served, "query_id", "semi").unionByName(rest)
+        return found.drop("nth")
+
+    def effort_for_recall(
         self, queries: DataFrame, k: int, recall: float, n_queries: int = SAMPLE_QUERIES
-    ) -> float:
-        """The least ``share`` at which a sample of the queries finds ``recall`` of its nearest."""
+    ) -> Effort:
+        """The effort at which a sample of the queries finds ``recall`` of its true ``k`` nearest.
+
+        Half of the misses may lie in cells that are not visited, and half too far by footrule.
+        """
 
         def probe(shard: _Shard, query_id: int, query: np.ndarray, pivots: np.ndarray) -> tuple:
             best, scores = shard.rerank(query_id, query, np.arange(len(shard.ids)), k)
             queue = shard.queue(pivots)
             return best, scores, np.searchsorted(np.sort(queue), queue[best]) / len(queue)
 
-        sample = _sample(self._fitting(queries), n_queries)
-        nearest = self._best(sample, k, probe, "score", "share")
-        return nearest.agg(F.percentile("share", recall)).first()[0] or 0.0
+        sample, quantile = _sample(self._fitting(queries), n_queries), (1 + recall) / 2
+        with scratch_scope():
+            nearest = self._best(sample, k, self.pivots.n_cells, probe, "score", "share")
+            needed = (F.percentile(figure, quantile) for figure in ("nth", "share"))
+            nth, share = nearest.agg(*needed).first()
+        return Effort(math.ceil(nth or 0) + 1, share or 0.0)
 
     def _fitting(self, queries: DataFrame) -> DataFrame:
-        return _one_per_id(_usable(queries), self.pivots.shape[1] - 1)
-
-    def _best(self, queries: DataFrame, k: int, probe: Probe, *figures: str) -> DataFrame:
-        """Probe every shard with every query, and keep each query's ``k`` highest scores."""
-        if k < 1:
-            raise ValueError("k must be at least 1")
-        asked = save(_with_pivots(queries, self.pivots, self.prefix_length))
-        n_pivots = len(self.pivots)
-        n_shards = max(1, math.ceil(self.table.n_rows / self.shard_size))
-        n_cores = queries.sparkSession.sparkContext.defaultParallelism
-        n_blocks = max(math.ceil(asked.n_rows / self.shard_size), math.ceil(n_cores / n_shards))
-
-        def cells(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
-            placed = rows.selectExpr(
-                "*",
-                f"int(pmod(hash(vec_id), {n_own})) AS {own}",
-                f"explode(sequence(0, {n_other - 1})) AS {other}",
+        return _one_per_id(_usable(queries), self.pivots.points.shape[1] - 1)
+
+    def _meetings(self, visits: ScratchTable) -> PandasCogroupedOps:
+        """Each block of a cell's queries together with each shard of its vectors."""
+        n_cores = self.vectors.sparkSession.sparkContext.defaultParallelism
+        block_size = min(self.shard_size, 1 + visits.n_rows // n_cores)
+        n_blocks = F.ceil(F.count("*") / block_size).alias("n_blocks")
+        grid = save(
+            visits.rows.groupBy("cell").agg(n_blocks).join(self.cells, "cell"),
+            n_meetings=F.expr("sum(n_blocks * n_shards)"),
+        )
+
+        def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
+            placed = rows.join(F.broadcast(grid.rows), "cell").selectExpr(
+                *rows.columns,
+                f"pmod(xxhash64(vec_id), n_{own}s) AS {own}",
+                f"explode(sequence(0, n_{other}s - 1)) AS {other}",
             )
-            n_tasks = 2 * max(n_shards, n_cores)
-            return placed.repartition(n_tasks, "shard", "block").groupBy("shard", "block")
+            return placed.repartition(grid.metrics["n_meetings"] or 1, *_MEETING).groupBy(*_MEETING)
+
+        return dealt(visits.rows, "block", "shard").cogroup(dealt(self.vectors, "shard", "block"))
+
+    def _best(
+        self, queries: DataFrame, k: int, n_cells: int, probe: Probe, *figures: str
+    ) -> DataFrame:
+        """Probe the shards of each query's nearest cells, and keep its ``k`` highest scores."""
+        if k < 1 or n_cells < 1:
+            raise ValueError("a query must ask for a neighbour and visit a cell")
+        n_pivots = len(self.pivots.points)
 
         def visit(block: pa.Table, rows: pa.Table) -> pa.Table:
             if not len(block) or not len(rows):
@@ -207,45 +306,22 @@ class PermutationIndex:
             shard, query_ids = _Shard(rows, n_pivots), block["vec_id"].to_numpy()
             asking = zip(query_ids, _matrix(block, "vector"), _matrix(block, "pivots"))
             found, *values = zip(*(probe(shard, *query) for query in asking))
+            asker = list_numbers(np.array(list(map(len, found))))
             return pa.table(
                 {
-                    "query_id": query_ids[list_numbers(np.array(list(map(len, found))))],
+                    "query_id": query_ids[asker],
+                    "nth": block["nth"].take(asker),
                     "vec_id": shard.ids[np.concatenate(found)],
                     **dict(zip(figures, map(np.concatenate, values))),
                 }
             )
 
-        blocks = cells(asked.rows, "block", n_blocks, "shard", n_shards)
-        shards = cells(self.table.rows, "shard", n_shards, "block", n_blocks)
-        schema = ", ".join(["query_id long, vec_id long", *(f"{name} double" for name in figures)])
+        visits = save(self.pivots.describe(queries, min(n_cells, self.pivots.n_cells)))
+        columns = ["query_id long, nth int, vec_id long", *(f"{name} double" for name in figures)]
+        found = self._meetings(visits).applyInArrow(visit, ", ".join(columns))
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         rank = F.row_number().over(nearest_first).alias("rank")
-        found = blocks.cogroup(shards).applyInArrow(visit, schema)
-        return found.select("query_id", rank, "vec_id", *figures).where(F.col("rank") <= k)
-
-
-def _sample(vectors: DataFrame, n_rows: int) -> DataFrame:
-    return vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(n_rows)
-
-
-def _with_pivots(
-    vectors: DataFrame, pivots: np.ndarray, length: int, radius: float | None = None
-) -> DataFrame:
-    """Add ``pivots``: the numbers of the ``length`` nearest pivots, nearest first."""
-    shared = vectors.sparkSession.sparkContext.broadcast(pivots)
-    step = max(1, _DISTANCES_AT_ONCE // len(pivots))
-
-    def encode(batches: Batches) -> Batches:
-        slices = (batch.slice(at, step) for batch in batches for at in range(0, len(batch), step))
-        for rows in slices:
-            distances = -_on_sphere(_matrix(rows, "vector"), radius) @ shared.value.T
-            nearest = np.argpartition(distances, length - 1, axis=1)[:, :length]
-            order = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1)
-            nearest = np.take_along_axis(nearest, order, axis=1).astype(np.int16)
-            offsets = length * np.arange(len(rows) + 1, dtype=np.int32)
-            yield rows.append_column("pivots", pa.ListArray.from_arrays(offsets, nearest.ravel()))
-
-    return vectors.mapInArrow(encode, "vec_id long, vector array<double>, pivots array<short>")
+        return found.select("query_id", rank, "vec_id", "nth", *figures).where(F.col("rank") <= k)
 
 
 @stores_result
@@ -258,6 +334,6 @@ def nearest_neighbours(
     are fewer than ``k``, and nothing if there are none.
     """
     index = PermutationIndex.build(vectors)
-    share = index.share_for_recall(queries, k, recall)
-    log.info("a recall of %.2f takes %.1f%% of the vectors as candidates", recall, 100 * share)
-    return index.search(queries, k, share)
+    effort = index.effort_for_recall(queries, k, recall)
+    log.info("a recall of %.2f takes %s of %d cells", recall, effort, index.pivots.n_cells)
+    return index.search(queries, k, effort)

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from linkweave.llm.neighbours import PermutationIndex, nearest_neighbours
+from linkweave.llm.neighbours import Effort, PermutationIndex, nearest_neighbours
 from tests.llm.made_up_corpus import with_clashing_columns
 from tests.support import frame, rows
 
@@ -24,15 +24,21 @@ def recall(found: list[tuple], expected: list[tuple]) -> float:
     return len(pairs[0] & pairs[1]) / len(expected)
 
 
-def test_clustered_vectors_need_few_candidates(spark):
+def test_clustered_vectors_need_few_cells_and_candidates(spark):
     random = np.random.default_rng(0)
     vectors = random.normal(size=(40, 24))[random.integers(40, size=3000)]
     vectors += random.normal(0, 0.4, vectors.shape)
     table = frame(spark, enumerate(vectors), VECTORS)
-    index, queries = PermutationIndex.build(table, shard_size=1000), table.where("vec_id % 10 = 0")
-    share = index.share_for_recall(queries, 10, recall=0.97, n_queries=60)
-    found = rows(index.search(queries, 10, share))
-    assert share < 0.1 and recall(found, exact(vectors, range(0, 3000, 10), 10)) > 0.95
+    index, queries = PermutationIndex.build(table, shard_size=200), table.where("vec_id % 10 = 0")
+    effort = index.effort_for_recall(queries, 10, recall=0.96, n_queries=100)
+    visited = effort.n_cells / index.pivots.n_cells
+    assert visited < 0.1 and visited * effort.share < 0.03
+    found = rows(index.search(queries, 10, effort))
+    assert recall(found, exact(vectors, range(0, 3000, 10), 10)) > 0.95
+
+    # No cell holds a thousand vectors, so these queries have to look further than they were told.
+    found = rows(index.search(table.where("vec_id < 3"), 1000, Effort(n_cells=1, share=0)))
+    assert found == exact(vectors, range(3), 1000)
 
 
 @pytest.mark.parametrize("spread", [0, 1])
