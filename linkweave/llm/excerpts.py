@@ -6,7 +6,8 @@ windows mostly share their anchor, and together they are an *excerpt*. An exact
 all excerpts of an anchor therefore misses nothing, and never needs to see the whole corpus.
 
 1. The anchors alone are counted. Most occur in one document, and their text stays where it is.
-2. The excerpts of the other anchors are grouped by anchor and given to the matcher.
+2. The excerpts of the other anchors are grouped by anchor and given to the matcher. They overlap,
+   so they may outgrow the corpus. They then move in several portions, which bounds the disk used.
 3. An anchor of very many documents is split into parts. What is repeated within a part is settled.
    The rest goes through all steps again, with each whole window as its own anchor.
 
@@ -19,7 +20,6 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -43,7 +43,7 @@ from linkweave.llm.arrays import (
     whole_groups,
 )
 from linkweave.llm.tables import doc_id, save, text_version, whole_text
-from linkweave.sources.scratch import stores_result
+from linkweave.sources.scratch import ScratchTable, stores_result
 
 DOCUMENTS_PER_GROUP = 4096
 
@@ -51,6 +51,8 @@ _BLOCK_BYTES = 4 << 20
 _BLOCKS_PER_TASK = 4
 _BATCH_BYTES = 512 << 10
 _SYMBOLS_IN_CACHE = 1 << 15
+# What an excerpt takes in a shuffle besides one window of text.
+_OVERHEAD_BYTES = 40
 _EXCERPT = (
     "group long, is_split boolean, doc_id long, version long, text binary, n_windows int, "
     "starts array<long>"
@@ -91,11 +93,12 @@ class RepeatSearch:
     """How to look for repeated windows.
 
     ``match`` says for each window of each occurrence, in order, whether an earlier document has it.
-    It gets about ``batch_size`` occurrences at a time.
+    It gets about ``batch_size`` occurrences at a time. A symbol typically takes ``symbol_bytes``.
     """
 
     window: int
     gram: int
+    symbol_bytes: int
     symbols: Callable[[np.ndarray, np.ndarray], Symbols]
     match: Callable[[Excerpts, int], np.ndarray]
     batch_size: int
@@ -167,9 +170,10 @@ def _unpacked(rows: pa.Table | pa.RecordBatch, name: str, dtype: type) -> np.nda
 def _shared_anchors(
     blocks: DataFrame, search: RepeatSearch, n_buckets: int, n_tasks: int
 ) -> DataFrame:
-    """``(block, anchors, parts)``: a block's anchors that two documents have, and their splits.
+    """The ``anchors`` of each ``block`` that two documents have, and into how many ``parts``.
 
-    A block reports each anchor once, with its number of documents, so no anchor is a hot key.
+    A block reports each anchor once, with its number of documents, so no anchor is a hot key. The
+    result has a row for each block and ``bucket`` of anchors, with its number of excerpts.
     """
 
     def count(key: tuple[pa.Scalar], block: pa.Table) -> pa.Table:
@@ -187,16 +191,18 @@ def _shared_anchors(
         bucket, packed = _packed_by(bucket_of, anchors=distinct, n_docs=n_docs)
         return pa.table({"bucket": bucket, "block": pa.repeat(key[0], len(bucket)), **packed})
 
-    def add_up(bucket: pa.Table) -> pa.Table:
+    def add_up(key: tuple[pa.Scalar], bucket: pa.Table) -> pa.Table:
         raw, bounds = flat_bytes(bucket["anchors"])
         anchors = raw.view(np.uint64)
         sender = np.repeat(bucket["block"].to_numpy(), np.diff(bounds) // anchors.itemsize)
-        anchor = pd.factorize(anchors)[0]
-        n_docs = np.bincount(anchor, _unpacked(bucket, "n_docs", np.int32))[anchor]
+        anchor, reported = pd.factorize(anchors)[0], _unpacked(bucket, "n_docs", np.int32)
+        n_docs = np.bincount(anchor, reported)[anchor]
         shared = n_docs > 1
         parts = np.ceil(n_docs[shared] / search.documents_per_group).astype(np.uint32)
         block, packed = _packed_by(sender[shared], anchors=anchors[shared], parts=parts)
-        return pa.table({"block": block, **packed})
+        n_excerpts = np.bincount(np.searchsorted(block, sender[shared]), reported[shared])
+        sizes = {"bucket": pa.repeat(key[0], len(block)), "n_excerpts": n_excerpts.astype(np.int64)}
+        return pa.table({"block": block, **packed, **sizes})
 
     counts = (
         blocks.select("block", "doc_id", "text")
@@ -205,7 +211,9 @@ def _shared_anchors(
         .applyInArrow(count, "bucket long, block long, anchors binary, n_docs binary")
     )
     buckets = counts.repartition(n_tasks, "bucket").groupBy("bucket")
-    return buckets.applyInArrow(add_up, "block long, anchors binary, parts binary")
+    return buckets.applyInArrow(
+        add_up, "block long, anchors binary, parts binary, bucket long, n_excerpts long"
+    )
 
 
 def _cut_batch(
@@ -293,36 +301,53 @@ def _match_batch(rows: pa.Table, search: RepeatSearch) -> Iterator[pa.Table]:
     yield outcome(row, np.zeros_like(row), n_windows[row] + search.window - 1, rows["text"])
 
 
-def _search_once(pieces: DataFrame, n_bytes: int, search: RepeatSearch) -> DataFrame:
-    """Search texts that begin at ``start`` of their documents. Unsettled spans keep their text."""
+def _search_once(
+    pieces: DataFrame, n_bytes: int, corpus_bytes: int, search: RepeatSearch
+) -> Iterator[ScratchTable]:
+    """Search texts that begin at ``start`` of their documents, and store the spans in portions.
+
+    Unsettled spans keep their text. The metric ``n_bytes`` is the room that they take once every
+    window is an excerpt of its own.
+    """
     n_cores = pieces.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(n_cores, math.ceil(n_bytes / _BLOCK_BYTES / _BLOCKS_PER_TASK))
     n_blocks = n_tasks * _BLOCKS_PER_TASK
     blocks = pieces.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)))
-    shared = save(_shared_anchors(blocks, search, n_blocks, n_tasks)).rows
+    excerpt_bytes = search.window * search.symbol_bytes + _OVERHEAD_BYTES
+    shared = save(
+        _shared_anchors(blocks, search, n_blocks, n_tasks),
+        n_bytes=F.sum("n_excerpts") * excerpt_bytes,
+    )
 
     def match(batches: Batches) -> Batches:
         for rows in whole_groups(batches, "group", search.batch_size):
             for table in _match_batch(rows, search):
                 yield from table.to_batches()
 
-    groups = _cut_excerpts(blocks, shared, search, n_tasks).repartition(n_tasks, "group")
-    return groups.sortWithinPartitions("group").mapInArrow(match, _OUTCOME)
+    portion_bytes = max(corpus_bytes, n_cores * _BLOCKS_PER_TASK * _BLOCK_BYTES)
+    n_portions = math.ceil((shared.metrics["n_bytes"] or 1) / portion_bytes)
+    room = F.sum(F.expr(f"octet_length(text) * (end - start - {search.window - 1})"))
+    for portion in range(n_portions):
+        anchors = shared.rows.where(F.col("bucket") % n_portions == portion)
+        excerpts = _cut_excerpts(blocks, anchors.drop("bucket", "n_excerpts"), search, n_tasks)
+        groups = excerpts.repartition(n_tasks, "group").sortWithinPartitions("group")
+        yield save(groups.mapInArrow(match, _OUTCOME), n_bytes=room)
+    shared.release()
 
 
 @stores_result
 def _repeated_spans(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     """``(doc_id, version, starts, ends)``: spans that cover the repeated windows, in any order."""
     pieces = texts.where("doc_id IS NOT NULL").withColumn("start", F.lit(0).cast("long"))
-    n_bytes = pieces.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    # The unsettled text takes this much room once every window is an excerpt of its own.
-    room = F.sum(F.expr(f"octet_length(text) * (end - start - {search.window - 1})"))
+    n_bytes = corpus_bytes = pieces.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     found = []
     while n_bytes or not found:
-        outcome = save(_search_once(pieces, n_bytes, search), n_bytes=room)
-        found.append(outcome.rows.where("text IS NULL"))
-        pieces = outcome.rows.where("text IS NOT NULL").drop("end")
-        n_bytes, search = outcome.metrics["n_bytes"], replace(search, gram=search.window)
+        portions = list(_search_once(pieces, n_bytes, corpus_bytes, search))
+        spans = reduce(DataFrame.unionByName, (portion.rows for portion in portions))
+        found.append(spans.where("text IS NULL"))
+        pieces = spans.where("text IS NOT NULL").drop("end")
+        n_bytes = sum(portion.metrics["n_bytes"] or 0 for portion in portions)
+        search = replace(search, gram=search.window)
     return (
         reduce(DataFrame.unionByName, found)
         .groupBy("doc_id", "version")

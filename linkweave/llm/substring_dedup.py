@@ -36,6 +36,7 @@ from linkweave.llm.excerpts import (
 
 MIN_WORDS = 50
 
+_WORD_BYTES = 7
 _EXCERPTS_PER_BLOCK = 8192
 _BATCH_BYTES = 1 << 20
 
@@ -167,6 +168,7 @@ def remove_repeated_passages(
     search = RepeatSearch(
         window=min_words,
         gram=max(1, min_words // 5),
+        symbol_bytes=_WORD_BYTES,
         symbols=_word_symbols,
         match=match_by_factors,
         batch_size=_EXCERPTS_PER_BLOCK,

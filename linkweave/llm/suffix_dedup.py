@@ -113,6 +113,7 @@ def remove_repeated_strings(
         search = RepeatSearch(
             window=min_bytes,
             gram=max(1, min_bytes // 2 - 1),
+            symbol_bytes=1,
             symbols=Symbols,
             match=partial(match_by_suffixes, folder=folder),
             batch_size=_EXCERPTS_PER_BATCH,

@@ -2,6 +2,7 @@
 
 import os
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from linkweave.llm import column_bwt
+from linkweave.llm import column_bwt, excerpts
 from linkweave.llm.arrays import flat_bytes, whole_groups
 from linkweave.llm.excerpts import Excerpts
 from linkweave.llm.substring_dedup import match_by_factors, remove_repeated_passages
@@ -123,6 +124,17 @@ def test_strings_equal_brute_force_however_groups_are_split(spark, window, group
     assert found == expected(texts, utf8, bytes, window)
 
 
+def test_excerpts_that_outgrow_the_corpus_move_in_portions(spark, monkeypatch):
+    monkeypatch.setattr(excerpts, "_BLOCK_BYTES", 1024)
+    monkeypatch.setattr(excerpts, "_cut_excerpts", cut := Mock(wraps=excerpts._cut_excerpts))
+    chance = random.Random(5)
+    original = prose(chance, 400)
+    texts = [(doc_id, edited(chance, original, 5)) for doc_id in range(6)]
+    cleaned = remove_repeated_strings(documents(spark, texts))
+    found = rows(cleaned.selectExpr("doc_id", "n_bytes", "n_removed", SPANS, "kept_bytes"))
+    assert cut.call_count > 1 and found == expected(texts, utf8, bytes, 50)
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_passages, remove_repeated_strings])
 @pytest.mark.parametrize("texts", [[], [(1, None), (2, ""), (3, "short")]])
 def test_nothing_is_removed_where_no_text_fills_a_window(spark, operator, texts):
