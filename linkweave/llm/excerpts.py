@@ -51,6 +51,7 @@ _BLOCK_BYTES = 4 << 20
 _BLOCKS_PER_TASK = 4
 _BATCH_BYTES = 512 << 10
 _SYMBOLS_IN_CACHE = 1 << 15
+_EXCERPTS_AT_ONCE = 1 << 14
 # What an excerpt takes in a shuffle besides one window of text.
 _OVERHEAD_BYTES = 40
 _EXCERPT = (
@@ -218,15 +219,29 @@ def _shared_anchors(
 
 def _cut_batch(
     batch: pa.RecordBatch, search: RepeatSearch, shared: pd.Index, parts: np.ndarray
-) -> pa.RecordBatch:
-    """The excerpts with ``shared`` anchors. One that a text repeats is one row with all starts."""
+) -> Batches:
+    """The excerpts with ``shared`` anchors, a bounded number at a time however long a text is."""
     data, bounds = flat_bytes(batch["text"])
     symbols = search.symbols(data, bounds)
     runs = _anchored_runs(symbols, search.window, search.gram)
     found = shared.get_indexer(runs.anchor)
-    row, first, n_windows, anchor = (column[found >= 0] for column in runs)
-    n_parts = parts[found[found >= 0]]
-    start, end = first, first + n_windows + search.window - 1
+    wanted = np.flatnonzero(found >= 0)
+    for some in np.split(wanted, range(_EXCERPTS_AT_ONCE, len(wanted), _EXCERPTS_AT_ONCE)):
+        chosen = _Runs(*(column[some] for column in runs))
+        yield _excerpt_rows(batch, data, symbols, chosen, parts[found[some]], search.window)
+
+
+def _excerpt_rows(
+    batch: pa.RecordBatch,
+    data: np.ndarray,
+    symbols: Symbols,
+    runs: _Runs,
+    n_parts: np.ndarray,
+    window: int,
+) -> pa.RecordBatch:
+    """Cut ``runs`` out of a batch. An excerpt that a text repeats is one row with all starts."""
+    row, first, n_windows, anchor = runs
+    start, end = first, first + n_windows + window - 1
     if symbols.starts is not None:
         start, end = symbols.starts[start], symbols.ends[end - 1]
     texts = as_binary(data[ranges(start, end - start)], bounds_of(end - start))
