@@ -44,7 +44,7 @@ def _sized(docs: DataFrame, seed: int) -> DataFrame:
 @stores_result
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``(source, weight)``: the sources by code point, null last, take the weights in turn."""
-    sources = save(docs.select("source").distinct().withColumn("corpus", F.lit(0))).rows
+    sources = save(docs.selectExpr("string(source) AS source", "0 AS corpus").distinct()).rows
     numbered = HotKeys.of(sources, "corpus").number(sources, [F.asc_nulls_last("source")])
     turn = ((F.col("position") - 1) % len(cycle)).cast("int")
     return numbered.select("source", F.get(F.lit(list(cycle)), turn).alias("weight"))
