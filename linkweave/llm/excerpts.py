@@ -278,7 +278,7 @@ def _cut_excerpts(
             anchors = pd.Index(_unpacked(lists, "anchors", np.uint64))
             parts = _unpacked(lists, "parts", np.uint32)
             for batch in by_text_size(block.slice(len(lists)).to_batches(), _BATCH_BYTES):
-                yield _cut_batch(batch, search, anchors, parts)
+                yield from _cut_batch(batch, search, anchors, parts)
 
     both = blocks.unionByName(shared, allowMissingColumns=True).repartition(n_tasks, "block")
     return both.sortWithinPartitions("block", F.asc_nulls_first("doc_id")).mapInArrow(cut, _EXCERPT)
