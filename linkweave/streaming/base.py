@@ -29,7 +29,9 @@ class FileStreamJob(ABC):
         self.inbox = inbox
         self.workspace = workspace
 
-    def start(self, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
+    def start(
+        self, every: str | None = None, max_files: int | None = None
+    ) -> StreamingQuery | QueryChain:
         """Process a batch of up to ``max_files`` files ``every`` interval, such as ``"1 minute"``.
 
         Without an interval the query ends once it has processed the files that are there now.

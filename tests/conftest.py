@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -20,6 +21,7 @@ AT_SCALE = {
     session.MAX_ROWS_PER_KEY: 8,
 }
 CONCURRENT_QUERIES = 5
+OUTCOME = pytest.StashKey[Future]()
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +33,7 @@ def spark() -> SparkSession:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.artifact.isolation.enabled": "false",
     }
     started = session.build_session("local[*]", conf)
@@ -92,3 +95,35 @@ def running_queries(request, spark, roots) -> Iterator[dict[tuple, Future]]:
 def result(running_queries: dict[tuple, Future], query: Callable, tables: str) -> DataFrame:
     """What ``query`` returns for ``tables``. The odd tables get the plans of huge inputs."""
     return running_queries[query, tables].result()
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request, spark, tmp_path_factory) -> None:
+    """Run up front, in threads, the tests of a module that need only a session and a workspace.
+
+    Each gets its own. A test that watches the whole application is marked ``alone``.
+    """
+
+    def run(test: pytest.Function, given: dict, fixtures: set[str], folder: str) -> None:
+        own = spark.newSession()
+        made = {"spark": own, "at_scale": None, "workspace": Workspace(own, folder)}
+        with session.settings(own, AT_SCALE if "at_scale" in fixtures else {}):
+            test.obj(**given, **{name: made[name] for name in fixtures})
+
+    with ThreadPoolExecutor(CONCURRENT_QUERIES) as pool:
+        for test in request.session.items:
+            if test.module is not request.module or test.get_closest_marker("alone"):
+                continue
+            given = test.callspec.params if hasattr(test, "callspec") else {}
+            fixtures = inspect.signature(test.obj).parameters.keys() - given.keys()
+            if {"spark"} <= fixtures <= {"spark", "at_scale", "workspace"}:
+                folder = str(tmp_path_factory.mktemp("test") / "workspace")
+                test.stash[OUTCOME] = pool.submit(run, test, given, fixtures, folder)
+
+
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Report the outcome of a test that :func:`side_by_side` has run, instead of repeating it."""
+    if OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[OUTCOME].result()
+    return True

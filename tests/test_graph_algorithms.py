@@ -15,6 +15,8 @@ from tests import brute_force
 from tests.event_log import watching
 from tests.support import arrows, edge_frame, keyed, path, rows, runs, sql_rows
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 @runs(components.bridge_links)
 def test_bridge_links(result, root):
@@ -65,6 +67,7 @@ def test_bridges_with_a_hub(spark, at_scale):
     assert rows(bridges(edge_frame(spark, pairs))) == brute_force.bridges(pairs)
 
 
+@pytest.mark.alone
 def test_bridges_of_a_long_path_take_a_logarithmic_number_of_jobs(spark):
     ids = random.Random(0).sample(range(5000), 5000)
     with watching(spark) as activity:
@@ -75,6 +78,7 @@ def test_bridges_of_a_long_path_take_a_logarithmic_number_of_jobs(spark):
     assert len(activity.shuffled_by_job) < 15 * math.log2(5000)
 
 
+@pytest.mark.alone
 def test_late_core_steps_shuffle_only_what_lies_beside_a_change(spark):
     ring = [(n, (n + step) % 5000) for n in range(5000) for step in (1, 2)]
     pairs = ring + path(range(4999, 5020))

@@ -30,6 +30,8 @@ from tests.event_log import watching
 from tests.made_up_wiki import START
 from tests.support import TARGET_OFFSET, arrows, edge_frame, frame, keyed, path, rows, tiny_dump
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def both_ways(pairs):
     return [*pairs, *(pair[::-1] for pair in pairs)]
@@ -200,6 +202,7 @@ def test_refreshing_components_through_splits_merges_and_replays(spark, workspac
     assert rows(workspace.read("mutual_links")) == arrows("1>2 3>4 4>5 5>6 7>8 7>9")
 
 
+@pytest.mark.alone
 def test_a_short_feed_shuffles_only_the_links_among_its_pages(spark, workspace):
     dump = tiny_dump(spark, path(range(400)))
     every_link = spark.range(400 * 400).selectExpr(

@@ -11,6 +11,8 @@ from tests import brute_force
 from tests.event_log import watching
 from tests.support import arrows, frame, path, physical_plan, rows, tiny_dump
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 # links, redirects, edges, pairs, and what is unusual about the pages
 CASES = {
     "redirected target": ("1>3 2>1", "3>2", "1>2 2>1", "1>2", {}),

@@ -14,6 +14,8 @@ from linkweave.sources.scratch import stored
 from tests import brute_force
 from tests.support import arrows, edge_frame, frame, keyed, rows, runs, sql_rows
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 ARTICLE_TOPICS = common_sql.statement(
     common_sql.HOP,
     common_sql.ARTICLE,
