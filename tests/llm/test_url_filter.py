@@ -3,11 +3,15 @@
 import random
 import re
 
+import pytest
+
 from linkweave.llm.url_filter import judge_urls
 from tests.llm.brute_force import in_order
 from tests.llm.made_up_corpus import with_clashing_columns
 from tests.support import frame, rows
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 PAGES = "page_id long, url string"
 RULES = "host string, path string, verdict string"
 # All addresses are made up for the test.
