@@ -12,7 +12,6 @@ from pyspark.errors import PySparkException
 from linkweave import (
     NotConvergedError,
     Snapshots,
-    Workspace,
     finish_link_components,
     read_dump,
     read_table,
@@ -222,13 +221,13 @@ def test_a_refresh_that_dies_while_writing_loses_nothing(spark, workspace, n_wri
     dump, changes = tiny_dump(spark, arrows("1>2 2>1 3>4")), feed(spark, (1, 0, "add", 4, 3))
     versions = [[(1, 2)], [(1, 2), (3, 4)]]
     job.store_mutual_links(dump, workspace)
-    save, conditions = Workspace._save, ["true"] * n_writes_done + ["isnull(raise_error('stop'))"]
+    save, conditions = workspace._save, ["true"] * n_writes_done + ["isnull(raise_error('stop'))"]
 
-    def save_or_fail(self, data, folder):
-        save(self, data.where(conditions.pop(0)), folder)
+    def save_or_fail(data, folder):
+        save(data.where(conditions.pop(0)), folder)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(PySparkException, match="stop"):
-        patch.setattr(Workspace, "_save", save_or_fail)
+        patch.setattr(workspace, "_save", save_or_fail)
         refresh.refresh_mutual_links(dump, changes, workspace)
     assert rows(workspace.read("mutual_links")) == versions[n_writes_done]
     refresh.refresh_mutual_links(dump, changes, workspace)
