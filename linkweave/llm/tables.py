@@ -31,6 +31,15 @@ def save(frame: DataFrame, **metrics: Column) -> ScratchTable:
         return store(frame, **metrics)
 
 
+def draw_rows(rows: DataFrame, n_rows: int, ticket: Column, n_wanted: int) -> DataFrame:
+    """The ``n_wanted`` of ``n_rows`` rows with the lowest ``ticket``, which is a 64-bit hash.
+
+    Tickets far too high to win go first, so that tasks do not each send ``n_wanted`` rows.
+    """
+    share = (2 * n_wanted + 100) / max(n_rows, 1)
+    return rows.where(ticket <= (share - 0.5) * 2.0**64).orderBy(ticket).limit(n_wanted)
+
+
 class _WithCode:
     """Unpickles as ``value``, even where this package is not installed."""
 

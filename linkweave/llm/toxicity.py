@@ -7,8 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkweave.llm.arrays import by_text_size
-from linkweave.llm.tables import broadcast_object, doc_id, row_key, save, whole_text
+from linkweave.llm.tables import broadcast_object, doc_id, draw_rows, row_key, save, whole_text
 from linkweave.llm.toxicity_model import ToxicityModel, Training, log_odds, train
 from linkweave.sources.scratch import scratch_scope
 
@@ -18,7 +17,6 @@ MAX_TRAINING_BYTES = 15 << 20
 
 # Toxic texts are rare and teach the most, so this much of the sample is set aside for them.
 _TOXIC_SHARE = 1 / 3
-_BATCH_BYTES = 1 << 20
 _DEFAULT = Training()
 
 
@@ -42,8 +40,8 @@ def _training_sample(docs: DataFrame, sizes: DataFrame, max_texts: int, max_byte
     drawn = []
     for is_toxic, share in ((True, _TOXIC_SHARE), (False, 1 - _TOXIC_SHARE)):
         room = share * max_bytes
-        fitting = sizes.where((F.col("toxic") == is_toxic) & (F.col("size") <= room))
-        first = fitting.orderBy("ticket").limit(int(share * max_texts)).toArrow()
+        pool = sizes.where((F.col("toxic") == is_toxic) & (F.col("size") <= room))
+        first = draw_rows(pool, pool.count(), F.col("ticket"), int(share * max_texts)).toArrow()
         drawn.append(first.filter(np.cumsum(first["size"].to_numpy()) <= room))
     chosen = docs.sparkSession.createDataFrame(pa.concat_tables(drawn).combine_chunks())
     texts = docs.select(F.xxhash64(row_key()).alias("ticket"), _valid_text())
@@ -81,8 +79,7 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        batches = by_text_size([pa.record_batch({"text": texts})], _BATCH_BYTES)
-        return pa.array(np.concatenate([[], *(shared.value.scores(b["text"]) for b in batches)]))
+        return pa.array(shared.value.scores(texts))
 
     return toxicity(_valid_text())
 

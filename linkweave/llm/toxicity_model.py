@@ -8,6 +8,7 @@ finding each text's worst window and fitting the network to those windows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,6 +20,7 @@ import pyarrow.compute as pc
 from linkweave.llm.arrays import (
     GOLDEN,
     bounds_of,
+    by_text_size,
     flat_bytes,
     list_numbers,
     ranges,
@@ -26,6 +28,7 @@ from linkweave.llm.arrays import (
 )
 from linkweave.llm.gru import Adam, Weights, gradients, initial_weights, logits, sigmoid
 
+_BATCH_BYTES = 1 << 20
 _TRIGRAM_BITS = 15
 _WINDOWS_AT_ONCE = 1024
 _WINDOWS_PER_UPDATE = 64
@@ -81,6 +84,21 @@ class Tokens(NamedTuple):
         trigrams = (hashed >> (32 - _TRIGRAM_BITS)).astype(np.uint16)
         return cls(words.astype(np.int32), split.bounds, hashes, trigrams, limits)
 
+    @classmethod
+    def joined(cls, parts: list[Tokens]) -> Tokens:
+        """The texts of several parts, which take far less memory to split one by one."""
+        numbers = pd.factorize(np.concatenate([part.hashes for part in parts]))[0].astype(np.int32)
+        firsts = bounds_of([len(part.hashes) for part in parts])
+        all_parts = cls(
+            np.concatenate([numbers[first:][part.words] for first, part in zip(firsts, parts)]),
+            bounds_of(np.concatenate([np.diff(part.bounds) for part in parts])),
+            np.concatenate([part.hashes for part in parts]),
+            np.concatenate([part.trigrams for part in parts]),
+            bounds_of(np.concatenate([np.diff(part.trigram_bounds) for part in parts])),
+        )
+        distinct = all_parts.only(np.unique(numbers, return_index=True)[1])
+        return distinct._replace(words=all_parts.words, bounds=all_parts.bounds)
+
     def windows(self, length: int, stride: int) -> tuple[np.ndarray, np.ndarray]:
         """Words by (step, window), padded with -1, and the bounds of each text's windows."""
         n_words = np.diff(self.bounds)
@@ -98,6 +116,11 @@ class Tokens(NamedTuple):
         return Tokens(numbers, bounds, self.hashes[words], trigrams, bounds_of(lengths))
 
 
+def _in_parts(texts: pa.Array) -> Iterator[Tokens]:
+    for batch in by_text_size([pa.record_batch({"text": texts})], _BATCH_BYTES):
+        yield Tokens.of(batch["text"])
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A trained network with its embeddings. The last word embedding is that of unknown words."""
@@ -111,19 +134,20 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        tokens = Tokens.of(texts)
-        windows, bounds = tokens.windows(self.window, self.stride)
-        worst = np.maximum.reduceat(self.window_logits(tokens, windows), bounds[:-1])
-        return sigmoid(worst.astype(np.float64))
+        worst = [np.empty(0)]
+        for tokens in _in_parts(texts):
+            windows, bounds = tokens.windows(self.window, self.stride)
+            worst.append(np.maximum.reduceat(self.window_logits(tokens, windows), bounds[:-1]))
+        return sigmoid(np.concatenate(worst))
 
     def embed(self, tokens: Tokens) -> np.ndarray:
         """The input for each distinct word, and a last row of zeros for padding."""
         n_features = self.word_table.shape[1]
         inputs = np.zeros((len(tokens.hashes) + 1, 2 * n_features), np.float32)
         inputs[:-1, :n_features] = self.word_table[self.vocabulary.get_indexer(tokens.hashes)]
-        trigrams = self.trigram_table.take(tokens.trigrams, axis=0)
-        sums = np.add.reduceat(trigrams, tokens.trigram_bounds[:-1])
-        inputs[:-1, n_features:] = sums / np.diff(tokens.trigram_bounds)[:, None]
+        starts, lengths = tokens.trigram_bounds[:-1], np.diff(tokens.trigram_bounds)
+        for mean, feature in zip(inputs[:-1, n_features:].T, self.trigram_table.T.copy()):
+            mean[:] = np.add.reduceat(feature[tokens.trigrams], starts) / lengths
         return inputs
 
     def window_logits(self, tokens: Tokens, windows: np.ndarray) -> np.ndarray:
@@ -145,9 +169,11 @@ def _marker_chances(tokens: Tokens, labels: np.ndarray) -> tuple[np.ndarray, np.
     The hypothesis that the word is a hundred times likelier in toxic texts is weighed against
     its being no likelier, with a prior that allows for the many words that are tried.
     """
-    text = list_numbers(np.diff(tokens.bounds))
-    word, text = np.divmod(np.unique(tokens.words * np.int64(len(labels)) + text), len(labels))
-    n_texts, n_toxic = np.bincount(word), np.bincount(word, labels[text])
+    n_texts, n_toxic = np.zeros((2, len(tokens.hashes)))
+    for words, label in zip(np.split(tokens.words, tokens.bounds[1:-1]), labels):
+        # An index that occurs several times is still added to only once.
+        n_texts[words] += 1
+        n_toxic[words] += label
     toxic_share = (n_toxic.sum() + 1) / (n_texts.sum() + 2)
     evidence = n_toxic * np.log(100) - n_texts * np.log1p(99 * toxic_share)
     return n_texts, sigmoid(evidence - np.log1p(len(n_texts)))
@@ -184,7 +210,7 @@ def _update_embeddings(model: ToxicityModel, tokens: Tokens, change: np.ndarray)
 def train(texts: pa.Array, labels: np.ndarray, training: Training) -> ToxicityModel:
     """Fit a model to texts with labels 0 and 1. The same input gives the same model."""
     random, n_features = np.random.default_rng(training.seed), training.n_features
-    tokens = Tokens.of(texts)
+    tokens = Tokens.joined(list(_in_parts(texts)) or [Tokens.of(texts)])
     windows, bounds = tokens.windows(training.window, training.stride)
     n_texts, chances = _marker_chances(tokens, labels)
     is_known = n_texts > 1
