@@ -44,7 +44,7 @@ from linkweave.llm.tables import keep_rows, row_key, save, whole_text
 from linkweave.operators.components import add_edges, connected_components
 from linkweave.sources.scratch import stores_result
 
-TILE_BYTES = 4 << 20
+TILE_BYTES = 1 << 20
 
 # What a document takes in a tile besides its text, which also bounds a tile's number of documents.
 _OVERHEAD_BYTES = 2048
