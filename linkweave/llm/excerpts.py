@@ -45,8 +45,6 @@ from linkweave.llm.arrays import (
 from linkweave.llm.tables import doc_id, save, text_version, whole_text
 from linkweave.sources.scratch import ScratchTable, stores_result
 
-DOCUMENTS_PER_GROUP = 4096
-
 _BLOCK_BYTES = 4 << 20
 _BLOCKS_PER_TASK = 4
 _BATCH_BYTES = 512 << 10
@@ -103,7 +101,7 @@ class RepeatSearch:
     symbols: Callable[[np.ndarray, np.ndarray], Symbols]
     match: Callable[[Excerpts, int], np.ndarray]
     batch_size: int
-    documents_per_group: int = DOCUMENTS_PER_GROUP
+    documents_per_group: int
 
     def __post_init__(self) -> None:
         if self.window < 1 or self.documents_per_group < 2:

@@ -25,16 +25,11 @@ from linkweave.llm.arrays import (
     ranges,
     split_words,
 )
-from linkweave.llm.excerpts import (
-    DOCUMENTS_PER_GROUP,
-    Excerpts,
-    RepeatSearch,
-    Symbols,
-    merge_spans,
-    with_repeats,
-)
+from linkweave.llm.excerpts import Excerpts, RepeatSearch, Symbols, merge_spans, with_repeats
 
 MIN_WORDS = 50
+# This many excerpts of words make a group of about a quarter of a megabyte.
+DOCUMENTS_PER_GROUP = 512
 
 _WORD_BYTES = 7
 _EXCERPTS_PER_BLOCK = 8192

@@ -26,17 +26,12 @@ from linkweave.llm.arrays import (
     run_bounds,
 )
 from linkweave.llm.column_bwt import ENTRY, sorted_suffixes
-from linkweave.llm.excerpts import (
-    DOCUMENTS_PER_GROUP,
-    Excerpts,
-    RepeatSearch,
-    Symbols,
-    merge_spans,
-    with_repeats,
-)
+from linkweave.llm.excerpts import Excerpts, RepeatSearch, Symbols, merge_spans, with_repeats
 from linkweave.sources.scratch import scratch_folder
 
 MIN_BYTES = 50
+# This many excerpts of bytes make a group of about a quarter of a megabyte.
+DOCUMENTS_PER_GROUP = 4096
 
 _EXCERPTS_PER_BATCH = 1 << 16
 _COLLECTION_BYTES = 2 << 20
