@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from linkweave.llm.arrays import Batches, bounds_of, flat_values, list_numbers
-from linkweave.llm.tables import broadcast_object, save
+from linkweave.llm.tables import broadcast_object, draw_rows, save
 from linkweave.sources.scratch import ScratchTable, scratch_scope, stores_result
 
 RECALL = 0.96
@@ -121,8 +121,8 @@ class Effort(NamedTuple):
     share: float
 
 
-def _sample(vectors: DataFrame, n_rows: int) -> DataFrame:
-    return vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(n_rows)
+def _sample(vectors: ScratchTable, n_rows: int) -> DataFrame:
+    return draw_rows(vectors.rows, vectors.n_rows, F.xxhash64("vec_id"), n_rows)
 
 
 def _nearest(distances: np.ndarray, n: int) -> pa.Array:
@@ -213,7 +213,7 @@ class PermutationIndex:
 
         n_pivots = n_pivots or math.ceil(8 * math.sqrt(n_rows))
         n_pivots = max(1, min(n_pivots, _MAX_PIVOTS, _MAX_PIVOT_VALUES // n_dimensions))
-        sample = _sample(unique.rows, n_pivots).toArrow()
+        sample = _sample(unique, n_pivots).toArrow()
         chosen = _matrix(sample, "vector") if n_rows else np.ones((1, n_dimensions))
         chosen = np.random.default_rng(0).permutation(np.unique(chosen, axis=0))
         shard_size = shard_size or math.ceil(_VALUES_PER_SHARD / n_dimensions)
@@ -262,8 +262,8 @@ class PermutationIndex:
             queue = shard.queue(pivots)
             return best, scores, np.searchsorted(np.sort(queue), queue[best]) / len(queue)
 
-        sample, quantile = _sample(self._fitting(queries), n_queries), (1 + recall) / 2
         with scratch_scope():
+            sample, quantile = _sample(save(self._fitting(queries)), n_queries), (1 + recall) / 2
             nearest = self._best(sample, k, self.pivots.n_cells, probe, "score", "share")
             needed = (F.percentile(figure, quantile) for figure in ("nth", "share"))
             nth, share = nearest.agg(*needed).first()
