@@ -6,12 +6,15 @@ import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linkweave.errors import MissingDatasetError, NotConvergedError, SchemaError
 from linkweave.jobs import components as component_jobs
+from linkweave.jobs.archive import backfill_components
 from linkweave.jobs.dumps import ingest_json_dump
+from linkweave.jobs.export import export_link_graph
 from linkweave.jobs.link_table import LinkTable
 from linkweave.jobs.refresh import refresh_components
 from linkweave.operators.component_stats import component_summary
@@ -123,6 +126,20 @@ def _refresh(args: Namespace) -> None:
     log.info("%d labels changed", n_changed)
 
 
+def _backfill(args: Namespace) -> None:
+    """Archive the mutual links, components and report of each day of the table link_changes."""
+    spark = _session(args)
+    dump, feed = read_dump(spark, args.input), read_table(spark, args.input, "link_changes")
+    workspace = Workspace(spark, args.workspace)
+    backfill_components(dump, feed, workspace, args.snapshot_folder, args.day)
+
+
+def _export_graph(args: Namespace) -> None:
+    """Write a dump's link graph as CSV lists of numbered vertices and of edges."""
+    spark = _session(args)
+    export_link_graph(read_dump(spark, args.input), Workspace(spark, args.workspace))
+
+
 def _merge_links(args: Namespace) -> None:
     """Merge the table link_changes into the stored link table, starting it if need be."""
     spark = _session(args)
@@ -198,6 +215,10 @@ def build_parser() -> ArgumentParser:
     command("resume", _resume, target, stored_as, labelling)
     command("edge-components", _edge_components, source, target, stored_as, labelling)
     command("refresh", _refresh, source, target, stored_as)
+    backfill = command("backfill", _backfill, source, target)
+    backfill.add_argument("--snapshot-folder", default=DEFAULT_FOLDER, help="within the workspace")
+    backfill.add_argument("--day", type=date.fromisoformat, action="append", help="default: all")
+    command("export-graph", _export_graph, source, target)
     merge = command("merge-links", _merge_links, source, target)
     merge.add_argument("--compact", action="store_true", help="also rewrite the settled links")
     command("ingest-json", _ingest_json, source, target)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkweave.operators.skew import HotKeys
+from linkweave.sources.scratch import stored
 
 
 def top_rows(rows: DataFrame, k: int, by: str, ties: str) -> DataFrame:
@@ -29,3 +30,10 @@ def rank_counts(rows: DataFrame, group: str, count: str) -> DataFrame:
     place = F.sum("n_tied").over(higher) - F.col("n_tied") + 1
     places = histogram.select(group, count, place.alias("place"))
     return HotKeys.of(rows, group, count).join(rows, places).select(*rows.columns, "place")
+
+
+def number_rows(rows: DataFrame, by: str, name: str) -> DataFrame:
+    """Add the column ``name``: 0, 1, 2 and so on by ``by``. Many rows are numbered in slices."""
+    as_one_group = stored(rows.withColumn("_all", F.lit(0)))
+    numbered = HotKeys.of(as_one_group, "_all").number(as_one_group, [by])
+    return numbered.select(*rows.columns, (F.col("position") - 1).alias(name))

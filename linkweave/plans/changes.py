@@ -6,14 +6,19 @@ valid change, by ``event_time`` and then ``change_id``, decides whether the link
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from linkweave.jobs import refresh
+from linkweave.jobs import archive, refresh
 from linkweave.jobs.components import COMPONENTS, store_mutual_links
 from linkweave.jobs.link_table import merge_feed
 from linkweave.operators import component_stats
 from linkweave.operators.components import connected_components
+from linkweave.operators.history import with_daily_sizes
 from linkweave.operators.links import pair_edges
+from linkweave.sources.snapshots import DEFAULT_FOLDER
 from linkweave.sources.tables import read_dump, read_table, read_tables
 from linkweave.sources.workspace import Workspace
 
@@ -58,3 +63,32 @@ def component_lineage(spark: SparkSession, root: str, workspace: str | None = No
     Returns ``(old_component, new_component, n_shared, is_split, is_merge, same_members)``.
     """
     return component_stats.component_lineage(components_refresh(spark, root, workspace))
+
+
+def mutual_link_history(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
+    """Store every unbroken period during which two pages linked to each other.
+
+    Overwrites the dataset ``mutual_link_history`` and returns its rows ``(page_a, page_b,
+    period_no, valid_from, valid_to)``. The start is included, and null for a pair of the dump. The
+    end is excluded, and null while the pair lasts.
+    """
+    dump, changes = read_dump(spark, root), read_table(spark, root, "link_changes")
+    return archive.store_history(dump, changes, Workspace(spark, workspace))
+
+
+def components_backfill_job(
+    spark: SparkSession,
+    root: str,
+    workspace: str | None = None,
+    snapshot_folder: str = DEFAULT_FOLDER,
+    days: Collection[date] | None = None,
+) -> DataFrame:
+    """Archive the mutual links, the components and their report for every day of the feed.
+
+    Returns ``(as_of_date, vertex, component, size)`` from the stored components. With ``days``,
+    only those are replaced and returned.
+    """
+    dump, changes = read_dump(spark, root), read_table(spark, root, "link_changes")
+    target = Workspace(spark, workspace)
+    labels = archive.backfill_components(dump, changes, target, snapshot_folder, days)
+    return with_daily_sizes(labels)

@@ -1,7 +1,9 @@
 """The results of :mod:`linkweave.plans.changes`, stated in DuckDB SQL as full reruns."""
 
 from linkweave.plans.common_sql import (
+    HOP,
     LABELS,
+    TARGET,
     VALID_CHANGE,
     components,
     edges,
@@ -59,3 +61,64 @@ COMPONENT_LINEAGE = statement(
     FROM compared WHERE old_component IS NOT NULL AND new_component IS NOT NULL
     GROUP BY old_component, new_component""",
 )
+
+# Each version of each link, the dump's being the oldest, and the edges that the links can give.
+_VERSIONS = f"""{HOP}, {TARGET}, {VALID_CHANGE},
+version AS (
+  SELECT pl_from, pl_target_id, event_time AS since, change_id,
+         change_type = 'add' AS is_present
+  FROM valid_change
+  UNION ALL
+  SELECT DISTINCT pl_from, pl_target_id, TIMESTAMPTZ '-infinity', 0, true FROM wiki_pagelinks),
+{edges("yielded", links="version", keep="pl_from, pl_target_id")}"""
+
+PAIR_PERIODS = statement(
+    _VERSIONS,
+    """
+    edge_version AS (
+      SELECT least(src, dst) AS page_a, greatest(src, dst) AS page_b, *
+      FROM yielded JOIN version USING (pl_from, pl_target_id)),
+    moment AS (SELECT DISTINCT page_a, page_b, since AS instant FROM edge_version),
+    in_force AS (
+      SELECT * FROM moment JOIN edge_version USING (page_a, page_b) WHERE since <= instant
+      QUALIFY row_number() OVER (
+        PARTITION BY src, dst, instant, pl_from, pl_target_id
+        ORDER BY since DESC, change_id DESC) = 1),
+    state AS (
+      SELECT page_a, page_b, instant, count(DISTINCT src) FILTER (is_present) = 2 AS is_mutual
+      FROM in_force GROUP BY ALL),
+    turn AS (
+      SELECT * FROM state
+      QUALIFY is_mutual <> lag(is_mutual, 1, false) OVER (
+        PARTITION BY page_a, page_b ORDER BY instant))""",
+    """SELECT page_a, page_b, ((row_number() OVER in_time + 1) // 2)::INT AS period_no,
+              nullif(instant, TIMESTAMPTZ '-infinity') AS valid_from,
+              lead(instant) OVER in_time AS valid_to
+    FROM turn WINDOW in_time AS (PARTITION BY page_a, page_b ORDER BY instant)
+    QUALIFY is_mutual""",
+)
+
+DAILY_LABELS = statement(
+    _VERSIONS,
+    """
+    feed_day AS (
+      SELECT DISTINCT make_timestamp(epoch_us(event_time))::DATE AS as_of_date FROM valid_change),
+    in_force AS (
+      SELECT * FROM feed_day JOIN version
+        ON NOT isfinite(since) OR epoch_us(since) < epoch_us(as_of_date + 1)
+      QUALIFY row_number() OVER (
+        PARTITION BY as_of_date, pl_from, pl_target_id ORDER BY since DESC, change_id DESC) = 1),
+    edge AS (
+      SELECT as_of_date, src, dst FROM in_force JOIN yielded USING (pl_from, pl_target_id)
+      WHERE is_present),
+    partner AS (SELECT * FROM (FROM edge INTERSECT SELECT as_of_date, dst, src FROM edge)),
+    label(as_of_date, vertex, component) USING KEY (as_of_date, vertex) AS (
+      SELECT DISTINCT as_of_date, src, src FROM partner
+      UNION ALL
+      SELECT sent.as_of_date, dst, min(sent.component)
+      FROM label sent JOIN partner p ON p.as_of_date = sent.as_of_date AND src = sent.vertex
+      JOIN recurring.label held ON held.as_of_date = sent.as_of_date AND held.vertex = dst
+      WHERE sent.component < held.component
+      GROUP BY sent.as_of_date, dst)""",
+    "SELECT *, count(*) OVER (PARTITION BY as_of_date, component) AS size FROM label",
+)

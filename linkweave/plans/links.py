@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkweave.jobs.components import store_mutual_links
+from linkweave.jobs.export import export_link_graph
 from linkweave.operators import link_reports, links
 from linkweave.plans._inputs import describe_pairs
 from linkweave.sources.scratch import stored
@@ -43,6 +44,15 @@ def resolved_edges(spark: SparkSession, root: str) -> DataFrame:
     return links.resolved_edges(read_dump(spark, root))
 
 
+def link_graph_export(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
+    """Export the link graph for other graph tools, as CSV lists with vertices numbered from 0.
+
+    Overwrites ``graph/vertices`` and ``graph/edges``, and returns what they say of each edge:
+    ``(src_no, dst_no, src, dst, src_title, dst_title)``.
+    """
+    return export_link_graph(read_dump(spark, root), Workspace(spark, workspace)).described_edges()
+
+
 def mutual_links(spark: SparkSession, root: str) -> DataFrame:
     """Find every two pages that link to each other, without storing them.
 

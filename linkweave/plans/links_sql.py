@@ -12,6 +12,18 @@ ARTICLE_LINKS = statement(
 
 RESOLVED_EDGES = statement(EDGES, "SELECT * FROM edge")
 
+NUMBERED_EDGES = statement(
+    EDGES,
+    """
+    numbered AS (
+      SELECT id, row_number() OVER (ORDER BY id) - 1 AS number, page_title
+      FROM (SELECT src AS id FROM edge UNION SELECT dst FROM edge)
+      LEFT JOIN wiki_page ON page_id = id)""",
+    """SELECT s.number AS src_no, d.number AS dst_no, src, dst,
+              s.page_title AS src_title, d.page_title AS dst_title
+    FROM edge JOIN numbered s ON s.id = src JOIN numbered d ON d.id = dst""",
+)
+
 MUTUAL_LINKS = statement(PAIRS, "SELECT * FROM pair")
 
 MUTUAL_LINKS_ALL_NAMESPACES = statement(

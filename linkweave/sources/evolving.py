@@ -62,9 +62,10 @@ class DailyTable:
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of ``days``, or of all days. The files of other days are not even listed."""
-        folders = {name for name in self._location.names() if name.startswith("event_date=")}
+        prefix = f"{self._FOLDERS.names[0]}="
+        folders = {name for name in self._location.names() if name.startswith(prefix)}
         if days is not None:
-            folders &= {f"event_date={day}" for day in days}
+            folders &= {f"{prefix}{day}" for day in days}
         if not folders:
             return no_rows(self._spark, self._schema)
         root = self._location.uri
@@ -77,6 +78,19 @@ class DailyTable:
         writer.parquet(self._location.uri, "overwrite", self._FOLDERS.names)
 
 
+class DailyArchive(DailyTable):
+    """A dataset as it stood on each of many days, in folders by ``as_of_date``."""
+
+    _FOLDERS = schema_of(as_of_date=DATE)
+
+    def replace(self, rows: DataFrame, empty_days: Collection[date]) -> None:
+        """Replace the days that ``rows`` fall into, and leave no rows in ``empty_days``."""
+        self.overwrite(rows)
+        nothing = no_rows(self._spark, self._schema).drop("as_of_date")
+        for day in empty_days:
+            nothing.write.parquet((self._location / f"as_of_date={day}").uri, "overwrite")
+
+
 class DailyLog(DailyTable):
     """A daily table that takes each change once, however often and however late it is delivered.
 

@@ -43,6 +43,7 @@ STATEMENTS = {
     links.article_links: links_sql.ARTICLE_LINKS,
     links.resolved_edges: links_sql.RESOLVED_EDGES,
     links.mutual_links_all_namespaces: links_sql.MUTUAL_LINKS_ALL_NAMESPACES,
+    links.link_graph_export: links_sql.NUMBERED_EDGES,
     links.link_fates: links_sql.LINK_FATES,
     links.wanted_pages: links_sql.WANTED_PAGES,
     links.missing_title_matches: links_sql.MISSING_TITLE_MATCHES,
@@ -78,6 +79,8 @@ STATEMENTS = {
     changes.mutual_links_refresh: changes_sql.PAIR_CHANGES,
     changes.components_refresh: changes_sql.OLD_AND_NEW_LABELS,
     changes.component_lineage: changes_sql.COMPONENT_LINEAGE,
+    changes.mutual_link_history: changes_sql.PAIR_PERIODS,
+    changes.components_backfill_job: changes_sql.DAILY_LABELS,
 }
 
 
