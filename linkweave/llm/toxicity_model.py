@@ -4,6 +4,9 @@ Each word enters as its own embedding beside the mean embedding of its character
 unknown spellings still say something. The network scores overlapping windows of words, and a text
 is as toxic as its worst window. Labels belong to whole texts, so training alternates between
 finding each text's worst window and fitting the network to those windows.
+
+Rare words are seen too seldom to be learnt one by one. Those that start alike therefore pool their
+counts, and what a stem says holds for each of its words until that word's own counts overrule it.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from linkweave.llm.arrays import (
     by_text_size,
     flat_bytes,
     list_numbers,
+    mix,
     ranges,
     split_words,
 )
@@ -33,6 +37,8 @@ _TRIGRAM_BITS = 15
 _WINDOWS_AT_ONCE = 1024
 _WINDOWS_PER_UPDATE = 64
 _STUTTER_SHARE = 0.25
+_TEXTS_PER_WORD_OF_STEM = 3
+_SUSPECT_LOG_ODDS = 3
 # Letters, digits and all that is not ASCII make up words; any other byte reads as a space.
 _WORD_BYTES = np.array(
     [byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)], np.uint8
@@ -43,12 +49,12 @@ _WORD_BYTES = np.array(
 class Training:
     """The shape of the model and the course of its training. Sizes of windows are in words."""
 
-    window: int = 32
-    stride: int = 24
+    window: int = 64
+    stride: int = 48
     n_features: int = 8
     n_units: int = 8
     n_selections: int = 4
-    updates_per_selection: int = 100
+    updates_per_selection: int = 75
     rate: float = 0.02
     embedding_rate: float = 1.0
     seed: int = 0
@@ -59,30 +65,25 @@ class Training:
 
 
 class Tokens(NamedTuple):
-    """Texts as numbers of their distinct words, and each distinct word's hash and trigrams."""
+    """Texts as numbers of their distinct words, and each distinct word's hash and bytes."""
 
     words: np.ndarray
     bounds: np.ndarray
     hashes: np.ndarray
-    trigrams: np.ndarray
-    trigram_bounds: np.ndarray
+    letters: np.ndarray
+    letter_bounds: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> Tokens:
-        """Split ``texts`` into lower-case words. Trigrams count a space on either side of one."""
+        """Split ``texts`` into lower-case words."""
         data, bounds = flat_bytes(pc.utf8_lower(texts))
         split = split_words(_WORD_BYTES[data], bounds)
         words, hashes = pd.factorize(split.hashes())
         example = np.empty(len(hashes), np.int64)
         example[words] = np.arange(len(words))
         lengths = (split.ends - split.starts)[example]
-        limits = bounds_of(lengths)
-        middle = split.data[ranges(split.starts[example], lengths)].astype(np.uint32)
-        left, right = np.roll(middle, 1), np.roll(middle, -1)
-        left[limits[:-1]] = right[limits[1:] - 1] = 0x20
-        hashed = (left << 16 | middle << 8 | right) * np.uint32(GOLDEN >> 32)
-        trigrams = (hashed >> (32 - _TRIGRAM_BITS)).astype(np.uint16)
-        return cls(words.astype(np.int32), split.bounds, hashes, trigrams, limits)
+        letters = split.data[ranges(split.starts[example], lengths)]
+        return cls(words.astype(np.int32), split.bounds, hashes, letters, bounds_of(lengths))
 
     @classmethod
     def joined(cls, parts: list[Tokens]) -> Tokens:
@@ -93,8 +94,8 @@ class Tokens(NamedTuple):
             np.concatenate([numbers[first:][part.words] for first, part in zip(firsts, parts)]),
             bounds_of(np.concatenate([np.diff(part.bounds) for part in parts])),
             np.concatenate([part.hashes for part in parts]),
-            np.concatenate([part.trigrams for part in parts]),
-            bounds_of(np.concatenate([np.diff(part.trigram_bounds) for part in parts])),
+            np.concatenate([part.letters for part in parts]),
+            bounds_of(np.concatenate([np.diff(part.letter_bounds) for part in parts])),
         )
         distinct = all_parts.only(np.unique(numbers, return_index=True)[1])
         return distinct._replace(words=all_parts.words, bounds=all_parts.bounds)
@@ -110,10 +111,25 @@ class Tokens(NamedTuple):
 
     def only(self, words: np.ndarray) -> Tokens:
         """One text of the given distinct words."""
-        lengths = self.trigram_bounds[words + 1] - self.trigram_bounds[words]
-        trigrams = self.trigrams[ranges(self.trigram_bounds[words], lengths)]
+        lengths = self.letter_bounds[words + 1] - self.letter_bounds[words]
+        letters = self.letters[ranges(self.letter_bounds[words], lengths)]
         numbers, bounds = np.arange(len(words)), np.array([0, len(words)])
-        return Tokens(numbers, bounds, self.hashes[words], trigrams, bounds_of(lengths))
+        return Tokens(numbers, bounds, self.hashes[words], letters, bounds_of(lengths))
+
+    def trigrams(self) -> np.ndarray:
+        """The bucket of the trigram around each letter, with a space on either side of a word."""
+        middle = self.letters.astype(np.uint32)
+        left, right = np.roll(middle, 1), np.roll(middle, -1)
+        left[self.letter_bounds[:-1]] = right[self.letter_bounds[1:] - 1] = 0x20
+        hashed = (left << 16 | middle << 8 | right) * np.uint32(GOLDEN >> 32)
+        return (hashed >> (32 - _TRIGRAM_BITS)).astype(np.uint16)
+
+    def stems(self) -> np.ndarray:
+        """For each letter, a hash of its word from the start up to there."""
+        lengths = np.diff(self.letter_bounds)
+        terms = mix((ranges(0, lengths) << 8 | self.letters).astype(np.uint64))
+        sums = np.cumsum(terms)
+        return sums - np.repeat((sums - terms)[self.letter_bounds[:-1]], lengths)
 
 
 def _in_parts(texts: pa.Array) -> Iterator[Tokens]:
@@ -121,15 +137,56 @@ def _in_parts(texts: pa.Array) -> Iterator[Tokens]:
         yield Tokens.of(batch["text"])
 
 
+def _marker_chances(
+    n_texts: np.ndarray, n_toxic: np.ndarray, suspicion: np.ndarray | float = 0.0
+) -> np.ndarray:
+    """The chance that each word or stem marks toxic texts, from the texts that it was seen in.
+
+    The hypothesis that it is a hundred times likelier in toxic texts is weighed against its being
+    no likelier. The prior allows for the many that are tried, unless there is ``suspicion``.
+    """
+    toxic_share = (n_toxic.sum() + 1) / (n_texts.sum() + 2)
+    evidence = n_toxic * np.log(100) - n_texts * np.log1p(99 * toxic_share)
+    prior = suspicion * _SUSPECT_LOG_ODDS - (1 - suspicion) * np.log1p(len(n_texts))
+    return sigmoid(evidence + prior)
+
+
+class MarkerStems(NamedTuple):
+    """The starts of words that mark toxic texts, with the chance that they do and a last 0."""
+
+    hashes: pd.Index
+    chances: np.ndarray
+
+    @classmethod
+    def of(cls, tokens: Tokens, n_texts: np.ndarray, n_toxic: np.ndarray) -> MarkerStems:
+        """Pool the counts of words by stem. No word weighs enough to make a marker by itself."""
+        stem, hashes = pd.factorize(tokens.stems())
+        word = list_numbers(np.diff(tokens.letter_bounds))
+        weight = np.minimum(1, _TEXTS_PER_WORD_OF_STEM / n_texts)
+        pooled = (np.bincount(stem, (counts * weight)[word]) for counts in (n_texts, n_toxic))
+        chances = _marker_chances(*pooled)
+        is_marker = chances > 0.5
+        return cls(pd.Index(hashes[is_marker]), np.append(chances[is_marker], 0))
+
+    def chances_of(self, tokens: Tokens) -> np.ndarray:
+        """For each distinct word, the best chance among its stems."""
+        chances = self.chances[self.hashes.get_indexer(tokens.stems())]
+        return np.maximum.reduceat(chances, tokens.letter_bounds[:-1])
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A trained network with its embeddings. The last word embedding is that of unknown words."""
+    """A trained network with its embeddings.
+
+    An unknown word gets the last word embedding, as far as its stem marks toxic texts.
+    """
 
     window: int
     stride: int
     vocabulary: pd.Index
     word_table: np.ndarray
     trigram_table: np.ndarray
+    stems: MarkerStems
     weights: Weights
 
     def scores(self, texts: pa.Array) -> np.ndarray:
@@ -144,10 +201,13 @@ class ToxicityModel:
         """The input for each distinct word, and a last row of zeros for padding."""
         n_features = self.word_table.shape[1]
         inputs = np.zeros((len(tokens.hashes) + 1, 2 * n_features), np.float32)
-        inputs[:-1, :n_features] = self.word_table[self.vocabulary.get_indexer(tokens.hashes)]
-        starts, lengths = tokens.trigram_bounds[:-1], np.diff(tokens.trigram_bounds)
+        row = self.vocabulary.get_indexer(tokens.hashes)
+        weight = np.where(row < 0, self.stems.chances_of(tokens), 1)
+        inputs[:-1, :n_features] = self.word_table[row] * weight[:, None]
+        starts, lengths = tokens.letter_bounds[:-1], np.diff(tokens.letter_bounds)
+        trigrams = tokens.trigrams()
         for mean, feature in zip(inputs[:-1, n_features:].T, self.trigram_table.T.copy()):
-            mean[:] = np.add.reduceat(feature[tokens.trigrams], starts) / lengths
+            mean[:] = np.add.reduceat(feature[trigrams], starts) / lengths
         return inputs
 
     def window_logits(self, tokens: Tokens, windows: np.ndarray) -> np.ndarray:
@@ -163,20 +223,14 @@ def log_odds(n_toxic: float, n_texts: int) -> float:
     return np.log((n_toxic + 0.5) / (n_texts - n_toxic + 1))
 
 
-def _marker_chances(tokens: Tokens, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """In how many texts each word is, and the chance that it marks toxic ones, from counts alone.
-
-    The hypothesis that the word is a hundred times likelier in toxic texts is weighed against
-    its being no likelier, with a prior that allows for the many words that are tried.
-    """
+def _sightings(tokens: Tokens, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """In how many texts each word is, and in how many toxic ones."""
     n_texts, n_toxic = np.zeros((2, len(tokens.hashes)))
     for words, label in zip(np.split(tokens.words, tokens.bounds[1:-1]), labels):
         # An index that occurs several times is still added to only once.
         n_texts[words] += 1
         n_toxic[words] += label
-    toxic_share = (n_toxic.sum() + 1) / (n_texts.sum() + 2)
-    evidence = n_toxic * np.log(100) - n_texts * np.log1p(99 * toxic_share)
-    return n_texts, sigmoid(evidence - np.log1p(len(n_texts)))
+    return n_texts, n_toxic
 
 
 def _worst(scores: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -201,10 +255,10 @@ def _with_stutters(
 def _update_embeddings(model: ToxicityModel, tokens: Tokens, change: np.ndarray) -> None:
     """Add ``change``, which has a row for each distinct word, to the embeddings that made it."""
     by_word, by_trigrams = np.hsplit(change, 2)
-    row, lengths = model.vocabulary.get_indexer(tokens.hashes), np.diff(tokens.trigram_bounds)
+    row, lengths = model.vocabulary.get_indexer(tokens.hashes), np.diff(tokens.letter_bounds)
     model.word_table[row[row >= 0]] += by_word[row >= 0]
     shares = np.repeat(by_trigrams / lengths[:, None], lengths, axis=0)
-    np.add.at(model.trigram_table, tokens.trigrams, shares.astype(np.float32))
+    np.add.at(model.trigram_table, tokens.trigrams(), shares.astype(np.float32))
 
 
 def train(texts: pa.Array, labels: np.ndarray, training: Training) -> ToxicityModel:
@@ -212,16 +266,18 @@ def train(texts: pa.Array, labels: np.ndarray, training: Training) -> ToxicityMo
     random, n_features = np.random.default_rng(training.seed), training.n_features
     tokens = Tokens.joined(list(_in_parts(texts)) or [Tokens.of(texts)])
     windows, bounds = tokens.windows(training.window, training.stride)
-    n_texts, chances = _marker_chances(tokens, labels)
-    is_known = n_texts > 1
+    n_texts, n_toxic_texts = _sightings(tokens, labels)
+    stems, is_known = MarkerStems.of(tokens, n_texts, n_toxic_texts), n_texts > 1
+    chances = _marker_chances(n_texts, n_toxic_texts, stems.chances_of(tokens))
     # A few words among thousands decide a label, so embeddings start from what the counts say.
-    word_table = np.outer(np.append(chances[is_known], 0), random.choice([-1, 1], n_features))
+    word_table = np.outer(np.append(chances[is_known], 1), random.choice([-1, 1], n_features))
     model = ToxicityModel(
         training.window,
         training.stride,
         pd.Index(tokens.hashes[is_known]),
         word_table.astype(np.float32),
         np.zeros((1 << _TRIGRAM_BITS, n_features), np.float32),
+        stems,
         initial_weights(2 * n_features, training.n_units, random),
     )
     n_toxic = np.count_nonzero(labels)

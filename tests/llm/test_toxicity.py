@@ -8,7 +8,7 @@ import pytest
 
 from linkweave.llm import gru
 from linkweave.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
-from linkweave.llm.toxicity_model import Training
+from linkweave.llm.toxicity_model import Training, train
 from tests.llm.made_up_corpus import INSULTS, WORDS, documents, insulting, prose
 from tests.support import frame, rows
 
@@ -69,6 +69,18 @@ def test_repeating_a_clean_word_does_not_make_it_toxic(model):
     assert model.scores(pa.array([f"{word} " * 100 for word in WORDS])).max() < 0.5
 
 
+def test_unseen_words_are_judged_by_a_stem_only_if_many_toxic_words_share_it():
+    texts, is_toxic = labelled(seed=5, n_texts=900)
+    chance = random.Random(6)
+    # A family of slurs made up for the test, each of which is used once.
+    family = [f"{prose(chance, 30)} qzorg{n} {prose(chance, 30)}" for n in range(100)]
+    labels = np.append(is_toxic, np.ones(80))
+    fitted = train(pa.array(texts + family[:80]), labels, Training())
+    lookalikes = [f"{prose(chance, 30)} {insult[:-1]}xy {prose(chance, 30)}" for insult in INSULTS]
+    assert fitted.scores(pa.array(family[80:])).min() >= 0.5
+    assert fitted.scores(pa.array(lookalikes)).max() < 0.5
+
+
 def test_odd_rows_are_scored_and_only_toxic_ones_go(spark, model):
     texts = [(1, None), (2, ""), (3, "?! \n"), (4, "x" * 200_000), (5, "ka lo"), (5, "ka lo")]
     docs = documents(spark, [*texts, (None, "mi sa"), (6, f"ka {INSULTS[2]} lo")])
