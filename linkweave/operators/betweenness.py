@@ -4,15 +4,23 @@ The graph is first cut at its bridges. What a vertex owes to the bridges at it i
 the sizes of their sides, which settles all trees and chains at once. The blocks that remain are
 searched from a sample of sources, where each vertex stands in for all that hangs on it (Sariyuce et
 al., "Shattering and compressing networks for betweenness centrality", 2013).
+
+A block's sources are numbered by ``slot``. All that a vertex has to tell at one distance travels as
+a single row, with the slots and their ``values`` as two packed arrays.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linkweave.functions.ids import draw
 from linkweave.operators.bridges import bridge_sides
@@ -21,11 +29,16 @@ from linkweave.operators.components import connected_components
 from linkweave.operators.edges import both_directions
 from linkweave.operators.graph import Graph
 from linkweave.operators.skew import skew_join
-from linkweave.sources.scratch import stored, stores_result
+from linkweave.sources.scratch import ScratchTable, stored, stores_result
 
 ERROR = 0.1
 
-_LEVELS_PER_JOB = 3
+_MESSAGE = ["vertex", "block", "mass", "is_own", "slots", "values"]
+# A task adds up messages in tables of at most this many cells: vertices times sources.
+_CELLS = 2**19
+
+# From the masses, the sums heard and the own values: the values to pass on, and any credits.
+_Rule = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray | None]]
 
 
 def _at_bridges(sides: DataFrame) -> DataFrame:
@@ -45,7 +58,7 @@ def _at_bridges(sides: DataFrame) -> DataFrame:
 
 
 def _draw_sources(members: DataFrame, n_sources: int) -> DataFrame:
-    """``(source, weight)``: one vertex of each stratum of a block, for the stratum's whole mass.
+    """``(block, slot, source, weight)``: one vertex of each stratum, for the stratum's whole mass.
 
     A block is dealt into ``n_sources`` strata at random, and a vertex is drawn in proportion to its
     mass. In a block of no more vertices than that, each one is a stratum.
@@ -56,64 +69,158 @@ def _draw_sources(members: DataFrame, n_sources: int) -> DataFrame:
     strata = members.groupBy("component", stratum).agg(
         F.min_by("vertex", waiting_time).alias("source"), F.sum("mass").alias("weight")
     )
-    return strata.select("source", "weight")
+    slot = F.row_number().over(Window.partitionBy("component").orderBy("source")) - 1
+    return strata.select(F.col("component").alias("block"), slot.alias("slot"), "source", "weight")
 
 
-def _store_levels(graph: Graph, levels: list[DataFrame]) -> list[DataFrame]:
-    """Compute levels that build on one another in one job; return those that have rows, stored."""
-    numbered = (level.withColumn("level", F.lit(n)) for n, level in enumerate(levels))
-    table = graph.store(reduce(DataFrame.union, numbered), n_levels=F.max("level") + 1)
-    filled = range(table.metrics["n_levels"] or 0)
-    return [table.rows.where(F.col("level") == n).drop("level") for n in filled]
+def _slot_type(n_slots: int) -> np.dtype:
+    return np.min_scalar_type(n_slots - 1).newbyteorder(">")
 
 
-def _count_paths(graph: Graph, sources: DataFrame) -> list[DataFrame]:
+def _hear(graph: Graph, messages: DataFrame, n_slots: int, rule: _Rule) -> ScratchTable:
+    """Add up each vertex's ``messages`` slot by slot, and store what ``rule`` makes of the sums.
+
+    The result has the columns of a message, and the arrays ``slot`` and ``credit``. A task reads
+    its messages in order of vertex and holds only a slice of them at a time.
+    """
+    slot_type, n_at_once = _slot_type(n_slots), max(1, _CELLS // n_slots)
+
+    # Nested functions are shipped by value, so executors need not have this package installed.
+    def unpack(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+        column = column.cast(pa.large_binary())
+        ends = np.frombuffer(column.buffers()[1], np.int64, len(column) + 1, 8 * column.offset)
+        items = np.frombuffer(column.buffers()[2][ends[0] : ends[-1]], kind)
+        return items, np.diff(ends) // kind.itemsize
+
+    def sparse(table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        cells = np.flatnonzero(table != 0)
+        ends = np.searchsorted(cells, np.arange(len(table) + 1) * n_slots).astype(np.int32)
+        return ends, cells.astype(np.int32) % n_slots, table.ravel()[cells]
+
+    def pack(heads: pa.RecordBatch, is_own: bool, table: np.ndarray) -> pa.RecordBatch:
+        ends, slots, values = sparse(table)
+        heads = heads.append_column("is_own", pa.repeat(is_own, len(heads)))
+        for name, items in (("slots", slots.astype(slot_type)), ("values", values)):
+            buffers = [None, pa.py_buffer(ends * items.itemsize), pa.py_buffer(items)]
+            column = pa.Array.from_buffers(pa.binary(), len(heads), buffers)
+            heads = heads.append_column(name, column)
+        return heads
+
+    def filled(rows: pa.RecordBatch) -> pa.RecordBatch:
+        return rows.filter(pc.greater(pc.binary_length(rows["slots"]), 0))
+
+    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        unfinished = []
+        for batch in batches:
+            for first in range(0, len(batch), n_at_once):
+                parts = [part.cast(batch.schema) for part in unfinished]
+                rows = pa.Table.from_batches([*parts, batch.slice(first, n_at_once)])
+                (rows,) = rows.combine_chunks().to_batches()
+                differs = pc.not_equal(rows["vertex"][1:], rows["vertex"][:-1])
+                is_new = np.append(True, differs.to_numpy(zero_copy_only=False))
+                starts = np.flatnonzero(is_new)
+                is_own = rows["is_own"].to_numpy(zero_copy_only=False)
+                lines = np.cumsum(is_new) - 1 + len(starts) * is_own
+                slots, counts = unpack(rows["slots"], slot_type)
+                values, _ = unpack(rows["values"], np.dtype("<f8"))
+                cells = np.repeat(lines * n_slots, counts) + slots
+                sums = np.bincount(cells, values, 2 * len(starts) * n_slots)
+                heard, own = sums.reshape(2, -1, n_slots)
+                mass = pa.array(np.maximum.reduceat(rows["mass"].to_numpy(), starts))
+                heads = rows.select(["vertex", "block"]).take(starts).append_column("mass", mass)
+                yield heads[:-1], heard[:-1], own[:-1]
+                unfinished = [pack(heads[-1:], False, heard[-1:]), pack(heads[-1:], True, own[-1:])]
+        if unfinished:
+            yield heads[-1:], heard[-1:], own[-1:]
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for heads, heard, own in totals(batches):
+            yield filled(pack(heads, False, heard))
+            yield filled(pack(heads, True, own))
+
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for heads, heard, own in totals(batches):
+            values, credits = rule(heads["mass"].to_numpy()[:, None], heard, own)
+            rows = pack(heads, True, values)
+            ends, *lists = sparse(heard[:, :0] if credits is None else credits)
+            for name, items in zip(("slot", "credit"), lists):
+                rows = rows.append_column(name, pa.ListArray.from_arrays(ends, items))
+            yield filled(rows)
+
+    placed = graph.delivered(messages)
+    if graph.has_hubs:
+        combined = placed.sortWithinPartitions("vertex").mapInArrow(combine, messages.schema)
+        placed = combined.repartition("vertex")
+    credited = StructType.fromDDL("slot array<int>, credit array<double>")
+    schema = StructType([*messages.schema, *credited])
+    return graph.store(placed.sortWithinPartitions("vertex").mapInArrow(decide, schema))
+
+
+def _told(graph: Graph, level: DataFrame) -> DataFrame:
+    """The rows of ``level`` as messages to their own vertices and to the neighbours."""
+    heard = graph.messages(level.select("vertex", "block", "slots", "values"))
+    return heard.fillna({"mass": 0}).select(_MESSAGE)
+
+
+def _count_paths(graph: Graph, sources: DataFrame, n_slots: int) -> list[ScratchTable]:
     """Search outwards from all sources at once, counting the shortest paths to each vertex.
 
-    Returns a table ``(vertex, source, mass, n_paths)`` per distance. In an undirected graph a level
-    touches only the levels beside it, so the last two suffice to tell what was seen before.
+    Returns a table of these counts per distance, from 1 on. In an undirected graph a level touches
+    only the levels beside it, so the last two suffice to tell what was seen before.
     """
-    start = sources.selectExpr("source AS vertex", "source", "0D AS mass", "1D AS n_paths")
-    totals = [F.expr("max(mass) AS mass"), F.expr("sum(n_paths) AS n_paths")]
-    levels = [start.limit(0), start]
-    while True:
-        for _ in range(_LEVELS_PER_JOB):
-            heard = graph.messages(levels[-1].drop("mass")).select(*start.columns, "is_own")
-            reached = heard.union(levels[-2].selectExpr("*", "true")).groupBy("vertex", "source")
-            level = reached.agg(*totals, F.bool_or("is_own").alias("is_seen"))
-            levels.append(level.where("NOT is_seen").drop("is_seen"))
-        levels[-_LEVELS_PER_JOB:] = found = _store_levels(graph, levels[-_LEVELS_PER_JOB:])
-        if len(found) < _LEVELS_PER_JOB:
-            return levels[1:]
-
-
-def _credit_paths(graph: Graph, levels: list[DataFrame]) -> DataFrame:
+
+    def unseen(mass: np.ndarray, n_paths: np.ndarray, seen: np.ndarray) -> tuple:
+        return np.where(seen == 0, n_paths, 0), None
+
+    last = sources.selectExpr(
+        "source AS vertex",
+        "block",
+        "0D AS mass",
+        "true AS is_own",
+        f"unhex(lpad(hex(slot), {2 * _slot_type(n_slots).itemsize}, '0')) AS slots",
+    ).withColumn("values", F.lit(np.ones(1, "<f8").tobytes()))
+    levels, before = [], last.limit(0)
+    while (level := _hear(graph, _told(graph, last).union(before), n_slots, unseen)).n_rows:
+        levels.append(level)
+        before, last = last, level.rows.select(_MESSAGE)
+    return levels
+
+
+def _credit_paths(graph: Graph, levels: list[ScratchTable], n_slots: int) -> Iterator[DataFrame]:
     """Walk the levels back inwards, giving each vertex its ``credit`` for the paths that go on.
 
     A path counts for more the further a vertex lies from its source, which keeps the neighbours of
     a source from being overrated (Geisberger, Sanders and Schultes, "Better approximation of
-    betweenness centrality", 2008).
+    betweenness centrality", 2008). Each level is released once it is passed.
     """
-    totals = [F.sum(name).alias(name) for name in ("mass", "n_paths", "share")]
-    share = F.expr("(mass + credit) / n_paths AS share")
-    credited = [levels[-1].selectExpr("*", "0D AS credit")]
-    distances = range(len(levels) - 2, 0, -1)
-    for first in range(0, len(distances), _LEVELS_PER_JOB):
-        for distance in distances[first : first + _LEVELS_PER_JOB]:
-            shares = credited[-1].select("vertex", "source", share)
-            level = (
-                graph.messages(shares)
-                .where("NOT is_own")
-                .selectExpr("vertex", "source", "0D AS mass", "0D AS n_paths", "share")
-                .union(levels[distance].selectExpr("*", "0D"))
-                .groupBy("vertex", "source")
-                .agg(*totals)
-                .where("n_paths > 0")
-            )
-            credit = f"n_paths * share * {distance} / {distance + 1} AS credit"
-            credited.append(level.selectExpr(*levels[distance].columns, credit))
-        credited[first + 1 :] = _store_levels(graph, credited[first + 1 :])
-    return reduce(DataFrame.union, credited)
+
+    def rule_at(distance: int) -> _Rule:
+        def share_out(mass: np.ndarray, shares: np.ndarray, n_paths: np.ndarray) -> tuple:
+            credits = n_paths * shares * (distance / (distance + 1))
+            passed = np.zeros_like(credits)
+            return np.divide(mass + credits, n_paths, passed, where=n_paths > 0), credits
+
+        return share_out
+
+    shares = []
+    for distance, level in reversed(list(enumerate(levels, start=1))):
+        messages = reduce(DataFrame.union, [level.rows.select(_MESSAGE), *shares])
+        credited = _hear(graph, messages, n_slots, rule_at(distance)).rows
+        level.release()
+        shares = [_told(graph, credited).where("NOT is_own")]
+        yield credited.select("vertex", "block", "slot", "credit").where("size(slot) > 0")
+
+
+def _weighted(credits: DataFrame, sources: DataFrame) -> DataFrame:
+    """``(vertex, betweenness)``: each credit times the weight of its source."""
+    weights = sources.groupBy("block").agg(
+        F.expr("sort_array(collect_list(struct(slot, weight))).weight AS weights")
+    )
+    return (
+        skew_join(credits, weights, "block")
+        .selectExpr("vertex", "weights", "credit", "posexplode(slot) AS (n, slot)")
+        .selectExpr("vertex", "credit[n] * weights[slot] AS betweenness")
+    )
 
 
 @stores_result
@@ -136,9 +243,10 @@ def betweenness(pairs: DataFrame, error: float = ERROR) -> DataFrame:
     sources = stored(_draw_sources(members, n_sources))
 
     routes = skew_join(both_directions(inner), members.selectExpr("vertex AS dst", "mass"), "dst")
-    # A vertex is in a level once for each source at that distance, which is seldom half of them.
-    with Graph(routes, load=1 + n_sources // 2) as graph:
-        credits = _credit_paths(graph, _count_paths(graph, sources))
-    sampled = credits.join(sources, "source").selectExpr("vertex", "credit * weight AS betweenness")
-    parts = sampled.union(exact.drop("mass")).union(members.selectExpr("vertex", "0D"))
+    # A message holds the sources at one distance, which are seldom half of them.
+    with Graph(routes, load=1 + n_sources // 50) as graph:
+        credits = list(_credit_paths(graph, _count_paths(graph, sources, n_sources), n_sources))
+    parts = exact.drop("mass").union(members.selectExpr("vertex", "0D"))
+    if credits:
+        parts = parts.union(_weighted(reduce(DataFrame.union, credits), sources))
     return parts.groupBy("vertex").agg(F.sum("betweenness").alias("betweenness"))
