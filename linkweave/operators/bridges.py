@@ -2,7 +2,8 @@
 
 A spanning forest comes from contraction. A walk around each tree passes every tree edge once down
 and once up, and in between it visits exactly the subtree below. Pointer jumping along that walk
-therefore sums up all subtrees, however deep the tree is.
+therefore sums up all subtrees, however deep the tree is. Long walks are thinned out first, which
+keeps the rows moved in proportion to the graph.
 
 Every edge gets a 128-bit fingerprint. In the XOR over all edge ends within a subtree, inner edges
 cancel and only those that leave it remain. A tree edge is thus a bridge when that XOR is its own
@@ -21,8 +22,8 @@ from linkweave.operators.components import connected_components
 from linkweave.operators.edges import both_directions
 from linkweave.operators.graph import step_settings
 from linkweave.operators.skew import HotKeys, join_ends, skew_join
-from linkweave.session import settings
-from linkweave.sources.scratch import store, stored, stores_result
+from linkweave.session import MIN_ROWS_PER_TASK, row_limit, settings
+from linkweave.sources.scratch import ScratchTable, store, stored, stores_result
 
 # The two 64-bit halves of an edge's fingerprint, with their hash seeds.
 _FINGERPRINT = {"cut_high": 1, "cut_low": 2}
@@ -116,14 +117,56 @@ def _jump(arcs: DataFrame) -> DataFrame:
     )
 
 
+def _heads(round_no: int, src: str = "src", dst: str = "dst") -> Column:
+    """An arc's toss of a coin in one round. The end of a walk always shows tails."""
+    return F.col(dst).isNotNull() & (F.xxhash64(F.lit(round_no), src, dst) < 0)
+
+
+def _take_in(arcs: DataFrame, others: DataFrame) -> DataFrame:
+    """Let the arcs whose next arc is among ``others`` take in its totals, and point past it."""
+    ahead = others.toDF(*(f"ahead_{name}" for name in others.columns))
+    meets = F.expr("next_src = ahead_src AND next_dst = ahead_dst")
+    return arcs.join(ahead.hint("shuffle_hash"), meets, "left").selectExpr(
+        "src",
+        "dst",
+        "component",
+        "if(ahead_dst IS NULL, next_src, ahead_next_src) AS next_src",
+        "if(ahead_dst IS NULL, next_dst, ahead_next_dst) AS next_dst",
+        "n_arcs + coalesce(ahead_n_arcs, 0) AS n_arcs",
+        *(f"{half} ^ coalesce(ahead_{half}, 0) AS {half}" for half in _FINGERPRINT),
+    )
+
+
 def _totals_to_end(arcs: DataFrame) -> DataFrame:
-    """For each arc, the number and the XOR of the arcs from it to the end of its walk."""
-    table = store(arcs, n_open=F.count("next_dst"))
+    """For each arc, the number and the XOR of the arcs from it to the end of its walk.
+
+    Jumping moves every arc once per doubling. So arcs that show heads before tails, a quarter of
+    all and never two in a row, are first taken out round by round, until all jumps together cost
+    as much as one over the whole walks. They get their totals from their next arcs afterwards.
+    """
+    spark, n_open = arcs.sparkSession, F.count("next_dst")
+
+    def run(step: DataFrame, n_rows: int) -> ScratchTable:
+        with settings(spark, step_settings(spark, n_rows)):
+            return store(step, n_open=n_open)
+
+    table, thinned = store(arcs, n_open=n_open), []
+    few = max(row_limit(spark, MIN_ROWS_PER_TASK), table.n_rows / (table.n_rows.bit_length() or 1))
+    while table.metrics["n_open"] and table.n_rows > few:
+        heads, before_heads = _heads(len(thinned)), _heads(len(thinned), "next_src", "next_dst")
+        taken_out = table.rows.where(heads & ~before_heads)
+        thinned.append((table, taken_out, heads))
+        shortened = _take_in(table.rows.where(before_heads), taken_out)
+        table = run(shortened.union(table.rows.where(~heads & ~before_heads)), table.n_rows)
     while table.metrics["n_open"]:
-        with settings(arcs.sparkSession, step_settings(arcs.sparkSession, table.n_rows)):
-            before, table = table, store(_jump(table.rows), n_open=F.count("next_dst"))
+        before, table = table, run(_jump(table.rows), table.n_rows)
+        before.release()
+    done = table.rows
+    for before, taken_out, heads in reversed(thinned):
+        followers = done.where(~heads).withColumn("next_src", F.lit(None))
+        done = done.union(run(_take_in(taken_out, followers), before.n_rows).rows)
         before.release()
-    return table.rows
+    return done
 
 
 @stores_result
