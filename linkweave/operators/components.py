@@ -26,29 +26,48 @@ from linkweave.errors import NotConvergedError
 from linkweave.operators.edges import as_edges, vertices_of
 from linkweave.operators.propagation import DEFAULT_MAX_ROUNDS
 from linkweave.operators.skew import join_ends, skew_join
-from linkweave.session import MIN_ROWS_PER_TASK, SHUFFLE_PARTITIONS, row_limit, settings, task_count
+from linkweave.session import (
+    MAX_ROWS_PER_TASK,
+    MIN_ROWS_PER_TASK,
+    SHUFFLE_PARTITIONS,
+    row_limit,
+    settings,
+    task_count,
+)
 from linkweave.sources.schemas import schema_of
 from linkweave.sources.scratch import ScratchTable, store, stored, stores_result
 from linkweave.sources.snapshots import Snapshots
 
 # How many times faster a task gets through its rows here than in a join or an aggregate.
 _MERGE_SPEED = 4
+# Merging happens outside the JVM and cannot spill, so it takes a full task's rows in parts.
+_PORTIONS_PER_TASK = 2
 _MIN_PARTITION_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 log = logging.getLogger(__name__)
 
 
 def _local_pieces(edges: DataFrame) -> DataFrame:
-    """``(vertex, piece)`` per partition: the smallest id that the partition's edges join it to.
+    """``(vertex, piece)`` per portion of a partition: the smallest id that its edges join it to.
 
-    The result depends only on the set of rows in a partition, so a retried task repeats it.
+    A task holds one portion at a time, however large its partition is. Portions are cut by
+    position, so a retried task repeats its result as long as the partition is sorted.
     """
-
-    # A nested function is shipped by value, so executors need not have this package installed.
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
+    limit = max(1, row_limit(edges.sparkSession, MAX_ROWS_PER_TASK) // _PORTIONS_PER_TASK)
+
+    # Nested functions are shipped by value, so executors need not have this package installed.
+    def merge_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, room = [], limit
+        for batch in batches:
+            while len(batch) >= room:
+                yield from merge([*held, batch[:room]])
+                batch, held, room = batch[room:], [], limit
+            held.append(batch)
+            room -= len(batch)
+        if room < limit:
+            yield from merge(held)
+
+    def merge(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = pa.chunked_array([batch[end] for end in ("src", "dst") for batch in batches])
         ids = pc.unique(ends).sort()
         left, right = pc.index_in(ends, ids).to_numpy().reshape(2, -1)
@@ -62,17 +81,18 @@ def _local_pieces(edges: DataFrame) -> DataFrame:
         yield from pa.table({"vertex": ids, "piece": ids.take(piece)}).to_batches(65_536)
 
     id_type = edges.schema["src"].dataType
-    return edges.mapInArrow(merge, schema_of(vertex=id_type, piece=id_type))
+    return edges.mapInArrow(merge_portions, schema_of(vertex=id_type, piece=id_type))
 
 
 def _contract(edges: DataFrame, round_no: int, n_tasks: int | None) -> ScratchTable:
     """One round: ``(vertex, piece, component, is_first)`` for each piece that a vertex is in.
 
-    ``component`` is the smallest of the vertex's pieces. A vertex has at most one row per task.
+    ``component`` is the smallest of the vertex's pieces. A vertex has at most one row per portion.
     """
     spark, seed = edges.sparkSession, F.lit(round_no)
     owner = F.least(F.xxhash64(seed, "src"), F.xxhash64(seed, "dst"))
     placed = edges.withColumn("owner", owner).hint("rebalance", "owner")
+    placed = placed.sortWithinPartitions("owner", "src", "dst")
     by_piece = Window.partitionBy("vertex").orderBy("piece")
     pieces = _local_pieces(placed.drop("owner")).withColumns(
         {
