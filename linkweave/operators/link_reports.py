@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkweave.functions.titles import folded_title
-from linkweave.operators.edges import reciprocal_edges
 from linkweave.operators.links import (
     ARTICLE_NAMESPACE,
     LINK,
@@ -101,37 +100,68 @@ def namespace_link_matrix(
     )
 
 
-@stores_result
-def link_fates(dump: Dump) -> DataFrame:
-    """``(fate, n_links)`` for each of :data:`FATES`. The counts add up to the raw link rows."""
-    links = dump.pagelinks.groupBy(*LINK).agg(F.count("*").alias("n_links"))
-    targets = checked_targets(dump.page, dump.linktarget)
+def _dropped_links(dump: Dump) -> DataFrame:
+    """``(fate, n_links)`` rows for the links that lead to no article, counted target by target."""
+    target = F.expr("if(pl_from IS NULL, NULL, pl_target_id) AS pl_target_id")
     dropped_because = (
-        F.when(F.expr("pl_from IS NULL OR pl_target_id IS NULL"), "null_end")
+        F.when(F.col("pl_target_id").isNull(), "null_end")
         .when(F.col("has_page").isNull(), "unknown_target")
         .when(~F.col("has_page"), "missing_page")
         .when(F.col("namespace") != ARTICLE_NAMESPACE, "other_namespace")
     )
-    screened = stored(
-        HotKeys.of(dump.pagelinks, "pl_target_id")
-        .join(links, targets, "left")
-        .select(*LINK, "n_links", dropped_because.alias("fate"))
+    return (
+        dump.pagelinks.groupBy(target)
+        .agg(F.count("*").alias("n_links"))
+        .join(checked_targets(dump.page, dump.linktarget), "pl_target_id", "left")
+        .select(dropped_because.alias("fate"), "n_links")
+        .where("fate IS NOT NULL")
     )
-    resolver = LinkResolver.from_tables(dump.page, dump.linktarget, dump.redirect)
-    edges = stored(resolver.move_ends(screened.where("fate IS NULL").drop("fate")))
-    returned = reciprocal_edges(edges).withColumn("is_mutual", F.lit(True))
-    outcome = (
-        F.when(F.bool_or("is_mutual"), "mutual")
-        .when(F.expr("bool_or(src <> dst)"), "one_way")
-        .otherwise("self_loop")
+
+
+def _flag_forks(links: DataFrame, resolver: LinkResolver) -> DataFrame:
+    """Add ``forks``: whether the stored ``resolver`` leads an end of a link to several pages."""
+    hot = HotLinks.of(links)
+    for end, hubs, lookup in (
+        ("pl_from", hot.sources, resolver.redirects.withColumnRenamed("from_id", "pl_from")),
+        ("pl_target_id", hot.targets, resolver.destinations),
+    ):
+        ways = lookup.groupBy(end).agg(F.expr(f"count(*) > 1 AS {end}_forks"))
+        links = hubs.join(links, stored(ways.where(f"{end}_forks")), "left")
+    return links.selectExpr(*LINK, "coalesce(pl_from_forks, pl_target_id_forks, false) AS forks")
+
+
+@stores_result
+def link_fates(dump: Dump) -> DataFrame:
+    """``(fate, n_links)`` for each of :data:`FATES`. The counts add up to the raw link rows.
+
+    A link with a single edge is counted by the aggregate that finds the edge's reverse. Only links
+    with several edges look theirs up afterwards.
+    """
+    resolver = LinkResolver.from_tables(dump.page, dump.linktarget, dump.redirect).stored()
+    links = _flag_forks(dump.pagelinks.select(LINK).dropna(), resolver)
+    ends = ["least(src, dst) AS low", "greatest(src, dst) AS high", "src < dst AS is_upward"]
+    single = resolver.move_ends(links.where("NOT forks").select(LINK), keep_repeats=True)
+    forked = stored(links.where("forks").groupBy(*LINK).agg(F.count("*").alias("n_links")))
+    branches = stored(resolver.narrowed_to(forked).move_ends(forked).selectExpr("*", *ends))
+    joined = stored(
+        single.selectExpr(*ends, "1 AS n_links")
+        .union(branches.selectExpr(*ends, "0"))
+        .groupBy("low", "high")
+        .agg(F.expr("min(is_upward) <> max(is_upward)"), F.sum("n_links"))
+        .toDF("low", "high", "is_mutual", "n_links")
     )
-    resolved = (
-        HotKeys.of(edges, "src", "dst")
-        .join(edges, returned, "left")
+    is_edge = F.expr("low < high")
+    looked_up = (
+        HotKeys.of(branches, "low", "high")
+        .join(branches, joined.where("is_mutual").drop("n_links"), "left")
         .groupBy(*LINK, "n_links")
-        .agg(outcome.alias("fate"))
+        .agg(F.bool_or("is_mutual").alias("is_mutual"), F.bool_or(is_edge).alias("is_edge"))
     )
-    return tally(screened.where("fate IS NOT NULL").unionByName(resolved), "fate", FATES, "n_links")
+    outcome = "CASE WHEN is_mutual THEN 'mutual' WHEN is_edge THEN 'one_way' ELSE 'self_loop' END"
+    fates = _dropped_links(dump)
+    for resolved in (joined.withColumn("is_edge", is_edge), looked_up):
+        fates = fates.union(resolved.selectExpr(outcome, "n_links"))
+    return tally(fates, "fate", FATES, "n_links")
 
 
 def redirect_effect(dump: Dump) -> DataFrame:

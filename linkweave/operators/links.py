@@ -152,14 +152,15 @@ class LinkResolver:
         incoming = links.join(stored(ways_in), "pl_target_id", "semi")
         return incoming.join(stored(pages.toDF("pl_from").union(aliases)), "pl_from", "semi")
 
-    def move_ends(self, links: DataFrame) -> DataFrame:
+    def move_ends(self, links: DataFrame, keep_repeats: bool = False) -> DataFrame:
         """Add the resolved ends ``src`` and ``dst``, and the named ``page_id``, to raw links.
 
         Links to missing pages and links with a null end vanish. The links are sampled once, right
         away, so that hot sources and targets can be salted. Nothing is stored.
         """
         hot = HotLinks.of(links)
-        links = hot.without_copies(links.where("pl_from IS NOT NULL"))
+        links = links.where("pl_from IS NOT NULL")
+        links = links if keep_repeats else hot.without_copies(links)
         arrived = hot.targets.join(links, self.destinations.hint(LOOKUP_JOIN))
         hops = self.redirects.selectExpr("from_id AS pl_from", "to_id AS src")
         moved = hot.sources.join(arrived, hops, "left")
