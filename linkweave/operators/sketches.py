@@ -76,7 +76,7 @@ def hot_targets(pagelinks: DataFrame, share: float = HOT_TARGET_SHARE) -> DataFr
 
 def degree_percentiles(edges: DataFrame, percentiles: tuple[int, ...] = PERCENTILES) -> DataFrame:
     """``(kind, percentile, degree)`` over the in, out and mutual degrees that are above 0."""
-    kinds = degrees(edges).toDF("vertex", "in", "out", "mutual")
+    kinds = stored(degrees(edges)).toDF("vertex", "in", "out", "mutual")
     fractions = [percentile / 100 for percentile in percentiles]
     estimates = F.percentile_approx("degree", fractions, _PERCENTILE_ACCURACY)
     return (

@@ -6,7 +6,7 @@ import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings of this library, with their defaults.
 MIN_ROWS_PER_TASK = "spark.linkweave.minRowsPerTask"
@@ -30,6 +30,10 @@ _SESSION_OPTIONS = {
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # About what a row of the link table takes in Parquet.
 _STORED_BYTES_PER_LINK = 6
+# About the least that a row of two ids takes in a shuffle file.
+_SHUFFLED_BYTES_PER_LINK = 8
+_PARTITION_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -61,6 +65,30 @@ def task_count(spark: SparkSession, n_rows: int, speed: int = 1) -> int:
     return max(1, needed, min(worthwhile, spark.sparkContext.defaultParallelism))
 
 
+def task_size_settings(frame: DataFrame) -> dict[str, int]:
+    """The SQL settings that keep the tasks which compute ``frame`` near the limit on their rows.
+
+    Adaptive execution merges partitions by their compressed size, and rows of ids compress so well
+    that it would gather more than a task can hold. Finer settings of the session stay in force.
+    """
+    spark, values = frame.sparkSession, {}
+    if spark.conf.get("spark.sql.adaptive.enabled") == "false":
+        return values
+    n_bytes = row_limit(spark, MAX_ROWS_PER_TASK) * _SHUFFLED_BYTES_PER_LINK
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    if in_bytes(spark.conf.get(_PARTITION_BYTES)) > n_bytes:
+        values[_PARTITION_BYTES] = n_bytes
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    inputs = (leaves.apply(n) for n in range(leaves.size()))
+    files = (leaf.relation() for leaf in inputs if leaf.nodeName() == "LogicalRelation")
+    n_rows = sum(table.sizeInBytes() for table in files) // _STORED_BYTES_PER_LINK
+    n_tasks = math.ceil(n_rows / row_limit(spark, MAX_ROWS_PER_TASK))
+    chosen = spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(SHUFFLE_PARTITIONS)
+    if n_tasks > int(chosen):
+        values[_INITIAL_PARTITIONS] = n_tasks
+    return values
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Iterator[None]:
     """Apply SQL settings to the actions of a ``with`` block, then restore the caller's."""

@@ -20,12 +20,15 @@ from typing import Any, ParamSpec
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
+from linkweave.session import settings, task_size_settings
 from linkweave.sources.filesystem import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 # The reader option in which a scratch table remembers its length.
 _N_ROWS = "linkweave.rows"
+_NARROW_TYPES = (NumericType, BooleanType, DateType, TimestampType)
 
 P = ParamSpec("P")
 
@@ -100,7 +103,9 @@ def store(frame: DataFrame, **metrics: Column) -> ScratchTable:
     folder = _ScratchFolder(spark)
     observation = Observation()
     figures = [F.expr("count(1) AS n_rows"), *(value.alias(key) for key, value in metrics.items())]
-    frame.observe(observation, *figures).write.parquet(folder.uri)
+    is_narrow = all(isinstance(field.dataType, _NARROW_TYPES) for field in frame.schema)
+    with settings(spark, task_size_settings(frame) if is_narrow else {}):
+        frame.observe(observation, *figures).write.parquet(folder.uri)
     folder.remove_at_exit()
     observed = dict(observation.get)
     rows = spark.read.schema(frame.schema).option(_N_ROWS, observed["n_rows"]).parquet(folder.uri)
