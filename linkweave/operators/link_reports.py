@@ -179,15 +179,12 @@ def redirect_effect(dump: Dump) -> DataFrame:
     def is_pair(kind: str) -> str:
         return f"bool_or({kind} AND src < dst) AND bool_or({kind} AND src > dst)"
 
-    resolved, direct = F.expr(is_pair("NOT is_direct")), F.expr(is_pair("is_direct"))
-    found = (
-        F.when(resolved & direct, "both")
-        .when(resolved, "resolved_only")
-        .when(direct, "direct_only")
-    )
-    return (
+    pairs = (
         edges.where("src <> dst")
         .groupBy(F.expr("least(src, dst) AS page_a"), F.expr("greatest(src, dst) AS page_b"))
-        .agg(found.alias("found"))
-        .where("found IS NOT NULL")
+        .agg(F.expr(is_pair("NOT is_direct")), F.expr(is_pair("is_direct")))
+        .toDF("page_a", "page_b", "resolved", "direct")
+        .where("resolved OR direct")
     )
+    found = "if(resolved, if(direct, 'both', 'resolved_only'), 'direct_only') AS found"
+    return stored(pairs).selectExpr("page_a", "page_b", found)
