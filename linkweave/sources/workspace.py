@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkweave.errors import MissingDatasetError
+from linkweave.session import settings, task_size_settings
 from linkweave.sources.filesystem import Location
 from linkweave.sources.scratch import fresh_folder
 
@@ -93,4 +94,5 @@ class Workspace:
 
     def _save(self, frame: DataFrame, folder: Location) -> None:
         writer = frame.write.options(**self.options).option(_WRITE_SUCCESS_MARKER, True)
-        writer.save(folder.uri, self.file_format, "overwrite")
+        with settings(frame.sparkSession, task_size_settings(frame)):
+            writer.save(folder.uri, self.file_format, "overwrite")

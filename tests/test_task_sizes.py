@@ -33,3 +33,8 @@ def test_scratch_tables_are_computed_in_tasks_sized_by_the_input(spark):
 def test_degrees_are_counted_in_small_tasks(spark):
     edges = random_edges(spark)
     assert largest_task(spark, lambda: rows(degree_percentiles(edges))) < N_EDGES / 4
+
+
+def test_datasets_are_computed_in_tasks_sized_by_the_input(spark, workspace):
+    distinct = random_edges(spark).distinct()
+    assert largest_task(spark, lambda: workspace.write(distinct, "edges")) < N_EDGES / 4
