@@ -72,7 +72,7 @@ def task_size_settings(frame: DataFrame) -> dict[str, int]:
     that it would gather more than a task can hold. Finer settings of the session stay in force.
     """
     spark, values = frame.sparkSession, {}
-    if spark.conf.get("spark.sql.adaptive.enabled") == "false":
+    if str(spark.conf.get("spark.sql.adaptive.enabled")).lower() != "true":
         return values
     n_bytes = row_limit(spark, MAX_ROWS_PER_TASK) * _SHUFFLED_BYTES_PER_LINK
     in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
