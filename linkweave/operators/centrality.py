@@ -2,76 +2,61 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from linkweave.operators.graph import STEPS_PER_JOB, Graph, own
-from linkweave.sources.scratch import stores_result
+from linkweave.operators.blocks import Block, BlockGraph, Sent
+from linkweave.operators.edges import as_edges
+from linkweave.operators.skew import HotKeys
+from linkweave.sources.scratch import store, stores_result
 
 DAMPING = 0.85
 PAGE_RANK_ROUNDS = 20
 
 
-def _walk(graph: Graph, n_steps: int) -> tuple[list[tuple[DataFrame, dict[int, str]]], list[float]]:
-    """Let an even spread of weight flow along the edges for ``n_steps``.
-
-    Returns stored tables, each with the names of its columns by step, and the weight that stands at
-    a dead end before each step. A vertex remembers its last few values, so that one job covers
-    several steps and all steps run the same code.
-    """
-    recent = [f"back_{n}" for n in range(STEPS_PER_JOB + 1)]
-    update = [
-        own("degree").alias("degree"),
-        F.expr("sum(if(is_own, 0, back_0 / degree)) AS back_0"),
-        *(own(newer).alias(older) for newer, older in zip(recent, recent[1:])),
-    ]
-    at_dead_ends = {name: F.expr(f"sum(if(degree = 0, {name}, 0))") for name in recent}
-    degrees = graph.store(graph.out_degrees)
-    state = degrees.rows.withColumns(dict.fromkeys(recent, F.lit(1 / max(degrees.n_rows, 1))))
-    blocks, stranded = [], []
-    for first in range(0, n_steps, STEPS_PER_JOB):
-        last = min(first + STEPS_PER_JOB, n_steps)
-        for _ in range(first, last):
-            state = graph.messages(state).groupBy("vertex").agg(*update)
-        table = graph.store(state, **at_dead_ends)
-        spreads = {k: recent[last - k] for k in range(first, last)}
-        stranded += [table.metrics[name] or 0.0 for name in spreads.values()]
-        blocks.append((table.rows, spreads if last < n_steps else spreads | {last: recent[0]}))
-        state = table.rows
-    return blocks, stranded
-
-
-def _walk_weights(stranded: list[float], damping: float) -> list[float]:
-    """The shares of the final score that were spread evenly 0, 1, 2, ... steps ago.
-
-    ``stranded[k]`` is the part of an even spread that stands at a dead end after ``k`` steps.
-    """
-    weights = [1.0]
-    for _ in stranded:
-        at_dead_ends = sum(weight * part for weight, part in zip(weights, stranded))
-        weights = [1 - damping + damping * at_dead_ends, *(damping * weight for weight in weights)]
-    return weights
-
-
 @stores_result
 def page_rank(
     edges: DataFrame, rounds: int = PAGE_RANK_ROUNDS, damping: float = DAMPING
 ) -> DataFrame:
-    """``(vertex, score)`` after exactly ``rounds`` rounds over distinct ``edges``; the sum is 1.
+    """``(vertex, score)`` after exactly ``rounds`` rounds over ``edges``; the sum is 1.
 
-    Vertices without outgoing edges share their score with everyone. Waiting for that total would
-    end a job after every round. But a round is linear, so the scores are a weighted sum of where an
-    even spread stands after 0, 1, 2, ... steps, and the totals are needed only for the weights.
+    A round shuffles one number for each block and vertex that the block links to. Vertices without
+    outgoing edges share their score with everyone, and each block's total of that travels along.
+    Scores average 1 until the end, when the number of vertices is known. Repeats and self-loops
+    carry nothing.
     """
     if rounds < 1:
         raise ValueError("rounds must be at least 1")
-    with Graph(edges) as graph:
-        blocks, stranded = _walk(graph, rounds)
-    weights = _walk_weights(stranded, damping)
-    parts = []
-    for rows, spreads in blocks:
-        part = sum(F.col(name) * weights[k] for k, name in spreads.items())
-        parts.append(rows.select("vertex", part.alias("part")))
-    return reduce(DataFrame.union, parts).groupBy("vertex").agg(F.sum("part").alias("score"))
+
+    def scores(block: Block) -> np.ndarray:
+        score = np.ones(len(block.ids))
+        if block.shared:
+            stranded, n_vertices = (column.to_numpy().sum() for column in block.shared.columns)
+            score *= 1 - damping + damping * stranded / n_vertices
+        if block.heard:
+            vertex, part = (block.heard[name].to_numpy() for name in ("vertex", "part"))
+            score += damping * np.bincount(vertex, part, len(score))
+        return score
+
+    def step(block: Block) -> Sent:
+        score = scores(block)
+        stranded = score[block.is_own & (block.degree == 0)].sum()
+        totals = pa.table({"stranded": [stranded], "n_vertices": [block.is_own.sum()]})
+        if not block.edges:
+            return Sent(shared=totals)
+        slot, sender, weight = (block.edges[n].to_numpy() for n in ("slot", "sender", "weight"))
+        parts = np.bincount(slot, (score / np.maximum(block.degree, 1))[sender] * weight)
+        return Sent(pa.table({"slot": np.arange(len(parts)), "part": parts}), shared=totals)
+
+    table = store(as_edges(edges))
+    if HotKeys.of(table.rows, "src", "dst"):
+        # Masses of copies of one edge would all reach the same block.
+        table = store(table.rows.distinct())
+    weighted = table.rows.withColumn("weight", F.expr("tinyint(src <> dst)"))
+    with BlockGraph(weighted, table.n_rows // 2) as graph:
+        parcels = graph.advance(None, step, rounds)
+        found = graph.finish(parcels, lambda block: {"score": scores(block)}, score=DoubleType())
+    return found.rows.withColumn("score", F.col("score") / max(found.n_rows, 1))

@@ -80,6 +80,12 @@ class HotKeys:
         """The columns on which scattered rows meet replicated ones."""
         return [*self._keys, _SALT] if self else self._keys
 
+    def flag(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the column ``name``: whether a row's key is hot."""
+        if not self:
+            return rows.withColumn(name, F.lit(False))
+        return self._with_salt_count(rows).withColumn(name, F.col(_N_SALTS) > 1).drop(_N_SALTS)
+
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Salt the rows of hot keys.
 

@@ -100,7 +100,7 @@ def page_rank(spark: SparkSession, root: str) -> DataFrame:
 
     Returns ``(vertex, score)``: PageRank after 20 rounds with damping 0.85.
     """
-    return centrality.page_rank(read_links(spark, root).distinct())
+    return centrality.page_rank(read_links(spark, root))
 
 
 def strong_components(spark: SparkSession, root: str) -> DataFrame:

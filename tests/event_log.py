@@ -20,12 +20,14 @@ class Activity:
     fetched_by_task: list[int] = field(default_factory=list)
     n_read: int = 0
     n_written: int = 0
+    n_bytes_shuffled: int = 0
 
     def record(self, event: dict) -> None:
         if event["Event"] == "SparkListenerJobStart":
             self.shuffled_by_job.append(0)
         elif event["Event"] == "SparkListenerTaskEnd" and (task := event.get("Task Metrics")):
             self.shuffled_by_job[-1] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            self.n_bytes_shuffled += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             self.fetched_by_task.append(task["Shuffle Read Metrics"]["Total Records Read"])
             self.n_read += task["Input Metrics"]["Records Read"]
             self.n_written += task["Output Metrics"]["Records Written"]
