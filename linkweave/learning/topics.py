@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from linkweave.functions.ids import is_held_out
 from linkweave.learning.evaluation import Evaluated
+from linkweave.operators.blocks import Block, BlockGraph, Sent
 from linkweave.operators.edges import both_directions, dyads
-from linkweave.operators.graph import Graph, own
 from linkweave.operators.skew import skew_join
 from linkweave.sources.scratch import store, stored
 
@@ -31,33 +34,60 @@ def spread_topics(edges: DataFrame, seeds: DataFrame, rounds: int = SPREADING_RO
     consistency", 2003). A vertex passes on only its leading topic, so the cost does not grow with
     the number of topics.
     """
-    weighted = dyads(edges).selectExpr(
-        "low AS src", "high AS dst", f"if(upward AND downward, {MUTUAL_WEIGHT}D, 1D) AS weight"
-    )
-    fixed = ["scale", "seed_topic", "seed_confidence"]
-    ballot = ["vertex", F.expr("if(is_own, seed_topic, topic) AS topic")]
-    # A vote carries its sender's scale, and the receiver's is applied to the winning total.
-    vote = f"if(is_own, seed_confidence / scale, {RETENTION}D * weight * scale * confidence)"
-    total = F.sum(F.rint(F.expr(vote) * _VOTE_PARTS)) / _VOTE_PARTS
-    count = [total.alias("votes"), *(own(name).alias(name) for name in fixed)]
-    decide = [
-        F.expr("max_by(topic, struct(votes, topic)) AS topic"),
-        F.expr("max(votes) * max(scale) AS confidence"),
-        *(F.max(name).alias(name) for name in fixed),
-    ]
-    with Graph(both_directions(weighted)) as graph:
-
-        def step(state: DataFrame) -> DataFrame:
-            votes = graph.messages(state, "topic IS NOT NULL").groupBy(*ballot).agg(*count)
-            return votes.groupBy("vertex").agg(*decide)
-
-        start = (
-            graph.edges.groupBy(F.col("src").alias("vertex"))
-            .agg(F.expr("1 / sqrt(sum(weight)) AS scale"))
-            .join(seeds, "vertex", "left")
-            .selectExpr("*", "topic AS seed_topic", "confidence AS seed_confidence")
-        )
-        return graph.repeat(stored(start), step, rounds).select("vertex", "topic")
+    topic_type = seeds.schema["topic"].dataType
+    columns = {"vertex": pa.int32(), "topic": to_arrow_type(topic_type), "confidence": pa.float64()}
+    nothing = pa.schema(columns).empty_table()
+
+    def in_parts(votes: np.ndarray) -> np.ndarray:
+        return np.rint(votes * _VOTE_PARTS)
+
+    def tally(votes: pa.Table, key: str) -> pa.Table:
+        totals = votes.group_by([key, "topic"], use_threads=False).aggregate([("votes", "sum")])
+        return totals.select([key, "topic", "votes_sum"]).rename_columns([key, "topic", "votes"])
+
+    def leaders(block: Block) -> pa.Table:
+        """``(vertex, topic, confidence)`` after the rounds so far."""
+        marks, scale = block.marks or nothing, 1 / np.sqrt(block.degree)
+        if not block.kept:
+            return marks
+        if block.kept["is_later"][0].as_py():
+            largest = [("topic", "max"), ("confidence", "max")]
+            marks = marks.group_by("vertex", use_threads=False).aggregate(largest)
+            marks = marks.select(["vertex", "topic_max", "confidence_max"])
+            marks = marks.rename_columns(nothing.column_names)
+        own = in_parts(marks["confidence"].to_numpy() / scale[marks["vertex"].to_numpy()])
+        votes = pa.table({"vertex": marks["vertex"], "topic": marks["topic"], "votes": own})
+        if block.heard:
+            votes = pa.concat_tables([votes, block.heard.select(votes.column_names)])
+        order = [(name, "descending") for name in ("vertex", "votes", "topic")]
+        ranked = tally(votes, "vertex").sort_by(order)
+        best = ranked.filter(np.diff(ranked["vertex"].to_numpy(), prepend=-1) != 0)
+        # A vote carries its sender's scale, and the receiver's is applied to the winning total.
+        confidence = best["votes"].to_numpy() / _VOTE_PARTS * scale[best["vertex"].to_numpy()]
+        return best.drop_columns("votes").append_column("confidence", pa.array(confidence))
+
+    def step(block: Block) -> Sent:
+        kept = pa.table({"is_later": [block.kept is not None]})
+        if not block.edges:
+            return Sent(kept=kept)
+        sent = block.edges.join(leaders(block), "sender", "vertex", "inner", use_threads=False)
+        scale = 1 / np.sqrt(block.degree[sent["sender"].to_numpy()])
+        votes = RETENTION * sent["weight"].to_numpy() * scale * sent["confidence"].to_numpy()
+        votes = pa.table({"slot": sent["slot"], "topic": sent["topic"], "votes": in_parts(votes)})
+        return Sent(tally(votes, "slot").sort_by("slot"), kept)
+
+    def outcome(block: Block) -> dict:
+        best, row = leaders(block), np.full(len(block.ids), -1)
+        row[best["vertex"].to_numpy()] = np.arange(len(best))
+        return {"topic": best["topic"].take(pa.array(row, mask=row < 0))}
+
+    weight = f"if(upward AND downward, {MUTUAL_WEIGHT}D, 1D) AS weight"
+    weighted = store(dyads(edges).selectExpr("low AS src", "high AS dst", weight))
+    seeds = seeds.selectExpr("vertex", "topic", "double(confidence) AS confidence").dropna()
+    with BlockGraph(both_directions(weighted.rows), 2 * weighted.n_rows, seeds) as graph:
+        found = graph.finish(graph.advance(None, step, rounds), outcome, topic=topic_type)
+    weighted.release()
+    return found.rows
 
 
 def classify_topics(articles: DataFrame, edges: DataFrame, page_topics: DataFrame) -> Evaluated:
