@@ -47,26 +47,41 @@ def _with_earlier(
     )
 
 
-def _link_steps(pagelinks: DataFrame, changes: DataFrame) -> DataFrame:
-    """A ``step`` of 1 whenever a link appears and of -1 whenever it goes; undated in the dump."""
-    in_dump = stored(pagelinks.select(LINK).dropna().distinct()).withColumn("step", F.lit(1))
+def _link_steps(links: DataFrame, changes: DataFrame) -> DataFrame:
+    """The ``step`` by which a change moves a link's count, at first its rows in ``links``."""
     winner = F.max(F.struct("changed_at", "change_id", "is_present")).alias("version")
     versions = stored(link_versions(changes).groupBy(*LINK, "changed_at").agg(winner))
+    changed = links.join(versions.select(LINK).distinct(), LINK, "semi")
+    in_dump = changed.groupBy(LINK).agg(F.count("*").alias("n_rows"))
     followed = _with_earlier(versions, LINK, F.max, "version")
     steps = HotKeys.of(versions, *LINK).join(followed, in_dump, "left")
-    step = F.expr("int(version.is_present) - coalesce(int(earlier_version.is_present), step, 0)")
-    flips = stored(steps.select(*LINK, "changed_at", step.alias("step")).where("step <> 0"))
-    return flips.unionByName(in_dump, allowMissingColumns=True)
+    step = F.expr("int(version.is_present) - coalesce(int(earlier_version.is_present), n_rows, 0)")
+    return stored(steps.select(*LINK, "changed_at", step.alias("step")).where("step <> 0"))
 
 
-def _pair_steps(dump: Dump, changes: DataFrame) -> DataFrame:
-    """By how many links the edges ``up`` from ``page_a`` and ``down`` to it grow at each time."""
-    resolver = LinkResolver.from_tables(dump.page, dump.linktarget, dump.redirect)
-    edges = resolver.resolve(_link_steps(dump.pagelinks, changes), "changed_at", "step")
+def _pair_steps(dump: Dump, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links ``up`` from ``page_a`` and ``down`` to it at first, and their growth at each time.
+
+    The first table has only the pairs that are mutual in the dump, or that change (``is_touched``).
+    """
+    resolver = LinkResolver.stored_for(dump)
+    links = dump.pagelinks.select(LINK).dropna()
+    if HotKeys.of(links, *LINK):
+        links = stored(links.distinct())
+    flips = stored(resolver.resolve(_link_steps(links, changes), "changed_at", "step"))
     ends = [F.expr("least(src, dst) AS page_a"), F.expr("greatest(src, dst) AS page_b")]
-    return edges.groupBy(*ends, "changed_at").agg(
-        F.expr("sum(if(src < dst, step, 0)) AS up"), F.expr("sum(if(src > dst, step, 0)) AS down")
+    ways = {"up": "src < dst", "down": "src > dst"}
+    sums = [F.expr(f"sum(if({way}, step, 0)) AS {name}") for name, way in ways.items()]
+    in_dump = resolver.move_ends(links, keep_repeats=True).where("src <> dst")
+    opening = (
+        in_dump.selectExpr("src", "dst", "1L AS step", "false AS is_touched")
+        .union(flips.selectExpr("src", "dst", "nvl2(changed_at, 0, step)", "isnotnull(changed_at)"))
+        .groupBy(ends)
+        .agg(*sums, F.bool_or("is_touched").alias("is_touched"))
+        .where("is_touched OR (up > 0 AND down > 0)")
     )
+    later = flips.where("changed_at IS NOT NULL").groupBy(*ends, "changed_at").agg(*sums)
+    return stored(opening), later
 
 
 @stores_result
@@ -77,10 +92,9 @@ def pair_periods(dump: Dump, changes: DataFrame) -> DataFrame:
     is null while it lasts. Changes of one instant apply together, so periods are never empty and
     never touch. Only the pairs that a change concerns are put in order of time.
     """
-    steps = stored(_pair_steps(dump, changes))
-    opening, later = steps.where("changed_at IS NULL"), steps.where("changed_at IS NOT NULL")
-    touched = stored(later.select(PAIR).distinct())
-    timeline = stored(opening.join(touched, PAIR, "semi").unionByName(later))
+    opening, later = _pair_steps(dump, changes)
+    touched = opening.where("is_touched AND up + down > 0").drop("is_touched")
+    timeline = stored(touched.unionByName(later, allowMissingColumns=True))
     totals = _with_earlier(timeline, PAIR, F.sum, "up", "down")
     turns = stored(
         totals.fillna(0, ["earlier_up", "earlier_down"])
@@ -96,8 +110,7 @@ def pair_periods(dump: Dump, changes: DataFrame) -> DataFrame:
             F.expr("max(if(opens = 0, changed_at, NULL)) AS valid_to"),
         )
     )
-    untouched = opening.where("up > 0 AND down > 0").join(touched, PAIR, "anti")
-    constant = untouched.selectExpr(*PAIR, "1 AS period_no")
+    constant = opening.where("NOT is_touched").selectExpr(*PAIR, "1 AS period_no")
     return periods.unionByName(constant, allowMissingColumns=True)
 
 

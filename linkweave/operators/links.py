@@ -128,6 +128,13 @@ class LinkResolver:
         targets = link_target_map(page, linktarget, namespace)
         return cls.from_maps(targets, redirect_map(page, redirect))
 
+    @classmethod
+    def stored_for(cls, dump: Dump) -> LinkResolver:
+        """The stored resolver of a dump's links into articles, with its redirects matched once."""
+        redirects = stored(redirect_map(dump.page, dump.redirect))
+        targets = link_target_map(dump.page, dump.linktarget, ARTICLE_NAMESPACE)
+        return cls(stored(cls.from_maps(targets, redirects).destinations), redirects)
+
     def stored(self) -> LinkResolver:
         """The same resolver with its lookups computed once, for use on many batches."""
         return LinkResolver(stored(self.destinations), stored(self.redirects))
