@@ -73,8 +73,8 @@ def _archive_days(
     for day in days:
         report_location(workspace, day).write_note("")
     pairs = history.pairs_by_day(periods, days)
-    DailyArchive(workspace, MUTUAL_LINKS, schemas.MUTUAL_LINKS).replace(pairs, empty_days)
-    DailyArchive(workspace, COMPONENTS, schemas.COMPONENTS).replace(labels, empty_days)
+    DailyArchive(workspace, MUTUAL_LINKS, schemas.MUTUAL_LINKS).replace(pairs, days, empty_days)
+    DailyArchive(workspace, COMPONENTS, schemas.COMPONENTS).replace(labels, days, empty_days)
     for day in days:
         report_location(workspace, day).write_note(json.dumps(reports[day], indent=2))
 

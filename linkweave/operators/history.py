@@ -13,7 +13,7 @@ from linkweave.operators.changes import link_versions
 from linkweave.operators.components import complete_labels, connected_components
 from linkweave.operators.links import LINK, PAIR, LinkResolver, pair_edges
 from linkweave.operators.propagation import propagate_labels
-from linkweave.operators.skew import HotKeys, join_ends
+from linkweave.operators.skew import HotKeys, join_ends, skew_join
 from linkweave.sources.scratch import stored, stores_result
 from linkweave.sources.snapshots import Snapshots
 from linkweave.sources.tables import Dump
@@ -121,8 +121,8 @@ def _holds_at_end_of(day: Column) -> Column:
 
 def pairs_by_day(periods: DataFrame, days: Sequence[date]) -> DataFrame:
     """``(as_of_date, page_a, page_b)``: the pairs at the end of each of some distinct UTC days."""
-    held = F.filter(F.lit(list(days)), _holds_at_end_of)
-    return periods.select(F.explode(held).alias("as_of_date"), *PAIR)
+    each_day = periods.withColumn("as_of_date", F.explode(F.lit(list(days))))
+    return each_day.where(_holds_at_end_of(F.col("as_of_date"))).select("as_of_date", *PAIR)
 
 
 def _dated(vertex: Column) -> Column:
@@ -159,11 +159,13 @@ def components_by_day(
     is_lasting = _holds_at_end_of(F.lit(min(days))) & _holds_at_end_of(F.lit(max(days)))
     base = connected_components(pair_edges(periods.where(is_lasting)))
     merges = _daily_merges(pairs_by_day(periods.where(~is_lasting), days), base, snapshots)
-    each_day = base.withColumn("as_of_date", F.explode(F.lit(list(days))))
-    giants = HotKeys.of(each_day, "as_of_date", "component")
+    by_day = F.expr("map_from_entries(collect_list(struct(as_of_date, component)))")
+    renamings = merges.groupBy("vertex").agg(by_day).toDF("component", "merged")
+    label = "coalesce(try_element_at(merged, as_of_date), component) AS component"
     return (
-        giants.join(each_day, merges.toDF("as_of_date", "component", "merged"), "left")
-        .selectExpr("as_of_date", "vertex", "coalesce(merged, component) AS component")
+        skew_join(base, renamings, "component", "left")
+        .withColumn("as_of_date", F.explode(F.lit(list(days))))
+        .selectExpr("as_of_date", "vertex", label)
         .unionByName(merges.join(base, "vertex", "anti"))
     )
 
@@ -175,5 +177,6 @@ def sizes_by_day(labels: DataFrame) -> DataFrame:
 
 def with_daily_sizes(labels: DataFrame) -> DataFrame:
     """``(as_of_date, vertex, component, size)`` of stored dated labels."""
-    sized = HotKeys.of(labels, "as_of_date", "component").join(labels, sizes_by_day(labels))
+    giants = HotKeys.of(labels, "as_of_date", "component")
+    sized = giants.look_up(labels, stored(sizes_by_day(labels)))
     return sized.select("as_of_date", "vertex", "component", "size")

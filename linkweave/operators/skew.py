@@ -110,6 +110,18 @@ class HotKeys:
             raise ValueError(f"a salted join cannot be {how!r}")
         return self.scatter(rows).join(self.replicate(lookup), self.join_keys, how).drop(_SALT)
 
+    def look_up(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
+        """Join stored ``rows`` to a stored ``lookup`` with one row per key.
+
+        The rows of hot keys are not shuffled at all: their part of the lookup is broadcast.
+        """
+        keys = self._keys
+        if not self:
+            return rows.join(lookup, keys)
+        ordinary = rows.join(self._hot, keys, "anti").join(lookup.hint("merge"), keys)
+        of_hot_keys = F.broadcast(lookup.join(self._hot, keys, "semi"))
+        return ordinary.unionByName(rows.join(of_hot_keys, keys))
+
     def number(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         """Add ``position``: 1, 2, 3 and so on within each key, by ``order``.
 

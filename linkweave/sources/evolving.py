@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linkweave.session import settings
 from linkweave.sources.schemas import BIGINT, DATE, schema_of
 from linkweave.sources.workspace import Workspace, no_rows
 
 _VERSION_MARKER = "_VERSION"
 
+_OPEN_DAYS = 8
+_UNSORTED_WRITES = {
+    # Spark falls back on sorting as soon as this many files are open.
+    "spark.sql.maxConcurrentOutputFileWriters": _OPEN_DAYS + 1,
+    # Each open file holds a row group in memory.
+    "parquet.block.size": 16 * 2**20,
+}
+
 
 class AlternatingTable:
     """A table that is rewritten from its own contents, taking turns between two folders.
@@ -83,9 +92,15 @@ class DailyArchive(DailyTable):
 
     _FOLDERS = schema_of(as_of_date=DATE)
 
-    def replace(self, rows: DataFrame, empty_days: Collection[date]) -> None:
-        """Replace the days that ``rows`` fall into, and leave no rows in ``empty_days``."""
-        self.overwrite(rows)
+    def replace(self, rows: DataFrame, days: Sequence[date], empty_days: Collection[date]) -> None:
+        """Replace ``days`` by ``rows``, which are cheap to scan and have none in ``empty_days``.
+
+        A task keeps a file open for each of a few days, which spares it sorting its rows by day.
+        """
+        with settings(self._spark, _UNSORTED_WRITES):
+            for start in range(0, len(days), _OPEN_DAYS):
+                some = list(days[start : start + _OPEN_DAYS])
+                self.overwrite(rows.where(F.col("as_of_date").isin(some)))
         nothing = no_rows(self._spark, self._schema).drop("as_of_date")
         for day in empty_days:
             nothing.write.parquet((self._location / f"as_of_date={day}").uri, "overwrite")
