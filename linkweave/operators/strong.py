@@ -5,9 +5,13 @@ from __future__ import annotations
 import itertools
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ByteType, DoubleType
 
+from linkweave.operators.blocks import Block, BlockGraph, Sent
 from linkweave.operators.component_stats import top_components
 from linkweave.operators.components import connected_components, relabel
 from linkweave.operators.edges import dyads, vertices_of
@@ -18,11 +22,13 @@ from linkweave.sources.scratch import ScratchTable, store, stored, stores_result
 
 # Trimming goes on while a pass leaves at most this share of the edges.
 _WORTH_TRIMMING = 0.9
+# What a search from the core finds out about a vertex, one bit each.
+_FROM_CORE, _TO_CORE, _CONNECTED = 1, 2, 4
 
 
-def _two_way_routes(edges: DataFrame) -> DataFrame:
-    """``(src, dst, along, against)``: whether the way follows an edge, opposes one, or both."""
-    return dyads(edges).selectExpr(
+def _two_way_routes(joined: DataFrame) -> DataFrame:
+    """Dyads as ``(src, dst, along, against)``: whether the way follows an edge or opposes one."""
+    return joined.selectExpr(
         "stack(2, low, high, upward, downward, high, low, downward, upward)"
         " AS (src, dst, along, against)"
     )
@@ -39,7 +45,7 @@ def _colours(edges: DataFrame, seed: int) -> DataFrame:
     changed = (upstream < own("upstream")) | (downstream < own("downstream"))
     update = [upstream.alias("upstream"), downstream.alias("downstream"), changed.alias("changed")]
     rank = F.xxhash64(F.lit(seed), "vertex")
-    with Graph(_two_way_routes(edges)) as graph:
+    with Graph(_two_way_routes(dyads(edges))) as graph:
         start = {"upstream": rank, "downstream": rank, "changed": F.lit(True)}
         return graph.settle(
             graph.vertices.withColumns(start),
@@ -110,26 +116,54 @@ def strong_components(edges: DataFrame) -> DataFrame:
     return relabel(groups, _cycle_labels(stored(between.where("src <> dst").distinct())))
 
 
-def _regions_around(graph: Graph, pivot: DataFrame) -> DataFrame:
-    """``(vertex, bow_tie_region)`` for all that is connected to ``pivot``, taken as the core."""
-    flags = {
-        "from_core": F.expr("bool_or(from_core AND (is_own OR along))"),
-        "to_core": F.expr("bool_or(to_core AND (is_own OR against))"),
-    }
-    is_same = [flag.eqNullSafe(own(name)) for name, flag in flags.items()]
-    update = [flag.alias(name) for name, flag in flags.items()]
-    update.append((~(is_same[0] & is_same[1])).alias("changed"))
-    reached = graph.settle(
-        pivot.selectExpr("vertex", "true AS from_core", "true AS to_core", "true AS changed"),
-        lambda state: graph.messages(state, "changed").groupBy("vertex").agg(*update),
-    )
+def _traffic(graph: BlockGraph) -> DataFrame:
+    """``(vertex, through)``: the smaller of each vertex's numbers of ways in and ways out."""
+    ways = {"n_in": _FROM_CORE, "n_out": _TO_CORE}
+
+    def count(block: Block) -> Sent:
+        if not block.edges:
+            return Sent()
+        slot, passes = (block.edges[name].to_numpy() for name in ("slot", "passes"))
+        counts = {name: np.bincount(slot, passes & bit > 0) for name, bit in ways.items()}
+        return Sent(pa.table({"slot": np.arange(slot[-1] + 1), **counts}))
+
+    def add_up(block: Block) -> dict:
+        vertex = block.heard["vertex"].to_numpy()
+        totals = (np.bincount(vertex, block.heard[name].to_numpy()) for name in ways)
+        return {"through": np.minimum(*totals)}
+
+    return graph.finish(graph.advance(None, count), add_up, through=DoubleType()).rows
+
+
+def _regions_around(graph: BlockGraph, pivot: DataFrame) -> DataFrame:
+    """``(vertex, bow_tie_region)`` for every vertex, with ``pivot`` taken to be in the core."""
+
+    def step(block: Block) -> Sent:
+        before = block.kept["bits"].to_numpy() if block.kept else np.zeros(len(block.ids), np.int8)
+        bits = before.copy()
+        if heard := block.heard or block.marks:
+            np.bitwise_or.at(bits, heard["vertex"].to_numpy(), heard["bits"].to_numpy())
+        kept, news = pa.table({"bits": bits}), bits ^ before
+        if not (block.edges and news.any()):
+            return Sent(kept=kept)
+        passed = news[block.edges["sender"].to_numpy()] & block.edges["passes"].to_numpy()
+        slot, passed = block.edges["slot"].to_numpy()[passed > 0], passed[passed > 0]
+        starts = np.flatnonzero(np.diff(slot, prepend=-1))
+        messages = {"slot": slot[starts], "bits": np.bitwise_or.reduceat(passed, starts)}
+        return Sent(pa.table(messages), kept)
+
+    everything = _FROM_CORE | _TO_CORE | _CONNECTED
+    start = graph.marking(pivot.selectExpr("vertex", f"tinyint({everything}) AS bits"))
+    settled = graph.settle(start, step)
+    reached = graph.finish(settled, lambda block: {"bits": block.kept["bits"]}, bits=ByteType())
     region = (
-        F.when(F.expr("from_core AND to_core"), "core")
-        .when(F.col("to_core"), "in")
-        .when(F.col("from_core"), "out")
-        .otherwise("attached")
+        F.when(F.col("bits") == everything, "core")
+        .when(F.col("bits") == _CONNECTED | _TO_CORE, "in")
+        .when(F.col("bits") == _CONNECTED | _FROM_CORE, "out")
+        .when(F.col("bits") == _CONNECTED, "attached")
+        .otherwise("disconnected")
     )
-    return reached.select("vertex", region.alias("bow_tie_region"))
+    return reached.rows.select("vertex", region.alias("bow_tie_region"))
 
 
 @stores_result
@@ -140,16 +174,14 @@ def bow_tie(edges: DataFrame) -> DataFrame:
     and a search from there proves as much if the component outnumbers each other region, because
     no strong component spans two regions. Only otherwise are all strong components computed.
     """
-    with Graph(_two_way_routes(edges)) as graph:
-        traffic = stored(
-            graph.edges.groupBy(F.col("src").alias("vertex")).agg(
-                F.expr("least(count_if(along), count_if(against)) AS through")
-            )
-        )
+    joined = store(dyads(edges))
+    routes = _two_way_routes(joined.rows)
+    passes = f"tinyint({_CONNECTED} + {_FROM_CORE} * int(along) + {_TO_CORE} * int(against))"
+    with BlockGraph(routes.selectExpr("src", "dst", f"{passes} AS passes"), joined.n_rows) as graph:
+        traffic = _traffic(graph)
 
         def regions(pivot: DataFrame) -> DataFrame:
-            found = _regions_around(graph, stored(pivot))
-            return traffic.select("vertex").join(found, "vertex", "left").fillna("disconnected")
+            return _regions_around(graph, stored(pivot))
 
         sizes = {
             name: F.count_if(F.col("bow_tie_region") == name)
@@ -158,5 +190,5 @@ def bow_tie(edges: DataFrame) -> DataFrame:
         guess = store(regions(top_rows(traffic, 1, by="through", ties="vertex")), **sizes)
         if all(guess.metrics["core"] > guess.metrics[name] for name in sizes if name != "core"):
             return guess.rows
-        labels = strong_components(graph.edges.where("along"))
+        labels = strong_components(routes.where("along"))
         return regions(top_components(labels, 1).selectExpr("component AS vertex"))
