@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linkweave.operators.edges import reciprocal_pairs
 from linkweave.operators.links import LINK, PAIR, LinkResolver
 from linkweave.session import settings
 from linkweave.sources.schemas import EDGE_LIST, MUTUAL_LINKS, PAGELINKS
@@ -18,17 +18,19 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
 }
+# A log of changes makes frequent batches quick, but every start has to replay it row by row.
+_LOG_CHANGES = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 class PairingStream(FileStreamJob):
     """Appends each pair ``(page_a, page_b)`` once, in the batch that brings its second edge.
 
-    Only the first sighting of an edge reaches the aggregate, so a pair's state becomes complete
-    exactly once, and earlier output is never read. The two directions may arrive any time apart,
-    so the state has no watermark.
+    Two linked pages have one row of state, with the time of the batch that first brought each
+    direction. Spark keeps a batch's time when it repeats the batch, so exactly one batch finds its
+    own time in a complete row, and earlier output is never read. The two directions may arrive any
+    time apart, so the state has no watermark.
     """
 
     name = "streamed_mutual_links"
@@ -39,11 +41,23 @@ class PairingStream(FileStreamJob):
         self._output = workspace.location(self.name)
 
     def start(self, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
-        with settings(self.workspace.spark, _STATE_SETTINGS):
+        with settings(self.workspace.spark, {**_STATE_SETTINGS, _LOG_CHANGES: bool(every)}):
             return super().start(every, max_files)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return reciprocal_pairs(stream.dropDuplicates()).toDF(*PAIR)
+        ends = [F.expr("least(src, dst) AS page_a"), F.expr("greatest(src, dst) AS page_b")]
+        return (
+            stream.where("src <> dst")
+            .withColumn("now", F.current_timestamp())
+            .groupBy(ends)
+            .agg(
+                F.expr("first(if(src < dst, now, NULL), true) AS up_since"),
+                F.expr("first(if(src > dst, now, NULL), true) AS down_since"),
+            )
+            .where("up_since IS NOT NULL AND down_since IS NOT NULL")
+            .where(F.current_timestamp().isin(F.col("up_since"), F.col("down_since")))
+            .select(PAIR)
+        )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.parquet((self._output / f"batch_id={batch_id}").uri, "overwrite")
@@ -85,7 +99,7 @@ class MutualLinkStream(FileStreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             edges = self._resolver.narrowed_to(batch).resolve(batch)
-            edges.distinct().write.parquet(self.pairing.inbox, "append")
+            edges.write.parquet(self.pairing.inbox, "append")
 
     def result(self) -> DataFrame:
         return self.pairing.result()
