@@ -37,26 +37,28 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 
 
 @stores_result
-def pair_changes(dump: Dump, pairs: DataFrame, changes: DataFrame) -> DataFrame:
+def pair_changes(
+    dump: Dump, pairs: DataFrame, changes: DataFrame, resolver: LinkResolver | None = None
+) -> DataFrame:
     """``(page_a, page_b, status)``: the pairs to add to and remove from the stored ``pairs``.
 
     ``changes`` is the whole feed since the dump; ``pairs`` may already reflect any part of it. Only
-    pairs that a changed link could make or break are checked. The links and the pairs are scanned
-    once, and only the rows among the pages of changed links are shuffled.
+    pairs that a changed link could make or break are checked, and a short feed shuffles only the
+    links among its own pages. A caller that has the dump's stored ``resolver`` may pass it on.
     """
-    resolver = LinkResolver.from_tables(dump.page, dump.linktarget, dump.redirect).stored()
+    resolver = resolver or LinkResolver.stored_for(dump)
     latest = stored(latest_versions(link_versions(changes)).select(*LINK, "is_present"))
     changed = stored(resolver.narrowed_to(latest).resolve(latest, "is_present"))
+    touched = stored(smaller_end_first(changed).toDF(*PAIR))
     nearby = resolver.links_among(dump.pagelinks.select(LINK), stored(vertices_of(changed)))
-    unchanged = stored(nearby.distinct().join(latest, LINK, "anti"))
-    edges = resolver.narrowed_to(unchanged).resolve(unchanged)
+    ends = dict(zip(PAIR, (F.least("src", "dst"), F.greatest("src", "dst"))))
+    relevant = stored(nearby.withColumns(ends).join(touched, PAIR, "semi").drop(*PAIR))
+    edges = as_edges(relevant.join(latest, LINK, "anti"))
     edges = edges.unionByName(as_edges(changed.where("is_present")))
-    touched = stored(smaller_end_first(changed).toDF(*PAIR))
     now = reciprocal_pairs(edges).toDF(*PAIR).withColumn("status", F.lit(GAINED))
-    before = pairs.withColumn("status", F.lit(LOST))
+    before = pairs.join(touched, PAIR, "semi").withColumn("status", F.lit(LOST))
     return (
         now.unionByName(before)
-        .join(touched, PAIR, "semi")
         .groupBy(PAIR)
         .agg(F.expr("if(count(*) = 1, min(status), NULL) AS status"))
         .dropna()

@@ -149,15 +149,19 @@ class LinkResolver:
         )
 
     def links_among(self, links: DataFrame, pages: DataFrame) -> DataFrame:
-        """The raw ``links`` that may give an edge between two of the stored ``pages`` (one column).
+        """The raw ``links`` with both ends among the stored ``pages``, as ``src`` and ``dst``.
 
         The ids that lead to those pages are stored first. Spark then knows their size, and while
-        they are few it filters the links as it scans them.
+        they are few it filters the links as it scans them. The same two joins move the ends.
         """
-        ways_in = self.destinations.join(pages.toDF("dst"), "dst", "semi").select("pl_target_id")
-        aliases = self.redirects.join(pages.toDF("to_id"), "to_id", "semi").select("from_id")
-        incoming = links.join(stored(ways_in), "pl_target_id", "semi")
-        return incoming.join(stored(pages.toDF("pl_from").union(aliases)), "pl_from", "semi")
+        ways_in = self.destinations.join(pages.toDF("dst"), "dst", "semi").drop("page_id")
+        hops = self.redirects.selectExpr("from_id AS pl_from", "to_id AS src")
+        unmoved = pages.toDF("pl_from").join(hops, "pl_from", "anti")
+        aliases = hops.join(pages.toDF("src"), "src", "semi")
+        ways_out = unmoved.withColumn("src", F.col("pl_from")).unionByName(aliases)
+        hot = HotLinks.of(links)
+        outgoing = hot.sources.join(links, stored(ways_out))
+        return hot.targets.join(hot.without_copies(outgoing), stored(ways_in))
 
     def move_ends(self, links: DataFrame, keep_repeats: bool = False) -> DataFrame:
         """Add the resolved ends ``src`` and ``dst``, and the named ``page_id``, to raw links.
