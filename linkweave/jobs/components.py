@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from linkweave.operators.component_stats import component_summary, preview, top_components
 from linkweave.operators.components import complete_labels, connected_components
-from linkweave.operators.links import mutual_links, pair_edges
+from linkweave.operators.links import LinkResolver, mutual_links, pair_edges
 from linkweave.operators.propagation import DEFAULT_MAX_ROUNDS, Propagation, propagate_labels
 from linkweave.sources import schemas
 from linkweave.sources.snapshots import DEFAULT_FOLDER, DEFAULT_INTERVAL, Snapshots
@@ -81,9 +81,11 @@ def report_inputs(dump: Dump, workspace: Workspace) -> None:
     workspace.location(INPUTS).write_note(json.dumps(inputs, indent=2))
 
 
-def store_mutual_links(dump: Dump, workspace: Workspace) -> DataFrame:
+def store_mutual_links(
+    dump: Dump, workspace: Workspace, resolver: LinkResolver | None = None
+) -> DataFrame:
     """Overwrite ``mutual_links`` with the pairs of ``dump``, and disown the earlier snapshots."""
-    pairs = mutual_links(dump)
+    pairs = resolver.mutual_links(dump.pagelinks) if resolver else mutual_links(dump)
     Snapshots(workspace).begin_run()
     return workspace.write(pairs, MUTUAL_LINKS)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from linkweave.jobs.components import COMPONENTS, MUTUAL_LINKS
 from linkweave.operators import changes as incremental
 from linkweave.operators.component_stats import compare_labels
+from linkweave.operators.links import LinkResolver
 from linkweave.sources import schemas
 from linkweave.sources.scratch import stored, stores_result
 from linkweave.sources.snapshots import Snapshots
@@ -37,15 +38,18 @@ def refresh_mutual_links(dump: Dump, changes: DataFrame, workspace: Workspace) -
 
 
 @stores_result
-def refresh_components(dump: Dump, changes: DataFrame, workspace: Workspace) -> DataFrame:
+def refresh_components(
+    dump: Dump, changes: DataFrame, workspace: Workspace, resolver: LinkResolver | None = None
+) -> DataFrame:
     """Update ``components`` and ``mutual_links``, and return the old and new label of each vertex.
 
     The pairs are replaced last. A run that stops before that finds the same pair changes again, and
-    applying them to labels that already reflect them does no harm.
+    applying them to labels that already reflect them does no harm. The dump's stored ``resolver``
+    is built unless it is given.
     """
     pairs = workspace.read_for_update(MUTUAL_LINKS, schemas.MUTUAL_LINKS)
     labels = workspace.read_for_update(COMPONENTS, schemas.COMPONENTS)
-    delta = incremental.pair_changes(dump, pairs, changes)
+    delta = incremental.pair_changes(dump, pairs, changes, resolver)
     if delta.isEmpty():
         return compare_labels(labels, labels)
     new_pairs = incremental.apply_pair_changes(pairs, delta)

@@ -182,6 +182,10 @@ class LinkResolver:
         moved = self.move_ends(links.select(*LINK, *keep))
         return moved.select("src", "dst", *keep).where("src <> dst")
 
+    def mutual_links(self, links: DataFrame) -> DataFrame:
+        """``(page_a, page_b)``, smaller id first, for the pages that ``links`` join both ways."""
+        return reciprocal_pairs(self.resolve(links)).toDF(*PAIR)
+
 
 def resolved_links(dump: Dump, namespace: int | None = ARTICLE_NAMESPACE) -> DataFrame:
     """The dump's links ``(src, dst)`` with both ends moved one redirect hop, maybe repeated."""

@@ -17,7 +17,7 @@ from linkweave.jobs.link_table import merge_feed
 from linkweave.operators import component_stats
 from linkweave.operators.components import connected_components
 from linkweave.operators.history import with_daily_sizes
-from linkweave.operators.links import pair_edges
+from linkweave.operators.links import LinkResolver, pair_edges
 from linkweave.sources.snapshots import DEFAULT_FOLDER
 from linkweave.sources.tables import read_dump, read_table, read_tables
 from linkweave.sources.workspace import Workspace
@@ -53,8 +53,10 @@ def components_refresh(spark: SparkSession, root: str, workspace: str | None = N
     """
     dump, changes = read_dump(spark, root), read_table(spark, root, "link_changes")
     target = Workspace(spark, workspace)
-    target.write(connected_components(pair_edges(store_mutual_links(dump, target))), COMPONENTS)
-    return refresh.refresh_components(dump, changes, target)
+    resolver = LinkResolver.stored_for(dump)
+    pairs = store_mutual_links(dump, target, resolver)
+    target.write(connected_components(pair_edges(pairs)), COMPONENTS)
+    return refresh.refresh_components(dump, changes, target, resolver)
 
 
 def component_lineage(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
