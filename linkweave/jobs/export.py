@@ -7,11 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from linkweave.operators.edges import vertices_of
-from linkweave.operators.links import resolved_edges
+from linkweave.operators.links import resolved_links
 from linkweave.operators.ranking import number_rows
-from linkweave.operators.skew import join_ends
+from linkweave.operators.skew import HotKeys
+from linkweave.session import task_count
 from linkweave.sources.csv_lists import write_csv
-from linkweave.sources.scratch import scratch_scope, stored
+from linkweave.sources.scratch import scratch_scope, store, stored
 from linkweave.sources.tables import Dump
 from linkweave.sources.workspace import Workspace
 
@@ -26,9 +27,21 @@ class GraphLists(NamedTuple):
     edges: DataFrame
 
     def described_edges(self) -> DataFrame:
-        """``(src_no, dst_no, src, dst, src_title, dst_title)``, from the two lists alone."""
-        vertices = self.vertices.toDF("vertex", "id", "title")
-        return join_ends(self.edges.toDF("src", "dst"), vertices).selectExpr(
+        """``(src_no, dst_no, src, dst, src_title, dst_title)``, from the two lists alone.
+
+        The first end's title has to travel with the edge to the second end. Targets come first,
+        because they repeat more than sources do, and their titles compress accordingly.
+        """
+        edges = self.edges.toDF("src", "dst")
+        n_tasks = task_count(edges.sparkSession, edges.count())
+        hubs = HotKeys.of_each(edges, ["dst"], ["src"])
+        for end, other, hot in zip(("dst", "src"), ("src", "dst"), hubs):
+            vertices = self.vertices.toDF(end, f"{end}_id", f"{end}_title")
+            columns = [*edges.columns, *vertices.columns[1:]]
+            placed = hot.partition(edges, other, n_tasks)
+            lookup = hot.replicate(vertices).repartition(n_tasks, *hot.join_keys)
+            edges = placed.join(lookup.hint("merge"), hot.join_keys).select(columns)
+        return edges.selectExpr(
             "src AS src_no",
             "dst AS dst_no",
             "src_id AS src",
@@ -38,6 +51,16 @@ class GraphLists(NamedTuple):
         )
 
 
+def _numbered_edges(links: DataFrame, numbers: DataFrame, n_tasks: int) -> DataFrame:
+    """The distinct ``(src_no, dst_no)``. The shuffle of the second join also drops the repeats."""
+    sources, targets = HotKeys.of_each(links, ["src"], ["dst"])
+    halves = sources.join(links, numbers.toDF("src", "src_no").hint("merge")).drop("src")
+    edges = targets.partition(halves, "src_no", n_tasks).distinct()
+    lookup = targets.replicate(numbers.toDF("dst", "dst_no"))
+    lookup = lookup.repartition(n_tasks, *targets.join_keys).hint("merge")
+    return edges.join(lookup, targets.join_keys).select("src_no", "dst_no")
+
+
 def export_link_graph(dump: Dump, workspace: Workspace) -> GraphLists:
     """Overwrite ``graph/vertices`` and ``graph/edges``, and return them as read back.
 
@@ -45,13 +68,14 @@ def export_link_graph(dump: Dump, workspace: Workspace) -> GraphLists:
     a null title.
     """
     with scratch_scope():
-        edges = stored(resolved_edges(dump))
-        numbers = stored(number_rows(vertices_of(edges), "vertex", "no"))
+        links = store(resolved_links(dump))
+        numbers = stored(number_rows(vertices_of(links.rows), "vertex", "no"))
         titles = dump.page.selectExpr("page_id AS vertex", "page_title")
         vertices = numbers.join(titles, "vertex", "left").selectExpr(
             "no AS vertex_no", "vertex AS page_id", "page_title"
         )
-        numbered_edges = join_ends(edges, numbers).select("src_no", "dst_no")
+        n_tasks = task_count(workspace.spark, links.n_rows)
+        numbered_edges = _numbered_edges(links.rows, numbers, n_tasks)
         return GraphLists(
             write_csv(vertices, workspace.location(VERTICES)),
             write_csv(numbered_edges, workspace.location(EDGES)),

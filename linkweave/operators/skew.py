@@ -97,6 +97,13 @@ class HotKeys:
         salt = F.pmod(F.hash(F.xxhash64(*rows.columns), F.spark_partition_id()), F.col(_N_SALTS))
         return self._with_salt_count(rows).withColumn(_SALT, salt).drop(_N_SALTS)
 
+    def partition(self, rows: DataFrame, by: str, n_tasks: int) -> DataFrame:
+        """Partition ``rows`` on the join keys, with salts that keep equal ``by`` together."""
+        if self:
+            salt = F.pmod(F.hash(F.xxhash64(by)), F.col(_N_SALTS))
+            rows = self._with_salt_count(rows).withColumn(_SALT, salt).drop(_N_SALTS)
+        return rows.repartition(n_tasks, *self.join_keys)
+
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Repeat the rows of hot keys once per salt."""
         if not self:
