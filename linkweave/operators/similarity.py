@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkweave.operators.skew import HotKeys, join_ends, skew_join
-from linkweave.sources.scratch import stored, stores_result
+from linkweave.session import MAX_ROWS_PER_KEY, row_limit
+from linkweave.sources.scratch import store, stored, stores_result
 
 MIN_SHARED = 3
 MIN_JACCARD = 0.5
 
 # Taken off a bound before it is rounded up, so that rounding error cannot rule out a true pair.
 _SLACK = 1e-6
+# Up to this many targets of a source travel as one array. Longer lists are compared row by row.
+_ARRAY_LENGTH = 1000
 
 
 def _target_lists(edges: DataFrame, min_size: int) -> DataFrame:
@@ -21,24 +24,36 @@ def _target_lists(edges: DataFrame, min_size: int) -> DataFrame:
     ``n_left`` counts a target and those after it, which is the most that a first match there can
     grow to. ``bits`` has one of 64 bits set for every target of the source.
     """
-    ends = edges.selectExpr(
-        "stack(2, src, true, dst, false) AS (vertex, is_source)",
-        "shiftleft(1L, pmod(hash(dst), 64)) AS bit",
-    )
-    profiles = ends.groupBy("vertex").agg(
-        F.expr("count_if(is_source) AS size"),
-        F.expr("bit_or(if(is_source, bit, 0)) AS bits"),
-        F.expr("count_if(NOT is_source) AS popularity"),
+    sources, targets = HotKeys.of_each(edges, ["src"], ["dst"])
+    popularity = edges.groupBy("dst").agg(F.count("*").alias("popularity"))
+    entries = targets.join(edges.select("src", "dst").dropna(), popularity)
+    bits = F.expr("bit_or(shiftleft(1L, pmod(hash(dst), 64)))")
+    return (
+        sources.number(entries, ["popularity", "dst"], size=F.count("*"), bits=bits)
+        .where((F.col("size") >= min_size) & (F.col("popularity") > 1))
+        .selectExpr("src", "dst", "size", "bits", "size - position + 1 AS n_left")
     )
-    entries = join_ends(edges, stored(profiles)).selectExpr(
-        "src", "dst", "src_size AS size", "src_bits AS bits", "dst_popularity AS popularity"
+
+
+def _shared_by_arrays(lists: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``(src, other, total_size, n_shared)`` for ``candidates`` whose ``lists`` are short."""
+    arrays = lists.groupBy(F.col("src").alias("vertex")).agg(F.collect_list("dst").alias("targets"))
+    return join_ends(candidates.withColumnRenamed("other", "dst"), arrays).selectExpr(
+        "src",
+        "dst AS other",
+        "total_size",
+        "bigint(size(array_intersect(src_targets, dst_targets))) AS n_shared",
     )
-    entries = entries.where(F.col("size") >= min_size)
+
+
+def _shared_by_rows(lists: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The same for ``lists`` of any length, without the candidates that share nothing."""
+    targets = lists.select("src", "dst")
     return (
-        HotKeys.of(edges, "src")
-        .number(entries, ["popularity", "dst"])
-        .where("popularity > 1")
-        .selectExpr("src", "dst", "size", "bits", "size - position + 1 AS n_left")
+        skew_join(targets, candidates, "src")
+        .join(targets.toDF("other", "dst"), ["other", "dst"], "semi")
+        .groupBy("src", "other", "total_size")
+        .agg(F.count("*").alias("n_shared"))
     )
 
 
@@ -69,25 +84,24 @@ def similar_sources(
     total_size = size + F.col("other_size")
     # A bit that only one of two sources has stands for at least one target that they do not share.
     by_bits = (total_size - F.expr("bit_count(bits ^ other_bits)")) / 2
-    candidates = stored(
+    longest = min(_ARRAY_LENGTH, row_limit(edges.sparkSession, MAX_ROWS_PER_KEY))
+    candidates = store(
         skew_join(as_larger, as_smaller, "dst")
         .where("size < other_size OR (size = other_size AND src < other)")
         .where(F.least("n_left", "other_left", by_bits) >= overlap_needed(total_size))
-        .select("src", "other", total_size.alias("total_size"))
-        .distinct()
+        .withColumns({"total_size": total_size, "is_long": F.col("other_size") > longest})
+        .select("src", "other", "total_size", "is_long")
+        .distinct(),
+        n_long=F.count_if("is_long"),
     )
 
-    targets = lists.select("src", "dst")
-    return (
-        skew_join(targets, candidates, "src")
-        .join(targets.toDF("other", "dst"), ["other", "dst"], "semi")
-        .groupBy("src", "other", "total_size")
-        .agg(F.count("*").alias("n_shared"))
-        .selectExpr(
-            "least(src, other) AS src",
-            "greatest(src, other) AS dst",
-            "n_shared",
-            "n_shared / (total_size - n_shared) AS jaccard",
-        )
-        .where((F.col("n_shared") >= min_shared) & (F.col("jaccard") >= min_jaccard))
-    )
+    counted = _shared_by_arrays(lists.where(size <= longest), candidates.rows.where("NOT is_long"))
+    if candidates.metrics["n_long"]:
+        long_enough = lists.where(size >= int(longest * min_jaccard))
+        counted = counted.union(_shared_by_rows(long_enough, candidates.rows.where("is_long")))
+    return counted.selectExpr(
+        "least(src, other) AS src",
+        "greatest(src, other) AS dst",
+        "n_shared",
+        "n_shared / (total_size - n_shared) AS jaccard",
+    ).where((F.col("n_shared") >= min_shared) & (F.col("jaccard") >= min_jaccard))

@@ -129,8 +129,8 @@ class HotKeys:
         of_hot_keys = F.broadcast(lookup.join(self._hot, keys, "semi"))
         return ordinary.unionByName(rows.join(of_hot_keys, keys))
 
-    def number(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-        """Add ``position``: 1, 2, 3 and so on within each key, by ``order``.
+    def number(self, rows: DataFrame, order: Sequence[Column | str], **totals: Column) -> DataFrame:
+        """Add ``position``, 1, 2, 3 and so on by ``order``, and the aggregates ``totals``, by key.
 
         A hot group is cut into consecutive slices, which are numbered side by side and then
         shifted by the sizes of the slices before them.
@@ -140,9 +140,11 @@ class HotKeys:
         def position(*group: str) -> Column:
             return F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("long")
 
+        columns = {name: total.over(Window.partitionBy(*keys)) for name, total in totals.items()}
+        columns["position"] = position(*keys)
         if not self:
-            return rows.withColumn("position", position(*keys))
-        ordinary = rows.join(self._hot, keys, "anti").withColumn("position", position(*keys))
+            return rows.withColumns(columns)
+        ordinary = rows.join(self._hot, keys, "anti").withColumns(columns)
         n_slices = task_count(rows.sparkSession, self._n_hot_rows)
         sliced = stored(
             rows.join(self._hot, keys, "semi")
@@ -152,6 +154,9 @@ class HotKeys:
         so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy("_slice"))
         sizes = sliced.groupBy(*keys, "_slice").count()
         offsets = sizes.select(*keys, "_slice", (so_far - F.col("count")).alias("_offset"))
+        if totals:
+            figures = (total.alias(name) for name, total in totals.items())
+            offsets = offsets.join(sliced.groupBy(*keys).agg(*figures), keys)
         return ordinary.unionByName(
             sliced.join(offsets, [*keys, "_slice"])
             .withColumn("position", F.col("_offset") + position(*keys, "_slice"))
