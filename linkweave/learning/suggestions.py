@@ -15,10 +15,19 @@ from linkweave.functions.ids import is_held_out
 from linkweave.learning.evaluation import Evaluated
 from linkweave.operators.edges import both_directions, out_degrees, vertices_of
 from linkweave.operators.skew import HotKeys, join_ends
-from linkweave.sources.scratch import stored, stores_result
+from linkweave.session import task_count
+from linkweave.sources.scratch import store, stores_result
 
 SUGGESTIONS_PER_VERTEX = 10
 
+# A vertex offers its ranked partners in arrays of this length.
+_CHUNK = 32
+
+
+def _last_position(k: int) -> str:
+    """SQL for how far down the partners of ``src`` the vertex ``dst`` has to look."""
+    return f"least(dst_degree + {k}, src_degree)"
+
 
 def _candidates(partners: DataFrame, k: int) -> DataFrame:
     """``(vertex, suggested_id, degree, shared_degree)``: what could place through each partner.
@@ -28,13 +37,22 @@ def _candidates(partners: DataFrame, k: int) -> DataFrame:
     its top ``k`` that way.
     """
     ranked = HotKeys.of(partners, "src").number(partners, [F.desc("dst_degree"), "dst"])
-    offers = ranked.selectExpr(
-        "src", "position", "dst AS suggested_id", "dst_degree AS degree", "src_degree"
+    offer = F.expr("struct(position, dst AS suggested_id, dst_degree AS degree)")
+    chunks = ranked.groupBy("src", F.expr(f"(position - 1) DIV {_CHUNK} AS chunk"))
+    offers = chunks.agg(F.collect_list(offer).alias("offers"))
+    requests = partners.selectExpr(
+        "dst AS vertex",
+        "src",
+        "src_degree AS shared_degree",
+        f"{_last_position(k)} AS last_position",
+        f"explode(sequence(0, ({_last_position(k)} - 1) DIV {_CHUNK})) AS chunk",
+    )
+    found = HotKeys.of(requests, "src", "chunk").join(requests, offers.hint("merge"))
+    return (
+        found.select("vertex", "shared_degree", "last_position", F.inline("offers"))
+        .where("position <= last_position")
+        .select("vertex", "suggested_id", "degree", "shared_degree")
     )
-    positions = f"explode(sequence(1, least(dst_degree + {k}, src_degree))) AS position"
-    requests = partners.selectExpr("dst AS vertex", "src", positions)
-    found = HotKeys.of(requests, "src", "position").join(requests, offers)
-    return found.selectExpr("vertex", "suggested_id", "degree", "src_degree AS shared_degree")
 
 
 @stores_result
@@ -44,22 +62,29 @@ def suggest_partners(pairs: DataFrame, k: int = SUGGESTIONS_PER_VERTEX) -> DataF
     ``pairs`` is stored and holds each undirected edge once.
     """
     edges = both_directions(pairs)
-    partners = stored(join_ends(edges, out_degrees(edges)))
+    n_offered = F.expr(f"coalesce(sum({_last_position(k)}), 0)")
+    table = store(join_ends(edges, out_degrees(edges)), n_offered=n_offered)
+    partners, n_tasks = table.rows, task_count(pairs.sparkSession, table.metrics["n_offered"])
     taken = partners.selectExpr(
         "src AS vertex", "dst AS suggested_id", "dst_degree AS degree", "0L AS shared_degree"
     )
-    order = ["shared_degree", F.desc("degree"), "suggested_id"]
-    return (
-        _candidates(partners, k)
-        .where("vertex <> suggested_id")
-        .unionByName(taken)
-        .groupBy("vertex", "suggested_id", "degree")
+    offered = _candidates(partners, k).where("vertex <> suggested_id").unionByName(taken)
+    receivers = partners.selectExpr("dst AS vertex", f"explode(sequence(1, {_last_position(k)}))")
+    crowded = HotKeys.of(receivers, "vertex")
+
+    def leading(rows: DataFrame, *group: str) -> DataFrame:
+        order = ["shared_degree", F.desc("degree"), "suggested_id"]
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return rows.withColumn("place", place).where(F.col("place") <= k)
+
+    # One shuffle serves both to drop repeats and to rank. A crowded vertex is ranked in parts.
+    distinct = (
+        crowded.partition(offered, "suggested_id", n_tasks)
+        .groupBy(*crowded.join_keys, "suggested_id", "degree")
         .agg(F.min("shared_degree").alias("shared_degree"))
-        .where("shared_degree > 0")
-        .withColumn("place", F.row_number().over(Window.partitionBy("vertex").orderBy(*order)))
-        .where(F.col("place") <= k)
-        .select("vertex", "suggested_id", "place")
     )
+    best = leading(distinct.where("shared_degree > 0"), *crowded.join_keys)
+    return (leading(best, "vertex") if crowded else best).select("vertex", "suggested_id", "place")
 
 
 def suggest_hidden_pairs(pairs: DataFrame) -> Evaluated:
