@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkweave.operators.edges import both_directions, degrees
-from linkweave.operators.graph import Graph, own
+from linkweave.operators.clusters import ClusteredGraph
+from linkweave.operators.edges import degrees
+from linkweave.operators.graph import own
 from linkweave.operators.links import LINK
 from linkweave.sources.scratch import stored
 
@@ -19,6 +20,8 @@ _TOTALS_PRECISION = 14
 _REACH_PRECISION = 10
 # A full reach sketch takes as much room as this many narrow rows.
 _REACH_LOAD = 16
+# Hops that run as one Spark job before the sketches are written and the lineage is cut.
+_HOPS_PER_JOB = 4
 # A percentile's rank is off by at most the reciprocal of this.
 _PERCENTILE_ACCURACY = 10_000
 # The sketches of all tasks are merged in this many groups before they are merged into one.
@@ -93,20 +96,20 @@ def reach(pairs: DataFrame, max_hops: int = REACH_HOPS) -> DataFrame:
 
     ``pairs`` holds each undirected edge once. A vertex keeps a sketch of what it reaches, about a
     kilobyte at most, and merges in its neighbours' sketches once per hop (Boldi, Rosa and Vigna,
-    "HyperANF", 2011).
+    "HyperANF", 2011). Sketches are shuffled only between clusters of neighbours.
     """
-    with Graph(both_directions(pairs), load=_REACH_LOAD) as graph:
-        first = F.hll_sketch_agg("sender", _REACH_PRECISION).alias("sketch")
-        state = graph.messages(graph.vertices).groupBy("vertex").agg(first)
-        counts: list[str] = []
-        for hops in range(1, max_hops + 1):
-            if counts:
-                merged = F.hll_union_agg("sketch").alias("sketch")
-                heard = graph.messages(state).groupBy("vertex")
-                state = heard.agg(merged, *(own(name).alias(name) for name in counts))
-            never_falling = F.greatest(F.hll_sketch_estimate("sketch"), F.lit(1), *counts)
-            counts.append(f"within_{hops}")
-            state = state.withColumn(counts[-1], never_falling)
-        table = graph.store(state.select("vertex", F.array(*counts).alias("counts")))
+    with ClusteredGraph(pairs, F.hll_union_agg, load=_REACH_LOAD) as graph:
+        state = graph.start(F.hll_sketch_agg("sender", _REACH_PRECISION))
+        estimate = "hll_sketch_estimate(value)"
+        counts = [f"within_{hops}" for hops in range(1, max_hops + 1)]
+        for hops in range(1, max_hops):
+            if not hops % _HOPS_PER_JOB:
+                state = graph.checkpoint(state)
+            *earlier, newest = counts[:hops]
+            kept = (own(name).alias(name) for name in earlier)
+            state = graph.step(state, *kept, own(estimate).alias(newest))
+        found = graph.by_vertex(state).withColumn(counts[-1], F.expr(estimate))
+        never_falling = (F.greatest(F.lit(1), *counts[: index + 1]) for index in range(max_hops))
+        table = graph.store(found.select("vertex", F.array(*never_falling).alias("counts")))
     by_hops = table.rows.selectExpr("vertex", "posexplode(counts) AS (index, n_reached)")
     return by_hops.selectExpr("vertex", "index + 1 AS hops", "n_reached")
