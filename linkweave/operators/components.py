@@ -67,10 +67,17 @@ def _local_pieces(edges: DataFrame) -> DataFrame:
         if room < limit:
             yield from merge(held)
 
-    def merge(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def numbered(batches: list[pa.RecordBatch]) -> tuple[pa.ChunkedArray, np.ndarray, np.ndarray]:
+        """The distinct ids in order, and the places of both ends of each edge among them."""
         ends = pa.chunked_array([batch[end] for end in ("src", "dst") for batch in batches])
-        ids = pc.unique(ends).sort()
-        left, right = pc.index_in(ends, ids).to_numpy().reshape(2, -1)
+        # Ranking sorts. A hash table of the ids would take many times the room of the edges.
+        places = pc.rank(ends, tiebreaker="dense").to_numpy().astype(np.int32) - 1
+        occurrence = np.empty(places.max() + 1, np.int32)
+        occurrence[places] = np.arange(len(places), dtype=np.int32)
+        return ends.take(occurrence), *places.reshape(2, -1)
+
+    def merge(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, left, right = numbered(batches)
         piece = np.arange(len(ids), dtype=left.dtype)
         while len(left):
             np.minimum.at(piece, np.maximum(left, right), np.minimum(left, right))

@@ -1,11 +1,18 @@
 """Merging holds a bounded number of edges, however large a partition is."""
 
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+
 from linkweave.operators.components import _local_pieces, connected_components
 from linkweave.session import MAX_ROWS_PER_TASK, settings
 from tests.support import edge_frame, keyed, path, rows
 
+# A pool must outlive every buffer that was taken from it.
+COUNTING_POOL = pa.proxy_memory_pool(pa.default_memory_pool())
+
 
 def test_a_large_partition_is_merged_in_portions(spark):
     edges = edge_frame(spark, path(range(1000))).coalesce(1)
@@ -14,3 +21,23 @@ def test_a_large_partition_is_merged_in_portions(spark):
         labels = keyed(connected_components(edges))
     assert max(sizes.values()) == 201
     assert labels == dict.fromkeys(range(1000), 0)
+
+
+def test_merging_takes_a_small_multiple_of_one_portion(spark, monkeypatch):
+    edges, portion = edge_frame(spark, []), 100_000
+    monkeypatch.setattr(edges, "mapInArrow", lambda function, schema: function)
+    with settings(spark, {MAX_ROWS_PER_TASK: 2 * portion}):
+        merge = _local_pieces(edges)
+    ids = np.random.default_rng(0).permutation(10 * portion)
+    batches = pa.table({"src": ids[::2], "dst": ids[1::2]}).to_batches(10_000)
+    usual_pool = pa.default_memory_pool()
+    pa.set_memory_pool(COUNTING_POOL)
+    tracemalloc.start()
+    try:
+        n_vertices = sum(len(batch) for batch in merge(iter(batches)))
+        n_bytes = tracemalloc.get_traced_memory()[1] + COUNTING_POOL.max_memory()
+    finally:
+        tracemalloc.stop()
+        pa.set_memory_pool(usual_pool)
+    assert n_vertices == len(ids)
+    assert n_bytes < 128 * portion
